@@ -1,8 +1,39 @@
-"""Comparing results regardless of row order."""
+"""Expected results from DuckDB, and comparing results regardless of row order."""
 
+import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from reelmill.plans.definitions import with_shared_tables
+from tests.samples import LAYOUTS
+
+
+class SqlTables:
+    """The raw tables of one folder as DuckDB views."""
+
+    def __init__(self, folder: str) -> None:
+        self._connection = duckdb.connect()
+        for name in LAYOUTS:
+            self._connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+
+    def table(self, statement: str) -> pa.Table:
+        return pa.table(self._connection.sql(statement))
+
+    def __call__(self, statement: str) -> pd.DataFrame:
+        """The result of a statement that may also use the shared tables, such as ``clean_ratings``."""
+        return self.table(with_shared_tables(statement)).to_pandas()
+
+
+def frame(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def rows(result: DataFrame) -> list[tuple]:
+    """Sorted plain tuples, nulls last."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
 def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
