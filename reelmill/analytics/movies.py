@@ -9,12 +9,13 @@ from reelmill.functions.ratings import is_positive
 from reelmill.functions.text import genre_list
 from reelmill.operators.joins import lookup
 from reelmill.operators.sequences import with_history
+from reelmill.sources.schemas import RATING_KEY
 
 
-def per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each row once per ``genre`` of its movie; rows of uncatalogued movies drop out."""
+def per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rating once per ``genre`` of its movie; ratings of uncatalogued movies drop out."""
     genres = movies.select("movie_id", genre_list().alias("genre"))
-    return lookup(rows, genres, "movie_id").withColumn("genre", F.explode("genre"))
+    return lookup(ratings, genres, "movie_id", spread_by=RATING_KEY).withColumn("genre", F.explode("genre"))
 
 
 def overview(movies: DataFrame, ratings: DataFrame, tags: DataFrame, links: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def genre_year_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Volume, audience and approval per genre and year, next to the mean of the calendar year before."""
     year_before = Window.partitionBy("genre").orderBy("rating_year").rangeBetween(-1, -1)
     return (
-        per_genre(ratings.select("movie_id", "user_id", "rating", "rating_year"), movies)
+        per_genre(ratings, movies)
         .groupBy("genre", "rating_year")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -59,10 +60,10 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     n_votes = F.col("n_votes")
     squares = F.when(F.count("*") > 1, F.sum(copies * F.pow(rating - F.col("mean"), 2))).otherwise(0.0)
     return (
-        lookup(steps, totals, "movie_id")
+        lookup(steps, totals, "movie_id", spread_by=["movie_id", "rating"])
         .groupBy("movie_id", "n_votes")
         .agg(
-            *(F.sum(F.when(F.ceil(rating) == star, copies).otherwise(0)).alias(f"n_star{star}") for star in range(1, 6)),
+            *(F.sum(F.when(F.ceil(rating) == n, copies).otherwise(0)).alias(f"n_star{n}") for n in range(1, 6)),
             ((vote_at((n_votes - 1) / 2) + vote_at(n_votes / 2)) / 2).alias("median_rating"),
             F.sqrt(F.try_divide(squares, n_votes - 1)).alias("stddev_rating"),
         )

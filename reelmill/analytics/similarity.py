@@ -2,20 +2,19 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.analytics.tags import tag_weights
 from reelmill.functions.ratings import is_positive, round_half_up
 from reelmill.operators.cooccurrence import shared_users
+from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_k
 from reelmill.operators.set_similarity import similar_sets
 from reelmill.operators.sparse_cosine import sparse_neighbours
-from reelmill.session import task_count
 from reelmill.sources.schemas import USER_MOVIE
-from reelmill.sources.workspace import materialize, materialize_measured
+from reelmill.sources.workspace import materialize
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -53,28 +52,21 @@ def rating_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 10) ->
 def liked_together_rules(ratings: DataFrame, min_users: int = 10, one_user_in: int = 1000) -> DataFrame:
     """Rules 'who likes these also likes that', one for each member of each set that enough users like whole.
 
-    Baskets hold frequent movies only. There are at most ``one_user_in`` times the mean basket size of those, which
-    bounds the basket of the most active user as well.
+    At most ``one_user_in`` times the mean number of likes per user can be frequent movies, at any size of the data.
     """
     liked = materialize(likes(ratings))
     n_likers = liked.select("user_id").distinct().count()
-    support = max(min_users, math.ceil(n_likers / one_user_in))
-    fans = materialize(liked.groupBy("movie_id").agg(F.count("*").alias("n_fans")).where(F.col("n_fans") >= support))
-    baskets, measured = materialize_measured(
-        lookup(liked, fans, "movie_id", "left_semi").groupBy("user_id").agg(F.collect_list("movie_id").alias("items")),
-        n_baskets=F.count("*"),
-    )
-    min_share = min(1.0, (support - 0.5) / max(measured["n_baskets"], 1))
-    growth = FPGrowth(minSupport=min_share, numPartitions=task_count(ratings.sparkSession))
-    sets = materialize(growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
-
+    sets = frequent_sets(liked, max(min_users, math.ceil(n_likers / one_user_in)))
+    set_size = F.array_size("movie_ids")
+    fans = sets.where(set_size == 1).select(F.col("movie_ids")[0], "n_users").toDF("movie_id", "n_fans")
     rules = (
-        sets.where(F.size("items") > 1)
-        .select("items", F.explode("items").alias("movie_id"), F.col("freq").alias("n_users"))
-        .select(F.array_remove("items", F.col("movie_id")).alias("given_movie_ids"), "movie_id", "n_users")
+        sets.where(set_size > 1)
+        .withColumn("movie_id", F.explode("movie_ids"))
+        .select(F.array_remove("movie_ids", F.col("movie_id")).alias("given_movie_ids"), "movie_id", "n_users")
     )
+    with_given = lookup(rules, sets.toDF("given_movie_ids", "n_given"), "given_movie_ids")
     confidence = F.col("n_users") / F.col("n_given")
-    return lookup(lookup(rules, sets.toDF("given_movie_ids", "n_given"), "given_movie_ids"), fans, "movie_id").select(
+    return lookup(with_given, fans, "movie_id", spread_by=["given_movie_ids"]).select(
         *rules.columns, confidence.alias("confidence"), (confidence * n_likers / F.col("n_fans")).alias("lift")
     )
 

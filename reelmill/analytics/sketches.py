@@ -15,7 +15,7 @@ TAGS_TRACKED = 4_096
 def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and year, the rating count and a HyperLogLog sketch of the raters (standard error 0.6%)."""
     return (
-        per_genre(ratings.select("movie_id", "user_id", "rating_year"), movies)
+        per_genre(ratings, movies)
         .groupBy("genre", "rating_year")
         .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("raters"))
     )

@@ -17,7 +17,7 @@ def rating_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's activity and mean, next to ``crowd_mean``: what everybody gave the same movies."""
     movie_means = materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     return (
-        lookup(ratings.select(*RATING_KEY, "rating", "rating_date"), movie_means, "movie_id")
+        lookup(ratings, movie_means, "movie_id", spread_by=RATING_KEY)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -35,7 +35,7 @@ def rating_profiles(ratings: DataFrame) -> DataFrame:
 def favourite_genres(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
     """The genres that each user rates positively most often; on a tie, the one that took fewer ratings."""
     liked = (
-        per_genre(ratings.select("user_id", "movie_id", "rating"), movies)
+        per_genre(ratings, movies)
         .groupBy("user_id", "genre")
         .agg(F.count_if(is_positive()).alias("n_positive"), F.count("*").alias("n_ratings"))
         .where(F.col("n_positive") > 0)

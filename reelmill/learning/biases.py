@@ -1,41 +1,61 @@
 """Separating how good a movie is from how generous its raters are."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.linear import solve, sparse_matrix
-from reelmill.sources.workspace import materialize_measured
-
-
-def _node(kind: str) -> Column:
-    return F.struct(F.lit(kind == "user").alias("is_user"), F.col(f"{kind}_id").alias("entity_id"))
+from reelmill.operators.linear import shares_for, solve, sparse_matrix
+from reelmill.session import concurrently
+from reelmill.sources.schemas import USER_MOVIE
+from reelmill.sources.workspace import materialize, materialize_measured
 
 
 def adjusted_means(ratings: DataFrame, penalty: float = 10.0, precision: float = 4e-4) -> DataFrame:
     """Per user and movie, the overall mean plus its bias, to within ``precision`` stars.
 
     The biases minimise the squared error of mean + user bias + movie bias, plus ``penalty`` times their own
-    squares. Each normal equation's diagonal exceeds the rest of its row by ``penalty``, so no bias is further
-    from its optimum than the largest residual divided by ``penalty``.
+    squares. Given the movies' biases, each user's is a plain quotient, so only the movies' need a solver.
+    Each normal equation's diagonal exceeds the rest of its row by ``penalty``, so no bias is further from its
+    optimum than the largest residual divided by ``penalty``.
     """
-    ratings, overall = materialize_measured(ratings.select("user_id", "movie_id", "rating"), mean=F.avg("rating"))
-    mean = F.lit(overall["mean"])
-    user, movie = _node("user"), _node("movie")
-    both_ways = F.array(
-        F.struct(user.alias("source"), movie.alias("target")), F.struct(movie.alias("source"), user.alias("target"))
-    )
-    entries = ratings.select(F.inline(both_ways), F.lit(1.0).alias("weight"), "rating")
-    nodes = entries.groupBy(F.col("source").alias("id")).agg(
-        F.count("*").alias("n_entries"),
-        F.count("*").alias("n_ratings"),
-        (F.count("*") + penalty).alias("diagonal"),
-        F.sum(F.col("rating") - mean).alias("constant"),
-    )
-    with sparse_matrix(entries.drop("rating"), nodes) as matrix:
-        biases = solve(matrix, max_residual=precision * penalty)
-    return biases.select(
-        F.when(F.col("id.is_user"), "user").otherwise("movie").alias("kind"),
-        "id.entity_id",
-        "n_ratings",
-        (mean + F.col("solution")).alias("adjusted_mean"),
+    pairs, overall = materialize_measured(
+        ratings.groupBy(*USER_MOVIE).agg(F.count("*").alias("weight"), F.sum("rating").alias("stars")),
+        mean=F.sum("stars") / F.sum("weight"),
     )
+    mean, constant, diagonal, pull = F.lit(overall["mean"]), F.col("constant"), F.col("diagonal"), F.col("pull")
+
+    def equations(key: str) -> DataFrame:
+        return materialize(
+            pairs.groupBy(F.col(key).alias("id")).agg(
+                shares_for(F.count("*")),
+                F.sum("weight").alias("n_ratings"),
+                (F.sum("weight") + penalty).alias("diagonal"),
+                (F.sum("stars") - F.sum("weight") * mean).alias("constant"),
+            )
+        )
+
+    def entries(source: str, target: str) -> DataFrame:
+        return pairs.select(source, target, "weight").toDF("source", "target", "weight")
+
+    users, movies = concurrently(ratings.sparkSession, [partial(equations, key) for key in USER_MOVIE])
+    with (
+        sparse_matrix(entries("movie_id", "user_id"), movies) as to_users,
+        sparse_matrix(entries("user_id", "movie_id"), users) as to_movies,
+    ):
+
+        def with_image(state: DataFrame) -> DataFrame:
+            pulled_users = to_users.multiply(state, F.col("direction"), users, "pull")
+            pulled_back = to_movies.multiply(pulled_users, pull / diagonal, state, "pull")
+            return pulled_back.withColumn("image", diagonal * F.col("direction") - pull).drop("pull")
+
+        reduced = to_movies.multiply(users, constant / diagonal, movies, "pull").withColumn("constant", constant - pull)
+        solved_movies = solve(materialize(reduced.drop("pull")), with_image, max_residual=precision * penalty)
+        solved_users = materialize(to_users.multiply(solved_movies, F.col("solution"), users, "pull"))
+
+    def report(kind: str, rows: DataFrame, bias: Column) -> DataFrame:
+        entity = F.lit(kind).alias("kind"), F.col("id").alias("entity_id")
+        return rows.select(*entity, "n_ratings", (mean + bias).alias("adjusted_mean"))
+
+    user_bias = (constant - pull) / diagonal
+    return report("user", solved_users, user_bias).union(report("movie", solved_movies, F.col("solution")))

@@ -56,7 +56,8 @@ def removed_ratings(raw: DataFrame, kept: DataFrame) -> DataFrame:
     )
     versions = raw.where(validity.is_valid_rating()).groupBy(*RATINGS.columns).agg(F.count("*").alias("copies"))
     is_kept = F.col("rating") == F.col("kept_rating")
-    surplus = lookup(versions, kept.select(*RATING_KEY, F.col("rating").alias("kept_rating")), RATING_KEY).select(
+    kept = kept.select(*RATING_KEY, F.col("rating").alias("kept_rating"))
+    surplus = lookup(versions, kept, RATING_KEY, spread_by=list(RATINGS.columns)).select(
         *RATINGS.columns,
         F.when(is_kept, "duplicate").otherwise("conflict").alias("reason"),
         (F.col("copies") - is_kept.cast("int")).alias("copies"),

@@ -1,17 +1,17 @@
-"""Exact counts and correlations over the users that two movies share: a blocked sparse matrix product.
+"""Exact counts and correlations over the users that two movies share: a sparse matrix product in tiles.
 
 A self-join on the user would turn every pair of a user's movies into a row. Here the pairs never become rows:
 
 * Movies with too few users to reach the required support are left out first.
-* A pair of movies is counted by the one with the smaller audience, so a movie that everybody rated counts
-  next to nothing itself.
-* Movies are hashed to tiles of bounded work; the users of a movie too large for one tile are dealt over several.
-* A tile receives its users' movie lists in pieces of bounded length, adds them up in NumPy, and hands on only
-  the totals that can reach the required support.
+* A pair is counted by the movie with the smaller audience, so one that everybody rated counts next to nothing.
+* For each of its users, a movie receives one *stripe*: an array of that user's more popular movies. A very active
+  user's movies come in several pieces of bounded length.
+* Stripes are hashed to tiles by movie, those of a large audience to several. A tile is added up in NumPy, and
+  hands on only the totals that can reach the required support.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import every_share, lookup, share_of
 from reelmill.session import task_count
+from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
 
-PRODUCTS_PER_TILE = 4_000_000
-MOVIES_PER_PIECE = 4_096
+PRODUCTS_PER_TILE = 250_000
+PIECE_LENGTH = 4_096
+PAIR = ["movie_id", "other_movie_id"]
 
 # The sums that a Pearson correlation needs, from the values x and y that one user gave to two movies.
 MOMENTS: dict[str, Callable] = {
@@ -37,126 +39,116 @@ MOMENTS: dict[str, Callable] = {
 
 
 def shared_users(
-    cells: DataFrame,
-    min_common: int,
-    value: str | None = None,
-    products_per_tile: int = PRODUCTS_PER_TILE,
-    movies_per_piece: int = MOVIES_PER_PIECE,
+    cells: DataFrame, min_common: int, value: str | None = None, piece_length: int = PIECE_LENGTH
 ) -> DataFrame:
     """Every (movie_id, other_movie_id), in both directions, with ``n_common`` shared users, at least ``min_common``.
 
     ``cells`` has one row per (user_id, movie_id) and is read several times. If ``value`` names a column, the result
     also has the ``correlation`` of that column over the shared users, null where a side is constant.
     """
-    values = [F.col(value).alias("value")] if value else []
     moments = MOMENTS if value else {}
     audiences = cells.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_common)
-    cells = lookup(cells.select("user_id", "movie_id", *values), materialize(audiences), "movie_id")
+    cells = cells.select(*USER_MOVIE, (F.col(value) if value else F.lit(1.0)).alias("x"))
+    cells = lookup(cells, materialize(audiences), "movie_id")
+    own_products = F.pow("n_movies", 2) / 2
     users, measured = materialize_measured(
         cells.groupBy("user_id").agg(F.count("*").alias("n_movies")).where(F.col("n_movies") > 1),
-        products=F.zeroifnull(F.sum(F.pow("n_movies", 2))),
+        products=F.zeroifnull(F.sum(own_products)),
     )
 
     # A supported pair has a user outside any min_common - 1 users. So that many users whose own pairs would
     # dwarf everyone else's need not propose pairs; they are added to the pairs that the others propose.
-    dominant = users.where(F.pow("n_movies", 2) > measured["products"] / 10).orderBy(F.desc("n_movies"), "user_id")
-    giants = dict(dominant.limit(min_common - 1).collect())
+    dominant = users.where(own_products > measured["products"] / 10).orderBy(F.desc("n_movies"), "user_id")
+    giants = dict(dominant.limit(min_common - 1).select("user_id", own_products).collect())
     is_giant = F.col("user_id").isin(list(giants))
-    products = measured["products"] - sum(n_movies**2 for n_movies in giants.values())
-    n_tiles = max(task_count(cells.sparkSession), math.ceil(products / products_per_tile))
-
-    tiles = _tiles(lookup(cells, users.where(~is_giant), "user_id"), n_tiles, products_per_tile, movies_per_piece)
-    sums = ["n_common", *moments]
-    schema = ", ".join(["movie_id bigint, other_movie_id bigint, n_common bigint", *(f"{m} double" for m in moments)])
     proposed_support = min_common - len(giants)
+
+    n_tasks = task_count(cells.sparkSession)
+    n_tiles = max(n_tasks, math.ceil((measured["products"] - sum(giants.values())) / PRODUCTS_PER_TILE))
+    proposing = lookup(cells, users.where(~is_giant), "user_id", spread_by=USER_MOVIE)
+    stripes = _stripes(proposing, n_tiles, piece_length)
+    schema = ", ".join([*(f"{name} bigint" for name in (*PAIR, "n_common")), *(f"{name} double" for name in moments)])
     pairs = (
-        tiles.repartition(n_tiles, "tile")
+        (stripes if moments else stripes.drop("x", "ys"))
+        .repartitionById(n_tasks, "tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _tile_totals(tile, proposed_support, moments), schema)
-        .groupBy("movie_id", "other_movie_id")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .groupBy(*PAIR)
+        .agg(*(F.sum(name).alias(name) for name in ("n_common", *moments)))
     )
     if giants:
-        pairs = _add_users(pairs, cells.where(is_giant), moments)
-
-    measures = ["n_common", _correlation().alias("correlation")] if value else ["n_common"]
-    directions = F.array(
-        F.struct("movie_id", "other_movie_id"),
-        F.struct(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id")),
+        pairs = _add_users(pairs, cells.where(is_giant), list(giants), moments)
+
+    measures = ["n_common", _correlation().alias("correlation")] if moments else ["n_common"]
+    reverse = F.struct(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"))
+    return pairs.where(F.col("n_common") >= min_common).select(F.inline(F.array(F.struct(*PAIR), reverse)), *measures)
+
+
+def _stripes(cells: DataFrame, n_tiles: int, piece_length: int) -> DataFrame:
+    """Each cell with the ids and values (``partners``, ``ys``) of the more popular movies in a piece of its user's."""
+    entry = F.struct("audience", "movie_id", "x")
+    n_pieces, n_shares = F.ceil(F.col("n_movies") / piece_length), F.ceil(F.col("audience") / piece_length)
+    pieces = (
+        cells.groupBy("user_id", share_of(n_pieces, "movie_id").alias("piece"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.bool_or(n_pieces > 1).alias("has_siblings"))
+        .select(
+            "user_id",
+            "piece",
+            F.col("entries.movie_id").alias("partners"),
+            F.col("entries.x").alias("ys"),
+            F.when(F.col("has_siblings"), F.col("entries")).alias("entries"),
+        )
     )
-    return pairs.where(F.col("n_common") >= min_common).select(F.inline(directions), *measures)
-
-
-def _tiles(cells: DataFrame, n_tiles: int, products_per_tile: int, movies_per_piece: int) -> DataFrame:
-    """Rows of (tile, owners, partners): a user's movies that the tile counts for, and a piece of all their movies."""
-    fields = [name for name in ("movie_id", "audience", "value") if name in cells.columns]
-    shares = cells.groupBy("movie_id").agg(F.ceil(F.sum("n_movies") * 4 / products_per_tile).alias("n_shares"))
-    n_pieces = F.ceil(F.col("n_movies") / movies_per_piece)
-    owners = (
-        lookup(cells, materialize(shares), "movie_id")
-        .withColumn("share", share_of(F.col("n_shares"), "user_id"))
-        .groupBy("user_id", "n_movies", share_of(n_tiles, "movie_id", "share").alias("tile"))
-        .agg(F.collect_list(F.struct(*fields, (F.col("n_shares") > 1).alias("is_split"))).alias("owners"))
-        .withColumn("piece", every_share(n_pieces))
+    # In a user's only piece, a movie simply finds itself; among several pieces it has to compare audiences.
+    place = F.when(F.col("entries").isNull(), F.array_position("partners", F.col("movie_id")).cast("int")).otherwise(
+        F.array_size(F.filter("entries", lambda other: other <= entry))
     )
-    partners = cells.groupBy("user_id", share_of(n_pieces, "movie_id").alias("piece")).agg(
-        F.collect_list(F.struct(*fields)).alias("partners")
+    return (
+        cells.withColumn("piece", every_share(n_pieces))
+        .join(pieces, ["user_id", "piece"])
+        .withColumn("place", place)
+        .select(
+            share_of(n_tiles, "movie_id", share_of(n_shares, "user_id")).alias("tile"),
+            "movie_id",
+            "x",
+            (n_shares > 1).alias("is_split"),
+            *(F.slice(name, F.col("place") + 1, F.array_size(name)).alias(name) for name in ("partners", "ys")),
+        )
     )
-    return owners.join(partners, ["user_id", "piece"]).select("tile", "owners", "partners")
-
 
-def _flattened(lists: pa.ChunkedArray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The fields of a column of struct lists as flat arrays, and the length of each list."""
-    items = pc.list_flatten(lists).combine_chunks()
-    fields = {field.name: items.field(field.name).to_numpy(zero_copy_only=False) for field in items.type}
-    return fields, np.asarray(pc.list_value_length(lists), dtype=np.int64)
 
-
-def _tile_totals(tile: pa.Table, min_common: int, moments: dict[str, Callable]) -> pa.Table:
-    """Totals per owner and more popular partner. Those of a split owner are partial, so all of them are kept."""
-    owners, n_owners = _flattened(tile["owners"])
-    partners, n_partners = _flattened(tile["partners"])
-
-    ids, first, places = np.unique(
-        np.concatenate([owners["movie_id"], partners["movie_id"]]), return_index=True, return_inverse=True
+def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable]) -> pa.Table:
+    """Totals per movie and partner. Those of a movie that is split over tiles are partial, so all of them are kept."""
+    stripes = tile["partners"].combine_chunks()
+    stripe_no, partners = pc.list_parent_indices(stripes).to_numpy(), stripes.flatten().dictionary_encode()
+    movie_ids, first_stripe, movies = np.unique(tile["movie_id"].to_numpy(), return_index=True, return_inverse=True)
+    pairs, pair_no, counts = np.unique(
+        movies[stripe_no] << 32 | partners.indices.to_numpy(), return_inverse=True, return_counts=True
     )
-    by_audience = np.argsort(np.concatenate([owners["audience"], partners["audience"]])[first], kind="stable")
-    owner_codes, partner_codes = np.split(np.argsort(by_audience)[places], [len(owners["movie_id"])])
-
-    widths = np.repeat(n_partners, n_owners)
-    list_starts = np.repeat(np.cumsum(n_partners) - n_partners, n_owners)
-    left = np.repeat(np.arange(len(widths)), widths)
-    right = np.arange(len(left)) + np.repeat(list_starts - (np.cumsum(widths) - widths), widths)
-    is_owned = owner_codes[left] < partner_codes[right]
-    left, right = left[is_owned], right[is_owned]
-
-    codes, cell, counts = np.unique(
-        owner_codes[left] * len(ids) + partner_codes[right], return_inverse=True, return_counts=True
-    )
-    is_split = np.zeros(len(ids), dtype=bool)
-    is_split[owner_codes] = owners["is_split"]
-    keep = (counts >= min_common) | is_split[codes // len(ids)]
-    owner, partner = np.divmod(codes[keep], len(ids))
-    totals = {"movie_id": ids[by_audience[owner]], "other_movie_id": ids[by_audience[partner]], "n_common": counts[keep]}
+    keep = (counts >= min_common) | tile["is_split"].to_numpy()[first_stripe][pairs >> 32]
+    movie, partner = np.divmod(pairs[keep], 2**32)
+    totals = dict(zip(PAIR, (movie_ids[movie], partners.dictionary.take(partner))), n_common=counts[keep])
     if moments:
-        x, y = owners["value"][left], partners["value"][right]
-        totals |= {name: np.bincount(cell, term(x, y))[keep].astype(float) for name, term in moments.items()}
+        x, y = tile["x"].to_numpy()[stripe_no], pc.list_flatten(tile["ys"]).to_numpy()
+        totals |= {name: np.bincount(pair_no, term(x, y))[keep].astype(float) for name, term in moments.items()}
     return pa.table(totals)
 
 
-def _add_users(pairs: DataFrame, cells: DataFrame, moments: dict[str, Callable]) -> DataFrame:
+def _add_users(
+    pairs: DataFrame, cells: DataFrame, user_ids: Sequence[int], moments: Mapping[str, Callable]
+) -> DataFrame:
     """Add the ``cells`` of a handful of users to the totals of ``pairs``."""
-    entry = F.struct("user_id", F.col("value") if moments else F.lit(1.0))
-    by_movie = materialize(cells.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(entry)).alias("xs")))
-    pairs = lookup(pairs, by_movie.select("movie_id", F.map_entries("xs").alias("xs")), "movie_id", "left")
-    pairs = lookup(pairs, by_movie.toDF("other_movie_id", "ys"), "other_movie_id", "left")
-    both = F.filter("xs", lambda x: F.map_contains_key("ys", x["key"]))
+    values = F.array(*(F.max(F.when(F.col("user_id") == user_id, F.col("x"))) for user_id in user_ids))
+    by_movie = materialize(cells.groupBy("movie_id").agg(values.alias("xs")))
+    pairs = lookup(pairs, by_movie, "movie_id", "left", PAIR)
+    pairs = lookup(pairs, by_movie.toDF("other_movie_id", "ys"), "other_movie_id", "left", PAIR)
+    given = [(F.col("xs")[place], F.col("ys")[place]) for place in range(len(user_ids))]
 
-    def total(term: Callable) -> Column:
-        return F.aggregate(both, F.lit(0.0), lambda so_far, x: so_far + term(x["value"], F.col("ys")[x["key"]]))
+    def addition(term: Callable) -> Column:
+        return sum(F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(0) for x, y in given)
 
-    additions = {"n_common": F.array_size(both)} | {name: total(term) for name, term in moments.items()}
-    return pairs.withColumns({name: F.col(name) + F.zeroifnull(more) for name, more in additions.items()})
+    terms = {"n_common": lambda x, y: 1, **moments}
+    return pairs.select(*PAIR, *((F.col(name) + addition(term)).alias(name) for name, term in terms.items()))
 
 
 def _correlation() -> Column:

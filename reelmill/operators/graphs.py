@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup, stacked
-from reelmill.operators.linear import MOST_ITERATIONS, NotConverged, sparse_matrix
+from reelmill.operators.linear import MOST_ITERATIONS, NotConverged, shares_for, sparse_matrix
 from reelmill.sources.workspace import materialize, materialize_measured
 
 
@@ -15,32 +15,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (SoCC 2014): it takes a logarithmic number of steps on chains and never lists a node's neighbours.
     """
     one, other = (F.col(name) for name in edges.columns)
-    edges = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    downwards = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    edges = materialize(edges.where(one != other).select(*downwards).distinct())
     for _ in range(MOST_ITERATIONS):
-        edges = materialize(edges.distinct())
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        edges, n_lifted = _large_star(edges)
+        edges, n_forks = _small_star(edges)
+        if n_lifted == n_forks == 0:
+            return edges
+    raise NotConverged(f"components still change after {MOST_ITERATIONS} iterations")
 
-        # Large star: every node hands its larger neighbours to its smallest one.
-        lifted, measured = materialize_measured(
-            lookup(edges, parents.withColumnRenamed("node", "root"), "root", "left"), moved=F.count("parent")
-        )
-        lifted = lifted.select("node", F.coalesce("parent", "root").alias("root"))
-        parents, forks = materialize_measured(
-            lifted.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("largest")),
-            n_nodes=F.count_if(F.col("parent") != F.col("largest")),
-        )
-        to_parent = parents.select("node", F.col("parent").alias("root"))
-        if measured["moved"] == 0 and forks["n_nodes"] == 0:
-            return to_parent
 
-        # Small star: every node hands its smaller neighbours to its smallest one.
-        siblings = lookup(lifted, parents.drop("largest"), "node").where(F.col("root") != F.col("parent"))
-        edges = to_parent.union(siblings.select("root", "parent"))
-    raise NotConverged(f"components still change after {MOST_ITERATIONS} iterations")
+def _parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("parent"))
+
+
+def _large_star(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Every node hands its larger neighbours to its smallest one. Also returns how many edges moved."""
+    lifted, measured = materialize_measured(
+        lookup(edges, _parents(edges).withColumnRenamed("node", "root"), "root", "left"), moved=F.count("parent")
+    )
+    return lifted.select("node", F.coalesce("parent", "root").alias("root")), measured["moved"]
+
+
+def _small_star(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Every node hands its smaller neighbours to its smallest one. Also returns how many edges moved."""
+    moves = F.col("root") != F.col("parent")
+    joined, measured = materialize_measured(
+        lookup(edges.distinct(), _parents(edges), "node")
+        .groupBy(F.when(moves, F.col("root")).otherwise(F.col("node")).alias("child"), "parent")
+        .agg(F.bool_or(moves).alias("has_moved")),
+        moved=F.count_if("has_moved"),
+    )
+    return joined.select("child", "parent").toDF("node", "root"), measured["moved"]
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Rows of (id, in_weight, score) for the ``ids`` of a graph with ``edges`` (source, target, weight).
+    """Rows of (id, in_weight, score) for the ``ids`` of a graph with distinct ``edges`` (source, target, weight).
 
     A walker without outgoing edges jumps. Iteration stops when no score moves by more than ``tolerance`` times
     the least that a node gets from jumps; that puts every single score within ``tolerance`` of its limit.
@@ -51,19 +61,22 @@ def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance:
         edges.select(F.col("source").alias("id"), F.col("weight").alias("out_weight")),
         edges.select(F.col("target").alias("id"), F.col("weight").alias("in_weight")),
     )
-    nodes = ends.groupBy("id").agg(
-        F.count("out_weight").alias("n_entries"),
-        F.sum("out_weight").alias("out_weight"),
-        F.zeroifnull(F.sum("in_weight")).alias("in_weight"),
-    )
     is_dead_end = F.col("out_weight").isNull()
+    nodes, counted = materialize_measured(
+        ends.groupBy("id").agg(
+            shares_for(F.count("out_weight")),
+            F.sum("out_weight").alias("out_weight"),
+            F.zeroifnull(F.sum("in_weight")).alias("in_weight"),
+        ),
+        nodes=F.count("*"),
+        dead_ends=F.count_if(is_dead_end),
+    )
+    even_share = 1 / max(counted["nodes"], 1)
+    scores, stranded = nodes.withColumn("score", F.lit(even_share)), counted["dead_ends"] * even_share
     with sparse_matrix(edges, nodes) as matrix:
-        n_nodes, n_dead_ends = matrix.nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-        even_share = 1 / max(n_nodes, 1)
-        scores, stranded = matrix.nodes.withColumn("score", F.lit(even_share)), n_dead_ends * even_share
         for _ in range(MOST_ITERATIONS):
             score = (1 - damping + damping * stranded) * even_share + damping * F.col("inflow")
-            stepped = matrix.multiply(scores, F.col("score") / F.col("out_weight"), "inflow")
+            stepped = matrix.multiply(scores, F.col("score") / F.col("out_weight"), scores, "inflow")
             stepped, measured = materialize_measured(
                 stepped.withColumns({"score": score, "change": F.abs(score - F.col("score"))}).drop("inflow"),
                 change=F.zeroifnull(F.max("change")),

@@ -1,5 +1,6 @@
 """Combining tables, above all joining a large table to a lookup table when one key may hold much of it."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,7 @@ from reelmill.session import task_count
 
 HOT_KEYS = 10_000
 ROWS_PER_SHARE = 10_000
+ROWS_PER_PROBE = 100
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def share_of(n_shares: Column | int, *columns: str) -> Column:
+def share_of(n_shares: Column | int, *columns: Column | str) -> Column:
     """Which of ``n_shares`` a row belongs to. A hash of its values, so a retried task deals the same way."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_shares)).cast("int")
 
@@ -33,31 +35,47 @@ def every_share(n_shares: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_shares.cast("int") - 1))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join (inner, left, left_semi or left_anti) by broadcast if ``dimension`` is small enough, else by salting."""
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join (inner, left, left_semi or left_anti) by broadcast if ``dimension`` is small enough, else by salting.
+
+    ``spread_by`` names columns that tell the facts of one key apart. By default these are all columns without
+    floating-point numbers, whose last bits may differ when a lost task is computed again.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    return salted_join(facts, dimension, keys, how)
+    exact_columns = [name for name, data_type in facts.dtypes if not re.search("float|double|map<", data_type)]
+    return salted_join(facts, dimension, keys, how, spread_by or exact_columns)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner", rows_per_share: int = ROWS_PER_SHARE
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each frequent key over several tasks.
+    """A shuffle join that deals the facts of each frequent key over several tasks, and copies only its dimension rows.
 
-    Only the dimension rows of those keys are copied. The list of them is broadcast and has at most ``HOT_KEYS``
-    entries; a key that misses it holds too small a fraction of the facts to matter, and joins unsalted.
+    Frequencies are estimated from one fact in ``ROWS_PER_PROBE``, and the ``HOT_KEYS`` highest are broadcast. They
+    decide where a row is joined, never whether: a key that is not on the list joins unsalted.
     """
-    most_shares = 4 * task_count(facts.sparkSession)
     hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+        facts.where(share_of(ROWS_PER_PROBE, *spread_by) == 0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") * ROWS_PER_PROBE / rows_per_share).alias("_shares"))
         .where(F.col("_shares") > 1)
         .orderBy(F.desc("_shares"), *keys)
         .limit(HOT_KEYS)
     )
-    n_shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(most_shares))
-    dealt = facts.join(hot_keys, keys, "left").withColumn("_share", share_of(n_shares, *facts.columns))
+    n_shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(4 * task_count(facts.sparkSession)))
+    dealt = facts.join(hot_keys, keys, "left").withColumn("_share", share_of(n_shares, *spread_by))
     copied = dimension.join(hot_keys, keys, "left").withColumn("_share", every_share(n_shares))
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")

@@ -1,6 +1,9 @@
-"""Repeated products of one large sparse matrix with changing vectors, and a solver built on them."""
+"""Repeated products of one large sparse matrix with changing vectors, and a solver built on them.
 
-from collections.abc import Iterator
+A vector is a table of nodes: an ``id``, its ``n_shares`` and any further numbers.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import ROWS_PER_SHARE, every_share, lookup, share_of
 from reelmill.session import task_count
-from reelmill.sources.workspace import materialize, materialize_measured
+from reelmill.sources.workspace import cached, materialize_measured
 
 MOST_ITERATIONS = 500
 
@@ -18,22 +21,27 @@ class NotConverged(RuntimeError):
     """An iterative job used up its iterations before it reached the precision asked for."""
 
 
+def shares_for(n_entries: Column) -> Column:
+    """The ``n_shares`` of a node: over how many tasks its entries as a source are dealt."""
+    return F.greatest(F.ceil(n_entries / ROWS_PER_SHARE), F.lit(1)).alias("n_shares")
+
+
 @dataclass(frozen=True)
 class SparseMatrix:
-    """``entries`` are (source, share, target, weight); ``nodes`` have an ``id`` and their number of shares."""
+    """``entries`` are (source, share, target, weight)."""
 
     entries: DataFrame
-    nodes: DataFrame
 
-    def multiply(self, nodes: DataFrame, value: Column, name: str) -> DataFrame:
-        """``nodes``, all of whose columns are numbers, with the weighted sum of the ``value`` of their sources."""
-        sent = nodes.select(F.col("id").alias("source"), every_share(F.col("n_shares")).alias("share"), value.alias("x"))
+    def multiply(self, sources: DataFrame, value: Column, targets: DataFrame, name: str) -> DataFrame:
+        """``targets``, each with the weighted sum of the ``value`` of its sources as the column ``name``."""
+        share = every_share(F.col("n_shares"))
+        sent = sources.select(F.col("id").alias("source"), share.alias("share"), value.alias("x"))
         received = self.entries.join(sent, ["source", "share"]).select(
             F.col("target").alias("id"), (F.col("weight") * F.col("x")).alias(name)
         )
-        kept = nodes.drop("id", name).columns
+        kept = targets.drop("id", name).columns
         return (
-            nodes.withColumn(name, F.lit(0.0))
+            targets.withColumn(name, F.lit(0.0))
             .unionByName(received, allowMissingColumns=True)
             .groupBy("id")
             .agg(*(F.max(column).alias(column) for column in kept), F.sum(name).alias(name))
@@ -41,51 +49,46 @@ class SparseMatrix:
 
 
 @contextmanager
-def sparse_matrix(entries: DataFrame, nodes: DataFrame, entries_per_share: int = ROWS_PER_SHARE) -> Iterator[SparseMatrix]:
-    """Cache ``entries`` (source, target, weight) in join order, so that a product moves only the vector.
+def sparse_matrix(entries: DataFrame, sources: DataFrame) -> Iterator[SparseMatrix]:
+    """Cache ``entries`` (source, target, weight), one per pair, in join order, so a product moves only the vector.
 
-    ``nodes`` has each ``id`` with ``n_entries``, its number of entries as a source. The entries of a busy source
-    are dealt over several tasks; those of a busy target are added up before they are shuffled.
+    The entries of a busy source are dealt over several tasks; those of a busy target are added up before they are
+    shuffled.
     """
-    n_shares = F.greatest(F.ceil(F.col("n_entries") / entries_per_share), F.lit(1))
-    nodes = materialize(nodes.withColumn("n_shares", n_shares).drop("n_entries"))
-    cached = (
-        lookup(entries, nodes.select(F.col("id").alias("source"), "n_shares"), "source")
+    in_join_order = (
+        lookup(entries, sources.select(F.col("id").alias("source"), "n_shares"), "source")
         .select("source", share_of(F.col("n_shares"), "target").alias("share"), "target", "weight")
         .repartition(task_count(entries.sparkSession), "source", "share")
         .sortWithinPartitions("source", "share")
-        .persist()
     )
-    try:
-        yield SparseMatrix(cached, nodes)
-    finally:
-        cached.unpersist()
+    with cached(in_join_order) as ready:
+        yield SparseMatrix(ready)
 
 
-def solve(matrix: SparseMatrix, max_residual: float) -> DataFrame:
-    """The nodes with the ``solution`` x of ``diagonal * x + matrix @ x = constant``, two columns of theirs.
+def solve(nodes: DataFrame, with_image: Callable[[DataFrame], DataFrame], max_residual: float) -> DataFrame:
+    """``nodes`` with the ``solution`` x of A @ x = ``constant``, for a symmetric, positive definite matrix A.
 
-    The system must be symmetric and positive definite. It is solved by conjugate gradients with the diagonal as
-    preconditioner. The dot products of a step are observed while its table is written, so a step is one write.
+    ``with_image`` gives the nodes the column ``image``, which is A @ ``direction``. The method is conjugate
+    gradients, preconditioned by the nodes' column ``diagonal``. The dot products of a step are observed while its
+    table is written, so a step is one write.
     """
     residual, direction, image, diagonal = F.col("residual"), F.col("direction"), F.col("image"), F.col("diagonal")
-    state = matrix.nodes.withColumnRenamed("constant", "residual").withColumns(
+    state = nodes.withColumnRenamed("constant", "residual").withColumns(
         {"solution": F.lit(0.0), "direction": residual / diagonal}
     )
     for _ in range(MOST_ITERATIONS):
+        if state.where(F.abs(residual) > max_residual).isEmpty():
+            return state.drop("residual", "direction", "image")
         state, sums = materialize_measured(
-            matrix.multiply(state, direction, "image").withColumn("image", image + diagonal * direction),
-            worst=F.zeroifnull(F.max(F.abs(residual))),
+            with_image(state),
             energy=F.sum(residual * residual / diagonal),
             curvature=F.sum(direction * image),
             overlap=F.sum(residual * image / diagonal),
             image_energy=F.sum(image * image / diagonal),
         )
-        if sums["worst"] <= max_residual:
-            return state.drop("residual", "direction", "image", "n_shares")
         step = sums["energy"] / sums["curvature"]
         next_energy = max(0.0, sums["energy"] - 2 * step * sums["overlap"] + step**2 * sums["image_energy"])
         state = state.withColumns(
             {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
         ).withColumn("direction", residual / diagonal + next_energy / sums["energy"] * direction)
-    raise NotConverged(f"a residual of {sums['worst']} is left after {MOST_ITERATIONS} iterations")
+    raise NotConverged(f"a residual above {max_residual} is left after {MOST_ITERATIONS} iterations")

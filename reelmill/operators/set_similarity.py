@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import every_share, lookup, share_of
+from reelmill.session import task_count
 from reelmill.sources.workspace import materialize, materialize_measured
 
 MISS_CHANCE = 0.001
 CHANCE_SIMILARITY = 0.1
+MOVIES_PER_PIECE = 4_096
 USERS_PER_SHARE = 256
 
 
@@ -52,10 +54,15 @@ def similar_sets(members: DataFrame, min_size: int, min_jaccard: float) -> DataF
 
 
 def _buckets(members: DataFrame, band_length: int, n_bands: int) -> DataFrame:
-    """One bucket per user and band. Minima combine before the shuffle, so no user's set is ever gathered."""
+    """One bucket per user and band.
+
+    A set is brought together in pieces of bounded size before it is hashed, so only minima cross the next shuffle.
+    """
     minima = [F.min(F.xxhash64("movie_id", "band", F.lit(position))) for position in range(band_length)]
+    piece = share_of(F.ceil(F.col("size") / MOVIES_PER_PIECE), "movie_id")
     return (
-        members.withColumn("band", every_share(F.lit(n_bands)))
+        members.repartition(task_count(members.sparkSession), "user_id", piece)
+        .withColumn("band", every_share(F.lit(n_bands)))
         .groupBy("user_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")

@@ -25,7 +25,7 @@ def first_unseen(seen: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be at most {PAGE_BITS}")
     places = ranking.select("movie_id", (F.col("position") - 1).alias("place"))
     masks = (
-        lookup(seen.select("user_id", "movie_id"), places, "movie_id", "left")
+        lookup(seen, places, "movie_id", "left")
         .groupBy("user_id", F.expr(f"coalesce(place div {PAGE_BITS}, 0)").alias("page"))
         .agg(F.expr(f"coalesce(bit_or(shiftleft(1L, int(place % {PAGE_BITS}))), 0L)").alias("mask"))
     )
@@ -47,4 +47,5 @@ def first_unseen(seen: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
         .where(F.getbit("mask", "bit") == 0)
         .select("user_id", (F.col("page") * PAGE_BITS + F.col("bit") + 1).alias("position"))
     )
-    return lookup(top_k(gaps, ["user_id"], ["position"], k), ranking, "position").drop("position")
+    first_gaps = top_k(gaps, ["user_id"], ["position"], k)
+    return lookup(first_gaps, ranking, "position", spread_by=["user_id"]).drop("position")

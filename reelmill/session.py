@@ -27,7 +27,9 @@ def build_session(app_name: str = "reelmill") -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost lies in computing rather than in the bytes it reads."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shuffle_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_tasks = shuffle_tasks or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(shuffle_tasks))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:

@@ -74,6 +74,19 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return table, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for the block only; a forgotten cache would answer later reads of its files.
+
+    The cache is filled at once, so that plans made inside the block know how it is partitioned.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
     fields = StructType.fromDDL(schema)
