@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from reelmill.analytics.rankings import top_rated, vote_totals
 from reelmill.functions.calendar import DAY_S, date_of_day, period_no, utc_month
-from reelmill.functions.ratings import is_positive
+from reelmill.functions.ratings import WHOLE_STARS, is_positive
 from reelmill.functions.text import genre_list
 from reelmill.operators.joins import lookup
 from reelmill.operators.sequences import with_history
 from reelmill.sources.schemas import RATING_KEY
 
+BURST_VOTES = 10
+
 
 def per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating once per ``genre`` of its movie; ratings of uncatalogued movies drop out."""
@@ -63,7 +65,7 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
         lookup(steps, totals, "movie_id", spread_by=["movie_id", "rating"])
         .groupBy("movie_id", "n_votes")
         .agg(
-            *(F.sum(F.when(F.ceil(rating) == n, copies).otherwise(0)).alias(f"n_star{n}") for n in range(1, 6)),
+            *(F.sum(F.when(F.ceil(rating) == n, copies).otherwise(0)).alias(f"n_star{n}") for n in WHOLE_STARS),
             ((vote_at((n_votes - 1) / 2) + vote_at(n_votes / 2)) / 2).alias("median_rating"),
             F.sqrt(F.try_divide(squares, n_votes - 1)).alias("stddev_rating"),
         )
@@ -84,16 +86,48 @@ def rating_over_time(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_bursts(ratings: DataFrame, min_votes: int = 10) -> DataFrame:
+def rating_bursts(ratings: DataFrame, min_votes: int = BURST_VOTES) -> DataFrame:
     """Days on which a movie got at least ``min_votes`` votes, and more than in the whole week before."""
+    return (
+        _daily_votes(ratings, min_votes)
+        .where("is_burst")
+        .select(
+            "movie_id",
+            date_of_day(F.col("day_no")).alias("rating_date"),
+            "n_votes",
+            "n_week_before",
+            (F.col("rating_sum") / F.col("n_votes")).alias("day_mean"),
+            "earlier_mean",
+        )
+    )
+
+
+def burst_impact(ratings: DataFrame, min_votes: int = BURST_VOTES) -> DataFrame:
+    """For each movie with a burst, its mean next to ``quiet_mean``, the mean of all other days."""
+    in_burst = F.col("is_burst").cast("int")
+    votes, stars = F.col("n_votes"), F.col("rating_sum")
+    return (
+        _daily_votes(ratings, min_votes)
+        .groupBy("movie_id")
+        .agg(
+            F.count_if("is_burst").alias("n_bursts"),
+            F.sum(votes).alias("n_votes"),
+            F.sum(votes * in_burst).alias("n_burst_votes"),
+            (F.sum(stars) / F.sum(votes)).alias("mean_rating"),
+            F.try_divide(F.sum(stars * (1 - in_burst)), F.sum(votes * (1 - in_burst))).alias("quiet_mean"),
+        )
+        .where(F.col("n_bursts") > 0)
+    )
+
+
+def _daily_votes(ratings: DataFrame, min_votes: int) -> DataFrame:
+    """The window sees one row per day, however popular the movie."""
     by_day = Window.partitionBy("movie_id").orderBy("day_no")
     week_before, all_before = by_day.rangeBetween(-7, -1), by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = vote_totals(ratings.withColumn("day_no", period_no(DAY_S)), "day_no").select(
-        "movie_id",
-        date_of_day(F.col("day_no")).alias("rating_date"),
-        "n_votes",
-        F.zeroifnull(F.sum("n_votes").over(week_before)).alias("n_week_before"),
-        (F.col("rating_sum") / F.col("n_votes")).alias("day_mean"),
-        (F.sum("rating_sum").over(all_before) / F.sum("n_votes").over(all_before)).alias("earlier_mean"),
+    days = vote_totals(ratings.withColumn("day_no", period_no(DAY_S)), "day_no").withColumns(
+        {
+            "n_week_before": F.zeroifnull(F.sum("n_votes").over(week_before)),
+            "earlier_mean": F.sum("rating_sum").over(all_before) / F.sum("n_votes").over(all_before),
+        }
     )
-    return days.where((F.col("n_votes") >= min_votes) & (F.col("n_votes") > F.col("n_week_before")))
+    return days.withColumn("is_burst", (F.col("n_votes") >= min_votes) & (F.col("n_votes") > F.col("n_week_before")))

@@ -50,6 +50,18 @@ def rating_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def year_summary(ratings: DataFrame) -> DataFrame:
+    """Volume, audience and the span of dates per year, to spot a year that is missing, cut short or swollen."""
+    return ratings.groupBy("rating_year").agg(
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rating_date").alias("first_date"),
+        F.max("rating_date").alias("last_date"),
+    )
+
+
 def category_counts(ratings: DataFrame) -> DataFrame:
     """The number of ratings in each built-in category."""
     return ratings.groupBy(rating_category().alias("rating_category")).agg(F.count("*").alias("n_ratings"))

@@ -9,6 +9,7 @@ from reelmill.functions.text import genre_list, release_year
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import numbered, top_k
 from reelmill.operators.unseen import first_unseen
+from reelmill.sources.schemas import RATING_KEY
 from reelmill.sources.workspace import materialize, materialize_measured
 
 PODIUM = 3
@@ -30,6 +31,20 @@ def top_rated(ratings: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     return well_voted(vote_totals(ratings), min_votes)
 
 
+def top_rated_merged(ratings: DataFrame, groups: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """``top_rated`` with the votes of each of ``groups`` (movie_id, group_id) pooled under the group's id.
+
+    ``n_ids`` counts the rated ids in a pool. A film listed twice can reach the floor that each half misses.
+    """
+    pooled = (
+        vote_totals(ratings)
+        .join(groups, "movie_id", "left")
+        .groupBy(F.coalesce("group_id", "movie_id").alias("movie_id"))
+        .agg(F.count("*").alias("n_ids"), F.sum("n_votes").alias("n_votes"), F.sum("rating_sum").alias("rating_sum"))
+    )
+    return well_voted(pooled, min_votes)
+
+
 def with_titles(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     """The catalogued movies of ``top_rated``. Spark broadcasts a side only if it measures it as small."""
     return ranked.join(movies, "movie_id").select("movie_id", "title", "genres", "n_votes", "mean_rating")
@@ -74,7 +89,8 @@ def weighted_ranking(ratings: DataFrame, prior_votes: int = MIN_VOTES) -> DataFr
 def top_rated_unseen(ratings: DataFrame, k: int = PODIUM, min_votes: int = MIN_VOTES) -> DataFrame:
     """For every user the best-ranked movies they have not rated: a recommendation that needs no model."""
     ranking = materialize(numbered(top_rated(ratings, min_votes), best_rated_first(), "position"))
-    return first_unseen(ratings, ranking, k).select("user_id", "rank_no", "movie_id", "n_votes", "mean_rating")
+    seen = ratings.select(*RATING_KEY)
+    return first_unseen(seen, ranking, k).select("user_id", "rank_no", "movie_id", "n_votes", "mean_rating")
 
 
 def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.analytics.tags import tag_weights
 from reelmill.functions.ratings import is_positive, round_half_up
 from reelmill.operators.cooccurrence import shared_users
+from reelmill.operators.graphs import connected_components
 from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_k
@@ -76,10 +77,20 @@ def lookalike_users(ratings: DataFrame, min_movies: int = 20, min_jaccard: float
     return similar_sets(ratings.select(*USER_MOVIE).distinct(), min_movies, min_jaccard)
 
 
+def account_rings(lookalikes: DataFrame) -> DataFrame:
+    """Rows of (user_id, ring_id, ring_size): accounts that chains of ``lookalike_users`` tie together.
+
+    A ring is named after its smallest account.
+    """
+    members = connected_components(lookalikes.select("user_id", "other_user_id")).toDF("user_id", "ring_id")
+    rings = members.groupBy("ring_id").agg((F.count("*") + 1).alias("ring_size"))
+    founders = rings.select(F.col("ring_id").alias("user_id"), "ring_id", "ring_size")
+    return founders.unionByName(lookup(members, rings, "ring_id"))
+
+
 def tag_similar_movies(tags: DataFrame, k: int = 5, min_tags: int = 5, min_quality: float = 0.9) -> DataFrame:
     """Up to ``k`` movies with similar tags for each well-tagged movie; ``sparse_neighbours`` explains the quality."""
-    well_tagged = tags.groupBy("movie_id").agg(F.count_distinct("tag_clean").alias("n_tags"))
-    weights = lookup(tag_weights(tags), well_tagged.where(F.col("n_tags") >= min_tags), "movie_id", "left_semi")
-    cells = weights.select(F.col("movie_id").alias("id"), F.col("tag_clean").alias("term"), "weight")
-    found = sparse_neighbours(cells, k, min_quality)
+    weights = materialize(tag_weights(tags).select("movie_id", "tag_clean", "weight")).toDF("id", "term", "weight")
+    well_tagged = weights.groupBy("id").count().where(F.col("count") >= min_tags)
+    found = sparse_neighbours(lookup(weights, well_tagged, "id", "left_semi"), k, min_quality)
     return found.select(F.col("id").alias("movie_id"), F.col("other_id").alias("other_movie_id"), "cosine")

@@ -11,6 +11,7 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 POSITIVE_FROM = 4.0
 MIN_VOTES = 50
+WHOLE_STARS = range(1, 6)
 
 RatingRule = Callable[[float | None], str | None]
 
@@ -31,7 +32,7 @@ def standard_rule(rating: float | None) -> str:
 
 
 def label_by_rule(rule: RatingRule, rating: str = "rating") -> Column:
-    """The label that a Python function gives a rating. Values travel in Arrow batches, which keep null and NaN apart."""
+    """The label that a Python function gives a rating. Arrow batches carry the values and keep null and NaN apart."""
 
     @F.arrow_udf("string")
     def labels(ratings: pa.Array) -> pa.Array:

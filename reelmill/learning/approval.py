@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.analytics.similarity import latest_ratings
@@ -80,7 +80,8 @@ def fit_approval(ratings: DataFrame, movies: DataFrame) -> ApprovalModel:
     if not (n_positive and n_other):
         return ApprovalModel(genres, totals, math.log((n_positive + 1) / (n_other + 1)), [0.0] * len(FEATURES))
     labelled = materialize(_over_genres(examples).select(*FEATURES, is_positive().cast("double").alias("label")))
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled.withColumn("features", _feature_vector()))
+    features = array_to_vector(F.array(*FEATURES))
+    fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled.withColumn("features", features))
     return ApprovalModel(genres, totals, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
@@ -90,13 +91,9 @@ def score_first_ratings(model: ApprovalModel, updates: DataFrame, ratings: DataF
     return model.score(materialize(first_time.select(*USER_MOVIE, "epoch_s", is_positive().alias("is_positive"))))
 
 
-def _feature_vector() -> Column:
-    return array_to_vector(F.array(*FEATURES))
-
-
 def _per_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
     """Uncatalogued movies share the empty genre."""
-    known = lookup(rows, genres, "movie_id", "left")
+    known = materialize(lookup(rows, genres, "movie_id", "left"))
     return known.withColumn("genre", F.explode(F.coalesce("genre", F.array(F.lit("")))))
 
 

@@ -1,90 +1,128 @@
-"""Nearest neighbours of sparse non-negative vectors, with a guarantee on every neighbour that is passed over.
+"""Near neighbours of sparse non-negative vectors, at a cost linear in the cells and with an audited quality.
 
-Pairing all vectors that share a term is quadratic in the common terms. Instead, terms are ordered from rare to
-common, and a vector's *reach* at a term is the length of its part from that term on. If the rarest term that
-two vectors share is t, their cosine is at most the product of their reaches at t (Anastasiu and Karypis, "L2AP",
-ICDE 2014). A first pass over each term's strongest vectors gives every vector a floor for its k-th cosine. The
-second pass fetches all vectors whose reach could beat that floor by more than the allowed loss.
+Pairing all vectors that share a term is quadratic in the common terms. Instead, each term has a *shelf* with the
+vectors in which it is strongest, and so has each pair of a vector's heaviest common terms. A vector looks at its
+own shelves, and the most promising vectors there get an exact cosine.
+
+The outcome is audited against the true neighbours of some vectors drawn at random. If it falls short, shelves are
+widened and the search is repeated; once they hold every vector of their term, the search is exact.
 """
 
-from pyspark.sql import DataFrame, Window
+import logging
+from functools import partial
+from itertools import combinations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, stacked
 from reelmill.operators.ranking import top_k
-from reelmill.sources.workspace import materialize
+from reelmill.session import concurrently
+from reelmill.sources.workspace import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
-REACH_LEVELS = 16
+PAIRED_TERMS = 4
+AUDITED_VECTORS = 200
+# The audit may use up only this part of the allowed loss; the rest covers its own sampling error.
+AUDIT_MARGIN = 2 / 3
 
 
 def sparse_neighbours(cells: DataFrame, k: int, min_quality: float = 0.9) -> DataFrame:
     """Rows of (id, other_id, cosine, rank_no) for ``cells`` (id, term, weight), one row per id and term.
 
-    Cosines are exact and above 0. At every rank the cosine is at least ``min_quality`` times the best possible
-    one, so 1 gives the true neighbours.
+    Cosines are exact and above 0. They add up to at least ``min_quality`` times those of the true ``k`` best.
     """
-    postings = _postings(cells.where(F.col("weight") > 0))
-    best_first = [F.desc("cosine"), F.asc("other_id")]
+    postings, largest_shelf = _postings(cells.where(F.col("weight") > 0))
+    drawn = postings.select("id").distinct().orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS)
+    is_audited = F.col("id").isin([row.id for row in drawn.collect()])
+    entries, best_possible = concurrently(
+        cells.sparkSession,
+        [partial(_shelf_entries, postings, k), partial(_true_total, postings.where(is_audited), postings, k)],
+    )
+    width = 2 * k
+    while True:
+        found, measured = materialize_measured(
+            _best(_with_cosines(_promising_pairs(entries, width), postings), k),
+            audited=F.zeroifnull(F.sum(F.when(is_audited, F.col("cosine")))),
+        )
+        loss = 1 - measured["audited"] / best_possible if best_possible else 0.0
+        log.info("shelves of %d vectors lose %.1f%% of the best cosines", width, 100 * loss)
+        if loss < AUDIT_MARGIN * (1 - min_quality) - 1e-9 or width >= largest_shelf:
+            return found
+        width *= 4
 
-    strongest = materialize(top_k(postings, ["term"], [F.desc("weight"), "id"], k + 1).select("term", "id", "weight"))
-    glimpses = (
-        lookup(postings.select("term", "id", "weight"), strongest.toDF("term", "other_id", "other_weight"), "term")
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["id"], [F.desc("cosine"), "other_id"], k)
+
+
+def _postings(cells: DataFrame) -> tuple[DataFrame, int]:
+    """The cells of unit vectors whose term has several ``n_holders``, and the largest such number."""
+    cells = materialize(cells)
+    lengths = cells.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    shared = cells.groupBy("term").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
+    postings, measured = materialize_measured(
+        lookup(lookup(cells, lengths, "id"), shared, "term").select(
+            "id", "term", (F.col("weight") / F.col("length")).alias("weight"), "n_holders"
+        ),
+        most_holders=F.zeroifnull(F.max("n_holders")),
+    )
+    return postings, measured["most_holders"]
+
+
+def _true_total(audited: DataFrame, postings: DataFrame, k: int) -> float | None:
+    """The sum of the ``k`` highest cosines of each audited vector."""
+    cosines = (
+        lookup(postings.select("id", "term", "weight").toDF("other_id", "term", "other_weight"), audited, "term")
         .where(F.col("id") != F.col("other_id"))
         .groupBy("id", "other_id")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
     )
-    first = materialize(_with_cosines(top_k(glimpses, ["id"], best_first, k), postings))
-    floors = first.groupBy("id").agg(F.when(F.count("*") == k, F.min("cosine")).otherwise(0.0).alias("floor"))
-
-    needed = F.col("floor") / min_quality / F.col("reach")
-    probes = (
-        lookup(postings.select("id", "term", "reach"), floors, "id")
-        .select("id", "term", needed.alias("needed"))
-        .where(F.col("needed") <= 1)
-        .withColumn("level", F.explode(F.sequence(F.floor(F.col("needed") * REACH_LEVELS), F.lit(REACH_LEVELS))))
+    return _best(cosines, k).agg(F.sum("cosine")).first()[0]
+
+
+def _shelf_entries(postings: DataFrame, k: int) -> DataFrame:
+    """Rows of (shelf, id, x, y): a vector's weights for the shelf's two terms; ``y`` is null if it has one."""
+    singles = postings.select(F.xxhash64("term").alias("shelf"), "id", F.col("weight").alias("x"), "n_holders")
+    heaviest = (
+        top_k(singles.where(F.col("n_holders") > 2 * k), ["id"], [F.desc("x"), "shelf"], PAIRED_TERMS)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("shelf", "x"))).alias("terms"))
     )
-    shelves = postings.select(
-        "term", F.floor(F.col("reach") * REACH_LEVELS).alias("level"), F.col("id").alias("other_id"), "reach"
+    choices = (
+        F.struct(F.get("terms", one).alias("one"), F.get("terms", other).alias("other"))
+        for one, other in combinations(range(PAIRED_TERMS), 2)
     )
-    rivals = lookup(probes, shelves, ["term", "level"]).where(
-        (F.col("reach") >= F.col("needed")) & (F.col("id") != F.col("other_id"))
+    doubles = (
+        heaviest.select("id", F.inline(F.array(*choices)))
+        .where(F.col("other").isNotNull())
+        .select(F.xxhash64("one.shelf", "other.shelf").alias("shelf"), "id", "one.x", F.col("other.x").alias("y"))
     )
-    candidates = rivals.select("id", "other_id").union(first.select("id", "other_id")).distinct()
-    return top_k(_with_cosines(candidates, postings), ["id"], best_first, k)
-
+    return materialize(stacked(singles.drop("n_holders"), doubles))
 
-def _postings(cells: DataFrame) -> DataFrame:
-    """The cells of terms that two vectors share, scaled to unit vectors, with their reach.
 
-    Terms of about the same frequency form one tier and share a reach, which keeps the window to a few rows per id.
-    """
-    cells = materialize(cells)
-    terms = cells.groupBy("term").agg(F.floor(4 * F.log2(F.count("*"))).alias("tier"))
-    tiered = lookup(cells, materialize(terms), "term")
-    vector = Window.partitionBy("id")
-    length_sq = F.sum("mass").over(vector)
-    reaches = (
-        tiered.groupBy("id", "tier")
-        .agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
-        .select(
-            "id",
-            "tier",
-            F.sqrt(length_sq).alias("length"),
-            F.sqrt(F.sum("mass").over(vector.orderBy(F.desc("tier"))) / length_sq).alias("reach"),
-        )
+def _promising_pairs(entries: DataFrame, width: int) -> DataFrame:
+    """Each vector's best matches by the part of their cosine that its shelves reveal."""
+    shelves = top_k(entries, ["shelf"], [(F.col("x") + F.zeroifnull("y")).desc(), "id"], width).drop("rank_no")
+    first_term, second_term = F.col("x") * F.col("other_x"), F.col("y") * F.col("other_y")
+    revealed = F.greatest(F.sum(F.when(F.col("y").isNull(), first_term)), F.max(first_term + second_term))
+    glimpses = (
+        lookup(entries, shelves.toDF("shelf", "other_id", "other_x", "other_y"), "shelf")
+        .where(F.col("id") != F.col("other_id"))
+        .groupBy("id", "other_id")
+        .agg(revealed.alias("cosine"))
     )
-    shared = lookup(tiered, materialize(reaches.where(F.col("tier") > 0)), ["id", "tier"])
-    return materialize(shared.select("id", "term", (F.col("weight") / F.col("length")).alias("weight"), "reach"))
+    return materialize(_best(glimpses, 2 * width).select("id", "other_id"))
 
 
 def _with_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     """The exact cosine of each pair. The shorter vector is looked up in the longer, so a huge one is never copied."""
-    cells = postings.select("id", "term", "weight")
+    cells, pair = postings.select("id", "term", "weight"), pairs.columns
     sizes = cells.groupBy("id").agg(F.count("*").alias("size"))
-    pairs = materialize(pairs.select("id", "other_id"))
-    sized = lookup(lookup(pairs, sizes, "id"), sizes.toDF("other_id", "other_size"), "other_id")
+    sized = lookup(lookup(pairs, sizes, "id"), sizes.toDF("other_id", "other_size"), "other_id", spread_by=pair)
     ids = F.when(F.col("size") <= F.col("other_size"), F.array("id", "other_id")).otherwise(F.array("other_id", "id"))
-    oriented = sized.select("id", "other_id", ids[0].alias("short"), ids[1].alias("long"))
-    of_short = lookup(oriented, cells.toDF("short", "term", "x"), "short")
-    products = lookup(of_short, cells.toDF("long", "term", "y"), ["long", "term"])
-    return products.groupBy("id", "other_id").agg(F.least(F.sum(F.col("x") * F.col("y")), F.lit(1.0)).alias("cosine"))
+    oriented = sized.select(*pair, ids[0].alias("short"), ids[1].alias("long"))
+    of_short = lookup(materialize(oriented), cells.toDF("short", "term", "x"), "short", spread_by=pair)
+    products = lookup(of_short, cells.toDF("long", "term", "y"), ["long", "term"], spread_by=pair)
+    return products.groupBy(*pair).agg(F.least(F.sum(F.col("x") * F.col("y")), F.lit(1.0)).alias("cosine"))

@@ -13,7 +13,7 @@ from reelmill.plans import output_lake
 from reelmill.session import concurrently
 from reelmill.sources import csv_lines
 from reelmill.sources.raw_tables import RawTables
-from reelmill.sources.schemas import LINKS, MOVIES, RATINGS, TAGS
+from reelmill.sources.schemas import LINKS, MOVIES, RATINGS, TAGS, Export
 
 
 def _landed(lake: Lake, data_dir: str) -> str:
@@ -45,16 +45,29 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.check_headers(RawTables(spark, data_dir).csv_lines())
 
 
+def _load_dropped(spark: SparkSession, data_dir: str, output: str | None, export: Export) -> DataFrame:
+    refused = output_lake(spark, output).report_path(f"refused_{export.feed}_files")
+    return bronze.load_dropped_files(RawTables(spark, data_dir).csv_lines(), export, refused)
+
+
 def csv_load_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of the dropped ratings files, each with a verdict on its line."""
-    refused = output_lake(spark, output).report_path("refused_ratings_files")
-    return bronze.load_dropped_files(RawTables(spark, data_dir).csv_lines(), RATINGS, refused)
+    return _load_dropped(spark, data_dir, output, RATINGS)
 
 
 def csv_load_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of the dropped catalogue files, each with a verdict on its line."""
-    refused = output_lake(spark, output).report_path("refused_movies_files")
-    return bronze.load_dropped_files(RawTables(spark, data_dir).csv_lines(), MOVIES, refused)
+    return _load_dropped(spark, data_dir, output, MOVIES)
+
+
+def csv_load_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed rows of the dropped tag files, each with a verdict on its line."""
+    return _load_dropped(spark, data_dir, output, TAGS)
+
+
+def csv_load_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed rows of the dropped files of outside catalogue numbers, each with a verdict on its line."""
+    return _load_dropped(spark, data_dir, output, LINKS)
 
 
 def silver_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,6 +104,11 @@ def silver_year_scan(
     return silver.year_scan(lake, year)
 
 
+def silver_year_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What each year of the stored ratings holds: rows, users, movies and the span of dates."""
+    return quality.year_summary(silver_ratings(spark, data_dir, output))
+
+
 def gold_top_rated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the well-voted movies by mean rating."""
     ranked = rankings.top_rated(RawTables(spark, data_dir).clean_ratings())

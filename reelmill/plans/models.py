@@ -40,6 +40,13 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str, output: str | No
     return train(training, folder=lake.model_path()).predict(test.select(*RATING_KEY, "rating"))
 
 
+def als_error_by_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The holdout error by the number of ratings that the model had of the user and of the movie."""
+    lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
+    training, test = splits.holdout_split(ratings)
+    return evaluation.errors_by_activity(train(training, folder=lake.model_path()), test)
+
+
 def als_parameter_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare model sizes and regularisation strengths on the holdout, and save the best model."""
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
@@ -67,6 +74,13 @@ def als_top_recommendations(spark: SparkSession, data_dir: str, output: str | No
     return serving.with_titles(picks, silver.store(lake, MOVIES, tables.raw(MOVIES)))
 
 
+def als_movie_exposure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """In how many users' top three each rated movie stands, to see how narrow the recommendations are."""
+    lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
+    model = train(ratings, folder=lake.model_path())
+    return evaluation.exposure(model, serving.recommend(model))
+
+
 def als_recommend_on_request(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three movies for each user named in the deliveries, served from the saved model."""
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)

@@ -63,6 +63,17 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.rating_bursts(RawTables(spark, data_dir).clean_ratings())
 
 
+def rating_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sudden floods of votes have moved each movie's mean."""
+    return movies.burst_impact(RawTables(spark, data_dir).clean_ratings())
+
+
+def top_rated_merged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-voted movies once the votes of ids that share outside numbers are pooled."""
+    tables = RawTables(spark, data_dir)
+    return rankings.top_rated_merged(tables.clean_ratings(), networks.duplicate_groups(tables.raw(LINKS)))
+
+
 def top_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best movies by the votes of each year."""
     tables = RawTables(spark, data_dir)
@@ -150,6 +161,11 @@ def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings())
 
 
+def approx_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole rings of lookalike accounts, so that each can be investigated as one case."""
+    return similarity.account_rings(approx_lookalike_users(spark, data_dir))
+
+
 def approx_tag_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five movies with similar tags for each well-tagged movie."""
     return similarity.tag_similar_movies(RawTables(spark, data_dir).clean_tags())

@@ -5,7 +5,8 @@ WITH votes AS (
     HAVING count(*) >= 50
 ), later AS (
     SELECT genre, movie_id,
-           row_number() OVER (PARTITION BY genre ORDER BY hundredths DESC, n_votes DESC, movie_id)::INTEGER AS rank_after
+           row_number() OVER (PARTITION BY genre ORDER BY hundredths DESC, n_votes DESC, movie_id)::INTEGER
+               AS rank_after
     FROM (SELECT movie_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM merged_movies)
     JOIN votes USING (movie_id)
     QUALIFY rank_after <= 3

@@ -7,7 +7,8 @@ WITH pairs AS (
     SELECT *, round(TRY_CAST(correlation AS DECIMAL(18, 12)), 6) AS agreement FROM pairs WHERE agreement > 0
 )
 SELECT movie_id,
-       row_number() OVER (PARTITION BY movie_id ORDER BY agreement DESC, n_common DESC, other_movie_id)::INTEGER AS rank_no,
+       row_number() OVER (PARTITION BY movie_id ORDER BY agreement DESC, n_common DESC, other_movie_id)::INTEGER
+           AS rank_no,
        other_movie_id, n_common, correlation
 FROM agreeing
 QUALIFY rank_no <= 10

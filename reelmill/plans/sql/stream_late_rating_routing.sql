@@ -1,10 +1,11 @@
 WITH judged AS (
     SELECT delivery_no,
-           CASE WHEN user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5 THEN epoch_s END AS valid_s
+           CASE WHEN list_count([user_id, movie_id]) = 2 AND rating BETWEEN 0.5 AND 5 THEN epoch_s END AS valid_s
     FROM rating_updates
 ), cutoffs AS (
     SELECT delivery_no,
-           max(max(valid_s)) OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 86400 AS cutoff_s
+           max(max(valid_s)) OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - 86400 AS cutoff_s
     FROM judged
     GROUP BY delivery_no
 )

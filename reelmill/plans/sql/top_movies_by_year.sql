@@ -6,7 +6,8 @@ WITH votes AS (
     HAVING count(*) >= 50
 )
 SELECT rating_year,
-       row_number() OVER (PARTITION BY rating_year ORDER BY mean_rating DESC, n_votes DESC, movie_id)::INTEGER AS rank_no,
+       row_number() OVER (PARTITION BY rating_year ORDER BY mean_rating DESC, n_votes DESC, movie_id)::INTEGER
+           AS rank_no,
        movie_id, title, n_votes, mean_rating
 FROM votes LEFT JOIN clean_movies USING (movie_id)
 QUALIFY rank_no <= 3

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.analytics import rankings
+from reelmill.analytics import changes, rankings
 from reelmill.etl import deliveries, silver
 from reelmill.etl.incremental import IncrementalRanking
 from reelmill.plans import output_lake
@@ -57,3 +57,15 @@ def gold_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = deliveries.winning_ratings(deliveries.with_updates(tables.raw(RATINGS), tables.rating_updates()))
     movies = deliveries.winning_movies(deliveries.with_updates(tables.raw(MOVIES), tables.movie_updates()))
     return rankings.rank_changes(podium(tables.clean_ratings(), tables.clean_movies()), podium(ratings, movies))
+
+
+def movie_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each movie's title and genres, with the deliveries between which it was valid."""
+    tables = RawTables(spark, data_dir)
+    return changes.catalogue_history(deliveries.with_updates(tables.raw(MOVIES), tables.movie_updates()))
+
+
+def delivery_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stars of each delivery lie from those of the first export, as a check before merging it."""
+    tables = RawTables(spark, data_dir)
+    return changes.rating_drift(tables.raw(RATINGS), tables.rating_updates())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.calendar import DAY_S, utc_date
 from reelmill.functions.ratings import is_positive
 from reelmill.functions.validity import is_valid_rating
-from reelmill.operators.joins import every_share, fits_broadcast
+from reelmill.operators.joins import every_share, fits_broadcast, stacked
 from reelmill.session import concurrently
 from reelmill.sources import files
 from reelmill.sources.keyed_table import KeyedTable
@@ -31,7 +31,8 @@ class DailyFeedQuality(StreamJob):
         super().__init__(spark, inbox, folder, **options)
         self.catalogue = movies.select("movie_id", F.lit(True).alias("is_known"))
         counts = ", ".join(f"{name} bigint" for name in ("n_rows", "n_invalid", "n_unknown_movie", "n_positive"))
-        self.days = KeyedTable(spark, f"{folder}/days", f"rating_date date, {counts}, mean_rating double", ["rating_date"])
+        schema = f"rating_date date, {counts}, mean_rating double"
+        self.days = KeyedTable(spark, f"{folder}/days", schema, ["rating_date"])
 
     def arrivals(self) -> DataFrame:
         is_valid = is_valid_rating()
@@ -89,7 +90,8 @@ class LateRatingRouting(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         batch = batch.withColumn("newest_s", F.when(is_valid_rating(), F.col("epoch_s")))
-        route = F.when(~is_valid_rating(), "invalid").when(F.col("epoch_s") < F.col("cutoff_s"), "late").otherwise("on_time")
+        is_late = F.col("epoch_s") < F.col("cutoff_s")
+        route = F.when(~is_valid_rating(), "invalid").when(is_late, "late").otherwise("on_time")
         routed = batch.join(F.broadcast(self._cutoffs(batch, batch_no)), "delivery_no")
 
         def append(name: str) -> None:
@@ -115,7 +117,7 @@ class LateRatingRouting(StreamJob):
 
     def _cutoffs(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Collects one row per delivery."""
-        times = batch.select("delivery_no", "newest_s").union(self.parts.read(batch_no).select("delivery_no", "newest_s"))
+        times = stacked(batch, self.parts.read(before=batch_no))
         cutoffs, newest_so_far = [], None
         for delivery_no, newest_s in sorted(times.groupBy("delivery_no").agg(F.max("newest_s")).collect()):
             cutoffs.append((delivery_no, None if newest_so_far is None else newest_so_far - self.grace_s))

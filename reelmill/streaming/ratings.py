@@ -39,7 +39,8 @@ class CurrentRatings(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/opinions", f"{RATINGS.schema}, first_epoch_s bigint", USER_MOVIE)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(self._reduced(batch.where(is_valid_rating()).withColumn("first_epoch_s", F.col("epoch_s"))))
+        valid = batch.where(is_valid_rating()).withColumn("first_epoch_s", F.col("epoch_s"))
+        arrived = materialize(self._reduced(valid))
         stored = self.opinions.read(before=batch_no, matching=arrived.select(*USER_MOVIE))
         self.opinions.upsert(batch_no, self._reduced(arrived.unionByName(stored)))
 

@@ -1,5 +1,8 @@
 """Expected results from DuckDB, and comparing results regardless of row order."""
 
+from collections.abc import Iterable
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -36,6 +39,20 @@ def rows(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def components(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each node with the smallest node that it is connected to."""
+    groups: dict[int, set[int]] = {}
+    for one, other in edges:
+        joined = groups.get(one, {one}) | groups.get(other, {other})
+        groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The data files below ``folder`` with the times at which they were written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.timestamp("us"))

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,53 +8,81 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tests.comparison import SqlTables
+from tests.outcomes import Outcome, run_query
+
+QUERIES_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """The time zone is deliberately not UTC: no result may depend on it."""
-    session = (
+    application = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    application.sparkContext.setLogLevel("OFF")
+    yield application.newSession()
+    application.stop()
 
 
-@pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is small enough to broadcast or to coalesce."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A session in which small tables take the paths of large ones: nothing is broadcast by size or coalesced."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Three sets of raw tables by name."""
+    return {
+        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": samples.write_tables(tmp_path_factory.mktemp("odd"), samples.odd_tables()),
+        "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="session")
-def sql(data_dir) -> SqlTables:
-    return SqlTables(data_dir)
+def odd_dir(folders) -> str:
+    return folders["odd"]
 
 
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("odd"), samples.odd_tables())
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark, large_spark, folders, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The queries of the selected tests, started side by side: on small tables each mostly waits for its planning."""
+    parameters = (item.callspec.params for item in request.session.items if "outcome" in item.fixturenames)
+    wanted = dict.fromkeys((given["query"], given["tables"]) for given in parameters)
+    sessions = {"realistic": large_spark, "odd": spark, "empty": spark}
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {
+        (name, tables): pool.submit(run_query, sessions[tables], name, folders[tables], tmp_path_factory.mktemp(name))
+        for name, tables in wanted
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
+@pytest.fixture
+def outcome(started_queries, query, tables) -> Outcome:
+    return started_queries[query, tables].result()
+
+
+@pytest.fixture
+def exact(folders, tables) -> SqlTables:
+    return SqlTables(folders[tables])
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """Tests that only wait for a started query go last, so that the others run meanwhile."""
+    items.sort(key=lambda item: "outcome" in item.fixturenames)

@@ -33,8 +33,8 @@ AWKWARD_TEXTS = [
     '\\"',
     "#hash",
     "\t",
-    " nbsp",
-    "line separator",
+    "\u00a0nbsp",
+    "line\u2028separator",
     "Кино 🎬",
     "￮ before the astral planes",
     "null",
@@ -125,11 +125,12 @@ def _dropped_files() -> list[tuple]:
         '"",2,".5","4,5"',
         "user_id,movie_id,rating,epoch_s",
     ]
-    movie_lines = ['1,"A, The",B|C', '2,"""Great"" X",', "3, spaced \\,g ", 'x,"",g', '4,"' + 'ab,""' * 5_000 + '",g', '5,"']
+    movie_lines = ['1,"A, The",B|C', '2,"""Great"" X",', "3, spaced \\,g ", 'x,"",g', '5,"']
+    movie_lines.append('4,"' + 'ab,""' * 5_000 + '",g')
     contents = {
         ("ratings", "plain.csv"): ["user_id,movie_id,rating,epoch_s", *rating_lines],
-        ("ratings", "marked.csv"): ["﻿USER_ID,movie_id,Rating,epoch_s", *rating_lines[:3]],
-        ("ratings", "twice_marked.csv"): ["﻿﻿user_id,movie_id,rating,epoch_s", "1,2,3,4"],
+        ("ratings", "marked.csv"): ["\ufeffUSER_ID,movie_id,Rating,epoch_s", *rating_lines[:3]],
+        ("ratings", "twice_marked.csv"): ["\ufeff\ufeffuser_id,movie_id,rating,epoch_s", "1,2,3,4"],
         ("ratings", "swapped.csv"): ["movie_id,user_id,rating,epoch_s", "1,2,3,4"],
         ("ratings", "headless.csv"): rating_lines,
         ("movies", "plain.csv"): ["movie_id,title,genres", *movie_lines],

@@ -1,10 +1,9 @@
-"""Every query that SQL can state returns what its statement returns."""
-
-import pytest
+"""Every query that SQL can state returns what its statement returns, and the others cope with empty tables."""
 
 from reelmill.plans.catalog import QUERIES
 from reelmill.plans.definitions import defining_sql
-from tests.comparison import SqlTables, assert_same_table
+from tests.comparison import assert_same_table
+from tests.outcomes import outcome_of
 
 STATEMENTS = defining_sql()
 
@@ -13,20 +12,11 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_same_table(QUERIES[name](spark, odd_dir).toArrow(), SqlTables(odd_dir).table(STATEMENTS[name]))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_tables_without_broadcasts(spark, as_if_large, data_dir, sql, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), sql.table(STATEMENTS[name]))
+@outcome_of(*STATEMENTS, tables=["realistic", "odd", "empty"])
+def test_result_equals_its_statement(outcome, exact, query):
+    assert_same_table(outcome.table, exact.table(STATEMENTS[query]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
-    if name in STATEMENTS:
-        assert_same_table(result, SqlTables(empty_dir).table(STATEMENTS[name]))
-    else:
-        assert result.num_rows == {"als_train_evaluate": 1, "als_parameter_search": 6}.get(name, 0)
+@outcome_of(*(name for name in QUERIES if name not in STATEMENTS), tables=["empty"])
+def test_empty_tables_give_an_empty_result(outcome, query):
+    assert outcome.table.num_rows == {"als_train_evaluate": 1, "als_parameter_search": 6}.get(query, 0)

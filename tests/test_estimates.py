@@ -7,36 +7,28 @@ import pandas as pd
 import pytest
 
 from reelmill.analytics import similarity
-from reelmill.plans import models, reports
 from reelmill.sources.raw_tables import RawTables
-from tests.comparison import SqlTables, frame
+from tests.comparison import SqlTables, components, frame
+from tests.outcomes import outcome_of
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def exact(folder) -> SqlTables:
-    return SqlTables(folder)
-
-
-def test_audience_estimates_are_within_five_percent(spark, folder, exact):
+@outcome_of("approx_distinct_raters")
+def test_audience_estimates_are_within_five_percent(outcome, exact):
     truth = exact("""
         SELECT genre, coalesce(rating_year::VARCHAR, 'all') AS period, count(*) AS n, count(DISTINCT user_id) AS users
         FROM clean_ratings JOIN movie_genres USING (movie_id) GROUP BY GROUPING SETS ((genre, rating_year), (genre))""")
-    found = frame(reports.approx_distinct_raters(spark, folder)).merge(truth, how="outer", validate="1:1")
+    found = outcome.frame.merge(truth, how="outer", validate="1:1")
     assert (found.n_ratings == found.n).all()
     assert ((found.approx_users - found.users).abs() <= np.maximum(2, 0.05 * found.users)).all()
 
 
-def test_activity_quantiles_are_within_half_a_percent_in_rank(spark, folder, exact):
+@outcome_of("approx_activity_quantiles")
+def test_activity_quantiles_are_within_half_a_percent_in_rank(outcome, exact):
     counts = exact("""
         SELECT rating_year, 'user' AS kind, count(*) AS n FROM clean_ratings GROUP BY rating_year, user_id
         UNION ALL SELECT rating_year, 'movie', count(*) FROM clean_ratings GROUP BY rating_year, movie_id""")
     groups = counts.groupby(["rating_year", "kind"]).n
-    found = frame(reports.approx_activity_quantiles(spark, folder))
+    found = outcome.frame
     assert len(found) == 5 * len(groups)
     for row in found.itertuples():
         values = groups.get_group((row.rating_year, row.kind))
@@ -45,30 +37,43 @@ def test_activity_quantiles_are_within_half_a_percent_in_rank(spark, folder, exa
         assert 100 * (values <= row.approx_count).mean() >= row.pct - 0.5
 
 
-def test_frequent_tags_hold_all_dominant_and_no_rare_ones(spark, folder, exact):
+@outcome_of("approx_frequent_tags")
+def test_frequent_tags_hold_all_dominant_and_no_rare_ones(outcome, exact):
     truth = exact("""
         SELECT tag_year, tag_clean, count(*) AS uses, (sum(count(*)) OVER (PARTITION BY tag_year))::BIGINT AS total
         FROM clean_tags GROUP BY tag_year, tag_clean""")
-    joined = truth.merge(frame(reports.approx_frequent_tags(spark, folder)), how="outer", validate="1:1")
+    joined = truth.merge(outcome.frame, how="outer", validate="1:1")
     found = joined.dropna(subset="approx_uses")
     assert joined[joined.uses >= 0.01 * joined.total].approx_uses.notna().all()
     assert (found.uses >= 0.005 * found.total).all() and (found.n_year_uses == found.total).all()
     assert ((found.approx_uses - found.uses).abs() <= 0.005 * found.total).all()
 
 
-def test_lookalikes_are_true_pairs_and_nearly_all_of_them(spark, folder, exact, odd_dir):
-    min_movies = 10 if folder == odd_dir else 20
-    truth = exact(f"""
+def _true_lookalikes(exact: SqlTables, min_movies: int) -> pd.DataFrame:
+    return exact(f"""
         WITH sets AS (SELECT user_id, movie_id, count(*) OVER (PARTITION BY user_id) AS size FROM latest_ratings)
         SELECT a.user_id, b.user_id AS other_user_id, count(*) AS n_common,
                count(*) / (a.size + b.size - count(*)) AS jaccard
         FROM sets a JOIN sets b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
         WHERE a.size >= {min_movies} AND b.size >= {min_movies}
         GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.8""")
-    found = frame(similarity.lookalike_users(RawTables(spark, folder).clean_ratings(), min_movies))
+
+
+@pytest.mark.parametrize(("tables", "min_movies"), [("realistic", 20), ("odd", 10)])
+def test_lookalikes_are_true_pairs_and_nearly_all_of_them(spark, folders, tables, exact, min_movies):
+    truth = _true_lookalikes(exact, min_movies)
+    found = frame(similarity.lookalike_users(RawTables(spark, folders[tables]).clean_ratings(), min_movies))
     assert len(found.merge(truth, validate="1:1")) == len(found) >= len(truth) - math.ceil(len(truth) / 100)
 
 
+@outcome_of("approx_account_rings", tables=["realistic"])
+def test_rings_are_the_chains_of_lookalikes(outcome, exact):
+    pairs = _true_lookalikes(exact, 20)
+    found = outcome.frame
+    assert dict(zip(found.user_id, found.ring_id)) == components(zip(pairs.user_id, pairs.other_user_id)) != {}
+    assert found.user_id.is_unique and (found.ring_size == found.groupby("ring_id").user_id.transform("size")).all()
+
+
 def _tag_cosines(exact: SqlTables) -> pd.DataFrame:
     weights = exact("""
         SELECT movie_id, tag_clean,
@@ -80,19 +85,31 @@ def _tag_cosines(exact: SqlTables) -> pd.DataFrame:
     return (units @ units.T) * (1 - np.eye(len(units)))
 
 
-@pytest.mark.parametrize("min_quality", [0.9, 1.0])
-def test_tag_neighbours_reach_the_promised_quality_at_every_rank(spark, folder, exact, min_quality):
+def _reached_and_best(found: pd.DataFrame, exact: SqlTables) -> tuple[np.ndarray, np.ndarray]:
+    """Per movie and rank, the cosine found, which must be exact, and the best possible one."""
     cosines = _tag_cosines(exact)
-    found = frame(similarity.tag_similar_movies(RawTables(spark, folder).clean_tags(), min_quality=min_quality))
     assert not found.duplicated(["movie_id", "other_movie_id"]).any() and (found.cosine > 0).all()
     np.testing.assert_allclose(found.cosine, [cosines.at[a, b] for a, b in zip(found.movie_id, found.other_movie_id)])
     lists = found.groupby("movie_id").cosine.agg(list)
-    for movie_id, row in cosines.iterrows():
-        reached = sorted(lists.get(movie_id, []) + [0.0] * 5, reverse=True)
-        assert reached[5:6] in ([], [0.0]) and (reached[:5] >= min_quality * row.nlargest(5) - 1e-9).all()
+    assert lists.map(len).max() <= 5
+    reached = [sorted(lists.get(movie_id, []) + [0.0] * 5, reverse=True)[:5] for movie_id in cosines.index]
+    return np.array(reached), -np.sort(-cosines.to_numpy(), axis=1)[:, :5]
+
+
+@outcome_of("approx_tag_similar_movies")
+def test_tag_neighbours_reach_the_promised_quality(outcome, exact):
+    reached, best = _reached_and_best(outcome.frame, exact)
+    assert reached.sum() >= 0.9 * best.sum() and ((reached > 0) == (best > 0)).all()
+
+
+@pytest.mark.parametrize("tables", ["realistic", "odd"])
+def test_tag_neighbours_of_full_quality_are_the_true_ones(spark, folders, tables, exact):
+    found = frame(similarity.tag_similar_movies(RawTables(spark, folders[tables]).clean_tags(), min_quality=1.0))
+    np.testing.assert_allclose(*_reached_and_best(found, exact), atol=1e-9)
 
 
-def test_pagerank_is_within_a_thousandth_of_its_limit(spark, folder, exact):
+@outcome_of("movie_pagerank")
+def test_pagerank_is_within_a_thousandth_of_its_limit(outcome, exact):
     steps = exact("""
         SELECT lag(movie_id, 1, movie_id) OVER (PARTITION BY user_id ORDER BY epoch_s, movie_id) AS source, movie_id
         FROM clean_ratings""")
@@ -104,14 +121,15 @@ def test_pagerank_is_within_a_thousandth_of_its_limit(spark, folder, exact):
         limit = 0.85 * np.bincount(target, limit[source] / n_outgoing[source], len(ids))
         limit += (1 - limit.sum()) / len(ids)
 
-    found = frame(reports.movie_pagerank(spark, folder)).sort_values("movie_id")
+    found = outcome.frame.sort_values("movie_id")
     assert found.movie_id.tolist() == ids.tolist()
     assert found.in_weight.tolist() == np.bincount(target, minlength=len(ids)).tolist()
     np.testing.assert_allclose(found.score, limit, rtol=1e-3)
     assert found.score.sum() == pytest.approx(1, abs=1e-9)
 
 
-def test_adjusted_means_are_within_a_thousandth_of_the_optimum(spark, folder, exact):
+@outcome_of("rating_bias_baseline")
+def test_adjusted_means_are_within_a_thousandth_of_the_optimum(outcome, exact):
     ratings = exact("SELECT * FROM clean_ratings")
     codes, ids = zip(*(pd.factorize(ratings[column], sort=True) for column in ("movie_id", "user_id")))
     deviation, biases = ratings.rating - ratings.rating.mean(), [np.zeros(len(side)) for side in ids]
@@ -119,15 +137,16 @@ def test_adjusted_means_are_within_a_thousandth_of_the_optimum(spark, folder, ex
         own, other = sweep % 2, 1 - sweep % 2
         biases[own] = np.bincount(codes[own], deviation - biases[other][codes[other]]) / (np.bincount(codes[own]) + 10)
 
-    found = frame(models.rating_bias_baseline(spark, folder)).sort_values(["kind", "entity_id"])
+    found = outcome.frame.sort_values(["kind", "entity_id"])
     assert found.entity_id.tolist() == np.concatenate(ids).tolist()
     assert found.n_ratings.tolist() == np.concatenate([np.bincount(side) for side in codes]).tolist()
     np.testing.assert_allclose(found.adjusted_mean, ratings.rating.mean() + np.concatenate(biases), rtol=1e-3)
 
 
-def test_random_split_is_even_in_every_slice(spark, folder, exact):
+@outcome_of("ratings_random_split")
+def test_random_split_is_even_in_every_slice(outcome, exact):
     ratings = exact("SELECT * FROM clean_ratings")
-    found = frame(models.ratings_random_split(spark, folder)).merge(ratings, validate="1:1")
+    found = outcome.frame.merge(ratings, validate="1:1")
     assert len(found) == len(ratings)
     busiest = [found[found[column] == found[column].mode()[0]] for column in ("user_id", "movie_id")]
     slices = [part for column in ("rating", "rating_year") for _, part in found.groupby(column)]

@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 
 from reelmill.learning import approval, genres, segments
 from reelmill.operators.cleaning import clean_ratings
-from reelmill.plans import models
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import MOVIES, RATINGS
 from reelmill.sources.workspace import small_frame
-from tests.comparison import SqlTables, assert_same_table, frame
+from tests.comparison import assert_same_table, frame
+from tests.outcomes import outcome_of
 
 
-def test_segments_are_compact_and_their_summary_is_stored(spark, data_dir, sql, tmp_path):
-    found = frame(models.user_taste_segments(spark, data_dir, str(tmp_path))).set_index("user_id").sort_index()
-    counts = sql("SELECT user_id, genre, count(*) AS n FROM clean_ratings JOIN movie_genres USING (movie_id) GROUP BY ALL")
+@outcome_of("user_taste_segments", tables=["realistic"])
+def test_segments_are_compact_and_their_summary_is_stored(outcome, exact):
+    found = outcome.frame.set_index("user_id").sort_index()
+    counts = exact("""
+        SELECT user_id, genre, count(*) AS n FROM clean_ratings JOIN movie_genres USING (movie_id) GROUP BY ALL""")
     mixes = counts.pivot(index="user_id", columns="genre", values="n").fillna(0)
     mixes = mixes.div(mixes.sum(axis=1), axis=0)
-    rated = sql("SELECT user_id FROM clean_ratings JOIN clean_movies USING (movie_id)").user_id
+    rated = exact("SELECT user_id FROM clean_ratings JOIN clean_movies USING (movie_id)").user_id
     assert found.n_ratings.to_dict() == rated.value_counts().to_dict() and set(found.segment) == set(range(8))
 
     means = mixes.groupby(found.segment).mean()
     distances = ((mixes.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(found)), found.segment]
-    print("RATIO", (distances.argmin(axis=1) == found.segment).mean(), own.sum() / ((mixes - mixes.mean()) ** 2).to_numpy().sum())
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.9
     assert own.sum() <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
-    summary = pd.read_parquet(tmp_path / "gold" / "taste_segments")
+    summary = pd.read_parquet(outcome.output / "gold" / "taste_segments")
     np.testing.assert_allclose(summary.pivot(index="segment", columns="genre", values="mean_share").fillna(0), means)
     assert summary.groupby("segment").n_users.first().to_dict() == found.segment.value_counts().to_dict()
 
@@ -37,24 +38,23 @@ def test_segments_are_compact_and_their_summary_is_stored(spark, data_dir, sql,
 @pytest.mark.parametrize("n_mixes", [1, 3, 8])
 def test_rare_mixes_get_segments_of_their_own(spark, tmp_path, n_mixes):
     movies = small_frame(spark, [(number, "Title", f"Genre {number}") for number in range(n_mixes)], MOVIES.schema)
-    ratings = small_frame(spark, [(user, user if user < n_mixes else 0, 4.0, 0) for user in range(2_000)], RATINGS.schema)
+    votes = [(user, user if user < n_mixes else 0, 4.0, 0) for user in range(2_000)]
+    ratings = small_frame(spark, votes, RATINGS.schema)
     found = frame(segments.segment_users(ratings, movies, str(tmp_path)))
     assert len(found) == 2_000 and set(found.segment) == set(range(n_mixes))
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_approval_is_predicted_for_every_first_rating(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    truth = SqlTables(folder)("""
+@outcome_of("positive_rating_prediction")
+def test_approval_is_predicted_for_every_first_rating(outcome, exact, tables):
+    truth = exact("""
         SELECT user_id, movie_id, epoch_s, max(rating) >= 4 AS is_positive
         FROM delivered_ratings ANTI JOIN clean_ratings USING (user_id, movie_id) GROUP BY user_id, movie_id, epoch_s""")
-    found = frame(models.positive_rating_prediction(spark, folder))
+    found = outcome.frame
     assert len(found.merge(truth, validate="1:1")) == len(found) == len(truth)
     assert found.probability.between(0, 1).all()
-    if tables == "data_dir":
+    if tables == "realistic":
         n_positive, n_other = found.is_positive.sum(), (~found.is_positive).sum()
         area_under_curve = (found.probability.rank()[found.is_positive].mean() - (n_positive + 1) / 2) / n_other
-        print("RATIO", area_under_curve, found.probability.mean() - found.is_positive.mean())
         assert area_under_curve >= 0.7
         assert found.probability.mean() == pytest.approx(found.is_positive.mean(), abs=0.1)
 
@@ -70,18 +70,16 @@ def test_approval_ignores_the_rating_it_predicts(spark, odd_dir):
     assert_same_table(reversed_stars, as_given)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_every_tagged_movie_gets_a_genre(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    catalogue = SqlTables(folder)("SELECT *, movie_id IN (SELECT movie_id FROM clean_tags) AS is_tagged FROM clean_movies")
+@outcome_of("genre_from_tags")
+def test_every_tagged_movie_gets_a_genre(outcome, exact, tables):
+    catalogue = exact("SELECT *, movie_id IN (SELECT movie_id FROM clean_tags) AS is_tagged FROM clean_movies")
     catalogue["labels"] = [set(listed.split("|")) - {"", "(unsorted)"} for listed in catalogue.genres]
-    found = frame(models.genre_from_tags(spark, folder)).merge(catalogue, validate="1:1")
+    found = outcome.frame.merge(catalogue, validate="1:1")
     assert len(found) == found.is_tagged.sum() == catalogue.is_tagged.sum()
     assert (found.has_label == found.labels.map(bool)).all()
     assert set(found.suggested_genre) <= set().union(*catalogue.labels)
-    if tables == "data_dir":
+    if tables == "realistic":
         n_right = sum(genre in labels for genre, labels in zip(found.suggested_genre, found.labels))
-        print("RATIO", n_right / found.labels.explode().value_counts().max())
         assert n_right >= 1.25 * found.labels.explode().value_counts().max()
 
 
