@@ -21,7 +21,7 @@ class RunJournal:
     """
 
     def __init__(self, spark: SparkSession, folder: str, resume: bool = False) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self.folder = spark, folder
         earlier = files.list_names(spark, folder)
         self.run_no = len(earlier) + 1
         runs = [*earlier, f"{self.run_no:08d}-{'resumed' if resume and earlier else 'fresh'}"]
@@ -32,7 +32,7 @@ class RunJournal:
     def finished_in(self, stage: str) -> int | None:
         """The number of the run that finished ``stage``, if any did."""
         for run in self._runs:
-            if files.exists(self._spark, f"{self._folder}/{run}/{stage}"):
+            if files.exists(self._spark, f"{self.folder}/{run}/{stage}"):
                 return int(run.partition("-")[0])
         return None
 
@@ -52,5 +52,5 @@ class RunJournal:
         self.record(stage)
 
     def record(self, stage: str) -> None:
-        files.write_text(self._spark, f"{self._folder}/{self._runs[-1]}/{stage}")
+        files.write_text(self._spark, f"{self.folder}/{self._runs[-1]}/{stage}")
         log.info("finished %s", stage)

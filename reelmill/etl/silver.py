@@ -49,22 +49,19 @@ def store_with_quarantine(lake: Lake, raw_ratings: DataFrame) -> DataFrame:
 def cleaning_report(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the rows before cleaning, those removed as invalid or duplicate, and those stored."""
 
-    def verdicts(export: Export) -> DataFrame:
+    def account(export: Export) -> DataFrame:
         before = raw[export.table].select(F.when(VALIDITY_RULES[export.table](), "valid").otherwise("invalid"))
-        after = lake.silver(export).read().select(F.lit("stored"))
-        return before.union(after).toDF("verdict").withColumn("table_name", F.lit(export.table))
-
-    valid, invalid, stored = (F.count_if(F.col("verdict") == name) for name in ("valid", "invalid", "stored"))
-    return (
-        stacked(*(verdicts(export) for export in EXPORTS if export.table in raw))
-        .groupBy("table_name")
-        .agg(
+        verdicts = before.union(lake.silver(export).read().select(F.lit("stored"))).toDF("verdict")
+        valid, invalid, stored = (F.count_if(F.col("verdict") == name) for name in ("valid", "invalid", "stored"))
+        return verdicts.agg(
+            F.lit(export.table).alias("table_name"),
             (valid + invalid).alias("rows_before"),
             invalid.alias("rows_invalid"),
             (valid - stored).alias("rows_duplicate"),
             stored.alias("rows_after"),
         )
-    )
+
+    return stacked(*(account(export) for export in EXPORTS if export.table in raw))
 
 
 def ratings_of_year(lake: Lake, year: int) -> DataFrame:

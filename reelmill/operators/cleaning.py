@@ -12,6 +12,7 @@ from reelmill.functions.calendar import instant, utc_date, utc_year
 from reelmill.functions.text import normalised_tag
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_key
+from reelmill.session import task_count
 from reelmill.sources.schemas import LINKS, MOVIES, RATING_KEY, RATINGS, TAGS
 
 COPIES_PER_PIECE = 10_000
@@ -70,4 +71,5 @@ def repeat_rows(rows: DataFrame, times: str, copies_per_piece: int = COPIES_PER_
     count = F.col(times)
     pieces = rows.where(count > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(copies_per_piece))))
     copies = F.sequence("_from", F.least(F.col("_from") + (copies_per_piece - 1), count))
-    return pieces.repartition(*pieces.columns).withColumn("_copy", F.explode(copies)).drop(times, "_from", "_copy")
+    spread = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
+    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_from", "_copy")

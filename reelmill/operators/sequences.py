@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
+from reelmill.session import task_count
 from reelmill.sources.workspace import materialize
 
 
@@ -46,7 +47,8 @@ def with_history(
     carry = F.broadcast(summaries.select(*piece, carried.alias("_carried")))
 
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return ranges.join(carry, piece, "left").select(
+    one_range_per_task = ranges.repartitionById(task_count(rows.sparkSession), "_range")
+    return one_range_per_task.join(carry, piece, "left").select(
         *rows.columns,
         *(
             F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), f"_carried.{name}").alias(name)

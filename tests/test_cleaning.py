@@ -45,8 +45,8 @@ def test_kept_and_removed_ratings_together_are_the_input(spark, odd_dir):
     assert_same_table(kept.union(cleaning.removed_ratings(raw, kept).drop("reason")).toArrow(), raw.toArrow())
 
 
-def test_many_copies_of_a_row_are_expanded_by_several_tasks(large_spark):
-    counts = small_frame(large_spark, [("none", 0), ("one", 1), ("many", 1_001)], "name string, times bigint")
+def test_many_copies_of_a_row_are_expanded_by_several_tasks(spark):
+    counts = small_frame(spark, [("none", 0), ("one", 1), ("many", 1_001)], "name string, times bigint")
     repeated = cleaning.repeat_rows(counts, "times", copies_per_piece=100).withColumn("task", F.spark_partition_id())
     assert rows(repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task") > 1)) == [
         ("many", 1_001, True),

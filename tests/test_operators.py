@@ -35,7 +35,7 @@ def skewed(spark: SparkSession, n_rows: int) -> DataFrame:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(large_spark, how):
     facts = skewed(large_spark, 6_000).withColumn("key", F.nullif("key", F.lit(7)))
-    dimension = small_frame(large_spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (500, "e")], "key bigint, v string")
+    dimension = small_frame(large_spark, [(0, 1), (0, 2), (1, 3), (None, 4), (500, 5)], "key bigint, value int")
     salted = salted_join(facts, dimension, ["key"], how, ["id"], rows_per_share=150)
     assert_same_table(salted.toArrow(), facts.join(dimension, "key", how).toArrow())
 
@@ -65,7 +65,8 @@ def test_history_is_carried_across_ranges(large_spark):
 def test_spans_join_up_to_the_gap_and_inside_a_long_one(spark):
     spans = [(1, 0, 0), (1, 10, 10), (1, 21, 90), (1, 40, 41), (1, 100, 100), (1, 111, 111), (2, -5, 5)]
     given = small_frame(spark, spans, "key int, start_s bigint, end_s bigint").withColumn("n", F.lit(1))
-    assert rows(merge_spans(given, "key", 10, ["n"])) == [(1, 0, 10, 2), (1, 21, 100, 3), (1, 111, 111, 1), (2, -5, 5, 1)]
+    merged = merge_spans(given, "key", 10, ["n"])
+    assert rows(merged) == [(1, 0, 10, 2), (1, 21, 100, 3), (1, 111, 111, 1), (2, -5, 5, 1)]
 
 
 def test_unseen_movies_are_found_however_far_down_they_lie(spark):
@@ -86,7 +87,7 @@ def test_shared_users_and_correlations_are_exact(spark, n_giants, piece_length):
     lists = [movies] * n_giants + [{movies[0], *chance.sample(movies, chance.randint(0, 12))} for _ in range(150)]
     cells = [(user, movie, chance.choice([1.1, 3.0, 4.5])) for user, own in enumerate(lists) for movie in own]
     stars = pd.DataFrame(cells).pivot(index=0, columns=1, values=2)
-    n_common = (stars.notna().astype(int).T @ stars.notna()).stack()
+    n_common = (stars.notna().astype(int).T @ stars.notna().astype(int)).stack()
     expected = pd.DataFrame({"n_common": n_common, "correlation": stars.corr().stack()}).sort_index()
     expected = expected[(expected.n_common >= 3) & np.array([one != other for one, other in expected.index])]
 

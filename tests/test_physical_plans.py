@@ -35,7 +35,8 @@ def lake(spark, odd_dir, tmp_path_factory) -> Lake:
 
 def test_one_year_is_read_without_opening_the_files_of_others(spark, odd_dir, tmp_path, plan):
     lake = Lake(spark, str(tmp_path))
-    expected = silver.store(lake, RATINGS, RawTables(spark, odd_dir).raw(RATINGS)).where("year(rating_date) = 2018").count()
+    stored = silver.store(lake, RATINGS, RawTables(spark, odd_dir).raw(RATINGS))
+    expected = stored.where("year(rating_date) = 2018").count()
     # A damaged file, made up for the test, that would fail any read that opened it.
     (tmp_path / "silver" / "ratings" / "rating_year=2017" / "part-damaged.parquet").write_text("not Parquet")
     assert silver.ratings_of_year(lake, 2018).count() == expected > 0

@@ -1,5 +1,7 @@
 """Training, saving and extending a model, on ratings with planted tastes and ids that need all 64 bits."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -33,6 +35,10 @@ def model(ratings) -> FactorModel:
     return train(holdout_split(ratings)[0])
 
 
+def rmse_of_user_0(model: FactorModel, test: DataFrame) -> float:
+    return evaluation.holdout_errors(model, test.where("user_id = 0"), None).first().rmse
+
+
 def test_planted_tastes_are_learnt_and_no_ids_collide(ratings, model):
     training, test = holdout_split(ratings)
     report = evaluation.holdout_report(model, training, test).first()
@@ -48,12 +54,18 @@ def test_training_is_repeatable_and_blind_to_test_ratings(ratings, model):
     np.testing.assert_allclose(np.stack(first.factors), np.stack(second.factors), atol=1e-4)
 
 
-def test_splitting_a_very_active_user_over_slots_costs_no_accuracy(ratings, model):
+def test_a_user_split_over_slots_gets_the_vector_that_all_their_ratings_call_for(ratings, model):
     training, test = holdout_split(ratings)
     split = TrainingSet(training, ratings_per_slot=500).fit()
-    errors = [evaluation.holdout_errors(each, test.where("user_id = 0"), None).first().rmse for each in (model, split)]
+    solved_whole = replace(split, users=fold_in.fit_users(split, training))
     assert rows(split.users.drop("factors")) == rows(model.users.drop("factors"))
-    assert errors[1] <= errors[0] + 0.05
+    assert rmse_of_user_0(split, test) == pytest.approx(rmse_of_user_0(solved_whole, test), abs=0.005)
+
+
+def test_split_and_whole_training_converge_to_the_same_accuracy(ratings):
+    training, test = holdout_split(ratings)
+    whole, split = (TrainingSet(training, ratings_per_slot=n).fit(Settings(iterations=20)) for n in (10**6, 500))
+    assert rmse_of_user_0(split, test) == pytest.approx(rmse_of_user_0(whole, test), abs=0.02)
 
 
 def test_a_list_does_not_depend_on_who_else_is_requested(spark, model):
