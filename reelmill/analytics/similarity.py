@@ -1,4 +1,7 @@
-"""Which movies go together, and which accounts behave alike."""
+"""Which movies go together, and which accounts behave alike.
+
+``opinions`` are rows of (user_id, movie_id, rating) with each user's latest rating of each movie.
+"""
 
 import math
 
@@ -18,19 +21,14 @@ from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's last word on each movie."""
-    return ratings.groupBy(*USER_MOVIE).agg(F.max_by("rating", "epoch_s").alias("rating"))
-
-
-def likes(ratings: DataFrame) -> DataFrame:
+def likes(opinions: DataFrame) -> DataFrame:
     """The pairs of user and movie whose latest rating is positive."""
-    return latest_ratings(ratings).where(is_positive()).select(*USER_MOVIE)
+    return opinions.where(is_positive()).select(*USER_MOVIE)
 
 
-def also_liked(ratings: DataFrame, k: int = 10, min_both: int = 2) -> DataFrame:
+def also_liked(opinions: DataFrame, k: int = 10, min_both: int = 2) -> DataFrame:
     """The ``k`` movies that each movie's fans most often like too. Exact: every user counts, however active."""
-    liked = materialize(likes(ratings))
+    liked = materialize(likes(opinions))
     fans = liked.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     best = top_k(shared_users(liked, min_both), ["movie_id"], [F.desc("n_common"), "other_movie_id"], k)
     return best.join(fans, "movie_id").select(
@@ -42,20 +40,20 @@ def also_liked(ratings: DataFrame, k: int = 10, min_both: int = 2) -> DataFrame:
     )
 
 
-def rating_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 10) -> DataFrame:
+def rating_neighbours(opinions: DataFrame, k: int = 10, min_common: int = 10) -> DataFrame:
     """The ``k`` movies whose ratings correlate best, and positively, with each movie's among shared raters."""
-    pairs = shared_users(materialize(latest_ratings(ratings)), min_common, "rating")
+    pairs = shared_users(materialize(opinions), min_common, "rating")
     agreeing = pairs.withColumn("agreement", round_half_up(F.col("correlation"), 6)).where(F.col("agreement") > 0)
     best = top_k(agreeing, ["movie_id"], [F.desc("agreement"), F.desc("n_common"), "other_movie_id"], k)
     return best.select("movie_id", "rank_no", "other_movie_id", "n_common", "correlation")
 
 
-def liked_together_rules(ratings: DataFrame, min_users: int = 10, one_user_in: int = 1000) -> DataFrame:
+def liked_together_rules(opinions: DataFrame, min_users: int = 10, one_user_in: int = 1000) -> DataFrame:
     """Rules 'who likes these also likes that', one for each member of each set that enough users like whole.
 
     At most ``one_user_in`` times the mean number of likes per user can be frequent movies, at any size of the data.
     """
-    liked = materialize(likes(ratings))
+    liked = materialize(likes(opinions))
     n_likers = liked.select("user_id").distinct().count()
     sets = frequent_sets(liked, max(min_users, math.ceil(n_likers / one_user_in)))
     set_size = F.array_size("movie_ids")

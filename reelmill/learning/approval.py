@@ -10,92 +10,101 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.analytics.similarity import latest_ratings
 from reelmill.functions.ratings import is_positive
 from reelmill.functions.text import genre_list
 from reelmill.operators.joins import lookup
-from reelmill.sources.schemas import USER_MOVIE
+from reelmill.sources.schemas import RATING_KEY, USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
 
-
-@dataclass(frozen=True)
-class Effect:
-    """The mean ``residual`` per value of ``keys``, as if each also had ``prior_rows`` residuals of zero."""
-
-    name: str
-    keys: tuple[str, ...]
-    prior_rows: float
-
-    def totals(self, examples: DataFrame) -> DataFrame:
-        return materialize(examples.groupBy(*self.keys).agg(F.count("*").alias("n"), F.sum("residual").alias("total")))
-
-    def applied(self, rows: DataFrame, totals: DataFrame) -> DataFrame:
-        """Add the effect. Rows with a ``residual`` are training examples, which are taken out of their totals."""
-        n_others = F.zeroifnull("n") - F.col("residual").isNotNull().cast("int")
-        effect = (F.zeroifnull("total") - F.zeroifnull("residual")) / (n_others + self.prior_rows)
-        with_effect = lookup(rows, totals, self.keys, "left").select(*rows.columns, effect.alias(self.name))
-        return with_effect.withColumn("residual", F.col("residual") - F.col(self.name))
-
-
-APPEAL = Effect("appeal", ("movie_id",), 4.0)
-GENEROSITY = Effect("generosity", ("user_id",), 3.0)
-TASTE = Effect("taste", ("user_id", "genre"), 4.0)
-FEATURES = [APPEAL.name, GENEROSITY.name, TASTE.name]
+# Each effect is computed as if it also rested on this many residuals of zero.
+PRIOR_ROWS = {"appeal": 4.0, "generosity": 3.0, "taste": 4.0}
+FEATURES = list(PRIOR_ROWS)
 
 
 @dataclass(frozen=True)
 class ApprovalModel:
+    """The catalogue's genres, the residual totals behind the three effects, and the regression on them."""
+
     genres: DataFrame
-    totals: dict[Effect, DataFrame]
+    per_movie: DataFrame
+    per_user: DataFrame
+    per_user_and_genre: DataFrame
     intercept: float
     weights: list[float]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Distinct ``rows`` with user_id and movie_id, each with its ``probability``."""
+        """``rows`` with user_id and movie_id, each with its ``probability``."""
         scored = rows.withColumn("residual", F.lit(None).cast("double"))
-        for effect in (APPEAL, GENEROSITY):
-            scored = effect.applied(scored, self.totals[effect])
-        scored = _over_genres(TASTE.applied(_per_genre(scored, self.genres), self.totals[TASTE]))
+        scored = _with_effect(_with_genres(scored, self.genres), "appeal", self.per_movie, "movie_id")
+        scored = _with_effect(materialize(scored), "generosity", self.per_user, "user_id")
+        scored = _with_taste(scored, self.per_user_and_genre)
         log_odds = sum((weight * F.col(name) for weight, name in zip(self.weights, FEATURES)), F.lit(self.intercept))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def fit_approval(ratings: DataFrame, movies: DataFrame) -> ApprovalModel:
-    """Learn from each user's latest rating of each movie."""
+def fit_approval(opinions: DataFrame, movies: DataFrame) -> ApprovalModel:
+    """Learn from ``opinions``, each user's latest rating of each movie."""
     examples, overall = materialize_measured(
-        latest_ratings(ratings), mean=F.avg("rating"), n=F.count("*"), n_positive=F.count_if(is_positive())
+        opinions, mean=F.avg("rating"), n=F.count("*"), n_positive=F.count_if(is_positive())
     )
-    genres = materialize(movies.select("movie_id", genre_list().alias("genre")))
     examples = examples.withColumn("residual", F.col("rating") - F.lit(overall["mean"]))
-    totals = {}
-    for effect in (APPEAL, GENEROSITY, TASTE):
-        examples = _per_genre(examples, genres) if effect is TASTE else examples
-        totals[effect] = effect.totals(examples)
-        examples = effect.applied(examples, totals[effect])
+    genres = materialize(movies.select("movie_id", genre_list().alias("genres")))
+
+    per_movie = materialize(_totals(examples, "movie_id"))
+    examples = materialize(_with_effect(_with_genres(examples, genres), "appeal", per_movie, "movie_id"))
+    per_user = materialize(_totals(examples, "user_id"))
+    examples = _with_effect(examples, "generosity", per_user, "user_id")
+    per_user_and_genre = materialize(
+        _totals(examples.withColumn("genre", F.explode("genres")), "user_id", "genre")
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "totals"))).alias("totals"))
+    )
 
+    tables = genres, per_movie, per_user, per_user_and_genre
     n_positive, n_other = overall["n_positive"], overall["n"] - overall["n_positive"]
     if not (n_positive and n_other):
-        return ApprovalModel(genres, totals, math.log((n_positive + 1) / (n_other + 1)), [0.0] * len(FEATURES))
-    labelled = materialize(_over_genres(examples).select(*FEATURES, is_positive().cast("double").alias("label")))
+        return ApprovalModel(*tables, math.log((n_positive + 1) / (n_other + 1)), [0.0] * len(FEATURES))
+    label = is_positive().cast("double").alias("label")
+    labelled = materialize(_with_taste(examples, per_user_and_genre).select(*FEATURES, label))
     features = array_to_vector(F.array(*FEATURES))
     fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled.withColumn("features", features))
-    return ApprovalModel(genres, totals, fitted.intercept, fitted.coefficients.toArray().tolist())
+    return ApprovalModel(*tables, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
 def score_first_ratings(model: ApprovalModel, updates: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``updates`` of movies that the user had not rated before, with their true label and predicted chance."""
-    first_time = lookup(updates, ratings.select(*USER_MOVIE).distinct(), USER_MOVIE, "left_anti")
-    return model.score(materialize(first_time.select(*USER_MOVIE, "epoch_s", is_positive().alias("is_positive"))))
+    first_time = lookup(updates, ratings.select(*USER_MOVIE).distinct(), USER_MOVIE, "left_anti", RATING_KEY)
+    return model.score(materialize(first_time.select(*RATING_KEY, is_positive().alias("is_positive"))))
 
 
-def _per_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
+def _totals(examples: DataFrame, *keys: str) -> DataFrame:
+    totals = F.struct(F.count("*").alias("n"), F.sum("residual").alias("total"))
+    return examples.groupBy(*keys).agg(totals.alias("totals"))
+
+
+def _effect(name: str, totals: Column) -> Column:
+    """A row with a ``residual`` is a training example, and is taken out of its totals."""
+    n_others = F.zeroifnull(totals["n"]) - F.col("residual").isNotNull().cast("int")
+    return (F.zeroifnull(totals["total"]) - F.zeroifnull("residual")) / (n_others + PRIOR_ROWS[name])
+
+
+def _with_effect(rows: DataFrame, name: str, totals: DataFrame, key: str) -> DataFrame:
+    with_effect = _left_lookup(rows, totals, key).select(*rows.columns, _effect(name, F.col("totals")).alias(name))
+    return with_effect.withColumn("residual", F.col("residual") - F.col(name))
+
+
+def _with_genres(rows: DataFrame, genres: DataFrame) -> DataFrame:
     """Uncatalogued movies share the empty genre."""
-    known = materialize(lookup(rows, genres, "movie_id", "left"))
-    return known.withColumn("genre", F.explode(F.coalesce("genre", F.array(F.lit("")))))
+    return _left_lookup(rows, genres, "movie_id").withColumn("genres", F.coalesce("genres", F.array(F.lit(""))))
+
+
+def _with_taste(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    summed = F.aggregate("genres", F.lit(0.0), lambda so_far, genre: so_far + _effect("taste", F.col("totals")[genre]))
+    return _left_lookup(rows, totals, "user_id").select(*rows.columns, (summed / F.array_size("genres")).alias("taste"))
 
 
-def _over_genres(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.drop("genre", "residual", TASTE.name).columns).agg(F.avg(TASTE.name).alias(TASTE.name))
+def _left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, table, key, "left", [name for name in RATING_KEY if name in rows.columns])

@@ -1,6 +1,6 @@
 """Suggesting a genre from a movie's tags, to fill gaps in the catalogue and to check it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.analytics.tags import taggers_per_movie
@@ -10,6 +10,8 @@ from reelmill.operators.ranking import first_per_key
 from reelmill.sources.workspace import materialize
 
 PRIOR_MOVIES = 2
+# Every movie is given the empty tag with this tiny weight, so one whose tags nobody else has gets the commonest genre.
+FALLBACK_WEIGHT = 0.001
 
 
 def suggest_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -21,37 +23,26 @@ def suggest_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """
     labels = F.array_except(genre_list(), F.array(F.lit(NO_GENRE), F.lit("")))
     catalogue = materialize(movies.select("movie_id", labels.alias("labels")))
-    tagged = materialize(lookup(taggers_per_movie(tags), catalogue, "movie_id"))
+    given = lookup(taggers_per_movie(tags), catalogue, "movie_id")
+    clues = materialize(
+        given.select("movie_id", "labels", "tag_clean", F.sqrt("n_taggers").alias("weight")).union(
+            catalogue.select("movie_id", "labels", F.lit(""), F.lit(FALLBACK_WEIGHT))
+        )
+    )
 
-    has_label = F.size("labels") > 0
-    labelled = tagged.where(has_label)
-    per_tag = labelled.groupBy("tag_clean").agg(F.count("*").alias("n_movies"))
-    per_genre = labelled.withColumn("genre", F.explode("labels")).groupBy("tag_clean", "genre").count()
+    has_label = F.array_size("labels") > 0
+    per_tag = clues.where(has_label).groupBy("tag_clean").agg(F.count("*").alias("n_movies"))
+    per_genre = clues.withColumn("genre", F.explode("labels")).groupBy("tag_clean", "genre").count()
     evidence = materialize(per_genre.join(per_tag, "tag_clean"))
 
     n_with_genre = F.col("count") - F.array_contains("labels", F.col("genre")).cast("int")
     share = n_with_genre / (F.col("n_movies") - has_label.cast("int") + PRIOR_MOVIES)
     votes = (
-        lookup(tagged, evidence, "tag_clean")
+        lookup(clues, evidence, "tag_clean")
         .where(n_with_genre > 0)
         .groupBy("movie_id", "genre")
-        .agg(F.round(F.sum(F.sqrt("n_taggers") * share * share), 9).alias("votes"))
+        .agg(F.round(F.sum(F.col("weight") * share * share), 10).alias("votes"))
     )
     winners = first_per_key(votes, ["movie_id"], [F.desc("votes"), "genre"])
-    return (
-        catalogue.join(tagged.select("movie_id").distinct(), "movie_id", "left_semi")
-        .join(winners, "movie_id", "left")
-        .select(
-            "movie_id",
-            has_label.alias("has_label"),
-            F.coalesce("genre", _commonest_elsewhere(catalogue)).alias("suggested_genre"),
-        )
-    )
-
-
-def _commonest_elsewhere(catalogue: DataFrame) -> Column:
-    """For a movie whose tags nobody else has: the commonest label in the half of the catalogue that it is not in."""
-    half = F.pmod(F.xxhash64("movie_id"), 2)
-    counts = catalogue.select(half.alias("half"), F.explode("labels").alias("genre")).groupBy("half", "genre").count()
-    leaders = dict(first_per_key(counts, ["half"], [F.desc("count"), "genre"]).select("half", "genre").collect())
-    return F.when(half == 0, F.lit(leaders.get(1))).otherwise(F.lit(leaders.get(0))).cast("string")
+    tagged = clues.where(F.col("tag_clean") != "").select("movie_id", has_label.alias("has_label")).distinct()
+    return tagged.join(winners.select("movie_id", F.col("genre").alias("suggested_genre")), "movie_id", "left")

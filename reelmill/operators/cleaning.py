@@ -13,7 +13,7 @@ from reelmill.functions.text import normalised_tag
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_key
 from reelmill.session import task_count
-from reelmill.sources.schemas import LINKS, MOVIES, RATING_KEY, RATINGS, TAGS
+from reelmill.sources.schemas import LINKS, MOVIES, RATING_KEY, RATINGS, TAGS, USER_MOVIE
 
 COPIES_PER_PIECE = 10_000
 
@@ -28,6 +28,12 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     return with_rating_dates(highest)
 
 
+def latest_ratings(raw: DataFrame) -> DataFrame:
+    """Each user's opinion of each movie: the last of their clean ratings, found in one shuffle of the raw rows."""
+    latest = F.max(F.struct("epoch_s", "rating"))["rating"]
+    return raw.where(validity.is_valid_rating()).groupBy(*USER_MOVIE).agg(latest.alias("rating"))
+
+
 def clean_movies(raw: DataFrame) -> DataFrame:
     """One complete row per movie: the smallest title, then genres, by code point."""
     valid = raw.where(validity.is_valid_movie()).select(*MOVIES.columns)

@@ -131,7 +131,7 @@ def user_taste_segments(spark: SparkSession, data_dir: str, output: str | None =
 def positive_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each first-time rating in the deliveries, the chance of being positive as learnt from the past."""
     tables = RawTables(spark, data_dir)
-    model = approval.fit_approval(tables.clean_ratings(), tables.clean_movies())
+    model = approval.fit_approval(tables.latest_ratings(), tables.clean_movies())
     return approval.score_first_ratings(model, clean_ratings(tables.rating_updates()), tables.clean_ratings())
 
 

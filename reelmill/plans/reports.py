@@ -143,17 +143,17 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def also_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies that each movie's fans most often like too."""
-    return similarity.also_liked(RawTables(spark, data_dir).clean_ratings())
+    return similarity.also_liked(RawTables(spark, data_dir).latest_ratings())
 
 
 def movie_rating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies whose ratings agree most with each movie's."""
-    return similarity.rating_neighbours(RawTables(spark, data_dir).clean_ratings())
+    return similarity.rating_neighbours(RawTables(spark, data_dir).latest_ratings())
 
 
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the form: who likes these movies also likes that one."""
-    return similarity.liked_together_rules(RawTables(spark, data_dir).clean_ratings())
+    return similarity.liked_together_rules(RawTables(spark, data_dir).latest_ratings())
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:

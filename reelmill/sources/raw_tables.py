@@ -31,6 +31,9 @@ class RawTables:
     def clean_ratings(self) -> DataFrame:
         return cleaning.clean_ratings(self.raw(RATINGS))
 
+    def latest_ratings(self) -> DataFrame:
+        return cleaning.latest_ratings(self.raw(RATINGS))
+
     def clean_tags(self) -> DataFrame:
         return cleaning.clean_tags(self.raw(TAGS))
 

@@ -61,7 +61,7 @@ def test_approval_is_predicted_for_every_first_rating(outcome, exact, tables):
 
 def test_approval_ignores_the_rating_it_predicts(spark, odd_dir):
     tables = RawTables(spark, odd_dir)
-    model = approval.fit_approval(tables.clean_ratings(), tables.clean_movies())
+    model = approval.fit_approval(tables.latest_ratings(), tables.clean_movies())
     updates = clean_ratings(tables.rating_updates())
     as_given, reversed_stars = (
         approval.score_first_ratings(model, rows, tables.clean_ratings()).drop("is_positive").toArrow()
