@@ -15,7 +15,7 @@ from reelmill.operators.graphs import connected_components
 from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_k
-from reelmill.operators.set_similarity import similar_sets
+from reelmill.operators.set_similarity import Lookalikes, similar_sets
 from reelmill.operators.sparse_cosine import sparse_neighbours
 from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize
@@ -70,17 +70,17 @@ def liked_together_rules(opinions: DataFrame, min_users: int = 10, one_user_in:
     )
 
 
-def lookalike_users(ratings: DataFrame, min_movies: int = 20, min_jaccard: float = 0.8) -> DataFrame:
-    """Pairs of accounts that rated nearly the same movies, a sign of vote rigging."""
+def lookalike_users(ratings: DataFrame, min_movies: int = 20, min_jaccard: float = 0.8) -> Lookalikes:
+    """Accounts that rated nearly the same movies, a sign of vote rigging."""
     return similar_sets(ratings.select(*USER_MOVIE).distinct(), min_movies, min_jaccard)
 
 
-def account_rings(lookalikes: DataFrame) -> DataFrame:
+def account_rings(lookalikes: Lookalikes) -> DataFrame:
     """Rows of (user_id, ring_id, ring_size): accounts that chains of ``lookalike_users`` tie together.
 
     A ring is named after its smallest account.
     """
-    members = connected_components(lookalikes.select("user_id", "other_user_id")).toDF("user_id", "ring_id")
+    members = connected_components(lookalikes.links()).toDF("user_id", "ring_id")
     rings = members.groupBy("ring_id").agg((F.count("*") + 1).alias("ring_size"))
     founders = rings.select(F.col("ring_id").alias("user_id"), "ring_id", "ring_size")
     return founders.unionByName(lookup(members, rings, "ring_id"))

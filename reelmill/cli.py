@@ -1,4 +1,4 @@
-"""The command line: run the whole ETL, a single query or a streaming job, or ask the saved model for movies."""
+"""Run the whole ETL, a delivery, a single query or a streaming job, or ask the saved model for movies."""
 
 import argparse
 import inspect
@@ -6,15 +6,17 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmill.etl import runs
+from reelmill.etl import deliveries, gold, runs
 from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import MIN_VOTES
-from reelmill.plans.catalog import QUERIES
+from reelmill.plans.catalog import QUERIES, run_query
 from reelmill.recommend import serving
 from reelmill.recommend.model import FactorModel
 from reelmill.session import build_session
-from reelmill.sources.schemas import MOVIES
+from reelmill.sources.csv_files import read_export
+from reelmill.sources.schemas import MOVIES, RATINGS, Export
 from reelmill.sources.workspace import small_frame
 from reelmill.streaming.monitoring import DailyFeedQuality, LateRatingRouting
 from reelmill.streaming.rankings import TopByGenre, TrendingMovies
@@ -58,8 +60,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return runs.full_run(spark, options.exports, options.lake, options.resume, options.min_votes, options.scan_year)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, options.lake)
+    if options.ratings:
+        deliveries.merge_ratings(lake, _delivery(spark, options.ratings, RATINGS, options.delivery_no))
+    if options.movies:
+        deliveries.merge_movies(lake, _delivery(spark, options.movies, MOVIES, options.delivery_no))
+    gold.publish_all(lake, options.min_votes)
+    return runs.output_sizes(lake, (MOVIES, RATINGS), gold.RANKINGS)
+
+
+def _delivery(spark: SparkSession, path: str, export: Export, delivery_no: int) -> DataFrame:
+    return read_export(spark, path, export).withColumn("delivery_no", F.lit(delivery_no))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return QUERIES[options.name](spark, options.tables)
+    return run_query(spark, options.name, options.tables, options.output)
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -97,9 +113,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--scan-year", type=int, default=runs.SCAN_YEAR, help="the year that the year report counts")
     run.set_defaults(action=_run)
 
+    merge = commands.add_parser("merge", parents=[shown], help="apply a delivery and publish the rankings anew")
+    merge.add_argument("lake", help="output folder of 'run'")
+    merge.add_argument("delivery_no", type=int, help="from 1; a higher number overrides a lower one")
+    merge.add_argument("--ratings", metavar="CSV", help="new, late and corrected ratings")
+    merge.add_argument("--movies", metavar="CSV", help="new and changed movies")
+    merge.add_argument("--min-votes", type=int, default=MIN_VOTES, help="votes that a movie needs to be ranked")
+    merge.set_defaults(action=_merge)
+
     query = commands.add_parser("query", parents=[shown], help="run one ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="as printed by 'list'")
     query.add_argument("tables", help="folder with the raw tables as NAME.parquet")
+    query.add_argument("--output", metavar="FOLDER", help="where a query that stores tables puts them")
     query.set_defaults(action=_query)
 
     recommend = commands.add_parser("recommend", parents=[shown], help="movies for some users from the saved model")

@@ -1,12 +1,18 @@
-"""Pairs of users with nearly the same movies: MinHash proposes them, an exact count confirms them."""
+"""Users with nearly the same movies: MinHash proposes pairs, and an exact count confirms them.
+
+Users with exactly the same movies are *twins*. Only the smallest id among them, their *leader*, is hashed and
+compared, so a crowd of copies costs no more than a single user.
+"""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import every_share, lookup, share_of
 from reelmill.session import task_count
+from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
 
 MISS_CHANCE = 0.001
@@ -15,42 +21,81 @@ MOVIES_PER_PIECE = 4_096
 USERS_PER_SHARE = 256
 
 
-def band_layout(n_sets: int, min_jaccard: float) -> tuple[int, int]:
-    """Hashes per band and number of bands.
+@dataclass(frozen=True)
+class Lookalikes:
+    """``twins`` are (user_id, leader, size); ``leader_pairs`` are (user_id, other_user_id, n_common, jaccard)."""
+
+    twins: DataFrame
+    leader_pairs: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """All pairs of users, twins included, in the layout of ``leader_pairs`` with the smaller id first."""
+        followed = self.twins.where(F.col("user_id") != F.col("leader")).select("leader", "size").distinct()
+        kinds = self.leader_pairs.toDF("leader", "other_leader", "n_common", "jaccard")
+        kinds = kinds.union(followed.select("leader", "leader", "size", F.lit(1.0)))
+        twins = self.twins.select("leader", "user_id")
+        one_side = lookup(twins, kinds, "leader").repartition(task_count(twins.sparkSession), "user_id")
+        ids = "user_id", "other_user_id"
+        return (
+            lookup(one_side, twins.toDF("other_leader", "other_user_id"), "other_leader", spread_by=["user_id"])
+            .where((F.col("leader") != F.col("other_leader")) | (F.col("user_id") < F.col("other_user_id")))
+            .select(F.least(*ids), F.greatest(*ids), "n_common", "jaccard")
+            .toDF(*self.leader_pairs.columns)
+        )
 
-    Bands lengthen with the number of sets, so that a set meets about one unrelated set per band at any scale.
-    There are enough of them to miss a pair at ``min_jaccard`` with at most ``MISS_CHANCE``.
-    """
-    length = max(5, math.ceil(math.log(max(n_sets, 1)) / -math.log(CHANCE_SIMILARITY)))
-    hit_chance = min(min_jaccard**length, 1 - MISS_CHANCE)
-    return length, math.ceil(math.log(MISS_CHANCE) / math.log1p(-hit_chance))
+    def links(self) -> DataFrame:
+        """Just enough of ``pairs`` to connect the same users: each twin is tied to its leader only."""
+        return self.leader_pairs.select("user_id", "other_user_id").union(self.twins.select("leader", "user_id"))
 
 
-def similar_sets(members: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
-    """Rows of (user_id, other_user_id, n_common, jaccard) for distinct ``members`` (user_id, movie_id).
+def similar_sets(members: DataFrame, min_size: int, min_jaccard: float) -> Lookalikes:
+    """The lookalikes among distinct ``members`` (user_id, movie_id).
 
     Both measures are exact, and no pair below ``min_jaccard`` is returned.
     """
     members = materialize(members)
-    sizes, measured = materialize_measured(
-        members.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size), n_sets=F.count("*")
-    )
-    members = lookup(members, sizes, "user_id")
-    candidates = _bucket_mates(_buckets(members, *band_layout(measured["n_sets"], min_jaccard)))
+    is_leader = F.col("user_id") == F.col("leader")
+    twins, measured = materialize_measured(_twins(members, min_size), n_sets=F.count_if(is_leader))
+    leaders = twins.where(is_leader).select("user_id", "size")
+    layout = band_layout(measured["n_sets"], min_jaccard)
+    candidates = _bucket_mates(_buckets(lookup(members, leaders, "user_id"), *layout))
     sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= min_jaccard
     candidates = materialize(candidates.where(sizes_allow).distinct())
 
     others = members.select(F.col("user_id").alias("other_user_id"), "movie_id")
     others = lookup(others, candidates.select("other_user_id").distinct(), "other_user_id", "left_semi")
-    return (
-        lookup(members.drop("size"), candidates, "user_id")
+    confirmed = (
+        lookup(members.select(*USER_MOVIE), candidates, "user_id")
         .join(others, ["other_user_id", "movie_id"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_common"))
         .withColumn("jaccard", F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common")))
         .where(F.col("jaccard") >= min_jaccard)
-        .select("user_id", "other_user_id", "n_common", "jaccard")
     )
+    return Lookalikes(twins, materialize(confirmed.select("user_id", "other_user_id", "n_common", "jaccard")))
+
+
+def band_layout(n_sets: int, min_jaccard: float) -> tuple[int, int]:
+    """Hashes per band and number of bands.
+
+    Bands lengthen with the number of sets, so that a set meets about one unrelated set per band at any scale.
+    There are enough of them to miss a pair at ``min_jaccard`` with at most ``MISS_CHANCE``.
+    """
+    length = max(5, math.ceil(math.log(max(n_sets, 1)) / -math.log(CHANCE_SIMILARITY)))
+    hit_chance = min(min_jaccard**length, 1 - MISS_CHANCE)
+    return length, math.ceil(math.log(MISS_CHANCE) / math.log1p(-hit_chance))
+
+
+def _twins(members: DataFrame, min_size: int) -> DataFrame:
+    """Sets are told apart by their size and a 128-bit fingerprint that does not depend on the order of rows."""
+    fingerprint = {f"half_{half}": F.bit_xor(F.xxhash64(F.lit(half), "movie_id")) for half in range(2)}
+    sets = materialize(
+        members.groupBy("user_id")
+        .agg(F.count("*").alias("size"), *(value.alias(name) for name, value in fingerprint.items()))
+        .where(F.col("size") >= min_size)
+    )
+    leaders = sets.groupBy("size", *fingerprint).agg(F.min("user_id").alias("leader"))
+    return lookup(sets, leaders, ["size", *fingerprint]).select("user_id", "leader", "size")
 
 
 def _buckets(members: DataFrame, band_length: int, n_bands: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import layers, models, reports, streams, updates
 
@@ -13,3 +13,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """The result of one query. ``output`` is passed on to those that let the caller say where they store things."""
+    query = QUERIES[name]
+    options = {"output": output} if "output" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **options)

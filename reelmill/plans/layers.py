@@ -22,18 +22,30 @@ def _landed(lake: Lake, data_dir: str) -> str:
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run everything from CSV exports to rankings and recommendations; the size of each stored output."""
+    """Run everything from CSV exports to rankings and recommendations; the size of each stored output.
+
+    This is the scheduled job. It lands the tables as CSV, cleans them into silver, and builds the rankings, reports
+    and recommender from the stored silver tables alone. Each output is counted by reading it back, with its number
+    of years where those partition it.
+    """
     lake = output_lake(spark, output)
     return runs.full_run(spark, _landed(lake, data_dir), lake.root)
 
 
 def bronze_ingest_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What the four CSV exports hold, column by column, when read with their declared types."""
+    """What the four CSV exports hold, column by column, when read with their declared types.
+
+    A first look before anything is cleaned: per column its type, the rows, the null or empty values and, for text,
+    the characters. A drop in any of them points to a damaged export.
+    """
     return quality.column_report(bronze.read_exports(spark, _landed(output_lake(spark, output), data_dir)))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the four CSV exports into silver tables; the rows before, removed and after, per table."""
+    """Clean the four CSV exports into silver tables; the rows before, removed and after, per table.
+
+    Every raw row is accounted for as invalid, duplicate or stored, so that a loss can be explained.
+    """
     lake = output_lake(spark, output)
     raw = bronze.read_exports(spark, _landed(lake, data_dir))
     silver.store_all(lake, raw)
@@ -41,7 +53,11 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each dropped file's header is right, reordered or unknown."""
+    """Whether each dropped file's header is right, reordered or unknown.
+
+    CSV columns bind by position, so a file with swapped columns would load without an error. One row per file, with
+    its numbers of data lines and empty lines. Case and a byte order mark are forgiven.
+    """
     return csv_lines.check_headers(RawTables(spark, data_dir).csv_lines())
 
 
@@ -51,86 +67,137 @@ def _load_dropped(spark: SparkSession, data_dir: str, output: str | None, export
 
 
 def csv_load_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed rows of the dropped ratings files, each with a verdict on its line."""
+    """Typed rows of the dropped ratings files, each with a verdict on its line.
+
+    No line stops the load: an unreadable value becomes null, and ``status`` says what was wrong. Files with a wrong
+    header are left out and listed in a report. Ranges are left to cleaning.
+    """
     return _load_dropped(spark, data_dir, output, RATINGS)
 
 
 def csv_load_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed rows of the dropped catalogue files, each with a verdict on its line."""
+    """Typed rows of the dropped catalogue files, each with a verdict on its line.
+
+    Quoted titles keep their commas, quotes, backslashes and spaces. Otherwise as ``csv_load_ratings``.
+    """
     return _load_dropped(spark, data_dir, output, MOVIES)
 
 
 def csv_load_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed rows of the dropped tag files, each with a verdict on its line."""
+    """Typed rows of the dropped tag files, each with a verdict on its line.
+
+    Tags stay exactly as typed. Otherwise as ``csv_load_ratings``.
+    """
     return _load_dropped(spark, data_dir, output, TAGS)
 
 
 def csv_load_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed rows of the dropped files of outside catalogue numbers, each with a verdict on its line."""
+    """Typed rows of the dropped files of outside catalogue numbers, each with a verdict on its line.
+
+    An empty number is null and no fault. Otherwise as ``csv_load_ratings``.
+    """
     return _load_dropped(spark, data_dir, output, LINKS)
 
 
 def silver_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean catalogue: one complete row per movie."""
+    """Store the clean catalogue: one complete row per movie.
+
+    Later joins rely on the id being unique. Of conflicting rows, the one whose title and genres sort first stays.
+    """
     return silver.store(output_lake(spark, output), MOVIES, RawTables(spark, data_dir).raw(MOVIES))
 
 
 def silver_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean ratings by year."""
+    """Store the clean ratings by year.
+
+    Incomplete rows and stars outside 0.5 to 5 are dropped, and each user, movie and second keeps its highest rating.
+    A rating of the same movie at another time is a vote of its own. The folder per UTC year lets readers skip years.
+    """
     return silver.store(output_lake(spark, output), RATINGS, RawTables(spark, data_dir).raw(RATINGS))
 
 
 def silver_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean tags by year."""
+    """Store the clean tags by year.
+
+    Incomplete, blank and repeated rows are dropped. The tag stays as typed for display, next to ``tag_clean``, its
+    trimmed lower-case form, by which all reports group.
+    """
     return silver.store(output_lake(spark, output), TAGS, RawTables(spark, data_dir).raw(TAGS))
 
 
 def silver_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one pair of outside catalogue numbers per movie."""
+    """Store one pair of outside catalogue numbers per movie.
+
+    Of conflicting rows, the one with the smallest numbers stays whole; a number is preferred to a null.
+    """
     return silver.store(output_lake(spark, output), LINKS, RawTables(spark, data_dir).raw(LINKS))
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean ratings, and keep every removed row with the reason."""
+    """Store the clean ratings, and keep every removed row with the reason.
+
+    Nothing disappears unseen: the quarantine and the silver table together are exactly the input. The reasons are
+    'missing_value', 'out_of_range', 'conflict' and 'duplicate'.
+    """
     return silver.store_with_quarantine(output_lake(spark, output), RawTables(spark, data_dir).raw(RATINGS))
 
 
 def silver_year_scan(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = runs.SCAN_YEAR
 ) -> DataFrame:
-    """Count all stored ratings, and one year of them without opening the others."""
+    """Count all stored ratings, and one year of them without opening the others.
+
+    It shows what storing by year buys. The two rows have the scopes 'all' and the year.
+    """
     lake = output_lake(spark, output)
     silver.store(lake, RATINGS, RawTables(spark, data_dir).raw(RATINGS))
     return silver.year_scan(lake, year)
 
 
 def silver_year_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What each year of the stored ratings holds: rows, users, movies and the span of dates."""
+    """What each year of the stored ratings holds: rows, users, movies and the span of dates.
+
+    A year that is missing, cut short or swollen stands out here before it distorts a trend.
+    """
     return quality.year_summary(silver_ratings(spark, data_dir, output))
 
 
 def gold_top_rated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the well-voted movies by mean rating."""
+    """Publish the well-voted movies by mean rating.
+
+    The floor of 50 votes keeps a few enthusiasts from topping the list. A movie need not be in the catalogue. The
+    result is the sorted CSV file as read back.
+    """
     ranked = rankings.top_rated(RawTables(spark, data_dir).clean_ratings())
     return gold.TOP_RATED.publish(output_lake(spark, output), ranked)
 
 
 def gold_top_rated_titled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the well-voted catalogued movies with title and genres."""
+    """Publish the well-voted catalogued movies with title and genres.
+
+    The form of ``gold_top_rated`` that people read. ``orphan_reference_audit`` lists the movies that it loses.
+    """
     tables = RawTables(spark, data_dir)
     titled = rankings.with_titles(rankings.top_rated(tables.clean_ratings()), tables.clean_movies())
     return gold.TOP_RATED_TITLED.publish(output_lake(spark, output), titled)
 
 
 def gold_top_by_genre(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the three best well-voted movies of each genre."""
+    """Publish the three best well-voted movies of each genre.
+
+    A movie competes in each of its genres, by rounded mean, then votes, then id, so no rank is shared.
+    """
     tables = RawTables(spark, data_dir)
     titled = rankings.with_titles(rankings.top_rated(tables.clean_ratings()), tables.clean_movies())
     return gold.TOP_BY_GENRE.publish(output_lake(spark, output), rankings.top_by_genre(titled))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all three rankings from stored silver tables; every line of the three files."""
+    """Publish all three rankings from stored silver tables; every line of the three files.
+
+    Rankings can thus be rebuilt without the raw exports. ``line_no`` is a row's real place in its file, which shows
+    that the file is in ranking order.
+    """
     lake, tables = output_lake(spark, output), RawTables(spark, data_dir)
     silver.store_all(lake, {export.table: tables.raw(export) for export in (MOVIES, RATINGS)})
     gold.publish_all(lake)

@@ -22,52 +22,83 @@ def _with_silver_ratings(spark: SparkSession, data_dir: str, output: str | None)
 
 
 def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean rating on its side of a repeatable random 80/20 split."""
+    """Each clean rating on its side of a repeatable random 80/20 split.
+
+    For experiments of one's own. The side follows from a seeded hash of the row's key, so it survives reruns and
+    repartitioning.
+    """
     return splits.random_split(RawTables(spark, data_dir).clean_ratings())
 
 
 def als_train_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the recommender and measure its error on the holdout, next to that of predicting the mean."""
+    """Train the recommender and measure its error on the holdout, next to that of predicting the mean.
+
+    One row, which says whether the model is worth serving. Test ratings of users or movies that training never saw
+    cannot be scored, and are left out of both errors.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     training, test = splits.holdout_split(ratings)
     return evaluation.holdout_report(train(training, folder=lake.model_path()), training, test)
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The prediction for each held-out rating."""
+    """The prediction for each held-out rating.
+
+    The rows behind ``als_train_evaluate``, for finding whom the model serves badly. Predictions are not clipped to
+    five stars.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     training, test = splits.holdout_split(ratings)
     return train(training, folder=lake.model_path()).predict(test.select(*RATING_KEY, "rating"))
 
 
 def als_error_by_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The holdout error by the number of ratings that the model had of the user and of the movie."""
+    """The holdout error by the number of ratings that the model had of the user and of the movie.
+
+    It shows from how many ratings on a prediction can be trusted, and so where to set a vote floor for
+    recommendations.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     training, test = splits.holdout_split(ratings)
     return evaluation.errors_by_activity(train(training, folder=lake.model_path()), test)
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compare model sizes and regularisation strengths on the holdout, and save the best model."""
+    """Compare model sizes and regularisation strengths on the holdout, and save the best model.
+
+    One row per setting, with ``is_best`` on the lowest error.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     return evaluation.search_settings(*splits.holdout_split(ratings), lake.model_path())
 
 
 def als_next_movie_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Where popularity and a model of who rates what place each user's next movie; hit rates go to a report."""
+    """Where popularity and a model of who rates what place each user's next movie; hit rates go to a report.
+
+    A low error in stars does not prove that lists are useful; this tests the lists. Each user with five or more
+    movies has the last one hidden, and a rank is null if it is not in the top ten.
+    """
     ranks = materialize(evaluation.next_movie_ranks(RawTables(spark, data_dir).clean_ratings()))
     write_csv(evaluation.hit_rates(ranks), output_lake(spark, output).report_path("next_movie_hit_rates"))
     return ranks
 
 
 def als_factor_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train on all ratings and publish the user and movie vectors."""
+    """Train on all ratings and publish the user and movie vectors.
+
+    Other systems can then predict without Spark: a prediction is the dot product of a user's and a movie's
+    ``factors``.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     return train(ratings, folder=lake.model_path()).vectors()
 
 
 def als_top_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Three titled movies for every user that the model knows."""
+    """Three titled movies for every user that the model knows.
+
+    The model is the one that ``als_train_evaluate`` tests. Movies that the user has rated are not left out, and a
+    score may exceed 5.
+    """
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)
     training, _ = splits.holdout_split(ratings)
     picks = serving.recommend(train(training, folder=lake.model_path()))
@@ -75,33 +106,50 @@ def als_top_recommendations(spark: SparkSession, data_dir: str, output: str | No
 
 
 def als_movie_exposure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """In how many users' top three each rated movie stands, to see how narrow the recommendations are."""
+    """In how many users' top three each rated movie stands, to see how narrow the recommendations are.
+
+    One row per rated movie, also if it is in no list.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     model = train(ratings, folder=lake.model_path())
     return evaluation.exposure(model, serving.recommend(model))
 
 
 def als_recommend_on_request(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Three movies for each user named in the deliveries, served from the saved model."""
+    """Three movies for each user named in the deliveries, served from the saved model.
+
+    Serving needs only the model's folder, not the ratings. A user whom the model does not know gets no row.
+    """
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)
     train(ratings, folder=lake.model_path())
     return serving.recommend(FactorModel.load(spark, lake.model_path()), for_users=tables.rating_updates())
 
 
 def als_unseen_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """For every user, ten well-voted movies that they have not rated."""
+    """For every user, ten well-voted movies that they have not rated.
+
+    The list to show to people: nothing that they know already, and nothing whose vector rests on fewer than 50
+    votes.
+    """
     lake, _, ratings = _with_silver_ratings(spark, data_dir, output)
     return serving.recommend(train(ratings, folder=lake.model_path()), 10, seen=ratings, min_votes=serving.MIN_VOTES)
 
 
 def als_similar_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five closest movies in taste space for each well-voted movie."""
+    """The five closest movies in taste space for each well-voted movie.
+
+    For 'more like this' shelves. Closeness is the cosine of the learnt vectors, to which genres contribute nothing.
+    """
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)
     return serving.similar_movies(train(ratings, folder=lake.model_path()), tables.clean_movies())
 
 
 def als_fold_in_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the users who joined after training to the saved model, and recommend three unseen movies to each."""
+    """Add the users who joined after training to the saved model, and recommend three unseen movies to each.
+
+    Newcomers need not wait for the next training. ``n_known`` counts the movies that a vector was fitted to; all
+    stored vectors stay as they are.
+    """
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)
     train(ratings, folder=lake.model_path())
     updates = clean_ratings(tables.rating_updates())
@@ -111,31 +159,50 @@ def als_fold_in_new_users(spark: SparkSession, data_dir: str, output: str | None
 
 
 def hybrid_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ten varied movies per user from predicted stars, content and popularity, two of them so far unrated."""
+    """Ten varied movies per user from predicted stars, content and popularity, two of them so far unrated.
+
+    The plain recommender never offers a movie without ratings, which then never gets any. Each row shows the three
+    signals behind its score; ``predicted`` is null for a discovery.
+    """
     lake, tables, ratings = _with_silver_ratings(spark, data_dir, output)
     model = train(ratings, folder=lake.model_path())
     return hybrid.hybrid_lists(model, ratings, tables.clean_movies(), tables.clean_tags())
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair means of users and movies, each freed of the other's bias."""
+    """Fair means of users and movies, each freed of the other's bias.
+
+    A movie seen mostly by harsh raters deserves more than its plain mean. A user's and a movie's adjusted means,
+    less the overall mean, also make a simple prediction.
+    """
     return biases.adjusted_means(RawTables(spark, data_dir).clean_ratings())
 
 
 def user_taste_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each user's audience, one of eight by genre mix; the audiences' sizes and mixes are stored."""
+    """Each user's audience, one of eight by genre mix; the audiences' sizes and mixes are stored.
+
+    For planning campaigns per audience rather than per user. Only the shares of genres count, not how much a user
+    rates.
+    """
     tables, summary_path = RawTables(spark, data_dir), output_lake(spark, output).gold_path("taste_segments")
     return segments.segment_users(tables.clean_ratings(), tables.clean_movies(), summary_path)
 
 
 def positive_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each first-time rating in the deliveries, the chance of being positive as learnt from the past."""
+    """For each first-time rating in the deliveries, the chance of being positive as learnt from the past.
+
+    Unlike the recommender, it also answers for unknown users and movies. ``is_positive`` is what really happened, so
+    the result doubles as a test.
+    """
     tables = RawTables(spark, data_dir)
     model = approval.fit_approval(tables.latest_ratings(), tables.clean_movies())
     return approval.score_first_ratings(model, clean_ratings(tables.rating_updates()), tables.clean_ratings())
 
 
 def genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each tagged movie, suggested by its tags."""
+    """A genre for each tagged movie, suggested by its tags.
+
+    It fills gaps in the catalogue and flags doubtful entries, since a movie's own genres never enter its suggestion.
+    """
     tables = RawTables(spark, data_dir)
     return genres.suggest_genres(tables.clean_movies(), tables.clean_tags())

@@ -10,179 +10,296 @@ from reelmill.sources.schemas import LINKS, MOVIES, RATINGS
 
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread and range of the raw ratings."""
+    """Count, mean, spread and range of the raw ratings.
+
+    Taken before cleaning, so that a wrong scale or a flood of nulls shows. Null and non-finite values are counted
+    apart.
+    """
     return quality.rating_profile(RawTables(spark, data_dir).raw(RATINGS))
 
 
 def rating_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clean ratings are positive, and how many are not."""
+    """How many clean ratings are positive, and how many are not.
+
+    Positive means four stars or more; it is what the other jobs call a like.
+    """
     return quality.category_counts(RawTables(spark, data_dir).clean_ratings())
 
 
 def rating_category_custom_rule(spark: SparkSession, data_dir: str, rule: RatingRule = standard_rule) -> DataFrame:
-    """How many raw ratings get each label of a rule written in Python."""
+    """How many raw ratings get each label of a rule written in Python.
+
+    For labels that built-in expressions cannot state. ``rule`` takes one rating, which may be None or NaN.
+    """
     return quality.category_counts_by_rule(RawTables(spark, data_dir).raw(RATINGS), rule)
 
 
 def key_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys whose valid raw rows disagree."""
+    """The keys whose valid raw rows disagree.
+
+    Cleaning keeps one row of each silently; this is the list to take to the owners of the source. One row per table
+    and key, with its number of rows and of different versions.
+    """
     tables = RawTables(spark, data_dir)
     return quality.key_conflicts(tables.raw(MOVIES), tables.raw(RATINGS), tables.raw(LINKS))
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that are rated, tagged or linked but not in the clean catalogue."""
+    """The movies that are rated, tagged or linked but not in the clean catalogue.
+
+    Results with titles lose these movies. ``cause`` tells whether cleaning 'dropped' their rows or they are
+    'absent'.
+    """
     tables = RawTables(spark, data_dir)
     return quality.orphan_movies(tables.raw(MOVIES), tables.clean_ratings(), tables.clean_tags(), tables.raw(LINKS))
 
 
 def movie_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per catalogued movie with its outside numbers, votes, mean and tag count."""
+    """One row per catalogued movie with its outside numbers, votes, mean and tag count.
+
+    Everything that a movie's page needs, in one lookup. An unrated movie has 0 votes and no mean.
+    """
     tables = RawTables(spark, data_dir)
     return movies.overview(tables.clean_movies(), tables.clean_ratings(), tables.clean_tags(), tables.clean_links())
 
 
 def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's volume, audience and approval from year to year."""
+    """Each genre's volume, audience and approval from year to year.
+
+    It shows which genres grow or fall out of favour. A rating counts in each genre of its movie, and
+    ``previous_mean`` is null after a year without ratings.
+    """
     tables = RawTables(spark, data_dir)
     return movies.genre_year_trends(tables.clean_ratings(), tables.clean_movies())
 
 
 def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's star histogram, median and spread."""
+    """Each movie's star histogram, median and spread.
+
+    A mean of three stars can be agreement or a split audience; these figures tell which. Ratings count towards the
+    next whole star up, and the median is exact.
+    """
     return movies.rating_distribution(RawTables(spark, data_dir).clean_ratings())
 
 
 def movie_rating_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's monthly and cumulative votes and mean."""
+    """Each movie's monthly and cumulative votes and mean.
+
+    It shows whether a movie's standing lasts. Months without votes have no row.
+    """
     return movies.rating_over_time(RawTables(spark, data_dir).clean_ratings())
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a movie got a sudden flood of votes."""
+    """The days on which a movie got a sudden flood of votes.
+
+    Ten or more votes, and more than in the seven days before together, may be a campaign. The day's mean stands next
+    to the mean of all earlier votes, which shows the direction of the push.
+    """
     return movies.rating_bursts(RawTables(spark, data_dir).clean_ratings())
 
 
 def rating_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much sudden floods of votes have moved each movie's mean."""
+    """How much sudden floods of votes have moved each movie's mean.
+
+    It sorts harmless bursts from those that changed a rank. One row per movie of ``rating_bursts``, with its mean
+    over all days and over the quiet ones.
+    """
     return movies.burst_impact(RawTables(spark, data_dir).clean_ratings())
 
 
 def top_rated_merged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-voted movies once the votes of ids that share outside numbers are pooled."""
+    """The well-voted movies once the votes of ids that share outside numbers are pooled.
+
+    It shows what ``gold_top_rated`` would be if the groups of ``duplicate_movie_groups`` were merged.
+    """
     tables = RawTables(spark, data_dir)
     return rankings.top_rated_merged(tables.clean_ratings(), networks.duplicate_groups(tables.raw(LINKS)))
 
 
 def top_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best movies by the votes of each year."""
+    """The three best movies by the votes of each year.
+
+    For yearly charts: only that year's votes count, also towards the floor of 50.
+    """
     tables = RawTables(spark, data_dir)
     return rankings.top_by_year(tables.clean_ratings(), tables.clean_movies())
 
 
 def top_movies_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best movies of each decade of release."""
+    """The three best movies of each decade of release.
+
+    The catalogue has no column for the year, so it is read from titles that end like 'Name (1997)'.
+    """
     tables = RawTables(spark, data_dir)
     titled = rankings.with_titles(rankings.top_rated(tables.clean_ratings()), tables.clean_movies())
     return rankings.top_by_decade(titled)
 
 
 def top_movies_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best movies under each tag."""
+    """The three best movies under each tag.
+
+    For browsing by the users' own words. ``n_taggers`` tells how many users back the tag on that movie.
+    """
     tables = RawTables(spark, data_dir)
     return rankings.top_by_tag(tables.clean_ratings(), tables.clean_tags())
 
 
 def weighted_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rated movies ranked, with thinly voted means pulled towards the overall mean."""
+    """All rated movies ranked, with thinly voted means pulled towards the overall mean.
+
+    A vote floor hides most of the catalogue. Here each movie is instead given 50 extra votes at the overall mean.
+    """
     return rankings.weighted_ranking(RawTables(spark, data_dir).clean_ratings())
 
 
 def top_rated_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, the three best-ranked movies that they have not rated."""
+    """For each user, the three best-ranked movies that they have not rated.
+
+    What to recommend when no model is at hand. The order is that of ``gold_top_rated``.
+    """
     return rankings.top_rated_unseen(RawTables(spark, data_dir).clean_ratings())
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag vocabulary with its reach and commonest spellings."""
+    """The tag vocabulary with its reach and commonest spellings.
+
+    For suggestions and tag clouds. One row per normalised tag, with its uses, users, movies and first and last year.
+    """
     return tags.usage(RawTables(spark, data_dir).clean_tags())
 
 
 def distinctive_movie_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tags that set each movie apart."""
+    """The five tags that set each movie apart.
+
+    The commonest tags say little about a movie, so a tag weighs more the fewer movies have it (TF-IDF).
+    """
     return tags.distinctive_tags(RawTables(spark, data_dir).clean_tags())
 
 
 def tags_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag with its author's rating of the movie at that moment."""
+    """Each tag with its author's rating of the movie at that moment.
+
+    It tells praise from complaint without using anything that happened later. A tag that came before any rating
+    keeps its row, with nulls.
+    """
     tables = RawTables(spark, data_dir)
     return tags.with_rating_at_the_time(tables.clean_tags(), tables.clean_ratings())
 
 
 def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time a user rated a movie again."""
+    """Each time a user rated a movie again.
+
+    It shows how opinions change. Each row has the rating before it and the seconds between, and ``is_current`` marks
+    the last.
+    """
     return users.revisions(RawTables(spark, data_dir).clean_ratings())
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's activity, and their mean next to the crowd's."""
+    """Each user's activity, and their mean next to the crowd's.
+
+    ``crowd_mean`` is what everybody gave the movies that the user rated, which tells a harsh rater from one who
+    picks poor movies.
+    """
     return users.rating_profiles(RawTables(spark, data_dir).clean_ratings())
 
 
 def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three genres that each user rates positively most often."""
+    """The three genres that each user rates positively most often.
+
+    For ordering a user's home page. A user without a positive rating has no row.
+    """
     tables = RawTables(spark, data_dir)
     return users.favourite_genres(tables.clean_ratings(), tables.clean_movies())
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users of each starting month come back in later months."""
+    """How many users of each starting month come back in later months.
+
+    It shows whether newer users stay longer than older ones. Rating and tagging both count as coming back.
+    """
     tables = RawTables(spark, data_dir)
     return users.cohort_retention(tables.clean_ratings(), tables.clean_tags())
 
 
 def also_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten movies that each movie's fans most often like too."""
+    """The ten movies that each movie's fans most often like too.
+
+    For 'fans also liked' shelves. A fan is a user whose latest rating is positive; a pair needs two shared fans, and
+    ``fan_share`` is their part of the first movie's fans.
+    """
     return similarity.also_liked(RawTables(spark, data_dir).latest_ratings())
 
 
 def movie_rating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten movies whose ratings agree most with each movie's."""
+    """The ten movies whose ratings agree most with each movie's.
+
+    Unlike ``also_liked_movies``, this does not favour popular movies. Agreement is the Pearson correlation of the
+    latest ratings of at least ten shared raters, and must be above 0.
+    """
     return similarity.rating_neighbours(RawTables(spark, data_dir).latest_ratings())
 
 
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form: who likes these movies also likes that one."""
+    """Rules of the form: who likes these movies also likes that one.
+
+    A set counts if ten users, and one in a thousand, like all of it. ``confidence`` is how often a rule holds, and
+    ``lift`` how much more often than by chance.
+    """
     return similarity.liked_together_rules(RawTables(spark, data_dir).latest_ratings())
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that rated nearly the same movies."""
-    return similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings())
+    """Pairs of accounts that rated nearly the same movies.
+
+    People rarely do, but scripts that rig votes do. Both accounts have at least 20 movies and share four fifths of
+    their union. Every pair returned is true, and a true one is missed about once in a thousand.
+    """
+    return similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings()).pairs()
 
 
 def approx_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole rings of lookalike accounts, so that each can be investigated as one case."""
-    return similarity.account_rings(approx_lookalike_users(spark, data_dir))
+    """Whole rings of lookalike accounts, so that each can be investigated as one case.
+
+    One row per account of ``approx_lookalike_users``, with its ring's smallest account and size.
+    """
+    return similarity.account_rings(similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings()))
 
 
 def approx_tag_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five movies with similar tags for each well-tagged movie."""
+    """Up to five movies with similar tags for each well-tagged movie.
+
+    It finds related movies before anyone has rated them. Movies with five or more tags take part. The cosines of
+    their TF-IDF vectors are exact, and an audit holds their sum to nine tenths of the best possible.
+    """
     return similarity.tag_similar_movies(RawTables(spark, data_dir).clean_tags())
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of catalogue ids that shared outside numbers tie together."""
+    """Groups of catalogue ids that shared outside numbers tie together.
+
+    Such ids are probably one film, whose votes are split between them. One row per linked movie; a group is named
+    after its smallest id.
+    """
     return networks.duplicate_groups(RawTables(spark, data_dir).raw(LINKS))
 
 
 def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each movie is on users' paths from one rated movie to the next."""
+    """How central each movie is on users' paths from one rated movie to the next.
+
+    It finds the movies that viewing leads to, which need not be the best rated. Scores are PageRanks that add up to
+    1, each within 0.1% of its limit.
+    """
     return networks.path_centrality(RawTables(spark, data_dir).clean_ratings())
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each genre's estimated audience per year and overall, from stored sketches."""
+    """Each genre's estimated audience per year and overall, from stored sketches.
+
+    Distinct counts of years cannot be added up, but their sketches can be merged, so a new period needs no new pass
+    over the ratings.
+    """
     tables, path = RawTables(spark, data_dir), output_lake(spark, output).gold_path("audience_sketches")
     yearly = sketches.audience_sketches(tables.clean_ratings(), tables.clean_movies())
     yearly.write.mode("overwrite").parquet(path)
@@ -190,10 +307,16 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of votes per movie and per user, year by year."""
+    """Estimated percentiles of votes per movie and per user, year by year.
+
+    They show how many movies a vote floor would shut out.
+    """
     return sketches.activity_quantiles(RawTables(spark, data_dir).clean_ratings())
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant tags of each year with their estimated counts."""
+    """The dominant tags of each year with their estimated counts.
+
+    Every tag with 1% of a year's uses appears, without counting the long tail tag by tag.
+    """
     return sketches.frequent_tags(RawTables(spark, data_dir).clean_tags())

@@ -12,7 +12,12 @@ from reelmill.sources.workspace import materialize
 
 
 def silver_ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the deliveries into the stored ratings one after another; the table after the last."""
+    """Merge the deliveries into the stored ratings one after another; the table after the last.
+
+    A later delivery overrides an earlier one, so a correction may lower a rating; ``delivery_no`` tells where each
+    row came from. Years that a delivery does not touch keep their files, and a repeated or stopped merge does no
+    harm.
+    """
     lake, tables = output_lake(spark, output), RawTables(spark, data_dir)
     silver.store(lake, RATINGS, tables.raw(RATINGS))
     for _, delivery in deliveries.each_delivery(tables.rating_updates()):
@@ -21,7 +26,11 @@ def silver_ratings_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def silver_movies_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the deliveries into the stored catalogue; each movie with its net change."""
+    """Merge the deliveries into the stored catalogue; each movie with its net change.
+
+    ``outcome`` compares the final row with the first export, so that search indexes and caches know what to refresh.
+    An invalid row never erases a stored one.
+    """
     lake, tables = output_lake(spark, output), RawTables(spark, data_dir)
     silver.store(lake, MOVIES, tables.raw(MOVIES))
     for _, delivery in deliveries.each_delivery(tables.movie_updates()):
@@ -30,7 +39,10 @@ def silver_movies_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def silver_year_backfill(spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2018) -> DataFrame:
-    """Rebuild one year of the stored ratings from all deliveries; every year's totals before and after."""
+    """Rebuild one year of the stored ratings from all deliveries; every year's totals before and after.
+
+    For repairing one year without paying for the others, whose files and totals stay as they are.
+    """
     lake, tables = output_lake(spark, output), RawTables(spark, data_dir)
     before = materialize(deliveries.year_totals(silver.store(lake, RATINGS, tables.raw(RATINGS))))
     deliveries.rebuild_year(lake, deliveries.with_updates(tables.raw(RATINGS), tables.rating_updates()), year)
@@ -38,7 +50,11 @@ def silver_year_backfill(spark: SparkSession, data_dir: str, output: str | None
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The top-rated ranking after the first export and after each delivery, from running totals."""
+    """The top-rated ranking after the first export and after each delivery, from running totals.
+
+    Each delivery adds only what it changes: a new vote counts once, and a correction replaces the earlier stars.
+    Totals are kept below the vote floor too, so a movie enters as soon as it reaches it.
+    """
     tables = RawTables(spark, data_dir)
     ranking = IncrementalRanking(spark, output_lake(spark, output).gold_path("incremental"))
     ranking.apply(0, tables.raw(RATINGS))
@@ -48,7 +64,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, output: str | N
 
 
 def gold_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the top three of each genre move once all deliveries are applied."""
+    """How the top three of each genre move once all deliveries are applied.
+
+    It tells editors what will change on the genre pages. One row per genre and movie in either top three, marked
+    'entered', 'left', 'up', 'down' or 'same'.
+    """
 
     def podium(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         return rankings.top_by_genre(rankings.with_titles(rankings.top_rated(ratings), movies))
@@ -60,12 +80,18 @@ def gold_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of each movie's title and genres, with the deliveries between which it was valid."""
+    """Each version of each movie's title and genres, with the deliveries between which it was valid.
+
+    The silver table holds only the current row; this shows what an older report would have seen.
+    """
     tables = RawTables(spark, data_dir)
     return changes.catalogue_history(deliveries.with_updates(tables.raw(MOVIES), tables.movie_updates()))
 
 
 def delivery_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the stars of each delivery lie from those of the first export, as a check before merging it."""
+    """How far the stars of each delivery lie from those of the first export, as a check before merging it.
+
+    One row per delivery, with its valid rows, their mean and positive share, and a stability index.
+    """
     tables = RawTables(spark, data_dir)
     return changes.rating_drift(tables.raw(RATINGS), tables.rating_updates())

@@ -19,7 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # One call for the whole array, as "{path,path}"; asking for each name would slow a stream down as it ages.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

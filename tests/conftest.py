@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tests.comparison import SqlTables
-from tests.outcomes import Outcome, run_query
+from tests.outcomes import Outcome, completed
 
 QUERIES_AT_ONCE = 5
 
@@ -67,7 +67,7 @@ def started_queries(request, spark, large_spark, folders, tmp_path_factory) -> I
     sessions = {"realistic": large_spark, "odd": spark, "empty": spark}
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {
-        (name, tables): pool.submit(run_query, sessions[tables], name, folders[tables], tmp_path_factory.mktemp(name))
+        (name, tables): pool.submit(completed, sessions[tables], name, folders[tables], tmp_path_factory.mktemp(name))
         for name, tables in wanted
     }
     pool.shutdown(cancel_futures=True)

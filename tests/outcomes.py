@@ -1,6 +1,5 @@
 """Running a ready-made query once, for all the tests that look at its result."""
 
-import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmill.plans.catalog import QUERIES
+from reelmill.plans.catalog import run_query
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,5 @@ def outcome_of(*queries: str, tables: Sequence[str] = ("realistic", "odd")) -> C
     return pytest.mark.parametrize(("query", "tables"), [(query, name) for query in queries for name in tables])
 
 
-def run_query(spark: SparkSession, name: str, folder: str, output: Path) -> Outcome:
-    query = QUERIES[name]
-    options = {"output": str(output)} if "output" in inspect.signature(query).parameters else {}
-    return Outcome(query(spark, folder, **options).toArrow(), output)
+def completed(spark: SparkSession, name: str, folder: str, output: Path) -> Outcome:
+    return Outcome(run_query(spark, name, folder, str(output)).toArrow(), output)

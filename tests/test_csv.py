@@ -1,13 +1,16 @@
 """CSV in and out. The broken lines and headers are made up for the tests."""
 
 import csv
+import random
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmill.sources.csv_files import HeaderMismatch, read_export, write_csv, write_sorted_csv
-from reelmill.sources.schemas import MOVIES, RATINGS
+from reelmill.sources.csv_lines import load_lines
+from reelmill.sources.schemas import CSV_LINES, MOVIES, RATINGS
 from reelmill.sources.workspace import small_frame
 from tests.comparison import rows
 from tests.outcomes import outcome_of
@@ -20,6 +23,11 @@ def records_by_file(folder: Path) -> list[list[list[str]]]:
     return [list(csv.reader(text.split("\n")[:-1])) for text in texts]
 
 
+def proper_spellings(field: str) -> list[str]:
+    quoted = '"' + field.replace('"', '""') + '"'
+    return [quoted] if '"' in field or "," in field else [quoted, field]
+
+
 def test_every_character_survives_a_round_trip(spark, tmp_path):
     movies = [*((number, text, text) for number, text in enumerate(AWKWARD_TEXTS)), (None, None, None)]
     write_csv(small_frame(spark, movies, MOVIES.schema), str(tmp_path))
@@ -58,6 +66,21 @@ def test_sorted_files_have_a_header_and_continue_one_another(spark, tmp_path, ro
     assert [int(number) for file in files for (number,) in file[1:]] == list(range(99, -1, -1))
 
 
+def test_random_lines_are_split_as_the_standard_library_splits_them(spark):
+    chance = random.Random(9)
+    texts = ["".join(chance.choices('7",,a \\é', k=chance.randint(1, 9))) for _ in range(5_000)]
+    lines = [("movies", "random.csv", line_no, text) for line_no, text in enumerate([MOVIES.header, *texts], 1)]
+    loaded = rows(load_lines(small_frame(spark, lines, CSV_LINES), MOVIES))
+    assert len(loaded) == len(texts)
+    for text, (*_, title, genres, status) in zip(texts, loaded):
+        (fields,) = csv.reader([text])
+        if text in map(",".join, product(*map(proper_spellings, fields))):
+            assert [title, genres] == [field or None for field in [*fields, "", ""][1:3]]
+            assert (status == "field_count") == (len(fields) != 3) and status != "bad_quotes"
+        else:
+            assert (title, genres, status) == (None, None, "bad_quotes")
+
+
 @outcome_of("csv_load_ratings", tables=["odd"])
 def test_refused_files_are_reported(outcome):
     files = records_by_file(outcome.output / "reports" / "refused_ratings_files")

@@ -62,7 +62,7 @@ def _true_lookalikes(exact: SqlTables, min_movies: int) -> pd.DataFrame:
 @pytest.mark.parametrize(("tables", "min_movies"), [("realistic", 20), ("odd", 10)])
 def test_lookalikes_are_true_pairs_and_nearly_all_of_them(spark, folders, tables, exact, min_movies):
     truth = _true_lookalikes(exact, min_movies)
-    found = frame(similarity.lookalike_users(RawTables(spark, folders[tables]).clean_ratings(), min_movies))
+    found = frame(similarity.lookalike_users(RawTables(spark, folders[tables]).clean_ratings(), min_movies).pairs())
     assert len(found.merge(truth, validate="1:1")) == len(found) >= len(truth) - math.ceil(len(truth) / 100)
 
 

@@ -113,11 +113,21 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert rows(connected_components(small_frame(spark, edges, "one bigint, other bigint"))) == expected
 
 
-def test_a_crowd_of_equal_sets_is_paired_completely(spark):
+def test_a_crowd_of_equal_sets_is_compared_once_and_paired_completely(spark):
     crowd = spark.range(300 * 20).selectExpr("id div 20 AS user_id", "id % 20 AS movie_id")
     others = spark.range(50 * 20).selectExpr("1000 + id div 20 AS user_id", "if(id % 20 < 5, id % 20, 100 + id)")
-    found = frame(similar_sets(crowd.union(others), 20, 0.8))
-    assert len(found) == len(found.drop_duplicates()) == 300 * 299 // 2 and (found.jaccard == 1).all()
+    one_more = spark.range(0, 300, 3).selectExpr("id", "99")
+    lookalikes = similar_sets(crowd.union(others).union(one_more), 20, 0.8)
+    found = frame(lookalikes.pairs())
+    assert rows(lookalikes.leader_pairs) == [(0, 1, 20, 20 / 21)]
+    assert sorted(zip(found.user_id, found.other_user_id)) == list(combinations(range(300), 2))
+    assert ((found.jaccard == 1) == ((found.user_id % 3 == 0) == (found.other_user_id % 3 == 0))).all()
+
+
+def test_a_crowded_bucket_of_nearly_equal_sets_is_paired_completely(spark):
+    crowd = spark.range(400 * 20).selectExpr("id div 20 AS user_id", "if(id % 20 > 0, id % 20, 100 + id) AS movie_id")
+    found = frame(similar_sets(crowd, 20, 0.8).pairs())
+    assert len(found) == len(found.drop_duplicates()) == 400 * 399 // 2 and (found.n_common == 19).all()
 
 
 def test_sparse_search_widens_until_its_audit_passes(spark):

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from reelmill import cli
-from reelmill.etl import bronze, runs
+from reelmill.etl import bronze, gold, runs
 from reelmill.etl.journal import RunJournal, UnfinishedStage
 from reelmill.etl.lake import Lake
 from reelmill.plans.catalog import QUERIES
@@ -15,7 +15,7 @@ from tests.comparison import SqlTables, assert_same_table, data_files, rows
 from tests.outcomes import outcome_of
 
 
-def test_a_failed_run_is_resumed_and_then_serves_recommendations(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_failed_run_is_resumed_then_serves_and_takes_deliveries(spark, odd_dir, tmp_path, monkeypatch):
     exports, lake, saved = (str(tmp_path / name) for name in ("exports", "lake", "saved"))
     bronze.land(RawTables(spark, odd_dir), exports)
     record = RunJournal.record
@@ -38,6 +38,12 @@ def test_a_failed_run_is_resumed_and_then_serves_recommendations(spark, odd_dir,
     cli.main(["recommend", lake, "1", "2", "987654", "--count", "2", "--save", f"{saved}/picks"])
     assert rows(spark.read.parquet(f"{saved}/picks").select("user_id", "rank_no")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
+    # Movie 202 is one vote short of the ranking.
+    (tmp_path / "votes.csv").write_text("userId,movieId,rating,timestamp\n987654,202,5.0,5\n")
+    (tmp_path / "titles.csv").write_text('movieId,title,genres\n202,"Renamed, The",Saga\n')
+    cli.main(["merge", lake, "1", "--ratings", str(tmp_path / "votes.csv"), "--movies", str(tmp_path / "titles.csv")])
+    assert tuple(gold.TOP_RATED_TITLED.read(Lake(spark, lake)).first()) == (202, "Renamed, The", "Saga", 50, 5.0)
+
 
 def test_a_rerun_replaces_earlier_output_down_to_years_that_are_gone(spark, odd_dir, tmp_path):
     lake = Lake(spark, str(tmp_path))
