@@ -15,6 +15,7 @@ from reelmill.session import task_count
 from reelmill.sources.workspace import cached, materialize_measured
 
 MOST_ITERATIONS = 500
+FEWEST_ENTRIES_PER_TASK = 50_000
 
 
 class NotConverged(RuntimeError):
@@ -50,15 +51,16 @@ class SparseMatrix:
 
 @contextmanager
 def sparse_matrix(entries: DataFrame, sources: DataFrame) -> Iterator[SparseMatrix]:
-    """Cache ``entries`` (source, target, weight), one per pair, in join order, so a product moves only the vector.
+    """Cache stored, distinct ``entries`` (source, target, weight) in join order, so a product moves only the vector.
 
     The entries of a busy source are dealt over several tasks; those of a busy target are added up before they are
     shuffled.
     """
+    n_tasks = min(task_count(entries.sparkSession), entries.count() // FEWEST_ENTRIES_PER_TASK + 1)
     in_join_order = (
         lookup(entries, sources.select(F.col("id").alias("source"), "n_shares"), "source")
         .select("source", share_of(F.col("n_shares"), "target").alias("share"), "target", "weight")
-        .repartition(task_count(entries.sparkSession), "source", "share")
+        .repartition(n_tasks, "source", "share")
         .sortWithinPartitions("source", "share")
     )
     with cached(in_join_order) as ready:

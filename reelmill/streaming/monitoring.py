@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.calendar import DAY_S, utc_date
 from reelmill.functions.ratings import is_positive
 from reelmill.functions.validity import is_valid_rating
-from reelmill.operators.joins import every_share, fits_broadcast, stacked
+from reelmill.operators.joins import stacked
 from reelmill.session import concurrently
 from reelmill.sources import files
 from reelmill.sources.keyed_table import KeyedTable
@@ -16,54 +16,38 @@ from reelmill.sources.schemas import RATINGS
 from reelmill.sources.workspace import small_frame
 from reelmill.streaming.job import StreamJob
 
-CATALOGUE_COPIES = 64
+EARLIEST_S = -(2**63)
 
 
 class DailyFeedQuality(StreamJob):
     """Volume, invalid rows, unknown movies and approval per day. ``movies`` is the clean catalogue.
 
-    The state is one row per calendar day, so Spark's own state store can hold it without a watermark.
+    A batch is added up per day and movie before it meets the catalogue, so a popular movie is no hot join key.
     """
 
-    output_mode = "update"
+    _COUNTS = ("n_rows", "n_invalid", "n_unknown_movie", "n_positive")
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, movies: DataFrame, **options) -> None:
         super().__init__(spark, inbox, folder, **options)
         self.catalogue = movies.select("movie_id", F.lit(True).alias("is_known"))
-        counts = ", ".join(f"{name} bigint" for name in ("n_rows", "n_invalid", "n_unknown_movie", "n_positive"))
-        schema = f"rating_date date, {counts}, mean_rating double"
+        schema = ", ".join(["rating_date date", *(f"{name} bigint" for name in self._COUNTS), "rating_sum double"])
         self.days = KeyedTable(spark, f"{folder}/days", schema, ["rating_date"])
 
-    def arrivals(self) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         is_valid = is_valid_rating()
-        return (
-            self._with_catalogue(super().arrivals())
-            .groupBy(utc_date().alias("rating_date"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(~is_valid).alias("n_invalid"),
-                F.count_if(is_valid & F.col("is_known").isNull()).alias("n_unknown_movie"),
-                F.count_if(is_valid & is_positive()).alias("n_positive"),
-                F.avg(F.when(is_valid, F.col("rating"))).alias("mean_rating"),
-            )
+        per_movie = batch.groupBy(utc_date().alias("rating_date"), "movie_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_valid).alias("n_invalid"),
+            F.count_if(is_valid & is_positive()).alias("n_positive"),
+            F.sum(F.when(is_valid, F.col("rating"))).alias("rating_sum"),
         )
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no in self.days.batches():
-            # The state store commits only if the batch is consumed, even when its rows are stored already.
-            batch.write.format("noop").mode("overwrite").save()
-        self.days.upsert(batch_no, batch)
+        n_unknown = F.when(F.col("is_known").isNull(), F.col("n_rows") - F.col("n_invalid"))
+        checked = per_movie.join(self.catalogue, "movie_id", "left")
+        self.days.add(batch_no, checked.withColumn("n_unknown_movie", n_unknown))
 
     def result(self) -> DataFrame:
-        return self.days.read()
-
-    def _with_catalogue(self, ratings: DataFrame) -> DataFrame:
-        """A stream's hot movies are not known in advance, so a catalogue too large to broadcast is salted evenly."""
-        if fits_broadcast(self.catalogue):
-            return ratings.join(F.broadcast(self.catalogue), "movie_id", "left")
-        copies = self.catalogue.withColumn("share", every_share(F.lit(CATALOGUE_COPIES)))
-        dealt = ratings.withColumn("share", F.pmod("_metadata.row_index", CATALOGUE_COPIES).cast("int"))
-        return dealt.join(copies, ["movie_id", "share"], "left")
+        mean = F.try_divide("rating_sum", F.col("n_rows") - F.col("n_invalid"))
+        return self.days.read().select("rating_date", *self._COUNTS, mean.alias("mean_rating"))
 
 
 class LateRatingRouting(StreamJob):
@@ -120,6 +104,7 @@ class LateRatingRouting(StreamJob):
         times = stacked(batch, self.parts.read(before=batch_no))
         cutoffs, newest_so_far = [], None
         for delivery_no, newest_s in sorted(times.groupBy("delivery_no").agg(F.max("newest_s")).collect()):
-            cutoffs.append((delivery_no, None if newest_so_far is None else newest_so_far - self.grace_s))
+            cutoff_s = None if newest_so_far is None else max(newest_so_far - self.grace_s, EARLIEST_S)
+            cutoffs.append((delivery_no, cutoff_s))
             newest_so_far = max((time for time in (newest_so_far, newest_s) if time is not None), default=None)
         return small_frame(batch.sparkSession, cutoffs, "delivery_no int, cutoff_s bigint")

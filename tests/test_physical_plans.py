@@ -83,7 +83,7 @@ def test_a_dimension_is_broadcast_only_within_the_sessions_limit(spark, large_sp
 
 def test_a_matrix_product_moves_the_vector_but_not_the_matrix(large_spark, plan):
     nodes = large_spark.range(50).withColumn("n_shares", F.col("id") % 2 + 1)
-    entries = large_spark.range(500).selectExpr("id % 50 AS source", "id div 50 AS target", "1 AS weight")
+    entries = large_spark.range(500_000).selectExpr("id % 50 AS source", "id div 50 AS target", "1 AS weight")
     with sparse_matrix(entries, nodes) as matrix:
         above_cache = plan(matrix.multiply(nodes, F.lit(1.0), nodes, "total")).partition("InMemoryTableScan")[0]
     assert "Exchange" not in above_cache.partition("SortMergeJoin")[2] and "SortMergeJoin" in above_cache

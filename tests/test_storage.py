@@ -100,6 +100,16 @@ def test_keyed_table_reads_the_newest_rows_across_snapshots(spark, tmp_path):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-0", "batch-4"}
 
 
+def test_a_small_batch_adds_to_a_large_table_of_totals_and_writes_only_its_own_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    table = KeyedTable(session, str(tmp_path), "key int, total bigint", ["key"])
+    table.add(0, small_frame(session, [(key, 1) for key in [None, 1, 1, *range(500)]], table.schema))
+    table.add(1, small_frame(session, [(None, 5), (1, -3), (2, None), (-7, 2)], table.schema))
+    assert rows(table.written_by(1)) == [(-7, 2), (1, 0), (2, 1), (None, 6)]
+    assert table.read().count() == 502
+
+
 def test_keyed_table_ignores_an_unfinished_batch_and_refuses_a_skipped_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     table.upsert(3, small_frame(spark, [(1, 1)], table.schema))
