@@ -34,20 +34,25 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(*reports)
 
 
-def rating_profile(raw: DataFrame) -> DataFrame:
-    """One row on the raw rating column. Null, NaN and infinities are counted apart and spoil no statistic."""
+def rating_measures() -> dict[str, Column]:
+    """The aggregates of ``rating_profile``. Null, NaN and infinities are counted apart and spoil no statistic."""
     rating = F.col("rating")
     finite = F.when(F.abs(rating) < math.inf, rating)
-    return raw.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(rating.isNull()).alias("n_null"),
-        (F.count(rating) - F.count(finite)).alias("n_not_finite"),
-        F.count(finite).alias("n_values"),
-        F.avg(finite).alias("mean_rating"),
-        F.stddev_samp(finite).alias("stddev_rating"),
-        F.min(finite).alias("min_rating"),
-        F.max(finite).alias("max_rating"),
-    )
+    return {
+        "n_rows": F.count("*"),
+        "n_null": F.count_if(rating.isNull()),
+        "n_not_finite": F.count(rating) - F.count(finite),
+        "n_values": F.count(finite),
+        "mean_rating": F.avg(finite),
+        "stddev_rating": F.stddev_samp(finite),
+        "min_rating": F.min(finite),
+        "max_rating": F.max(finite),
+    }
+
+
+def rating_profile(raw: DataFrame) -> DataFrame:
+    """One row on the raw rating column."""
+    return raw.agg(*(value.alias(name) for name, value in rating_measures().items()))
 
 
 def year_summary(ratings: DataFrame) -> DataFrame:

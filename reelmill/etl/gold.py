@@ -13,7 +13,7 @@ from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import MIN_VOTES, best_rated_first
 from reelmill.operators.ranking import numbered
 from reelmill.session import concurrently
-from reelmill.sources.csv_files import read_csv, write_csv, write_sorted_csv
+from reelmill.sources.csv_files import read_csv, write_sorted_csv
 from reelmill.sources.schemas import MOVIES, RATINGS
 from reelmill.sources.workspace import materialize, scratch_scope, small_frame
 
@@ -80,6 +80,6 @@ def publish_all(lake: Lake, min_votes: int = MIN_VOTES) -> None:
                 partial(TOP_RATED.publish, lake, ranked),
                 partial(TOP_RATED_TITLED.publish, lake, titled),
                 partial(TOP_BY_GENRE.publish, lake, rankings.top_by_genre(titled)),
-                partial(write_csv, inputs, lake.report_path("gold_inputs")),
+                partial(lake.write_report, "gold_inputs", inputs),
             ],
         )

@@ -1,5 +1,6 @@
 """A durable record of finished stages, so that a stopped run can be resumed from its output folder alone."""
 
+import json
 import logging
 from collections.abc import Callable
 
@@ -31,10 +32,7 @@ class RunJournal:
 
     def finished_in(self, stage: str) -> int | None:
         """The number of the run that finished ``stage``, if any did."""
-        for run in self._runs:
-            if files.exists(self._spark, f"{self.folder}/{run}/{stage}"):
-                return int(run.partition("-")[0])
-        return None
+        return self._marker(stage).get("run_no")
 
     def require(self, *stages: str) -> None:
         """Files alone prove nothing, since a run may have stopped while writing them. Call this before reading."""
@@ -42,15 +40,25 @@ class RunJournal:
             if self.finished_in(stage) is None:
                 raise UnfinishedStage(f"stage {stage} has not finished")
 
-    def run(self, stage: str, work: Callable[[], object], after: tuple[str, ...] = ()) -> None:
-        """Do ``work``, which must replace its own output, unless ``stage`` has finished."""
-        if run_no := self.finished_in(stage):
-            log.info("keeping %s from run %d", stage, run_no)
-            return
+    def run(self, stage: str, work: Callable[[], dict | None], after: tuple[str, ...] = ()) -> dict | None:
+        """Do ``work``, which must replace its own output, unless ``stage`` has finished.
+
+        Returns the figures that ``work`` returned, in this run or in the one that finished the stage.
+        """
+        if marker := self._marker(stage):
+            log.info("keeping %s from run %d", stage, marker["run_no"])
+            return marker["figures"]
         self.require(*after)
-        work()
-        self.record(stage)
+        figures = work()
+        self.record(stage, figures)
+        return figures
+
+    def record(self, stage: str, figures: dict | None = None) -> None:
+        marker = json.dumps({"run_no": self.run_no, "figures": figures})
+        files.write_text(self._spark, f"{self.folder}/{self._runs[-1]}/{stage}", marker)
+        log.info("finished %s %s", stage, figures or "")
 
-    def record(self, stage: str) -> None:
-        files.write_text(self._spark, f"{self.folder}/{self._runs[-1]}/{stage}")
-        log.info("finished %s", stage)
+    def _marker(self, stage: str) -> dict:
+        """A marker file that a stop left empty counts as none."""
+        texts = (files.read_text(self._spark, f"{self.folder}/{run}/{stage}") for run in self._runs)
+        return json.loads(next(filter(None, texts), "{}"))

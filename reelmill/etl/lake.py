@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.sources.csv_files import write_csv
 from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.schemas import LINKS, MOVIES, RATINGS, TAGS, Export
 
@@ -38,6 +39,10 @@ class Lake:
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
+    def write_report(self, name: str, summary: DataFrame) -> None:
+        """Replace a report of a few rows by one CSV file."""
+        write_csv(summary.coalesce(1), self.report_path(name))
+
     def model_path(self) -> str:
         return f"{self.root}/model"
 

@@ -16,7 +16,6 @@ from reelmill.recommend import evaluation, serving
 from reelmill.recommend.splits import holdout_split
 from reelmill.recommend.training import train
 from reelmill.session import concurrently
-from reelmill.sources.csv_files import write_csv
 from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS, TAGS, Export
 from reelmill.sources.workspace import scratch_scope
 
@@ -51,13 +50,12 @@ def full_run(
     raw = bronze.read_exports(spark, input_folder)
     lake = Lake(spark, output_folder)
     journal = RunJournal(spark, lake.journal_path(), resume)
-    silver_stages = {silver_stage(e): partial(silver.store, lake, e, raw[e.table]) for e in EXPORTS}
-    concurrently(spark, [partial(journal.run, stage, work) for stage, work in silver_stages.items()])
+    accounts = concurrently(spark, [partial(_run_silver_stage, journal, lake, export, raw) for export in EXPORTS])
     concurrently(
         spark,
         [
             partial(journal.run, "gold", partial(gold.publish_all, lake, min_votes), RANKING_INPUTS),
-            partial(journal.run, "reports", partial(write_reports, lake, raw, scan_year), tuple(silver_stages)),
+            partial(journal.run, "reports", partial(write_reports, lake, accounts, scan_year), RANKING_INPUTS),
             partial(journal.run, "recommender", partial(publish_recommendations, lake), RANKING_INPUTS),
         ],
     )
@@ -67,7 +65,7 @@ def full_run(
 def short_run(lake: Lake, raw: Mapping[str, DataFrame], journal: RunJournal) -> DataFrame:
     """Silver ratings, tags and movies and the titled ranking, one after another; returns which run made each."""
     for export in SHORT_RUN_EXPORTS:
-        journal.run(silver_stage(export), partial(silver.store, lake, export, raw[export.table]))
+        _run_silver_stage(journal, lake, export, raw)
 
     def publish_titled() -> None:
         ranked = rankings.top_rated(lake.silver(RATINGS).read())
@@ -81,17 +79,22 @@ def short_run(lake: Lake, raw: Mapping[str, DataFrame], journal: RunJournal) ->
     )
 
 
-def write_reports(lake: Lake, raw: Mapping[str, DataFrame], scan_year: int) -> None:
+def _run_silver_stage(journal: RunJournal, lake: Lake, export: Export, raw: Mapping[str, DataFrame]) -> silver.Account:
+    return journal.run(silver_stage(export), partial(silver.store_accounted, lake, export, raw[export.table]))
+
+
+def write_reports(lake: Lake, accounts: list[silver.Account], scan_year: int) -> None:
     """What arrived, what cleaning removed, and first counts on the stored ratings, as small CSV files."""
     ratings = lake.silver(RATINGS).read()
+    (ratings_account,) = (account for account in accounts if account["table_name"] == RATINGS.table)
     reports = {
-        "rating_profile": quality.rating_profile(raw[RATINGS.table]),
-        "cleaning": silver.cleaning_report(lake, raw),
+        "rating_profile": silver.profile_report(lake.spark, ratings_account),
+        "cleaning": silver.cleaning_report(lake.spark, accounts),
         "year_scan": silver.year_scan(lake, scan_year),
         "rating_categories": quality.category_counts(ratings),
         "rating_categories_by_rule": quality.category_counts_by_rule(ratings, standard_rule),
     }
-    concurrently(lake.spark, [partial(write_csv, rows, lake.report_path(name)) for name, rows in reports.items()])
+    concurrently(lake.spark, [partial(lake.write_report, name, rows) for name, rows in reports.items()])
 
 
 def publish_recommendations(lake: Lake) -> None:
@@ -99,7 +102,7 @@ def publish_recommendations(lake: Lake) -> None:
     with scratch_scope(lake.spark):
         training, test = holdout_split(lake.silver(RATINGS).read())
         model = train(training, folder=lake.model_path())
-        write_csv(evaluation.holdout_report(model, training, test), lake.report_path("recommender"))
+        lake.write_report("recommender", evaluation.holdout_report(model, training, test))
         picks = serving.with_titles(serving.recommend(model), lake.silver(MOVIES).read())
         picks.write.mode("overwrite").parquet(lake.gold_path("recommendations"))
 

@@ -1,17 +1,22 @@
 """The silver layer: clean Parquet tables, and an account of every row that went in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.analytics import quality
 from reelmill.etl.lake import Lake
 from reelmill.functions import validity
 from reelmill.operators import cleaning
-from reelmill.operators.joins import stacked
+from reelmill.operators.measuring import measured_during
 from reelmill.session import concurrently
 from reelmill.sources.schemas import EXPORTS, LINKS, MOVIES, RATINGS, TAGS, Export
+from reelmill.sources.workspace import small_frame
+
+Account = dict[str, Any]
 
 CLEANERS = {
     MOVIES.table: cleaning.clean_movies,
@@ -46,22 +51,32 @@ def store_with_quarantine(lake: Lake, raw_ratings: DataFrame) -> DataFrame:
     return quarantine.read()
 
 
-def cleaning_report(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
+def store_accounted(lake: Lake, export: Export, raw: DataFrame) -> Account:
+    """``store``, returning what went in and what came out. The raw rows are read only once, since CSV is slow."""
+    measures = {"rows_before": F.count("*"), "rows_invalid": F.count_if(~VALIDITY_RULES[export.table]())}
+    if export is RATINGS:
+        measures |= quality.rating_measures()
+    account = measured_during(partial(store, lake, export), raw, measures)
+    rows_after = lake.silver(export).read().count()
+    rows_duplicate = account["rows_before"] - account["rows_invalid"] - rows_after
+    return account | {"table_name": export.table, "rows_duplicate": rows_duplicate, "rows_after": rows_after}
+
+
+def cleaning_report(spark: SparkSession, accounts: Iterable[Account]) -> DataFrame:
     """Per table, the rows before cleaning, those removed as invalid or duplicate, and those stored."""
+    counts = dict.fromkeys(("rows_before", "rows_invalid", "rows_duplicate", "rows_after"), "bigint")
+    return _report(spark, accounts, {"table_name": "string"} | counts)
+
+
+def profile_report(spark: SparkSession, ratings_account: Account) -> DataFrame:
+    """The ``quality.rating_profile`` of the raw ratings, as it was taken while they were stored."""
+    layout = quality.rating_profile(small_frame(spark, [], RATINGS.schema)).dtypes
+    return _report(spark, [ratings_account], dict(layout))
+
 
-    def account(export: Export) -> DataFrame:
-        before = raw[export.table].select(F.when(VALIDITY_RULES[export.table](), "valid").otherwise("invalid"))
-        verdicts = before.union(lake.silver(export).read().select(F.lit("stored"))).toDF("verdict")
-        valid, invalid, stored = (F.count_if(F.col("verdict") == name) for name in ("valid", "invalid", "stored"))
-        return verdicts.agg(
-            F.lit(export.table).alias("table_name"),
-            (valid + invalid).alias("rows_before"),
-            invalid.alias("rows_invalid"),
-            (valid - stored).alias("rows_duplicate"),
-            stored.alias("rows_after"),
-        )
-
-    return stacked(*(account(export) for export in EXPORTS if export.table in raw))
+def _report(spark: SparkSession, accounts: Iterable[Account], columns: Mapping[str, str]) -> DataFrame:
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return small_frame(spark, [tuple(account[name] for name in columns) for account in accounts], schema)
 
 
 def ratings_of_year(lake: Lake, year: int) -> DataFrame:

@@ -25,6 +25,7 @@ from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
 
 PRODUCTS_PER_TILE = 250_000
+MOST_TILES = 2**31 - 1
 PIECE_LENGTH = 4_096
 PAIR = ["movie_id", "other_movie_id"]
 
@@ -66,7 +67,7 @@ def shared_users(
     n_tasks = task_count(cells.sparkSession)
     n_tiles = max(n_tasks, math.ceil((measured["products"] - sum(giants.values())) / PRODUCTS_PER_TILE))
     proposing = lookup(cells, users.where(~is_giant), "user_id", spread_by=USER_MOVIE)
-    stripes = _stripes(proposing, n_tiles, piece_length)
+    stripes = _stripes(proposing, min(n_tiles, MOST_TILES), piece_length)
     schema = ", ".join([*(f"{name} bigint" for name in (*PAIR, "n_common")), *(f"{name} double" for name in moments)])
     pairs = (
         (stripes if moments else stripes.drop("x", "ys"))

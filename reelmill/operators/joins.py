@@ -1,4 +1,8 @@
-"""Combining tables, above all joining a large table to a lookup table when one key may hold much of it."""
+"""Combining tables, above all joining a large table to a lookup table when one key may hold much of it.
+
+Throughout the library, a *share* is one value of a salt: the rows of a hot key are dealt over its shares, and
+whatever they must meet is copied to each share.
+"""
 
 import re
 from collections.abc import Sequence

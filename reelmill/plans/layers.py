@@ -13,7 +13,7 @@ from reelmill.plans import output_lake
 from reelmill.session import concurrently
 from reelmill.sources import csv_lines
 from reelmill.sources.raw_tables import RawTables
-from reelmill.sources.schemas import LINKS, MOVIES, RATINGS, TAGS, Export
+from reelmill.sources.schemas import EXPORTS, LINKS, MOVIES, RATINGS, TAGS, Export
 
 
 def _landed(lake: Lake, data_dir: str) -> str:
@@ -48,8 +48,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, output: str | None = No
     """
     lake = output_lake(spark, output)
     raw = bronze.read_exports(spark, _landed(lake, data_dir))
-    silver.store_all(lake, raw)
-    return silver.cleaning_report(lake, raw)
+    accounts = concurrently(spark, [partial(silver.store_accounted, lake, e, raw[e.table]) for e in EXPORTS])
+    return silver.cleaning_report(spark, accounts)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from reelmill.plans import output_lake
 from reelmill.recommend import evaluation, fold_in, hybrid, serving, splits
 from reelmill.recommend.model import FactorModel
 from reelmill.recommend.training import train
-from reelmill.sources.csv_files import write_csv
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import MOVIES, RATING_KEY, RATINGS
 from reelmill.sources.workspace import materialize
@@ -79,7 +78,7 @@ def als_next_movie_evaluation(spark: SparkSession, data_dir: str, output: str |
     movies has the last one hidden, and a rank is null if it is not in the top ten.
     """
     ranks = materialize(evaluation.next_movie_ranks(RawTables(spark, data_dir).clean_ratings()))
-    write_csv(evaluation.hit_rates(ranks), output_lake(spark, output).report_path("next_movie_hit_rates"))
+    output_lake(spark, output).write_report("next_movie_hit_rates", evaluation.hit_rates(ranks))
     return ranks
 
 

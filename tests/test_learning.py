@@ -14,7 +14,7 @@ from tests.comparison import assert_same_table, frame
 from tests.outcomes import outcome_of
 
 
-@outcome_of("user_taste_segments", tables=["realistic"])
+@outcome_of("user_taste_segments")
 def test_segments_are_compact_and_their_summary_is_stored(outcome, exact):
     found = outcome.frame.set_index("user_id").sort_index()
     counts = exact("""

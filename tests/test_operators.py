@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.analytics.similarity import account_rings
 from reelmill.operators.cooccurrence import shared_users
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.joins import salted_join
+from reelmill.operators.measuring import measured_during
 from reelmill.operators.ranking import numbered
 from reelmill.operators.sequences import merge_spans, with_history
 from reelmill.operators.set_similarity import similar_sets
@@ -47,6 +49,27 @@ def test_salted_join_spreads_the_hot_key_over_tasks(large_spark):
     assert per_task.sum() == 60_000 and per_task.max() < 15_000
 
 
+@pytest.mark.parametrize(("loses_shuffle", "n_passes"), [(False, 1), (True, 3)])
+def test_measures_need_no_pass_of_their_own_unless_tasks_are_repeated(spark, loses_shuffle, n_passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def action(numbers: DataFrame) -> None:
+        distinct = numbers.distinct()
+        if loses_shuffle:
+            # Runs the map stage and discards its output, as the loss of the executors would.
+            distinct._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+        assert len(distinct.collect()) == 100
+
+    numbers = spark.range(100, numPartitions=2).mapInArrow(counted, "id bigint")
+    assert measured_during(action, numbers, {"n": F.count("*"), "total": F.sum("id")}) == {"n": 100, "total": 4_950}
+    assert rows_read.value == 100 * n_passes
+
+
 def test_rows_are_numbered_across_ranges(large_spark):
     found = frame(numbered(skewed(large_spark, 2_000), [F.desc("key"), "id"]))
     assert found.sort_values(["key", "id"], ascending=[False, True]).rank_no.tolist() == list(range(1, 2_001))
@@ -122,6 +145,7 @@ def test_a_crowd_of_equal_sets_is_compared_once_and_paired_completely(spark):
     assert rows(lookalikes.leader_pairs) == [(0, 1, 20, 20 / 21)]
     assert sorted(zip(found.user_id, found.other_user_id)) == list(combinations(range(300), 2))
     assert ((found.jaccard == 1) == ((found.user_id % 3 == 0) == (found.other_user_id % 3 == 0))).all()
+    assert rows(account_rings(lookalikes)) == [(user_id, 0, 300) for user_id in range(300)]
 
 
 def test_a_crowded_bucket_of_nearly_equal_sets_is_paired_completely(spark):

@@ -20,10 +20,10 @@ def test_a_failed_run_is_resumed_then_serves_and_takes_deliveries(spark, odd_dir
     bronze.land(RawTables(spark, odd_dir), exports)
     record = RunJournal.record
 
-    def stop_before_recording_gold(journal, stage):
+    def stop_before_recording_gold(journal, stage, figures):
         if stage == "gold" and journal.folder.startswith(lake):
             raise InterruptedError
-        record(journal, stage)
+        record(journal, stage, figures)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(RunJournal, "record", stop_before_recording_gold)
@@ -56,10 +56,11 @@ def test_a_rerun_replaces_earlier_output_down_to_years_that_are_gone(spark, odd_
 
 def test_resuming_honours_stages_back_to_the_last_fresh_start_only(spark, tmp_path):
     RunJournal(spark, str(tmp_path)).record("old")
-    RunJournal(spark, str(tmp_path)).record("first")
+    RunJournal(spark, str(tmp_path)).record("first", {"n_rows": 7})
     RunJournal(spark, str(tmp_path), resume=True).record("second")
     journal = RunJournal(spark, str(tmp_path), resume=True)
     assert [journal.finished_in(stage) for stage in ("old", "first", "second")] == [None, 2, 3]
+    assert journal.run("first", pytest.fail) == {"n_rows": 7}
     with pytest.raises(UnfinishedStage):
         journal.run("third", pytest.fail, after=("old",))
 

@@ -3,11 +3,13 @@
 import random
 from collections.abc import Mapping
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from reelmill.plans.definitions import defining_sql
+from reelmill.recommend.model import FactorModel
 from reelmill.sources import files
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import RATINGS, TAGS
@@ -127,6 +129,11 @@ def test_the_recommender_refits_active_users_and_retrains_only_on_drift(places,
     lists = frame(job.result())
     assert len(stops) >= 2 and len(lists) == 3 * 205 and set(lists.model_batch) == {0}
     assert set(lists[lists.refreshed_batch == 1].user_id) == set(range(185, 205))
+    movies = frame(FactorModel.load(job.spark, f"{job.folder}/models/batch-0").movies)
+    seen = frame(job.ledger.table.read()).groupby("user_id").movie_id
+    for user in frame(job.users.read()).itertuples():
+        scores = np.stack(movies[~movies.movie_id.isin(seen.get_group(user.user_id))].factors) @ user.factors
+        np.testing.assert_allclose([pick["score"] for pick in user.picks], -np.sort(-scores)[:3], atol=0.00501)
 
     deliver(job, votes(range(15), 2, liked_parity=1))
     assert job.health(2).rmse > 2 * job.health(1).rmse
