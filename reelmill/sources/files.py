@@ -38,6 +38,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote to ``source`` into ``target``, each to its own partition folder."""
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        if name.startswith("part-"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+        elif "=" in name:
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)

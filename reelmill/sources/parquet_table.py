@@ -1,10 +1,11 @@
-"""A plain Parquet table, optionally partitioned by one column, whose partitions can be rewritten safely."""
+"""A plain Parquet table, optionally partitioned by one column, that can be merged into safely."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.sources import files
@@ -25,11 +26,8 @@ class ParquetTable:
         staged = self._unpublished()
         if not staged:
             return self._scan(self.path)
-        if not self.partition_column:
-            return self._scan(staged)
-        replaced = self._scan(staged).select(F.col(self.partition_column).alias("replaced")).distinct()
-        is_replaced = F.col(self.partition_column).eqNullSafe(F.col("replaced"))
-        return self._stored().join(replaced, is_replaced, "left_anti").unionByName(self._scan(staged))
+        replaced = self._scan(staged).agg(F.collect_set(self._partition)).first()[0]
+        return self._stored().where(~self._is_in(replaced)).unionByName(self._scan(staged))
 
     def read_or_empty(self) -> DataFrame:
         """``read``, or no rows if nothing has been stored yet."""
@@ -47,35 +45,61 @@ class ParquetTable:
         So the rows are staged beside the table first, and a stop at any point leaves one complete copy.
         """
         self._finish_rewrite()
-        name = uuid.uuid4().hex
-        self._write(self._in_file_sized_parts(rows), f"{self._staging}/{name}", "static")
-        files.write_text(self.spark, f"{self._staging}/unpublished", name)
-        self._finish_rewrite()
-        file_system, own_copy = files.resolve(self.spark, f"{self._staging}/{name}")
-        file_system.delete(own_copy, True)
+        with self._staged(rows) as name:
+            files.write_text(self.spark, f"{self._staging}/unpublished", name)
+            self._finish_rewrite()
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``, one row per key; ``resolve`` reduces the stored and new rows of a key to the winner.
+    def merge(self, changes: DataFrame, keys: Sequence[str], precedence: Column) -> None:
+        """Upsert ``changes``, one row per key. A stored row gives way only to one whose ``precedence`` sorts first.
 
-        Only touched partitions are read and rewritten, and only contested keys go through ``resolve``.
+        Only touched partitions are read. One in which a row gives way is rewritten, which also compacts it; one
+        that only gains keys just gains a file. A repeated merge therefore writes nothing.
         """
         self._finish_rewrite()
-        partition = F.col(self.partition_column) if self.partition_column else F.lit(0)
+        keys, stored_rank = list(keys), F.col("_stored")
         with scratch_scope(self.spark):
-            changes, touched = materialize_measured(
-                changes, values=F.collect_set(partition), null=F.count_if(partition.isNull()) > 0
+            changes, touched = materialize_measured(changes, partitions=F.collect_set(self._partition))
+            stored = self._stored().where(self._is_in(touched["partitions"]))
+            rivals = stored.join(changes, keys, "left_semi").select(*keys, precedence.alias("_stored"))
+            winners, effect = materialize_measured(
+                changes.join(rivals, keys, "left").where(stored_rank.isNull() | (precedence < stored_rank)),
+                changed=F.collect_set(self._partition),
+                corrected=F.collect_set(F.when(stored_rank.isNotNull(), self._partition)),
             )
-            if not (touched["values"] or touched["null"]):
-                return
-            stored = self._stored().where(partition.isin(touched["values"]) | (partition.isNull() & touched["null"]))
-            changed_keys = changes.select(*keys)
-            winners = resolve(stored.join(changed_keys, list(keys), "left_semi").unionByName(changes))
-            self.replace_partitions(stored.join(changed_keys, list(keys), "left_anti").unionByName(winners))
+            winners, is_corrected = winners.drop("_stored"), self._is_in(effect["corrected"])
+            if effect["corrected"]:
+                merged = stored.join(winners, keys, "left_anti").unionByName(winners)
+                self.replace_partitions(merged.where(is_corrected))
+            if len(effect["changed"]) > len(effect["corrected"]):
+                self._append(winners.where(~is_corrected))
+
+    @property
+    def _partition(self) -> Column:
+        """Wrapped in a struct, so that ``collect_set`` keeps a null partition. An unpartitioned table has one."""
+        return F.struct((F.col(self.partition_column) if self.partition_column else F.lit(0)).alias("value"))
+
+    def _is_in(self, partitions: Sequence[Row]) -> Column:
+        value, named = self._partition["value"], [row.value for row in partitions if row.value is not None]
+        return F.when(value.isNull(), len(named) < len(partitions)).otherwise(value.isin(named))
+
+    def _append(self, rows: DataFrame) -> None:
+        """Whole files are moved in. Spark's own append would also commit whatever a killed append had left behind."""
+        with self._staged(rows) as name:
+            files.move_data_files(self.spark, f"{self._staging}/{name}", self.path)
 
     @property
     def _staging(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Write ``rows`` to a new folder beside the table. It is removed if the block succeeds, and kept if not."""
+        name = uuid.uuid4().hex
+        self._write(self._in_file_sized_parts(rows), f"{self._staging}/{name}", "static")
+        yield name
+        file_system, own_copy = files.resolve(self.spark, f"{self._staging}/{name}")
+        file_system.delete(own_copy, True)
+
     def _unpublished(self) -> str | None:
         name = files.read_text(self.spark, f"{self._staging}/unpublished")
         return f"{self._staging}/{name}" if name else None

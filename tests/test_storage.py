@@ -39,11 +39,30 @@ def files_of_2017(lake: Lake) -> dict[str, int]:
 
 
 def test_a_merge_can_be_repeated_and_leaves_other_years_alone(spark, lake):
-    untouched = files_of_2017(lake)
+    untouched, written = files_of_2017(lake), []
     for _ in range(2):
         deliveries.merge_ratings(lake, small_frame(spark, DELIVERY, RATINGS.delivery_schema))
         assert stored_ratings(lake) == MERGED
-    assert files_of_2017(lake) == untouched != {}
+        written.append(data_files(Path(lake.root)))
+    assert files_of_2017(lake) == untouched != {} and written[0] == written[1]
+
+
+def test_late_ratings_are_added_without_rewriting_their_year(spark, lake):
+    untouched = files_of_2017(lake)
+    deliveries.merge_ratings(lake, small_frame(spark, [*DELIVERY, (5, 1, 2.0, IN_2017, 1)], RATINGS.delivery_schema))
+    assert stored_ratings(lake) == [*MERGED, (5, 2.0, 1)]
+    assert untouched.items() < files_of_2017(lake).items()
+
+
+def test_a_merge_opens_no_untouched_year_and_corrects_times_beyond_the_calendar(spark, lake):
+    (of_2017,) = (Path(lake.silver(RATINGS).path) / "rating_year=2017").glob("part-*")
+    intact = of_2017.read_bytes()
+    # Damaged for the test, so that any read of the file would fail.
+    of_2017.write_bytes(bytes(len(intact)))
+    for row in [(5, 1, 4.0, 2**62, 1), (5, 1, 2.0, 2**62, 2)]:
+        deliveries.merge_ratings(lake, small_frame(spark, [*DELIVERY, row], RATINGS.delivery_schema))
+    of_2017.write_bytes(intact)
+    assert stored_ratings(lake) == [*MERGED, (5, 2.0, 2)]
 
 
 def test_a_stop_while_publishing_a_merge_loses_no_row(spark, lake, monkeypatch):
