@@ -9,7 +9,7 @@ from reelmill.analytics import rankings
 from reelmill.etl.gold import TOP_BY_GENRE
 from reelmill.etl.incremental import VoteLedger, movie_totals
 from reelmill.etl.lake import Lake
-from reelmill.functions.calendar import date_of_day
+from reelmill.functions.calendar import WEEK_S, date_of_day, period_no
 from reelmill.functions.ratings import MIN_VOTES
 from reelmill.operators.joins import stacked
 from reelmill.operators.ranking import first_per_key, top_k
@@ -58,7 +58,7 @@ class TrendingMovies(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch)
-        first_weeks = F.sequence(F.col("week_no") - (self.n_weeks - 1), "week_no")
+        first_weeks = F.sequence(period_no(WEEK_S) - (self.n_weeks - 1), period_no(WEEK_S))
         self.totals.add(batch_no, changes.withColumn("week_no", F.explode(first_weeks)))
 
         challengers = self._leading(self.totals.written_by(batch_no)).withColumn("is_new", F.lit(True))

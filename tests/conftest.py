@@ -15,7 +15,7 @@ QUERIES_AT_ONCE = 5
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """The time zone is deliberately not UTC: no result may depend on it."""
+    """Tuned for many short queries. The time zone is deliberately not UTC: no result may depend on it."""
     application = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
