@@ -31,7 +31,7 @@ class Lake:
         return ParquetTable(self.spark, f"{self.root}/silver/{export.feed}", *SILVER_LAYOUTS[export.feed])
 
     def quarantine(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/quarantine/ratings", f"{RATINGS.schema}, reason string", "reason")
+        return ParquetTable(self.spark, f"{self.root}/quarantine/ratings", f"{RATINGS.schema}, reason string")
 
     def gold_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"

@@ -16,6 +16,7 @@ from reelmill.session import concurrently
 from reelmill.sources.schemas import EXPORTS, LINKS, MOVIES, RATINGS, TAGS, Export
 from reelmill.sources.workspace import small_frame
 
+# The figures of one table's cleaning by name, plain enough to be kept in the run journal.
 Account = dict[str, Any]
 
 CLEANERS = {

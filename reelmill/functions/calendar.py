@@ -15,7 +15,7 @@ LAST_TIMESTAMP_S = (2**63 - 1) // 1_000_000
 
 def period_no(length_s: int, epoch_s: str = "epoch_s") -> Column:
     """The number of whole periods since Thursday 1970-01-01, negative before it."""
-    return F.floor(F.col(epoch_s) / length_s)
+    return F.expr(f"{epoch_s} div {length_s} - if({epoch_s} % {length_s} < 0, 1, 0)")
 
 
 def date_of_day(day_no: Column) -> Column:

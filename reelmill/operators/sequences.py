@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.calendar import period_no
 from reelmill.operators.joins import lookup
 from reelmill.session import task_count
 from reelmill.sources.workspace import materialize
@@ -75,21 +76,21 @@ def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time:
     return filled.where("_is_event").select(*events.columns, name)
 
 
-def merge_spans(spans: DataFrame, key: str, max_gap_s: int, sums: Sequence[str]) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap_s: int, sums: Sequence[str]) -> DataFrame:
     """Join a key's spans (start_s, end_s) that lie at most ``max_gap_s`` apart, adding up the columns ``sums``.
 
     Spans that start within the same ``max_gap_s`` always join, so they are added up before the window. That
     bounds the rows of one key by the calendar, however busy the key is.
     """
     merged = [F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), *(F.sum(c).alias(c) for c in sums)]
-    slots = spans.groupBy(key, F.floor(F.col("start_s") / max_gap_s).alias("_slot")).agg(*merged)
-    in_time = Window.partitionBy(key).orderBy("_slot")
+    slots = spans.groupBy(*keys, period_no(max_gap_s, "start_s").alias("_slot")).agg(*merged)
+    in_time = Window.partitionBy(*keys).orderBy("_slot")
     reached_s = F.max("end_s").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.try_subtract(F.col("start_s"), reached_s) <= max_gap_s
     return (
         slots.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("_span", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(key, "_span")
+        .groupBy(*keys, "_span")
         .agg(*merged)
         .drop("_span")
     )

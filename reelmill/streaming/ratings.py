@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.etl.deliveries import merge_ratings
 from reelmill.etl.incremental import VoteLedger
 from reelmill.etl.lake import Lake
-from reelmill.functions.calendar import period_no
+from reelmill.functions.calendar import WEEK_S, period_no
 from reelmill.functions.ratings import rating_category
 from reelmill.functions.text import normalised_tag
 from reelmill.functions.validity import is_valid_rating
@@ -57,33 +57,41 @@ class CurrentRatings(StreamJob):
 
 
 class RatingSessions(StreamJob):
-    """Each user's sittings. A late rating can join two; the one that is absorbed is rewritten as empty."""
+    """Each user's sittings. A late rating can join two; the one that is absorbed is rewritten as empty.
+
+    Sittings are stored cut at the turn of each week, so a batch merges only the weeks in which a user has news, and
+    a very active user's weeks go to different tasks. The few parts near a turn are joined on reading.
+    """
 
     max_silence_s = 1_800
+    _USER_WEEK = ("user_id", "week_no")
+    _SUMS = ("n_votes", "rating_sum")
 
     @cached_property
-    def sessions(self) -> KeyedTable:
-        schema = "user_id bigint, start_s bigint, end_s bigint, n_votes bigint, rating_sum double"
-        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "start_s"])
+    def parts(self) -> KeyedTable:
+        schema = "user_id bigint, week_no bigint, start_s bigint, end_s bigint, n_votes bigint, rating_sum double"
+        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, [*self._USER_WEEK, "start_s"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        changes = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch)
-        moments = changes.withColumns({"start_s": F.col("epoch_s"), "end_s": F.col("epoch_s"), "n_changes": F.lit(1)})
-        stored = materialize(self._live(self.sessions.read(batch_no, changes.select("user_id").distinct())))
+        changes, time = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch), F.col("epoch_s")
+        moments = changes.withColumns({"week_no": period_no(WEEK_S), "start_s": time, "end_s": time, "n_new": F.lit(1)})
+        stored = materialize(self._live(self.parts.read(batch_no, moments.select(*self._USER_WEEK).distinct())))
         merged = materialize(
-            merge_spans(stacked(stored, moments), "user_id", self.max_silence_s, ["n_votes", "rating_sum", "n_changes"])
+            merge_spans(stacked(stored, moments), self._USER_WEEK, self.max_silence_s, [*self._SUMS, "n_new"])
         )
-        absorbed = stored.join(merged, list(self.sessions.keys), "left_anti").select(*self.sessions.keys)
-        self.sessions.upsert(batch_no, stacked(merged.where(F.col("n_changes") > 0).drop("n_changes"), absorbed))
+        absorbed = stored.join(merged, list(self.parts.keys), "left_anti").select(*self.parts.keys)
+        self.parts.upsert(batch_no, stacked(merged.where(F.col("n_new") > 0).drop("n_new"), absorbed))
 
     def result(self) -> DataFrame:
+        parts, gap_s = self._live(self.parts.read()), self.max_silence_s
+        near_turn = (F.pmod("start_s", WEEK_S) < gap_s) | (F.pmod("end_s", WEEK_S) >= WEEK_S - gap_s)
+        sessions = stacked(parts.where(~near_turn), merge_spans(parts.where(near_turn), ["user_id"], gap_s, self._SUMS))
         mean = (F.col("rating_sum") / F.col("n_votes")).alias("mean_rating")
-        sessions = self._live(self.sessions.read())
         return sessions.select("user_id", "start_s", "end_s", F.col("n_votes").alias("n_ratings"), mean)
 
     @staticmethod
-    def _live(sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("n_votes").isNotNull())
+    def _live(parts: DataFrame) -> DataFrame:
+        return parts.where(F.col("n_votes").isNotNull())
 
 
 class TagRatingMatches(StreamJob):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from reelmill.functions.calendar import WEEK_S
 from reelmill.plans.definitions import defining_sql
 from reelmill.recommend.model import FactorModel
 from reelmill.sources import files
@@ -97,12 +98,19 @@ def test_stops_neither_lose_nor_double_count_rows(spark, odd_dir, places, monkey
         assert all(job.routed(route).count() == sum(result[f"n_{route}"].to_pylist()) for route in job.routes)
 
 
-def test_a_late_rating_joins_two_sessions_and_a_correction_changes_only_the_mean(places):
+@pytest.mark.parametrize("first_s", [WEEK_S - 1, -1_800])
+def test_a_late_rating_joins_two_sessions_and_a_correction_changes_only_the_mean(places, first_s):
+    job, second_s, third_s = RatingSessions(*places), first_s + 3_600, first_s + 5_401
+    deliver(job, [(1, 1, 1.0, first_s), (1, 2, 2.0, second_s), (1, 3, 3.0, third_s)])
+    assert [start_s for _, start_s, *_ in rows(job.result())] == [first_s, second_s, third_s]
+    deliver(job, [(1, 4, 3.0, first_s + 1_800), (1, 1, 4.0, first_s), (1, 2, 0.5, second_s)])
+    assert rows(job.result()) == [(1, first_s, second_s, 3, 3.0), (1, third_s, third_s, 1, 3.0)]
+
+
+def test_an_account_that_never_pauses_has_one_session_over_many_weeks(places):
     job = RatingSessions(*places)
-    deliver(job, [(1, 1, 1.0, 0), (1, 2, 2.0, 3_600), (1, 3, 3.0, 5_401)])
-    assert [start_s for _, start_s, *_ in rows(job.result())] == [0, 3_600, 5_401]
-    deliver(job, [(1, 4, 3.0, 1_800), (1, 1, 4.0, 0), (1, 2, 0.5, 3_600)])
-    assert rows(job.result()) == [(1, 0, 3_600, 3, 3.0), (1, 5_401, 5_401, 1, 3.0)]
+    deliver(job, [(1, 1, 2.0, 900 + 1_800 * step) for step in range(2_000)])
+    assert rows(job.result()) == [(1, 900, 900 + 1_800 * 1_999, 2_000, 2.0)]
 
 
 def test_cutoffs_hold_when_batches_cut_across_deliveries(places):
