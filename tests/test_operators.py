@@ -88,7 +88,7 @@ def test_history_is_carried_across_ranges(large_spark):
 def test_spans_join_up_to_the_gap_and_inside_a_long_one(spark):
     spans = [(1, 0, 0), (1, 10, 10), (1, 21, 90), (1, 40, 41), (1, 100, 100), (1, 111, 111), (2, -5, 5)]
     given = small_frame(spark, spans, "key int, start_s bigint, end_s bigint").withColumn("n", F.lit(1))
-    merged = merge_spans(given, "key", 10, ["n"])
+    merged = merge_spans(given, ["key"], 10, ["n"])
     assert rows(merged) == [(1, 0, 10, 2), (1, 21, 100, 3), (1, 111, 111, 1), (2, -5, 5, 1)]
 
 
