@@ -194,7 +194,7 @@ def test_highest_dot_products_are_exact_on_any_number_of_pages(spark, items_per_
 
 def test_nearest_by_cosine_is_exact_on_many_pages(spark):
     items = np.random.default_rng(5).random((400, 3)).astype(np.float32)
-    items[0] = 0
+    items[0], items[250:] = 0, items[1]
     units = items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-30)
     cosines = np.where(np.eye(len(items)), -np.inf, units @ units.T)
     assert_top_k(nearest_by_cosine(vector_table(spark, items, "item_id"), 3, 4, items_per_page=25), cosines, 4)
