@@ -192,6 +192,11 @@ def test_highest_dot_products_are_exact_on_any_number_of_pages(spark, items_per_
     assert_top_k(found, np.where(is_excluded, -np.inf, scores), 5)
 
 
+def test_queries_without_any_item_get_no_rows(spark):
+    queries, items = vector_table(spark, np.ones((2, 3)), "query_id"), vector_table(spark, np.ones((0, 3)), "item_id")
+    assert rows(highest_dot_products(queries, items, 3, 5)) == []
+
+
 def test_nearest_by_cosine_is_exact_on_many_pages(spark):
     items = np.random.default_rng(5).random((400, 3)).astype(np.float32)
     items[0], items[250:] = 0, items[1]
