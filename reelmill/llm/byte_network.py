@@ -60,6 +60,10 @@ class ByteNetwork(NamedTuple):
         weights = filters, hidden, np.full(size, 0.1), np.zeros(size), np.zeros(1)
         return cls(*(array.astype(np.float32) for array in weights))
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.output.any())
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         chunks, counts = cut_into_chunks(texts)
         parts = (chunks[start : start + CHUNKS_AT_ONCE] for start in range(0, len(chunks), CHUNKS_AT_ONCE))

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmill.llm import mixing, packing, quality, secret_scan, token_files
 from reelmill.llm.byte_network import ByteNetwork
+from reelmill.llm.embedding_duplicates import embedding_groups
+from reelmill.llm.language_model import score_documents
+from reelmill.llm.minhash import MinHash
+from reelmill.llm.neighbours import nearest_neighbours
+from reelmill.llm.text_duplicates import near_duplicate_groups
 from reelmill.llm.texts import word_count
 from reelmill.llm.tokenizing import tokenizer_file
 from reelmill.sources.workspace import materialize, new_folder
@@ -22,6 +27,26 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share at least 80% of their two-word shingles, and keep the first of each group."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=2))
+
+
+def duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group vectors of one label whose cosine is at least 0.98, and keep the first of each group."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the 20 rows with the largest inner product for every vector whose id is divisible by 20."""
+    return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score how predictable each document is, by models learnt from four fifths of the corpus."""
+    return score_documents(read_table(spark, sf_dir, "documents"), held_out=_in_fold(1, 5))
+
+
 def quality_network(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ByteNetwork:
     """The classifier that ``docs`` and the quality labels give, with a quarter of the documents held out."""
     labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, 4))

@@ -140,8 +140,13 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return docs.withColumn("secrets", scan(text_or_empty()))
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns of ``docs``, with ``mark`` for each secret in ``text``. Other texts, and nulls, stay."""
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
+    """All rows and columns of ``docs``, with ``mark`` for each secret in ``text``. Other texts, and nulls, stay.
+
+    Where a text changes, ``length_column``, if ``docs`` has it, becomes its new number of characters.
+    """
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -149,4 +154,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "
         for texts in batches:
             yield pa.array([scanner.redacted(text.as_py(), mark) for text in texts], pa.string())
 
-    return docs.withColumn("text", F.coalesce(redact(text_or_empty()), "text"))
+    redacted = redact(text_or_empty())
+    changes = {"text": F.coalesce(redacted, "text")}
+    if length_column in docs.columns:
+        changes[length_column] = F.coalesce(F.length(redacted), length_column)
+    return docs.withColumns(changes)
