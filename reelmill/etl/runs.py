@@ -104,7 +104,7 @@ def publish_recommendations(lake: Lake) -> None:
         model = train(training, folder=lake.model_path())
         lake.write_report("recommender", evaluation.holdout_report(model, training, test))
         picks = serving.with_titles(serving.recommend(model), lake.silver(MOVIES).read())
-        picks.write.mode("overwrite").parquet(lake.gold_path("recommendations"))
+        picks.orderBy("user_id", "rank_no").write.mode("overwrite").parquet(lake.gold_path("recommendations"))
 
 
 def output_sizes(lake: Lake, exports: tuple[Export, ...], published: tuple[gold.Ranking, ...]) -> DataFrame:

@@ -1,16 +1,17 @@
 """CSV files with a header: typed reads that check the header, and writes that keep every character."""
 
-import math
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.sources import files
 from reelmill.sources.schemas import CAMEL_CASE_NAMES, Export
-from reelmill.sources.workspace import materialize_measured
+from reelmill.sources.workspace import scratch_scope
 
 BYTE_ORDER_MARK = "\ufeff"
-ROWS_PER_SORTED_FILE = 50_000_000
 
 # RFC 4180 quoting. By default Spark would escape with a backslash and trim the values it writes.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,18 +26,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
-def write_sorted_csv(
-    rows: DataFrame, path: str, order: Sequence[Column], rows_per_file: int = ROWS_PER_SORTED_FILE
-) -> None:
-    """Replace the folder ``path`` by one CSV file in the given order.
+def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[Column]) -> None:
+    """Replace the folder ``path`` by one CSV file in the given order, whatever the number of rows.
 
-    The rows are computed in parallel first, so the single writer only sees the finished report. A report beyond
-    ``rows_per_file`` is too much for one task and becomes several files that continue one another in name order.
+    Tasks sort and format consecutive ranges; their bytes are then joined under one header. Readers see the old file
+    until the new one is complete.
     """
-    report, measured = materialize_measured(rows, n_rows=F.count("*"))
-    n_files = math.ceil(measured["n_rows"] / rows_per_file)
-    parts = report.repartitionByRange(n_files, *order) if n_files > 1 else report.coalesce(1)
-    write_csv(parts.sortWithinPartitions(*order), path)
+    spark = rows.sparkSession
+    with scratch_scope(spark) as scratch:
+        rows.orderBy(*order).write.options(**DIALECT | {"header": False}).csv(f"{scratch}/ranges")
+        ranges = sorted(files.data_files(spark, f"{scratch}/ranges"), key=lambda name: (len(name), name))
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(rows.columns)
+        files.write_text(spark, f"{scratch}/header", header.getvalue())
+
+        if len(files.data_files(spark, path)) > 1:
+            write_csv(rows.limit(0), path)
+        (name,) = files.data_files(spark, path) or ["part-00000.csv"]
+        parts = [f"{scratch}/header", *(f"{scratch}/ranges/{part}" for part in ranges)]
+        files.concatenate(spark, parts, f"{path}/_incoming")
+        files.replace(spark, f"{path}/_incoming", f"{path}/{name}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,11 +1,23 @@
 """Marker files and listings on whatever file system a path names: HDFS, an object store or a local disk."""
 
+from collections.abc import Iterable
+from contextlib import closing
+from functools import lru_cache
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession) -> dict[str, Any]:
+    """Hadoop's classes by name. Each lookup of one is a round trip to the JVM."""
+    names = "Path", "FileContext", "Options$Rename"
+    return {name: getattr(spark._jvm, f"org.apache.hadoop.fs.{name}") for name in names}
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and ``path`` as that file system's own object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark)["Path"](path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,12 +31,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    if not len(paths):
-        return []
-    # One call for the whole array, as "{path,path}"; asking for each name would slow a stream down as it ages.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark wrote to ``folder`` and to its partition folders, as paths from ``folder``."""
+    found = []
+    for name in list_names(spark, folder):
+        if "=" in name:
+            found += [f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}")]
+        elif not name.startswith(("_", ".")):
+            found.append(name)
+    return found
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -38,14 +56,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files that Spark wrote to ``source`` into ``target``, each to its own partition folder."""
-    make_folder(spark, target)
-    for name in list_names(spark, source):
-        if name.startswith("part-"):
-            move(spark, f"{source}/{name}", f"{target}/{name}")
-        elif "=" in name:
-            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file ``source`` the new version of ``target`` in one step, whether or not that exists."""
+    hadoop, (file_system, location) = _hadoop(spark), resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop["Options$Rename"], 1)
+    options[0] = hadoop["Options$Rename"].OVERWRITE
+    context = hadoop["FileContext"].getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop["Path"](source), location, options)
+
+
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Write the bytes of the ``sources`` one after another to ``target``, through a buffer of fixed size."""
+    file_system, location = resolve(spark, target)
+    with closing(file_system.create(location, True)) as output:
+        for source in sources:
+            source_system, part = resolve(spark, source)
+            with closing(source_system.open(part)) as stream:
+                stream.transferTo(output)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -1,8 +1,8 @@
 """A plain Parquet table, optionally partitioned by one column, that can be merged into safely."""
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from reelmill.sources import files
 from reelmill.sources.workspace import materialize_measured, scratch_scope, small_frame
 
+FILE = "replaces"
+NO_FILE = "none"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder that any Parquet reader can open. It supports one writer at a time."""
+    """A folder that any Parquet reader can open. It supports one writer at a time.
+
+    A change is written beside the table, announced by a marker, and then moved in. After a stop, ``read`` shows the
+    table as it was or with the whole change, and the next write completes an announced change first.
+    """
 
     spark: SparkSession
     path: str
@@ -22,56 +29,66 @@ class ParquetTable:
     partition_column: str | None = None
 
     def read(self) -> DataFrame:
-        """The stored rows. Partitions that a stopped rewrite left half published come from its staged copy."""
-        staged = self._unpublished()
-        if not staged:
+        """The stored rows. What a stopped change has not yet published comes from its staged files."""
+        if not (pending := self._pending()):
             return self._scan(self.path)
-        replaced = self._scan(staged).agg(F.collect_set(self._partition)).first()[0]
-        return self._stored().where(~self._is_in(replaced)).unionByName(self._scan(staged))
+        staged, whole_partition = pending
+        replaced = set(files.data_files(self.spark, staged))
+        kept = [
+            f"{self.path}/{name}"
+            for name in files.data_files(self.spark, self.path)
+            if name not in replaced and name.partition("/")[0] != whole_partition
+        ]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self._scan(staged).unionByName(reader.parquet(*kept)) if kept else self._scan(staged)
 
     def read_or_empty(self) -> DataFrame:
         """``read``, or no rows if nothing has been stored yet."""
-        return self.read() if self._unpublished() else self._stored()
+        is_stored = self._pending() or files.exists(self.spark, self.path)
+        return self.read() if is_stored else small_frame(self.spark, [], self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._finish_rewrite()
-        self._write(self._in_file_sized_parts(rows), self.path, "static")
+        self._publish()
+        self._write(rows, self.path, self._folders)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for; the files of all others stay as they are.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Spark's own append would also commit whatever a killed append had left behind."""
+        self._publish()
+        self._change(rows.withColumn(FILE, F.lit(NO_FILE)))
 
-        Spark drops a partition before it moves the new one in, and ``rows`` may stem from that very partition.
-        So the rows are staged beside the table first, and a stop at any point leaves one complete copy.
-        """
-        self._finish_rewrite()
-        with self._staged(rows) as name:
-            files.write_text(self.spark, f"{self._staging}/unpublished", name)
-            self._finish_rewrite()
+    def replace_partition(self, value: int, rows: DataFrame) -> None:
+        """Replace one partition by its ``rows``, also if there are none; the files of all others stay as they are."""
+        self._publish()
+        own_rows = rows.where(F.col(self.partition_column) == value)
+        self._change(own_rows.withColumn(FILE, F.lit(NO_FILE)), f"{self.partition_column}={value}")
 
     def merge(self, changes: DataFrame, keys: Sequence[str], precedence: Column) -> None:
         """Upsert ``changes``, one row per key. A stored row gives way only to one whose ``precedence`` sorts first.
 
-        Only touched partitions are read. One in which a row gives way is rewritten, which also compacts it; one
-        that only gains keys just gains a file. A repeated merge therefore writes nothing.
+        Only touched partitions are read, and only the files in which a row gives way are rewritten, once. New keys
+        go to new files. A repeated merge therefore writes nothing.
         """
-        self._finish_rewrite()
+        self._publish()
+        files.make_folder(self.spark, self.path)
         keys, stored_rank = list(keys), F.col("_stored")
         with scratch_scope(self.spark):
             changes, touched = materialize_measured(changes, partitions=F.collect_set(self._partition))
-            stored = self._stored().where(self._is_in(touched["partitions"]))
-            rivals = stored.join(changes, keys, "left_semi").select(*keys, precedence.alias("_stored"))
+            stored = self._scan(self.path).where(self._is_in(touched["partitions"]))
+            stored = stored.withColumns({FILE: F.col("_metadata.file_name"), "_path": F.col("_metadata.file_path")})
+            rivals = stored.join(changes, keys, "left_semi").select(*keys, FILE, "_path", precedence.alias("_stored"))
             winners, effect = materialize_measured(
                 changes.join(rivals, keys, "left").where(stored_rank.isNull() | (precedence < stored_rank)),
-                changed=F.collect_set(self._partition),
-                corrected=F.collect_set(F.when(stored_rank.isNotNull(), self._partition)),
+                n_rows=F.count("*"),
+                corrected_files=F.collect_set("_path"),
             )
-            winners, is_corrected = winners.drop("_stored"), self._is_in(effect["corrected"])
-            if effect["corrected"]:
-                merged = stored.join(winners, keys, "left_anti").unionByName(winners)
-                self.replace_partitions(merged.where(is_corrected))
-            if len(effect["changed"]) > len(effect["corrected"]):
-                self._append(winners.where(~is_corrected))
+            if effect["n_rows"]:
+                beside = stored.where(F.col("_path").isin(effect["corrected_files"])).join(winners, keys, "left_anti")
+                self._change(beside.unionByName(winners.drop("_stored")).drop("_path").fillna(NO_FILE, [FILE]))
+
+    @property
+    def _folders(self) -> list[str]:
+        return [self.partition_column] if self.partition_column else []
 
     @property
     def _partition(self) -> Column:
@@ -82,45 +99,51 @@ class ParquetTable:
         value, named = self._partition["value"], [row.value for row in partitions if row.value is not None]
         return F.when(value.isNull(), len(named) < len(partitions)).otherwise(value.isin(named))
 
-    def _append(self, rows: DataFrame) -> None:
-        """Whole files are moved in. Spark's own append would also commit whatever a killed append had left behind."""
-        with self._staged(rows) as name:
-            files.move_data_files(self.spark, f"{self._staging}/{name}", self.path)
-
     @property
     def _staging(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Write ``rows`` to a new folder beside the table. It is removed if the block succeeds, and kept if not."""
+    def _change(self, rows: DataFrame, whole_partition: str | None = None) -> None:
+        """Stage and publish ``rows``. Those with the name of a stored file in ``FILE`` become that file's successor."""
         name = uuid.uuid4().hex
-        self._write(self._in_file_sized_parts(rows), f"{self._staging}/{name}", "static")
-        yield name
-        file_system, own_copy = files.resolve(self.spark, f"{self._staging}/{name}")
-        file_system.delete(own_copy, True)
-
-    def _unpublished(self) -> str | None:
-        name = files.read_text(self.spark, f"{self._staging}/unpublished")
-        return f"{self._staging}/{name}" if name else None
-
-    def _finish_rewrite(self) -> None:
-        if staged := self._unpublished():
-            self._write(self._scan(staged), self.path, "dynamic")
-            files.write_text(self.spark, f"{self._staging}/unpublished", "")
+        written, staged = f"{self._staging}/{name}/written", f"{self._staging}/{name}/named"
+        self._write(rows, written, [*self._folders, FILE])
+        files.make_folder(self.spark, staged)
+        succeeded = set()
+        for source in files.data_files(self.spark, written):
+            *folders, replaces, _ = source.split("/")
+            old_name = replaces.partition("=")[2]
+            is_successor = old_name != NO_FILE and (*folders, old_name) not in succeeded
+            succeeded.add((*folders, old_name))
+            target = "/".join([staged, *folders, old_name if is_successor else f"part-{uuid.uuid4().hex}.parquet"])
+            files.replace(self.spark, f"{written}/{source}", target)
+        files.write_text(self.spark, f"{self._staging}/unpublished", json.dumps([f"{name}/named", whole_partition]))
+        self._publish()
+        file_system, own_folder = files.resolve(self.spark, f"{self._staging}/{name}")
+        file_system.delete(own_folder, True)
+
+    def _pending(self) -> tuple[str, str | None] | None:
+        """The staged folder of an announced change, and the partition that it replaces as a whole, if any."""
+        if not (marker := files.read_text(self.spark, f"{self._staging}/unpublished")):
+            return None
+        name, whole_partition = json.loads(marker)
+        return f"{self._staging}/{name}", whole_partition
+
+    def _publish(self) -> None:
+        if not (pending := self._pending()):
+            return
+        staged, whole_partition = pending
+        if whole_partition:
+            self._write(self._scan(staged).drop(self.partition_column), f"{self.path}/{whole_partition}", [])
+        else:
+            for name in files.data_files(self.spark, staged):
+                files.replace(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        files.write_text(self.spark, f"{self._staging}/unpublished", "")
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _stored(self) -> DataFrame:
-        if files.exists(self.spark, self.path):
-            return self._scan(self.path)
-        return small_frame(self.spark, [], self.schema)
-
-    def _in_file_sized_parts(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
-        return rows.hint("rebalance", self.partition_column) if self.partition_column else rows
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=self.partition_column)
+    def _write(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+        """Rebalancing gathers a small folder into one file and spreads a large one over many tasks."""
+        writer = (rows.hint("rebalance", *folders) if folders else rows).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=folders or None)

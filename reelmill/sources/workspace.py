@@ -44,12 +44,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block as soon as it ends; for jobs that store their own results."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes the tables materialized inside the block, and is freed as soon as the block ends."""
     folder = new_folder(spark, "scratch")
     token = _open_scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _open_scope.reset(token)
         file_system, own_folder = files.resolve(spark, folder)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.sources import files
 from reelmill.sources.csv_files import HeaderMismatch, read_export, write_csv, write_sorted_csv
 from reelmill.sources.csv_lines import load_lines
 from reelmill.sources.schemas import CSV_LINES, MOVIES, RATINGS
@@ -58,12 +59,20 @@ def test_a_swapped_header_in_a_later_file_fails_too(spark, tmp_path):
         read_export(spark, str(tmp_path), MOVIES).collect()
 
 
-@pytest.mark.parametrize(("rows_per_file", "n_files"), [(1_000, 1), (40, 3)])
-def test_sorted_files_have_a_header_and_continue_one_another(spark, tmp_path, rows_per_file, n_files):
-    write_sorted_csv(spark.range(100), str(tmp_path), [F.desc("id")], rows_per_file)
-    files = records_by_file(tmp_path)
-    assert [file[0] for file in files] == [["id"]] * n_files
-    assert [int(number) for file in files for (number,) in file[1:]] == list(range(99, -1, -1))
+@pytest.mark.parametrize("n_rows", [0, 5_000])
+def test_many_tasks_sort_and_one_file_replaces_the_old_ones(large_spark, tmp_path, monkeypatch, n_rows):
+    sizes, concatenate = [], files.concatenate
+
+    def measured(spark, sources, target):
+        sizes[:] = [Path(source).stat().st_size for source in sources]
+        concatenate(spark, sources, target)
+
+    monkeypatch.setattr(files, "concatenate", measured)
+    write_csv(large_spark.range(9, numPartitions=3), str(tmp_path))
+    for order in (F.asc("id"), F.desc("id")):
+        write_sorted_csv(large_spark.range(n_rows, numPartitions=13), str(tmp_path), [order])
+    assert records_by_file(tmp_path) == [[["id"], *([str(number)] for number in reversed(range(n_rows)))]]
+    assert not n_rows or max(sizes) < sum(sizes) / 4
 
 
 def test_random_lines_are_split_as_the_standard_library_splits_them(spark):

@@ -10,8 +10,9 @@ from pyspark import StorageLevel
 from reelmill.etl import deliveries, silver
 from reelmill.etl.incremental import IncrementalRanking
 from reelmill.etl.lake import Lake
+from reelmill.operators.cleaning import clean_ratings
+from reelmill.sources import files
 from reelmill.sources.keyed_table import KeyedTable
-from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.schemas import MOVIES, RATINGS
 from reelmill.sources.workspace import cached, materialize, scratch_scope, shared_folder, small_frame
 from tests.comparison import data_files, rows
@@ -66,16 +67,17 @@ def test_a_merge_opens_no_untouched_year_and_corrects_times_beyond_the_calendar(
 
 
 def test_a_stop_while_publishing_a_merge_loses_no_row(spark, lake, monkeypatch):
-    write = ParquetTable._write
+    replace, published = files.replace, []
 
-    def stop_half_way(table, new_rows, path, overwrite_mode):
-        if path != lake.silver(RATINGS).path:
-            return write(table, new_rows, path, overwrite_mode)
-        write(table, new_rows.where("user_id = 4"), path, overwrite_mode)
-        raise InterruptedError
+    def stop_half_way(session, source, target):
+        if target.startswith(f"{lake.silver(RATINGS).path}/"):
+            if published:
+                raise InterruptedError
+            published.append(target)
+        replace(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "_write", stop_half_way)
+        patch.setattr(files, "replace", stop_half_way)
         deliveries.merge_ratings(lake, small_frame(spark, DELIVERY, RATINGS.delivery_schema))
     assert stored_ratings(lake) == MERGED
 
@@ -93,6 +95,30 @@ def test_rebuilding_a_year_ignores_updates_of_other_years(spark, lake):
     assert files_of_2017(lake) == untouched
 
 
+def test_a_rebuilt_year_without_valid_rows_ends_up_empty(spark, lake):
+    deliveries.rebuild_year(lake, small_frame(spark, [(3, 1, 9.0, IN_2018, 1)], RATINGS.delivery_schema), 2018)
+    assert stored_ratings(lake) == MERGED[:1]
+
+
+def test_a_correction_rewrites_only_its_own_file_and_only_once(spark, tmp_path, monkeypatch):
+    lake, replace, staged_at = Lake(spark, str(tmp_path / "a lake")), files.replace, set()
+    table = Path(lake.silver(RATINGS).path)
+    stored = clean_ratings(small_frame(spark, [(user, 1, 3.0, IN_2018) for user in range(100)], RATINGS.schema))
+    stored.repartition(10).write.partitionBy("rating_year").parquet(str(table))
+    before = data_files(table)
+
+    def noting_times(session, source, target):
+        staged_at.add(Path(source).stat().st_mtime_ns)
+        replace(session, source, target)
+
+    monkeypatch.setattr(files, "replace", noting_times)
+    deliveries.merge_ratings(lake, small_frame(spark, [(7, 1, 1.0, IN_2018, 1)], RATINGS.delivery_schema))
+    after = data_files(table)
+    assert stored_ratings(lake) == [(7, 1.0, 1) if user == 7 else (user, 3.0, 0) for user in range(100)]
+    assert after.keys() == before.keys() and len(staged_at) == 1
+    assert [time for name, time in after.items() if time != before[name]] == list(staged_at)
+
+
 def test_an_earlier_delivery_never_undoes_a_later_one(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     for row in [(1, "Later", "Saga", 2), (1, "Earlier", "Saga", 1), (1, "", "Saga", 3)]:
