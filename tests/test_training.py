@@ -1,17 +1,19 @@
 """Training, saving and extending a model, on ratings with planted tastes and ids that need all 64 bits."""
 
-from dataclasses import replace
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.recommend import evaluation, fold_in, serving
+from reelmill.operators.linear import NotConverged
+from reelmill.recommend import equations, evaluation, fold_in, serving
 from reelmill.recommend.model import FactorModel, Settings
 from reelmill.recommend.splits import holdout_split, is_training, random_split
-from reelmill.recommend.training import TrainingSet, train
+from reelmill.recommend.training import TrainingSet, start_vector, train
 from reelmill.sources.schemas import RATINGS
 from reelmill.sources.workspace import materialize, small_frame
 from tests.comparison import assert_same_table, data_files, frame, rows
@@ -35,10 +37,6 @@ def model(ratings) -> FactorModel:
     return train(holdout_split(ratings)[0])
 
 
-def rmse_of_user_0(model: FactorModel, test: DataFrame) -> float:
-    return evaluation.holdout_errors(model, test.where("user_id = 0"), None).first().rmse
-
-
 def test_planted_tastes_are_learnt_and_no_ids_collide(ratings, model):
     training, test = holdout_split(ratings)
     report = evaluation.holdout_report(model, training, test).first()
@@ -54,18 +52,61 @@ def test_training_is_repeatable_and_blind_to_test_ratings(ratings, model):
     np.testing.assert_allclose(np.stack(first.factors), np.stack(second.factors), atol=1e-4)
 
 
-def test_a_user_split_over_slots_gets_the_vector_that_all_their_ratings_call_for(ratings, model):
-    training, test = holdout_split(ratings)
-    split = TrainingSet(training, ratings_per_slot=500).fit()
-    solved_whole = replace(split, users=fold_in.fit_users(split, training))
-    assert rows(split.users.drop("factors")) == rows(model.users.drop("factors"))
-    assert rmse_of_user_0(split, test) == pytest.approx(rmse_of_user_0(solved_whole, test), abs=0.005)
-
-
-def test_split_and_whole_training_converge_to_the_same_accuracy(ratings):
-    training, test = holdout_split(ratings)
-    whole, split = (TrainingSet(training, ratings_per_slot=n).fit(Settings(iterations=20)) for n in (10**6, 500))
-    assert rmse_of_user_0(split, test) == pytest.approx(rmse_of_user_0(whole, test), abs=0.02)
+def plain_solution(gram: np.ndarray, target: np.ndarray, nonnegative: bool) -> np.ndarray:
+    """With ``nonnegative``, the best of the feasible solutions over all choices of variables to hold at zero."""
+    if not nonnegative:
+        return np.linalg.solve(gram, target)
+    is_free = np.array(list(product([False, True], repeat=len(target))))
+    grams = np.where(is_free[:, :, None] & is_free[:, None], gram, np.eye(len(target)))
+    solutions = np.linalg.solve(grams, (target * is_free)[:, :, None])[:, :, 0]
+    feasible = solutions[(solutions >= 0).all(axis=1)]
+    return feasible[(feasible @ target).argmax()]
+
+
+def plain_half_step(votes: pd.DataFrame, side: str, other: str, others: dict, settings: Settings) -> dict:
+    everyone, vectors = np.array(list(others.values()), float), {}
+    for entity, own in votes.groupby(side):
+        rated, stars = np.array([others[key] for key in own[other]], float), own.rating.to_numpy()
+        gram, target = rated.T @ rated, stars @ rated
+        if settings.implicit:
+            extra = settings.confidence * stars
+            gram, target = everyone.T @ everyone + rated.T * extra @ rated, (1 + extra) @ rated
+        penalty = settings.regularisation * len(own) * np.eye(settings.n_factors)
+        vectors[entity] = plain_solution(gram + penalty, target, settings.nonnegative)
+    return vectors
+
+
+@pytest.mark.parametrize(
+    ("settings", "ratings_per_block"),
+    [(Settings(n_factors=5), None), (Settings(n_factors=5), 400), (evaluation.WHO_RATES_WHAT, 400)],
+)
+def test_the_model_is_that_of_plain_als_however_large_a_user_or_movie_is(spark, settings, ratings_per_block):
+    chance = np.random.default_rng(2)
+    users, movies = chance.integers(1, 80, 3_000), chance.integers(1, 50, 3_000)
+    users[:1_000], movies[1_000:2_000] = 0, 0
+    given = zip(users.tolist(), movies.tolist(), (chance.integers(1, 11, 3_000) / 2).tolist(), range(3_000))
+    table = materialize(small_frame(spark, list(given), RATINGS.schema))
+    votes, of_users = frame(table), dict(table.select("user_id", start_vector("user_id", settings)).collect())
+    for _ in range(settings.iterations):
+        of_movies = plain_half_step(votes, "movie_id", "user_id", of_users, settings)
+        of_users = plain_half_step(votes, "user_id", "movie_id", of_movies, settings)
+
+    fitted = TrainingSet(table, ratings_per_block).fit(settings)
+    for side, found, wanted in ("user_id", fitted.users, of_users), ("movie_id", fitted.movies, of_movies):
+        found = frame(found).sort_values(side)
+        assert found.n_ratings.tolist() == votes.groupby(side).size().tolist()
+        np.testing.assert_allclose(np.stack(found.factors), list(wanted.values()), atol=1e-4)
+
+
+def test_the_solver_is_exact_on_nearly_dependent_columns_or_else_raises(monkeypatch):
+    chance = np.random.default_rng(3)
+    rated = chance.normal(size=(200, 3, 8))
+    grams, targets = rated.transpose(0, 2, 1) @ rated + 1e-3 * np.eye(8), chance.normal(size=(200, 8))
+    wanted = [plain_solution(gram, target, True) for gram, target in zip(grams, targets)]
+    np.testing.assert_allclose(equations.least_squares(grams, targets, True), wanted, rtol=1e-6, atol=1e-8)
+    monkeypatch.setattr(equations, "MOST_PIVOTS", 1)
+    with pytest.raises(NotConverged):
+        equations.least_squares(grams, targets, True)
 
 
 def test_a_list_does_not_depend_on_who_else_is_requested(spark, model):
