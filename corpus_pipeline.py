@@ -5,7 +5,6 @@ the last return the columns that they were given. An empty table passes through
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.llm import queries
 from reelmill.llm.mixing import mix_sources
@@ -18,7 +17,7 @@ from reelmill.sources.workspace import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects; a null text counts as empty. Without any label to learn from, all stay."""
-    network = queries.quality_network(spark, docs, sf_dir)
+    network = queries.quality_network(spark, sf_dir)
     return docs.where(quality_score(network) >= queries.MIN_QUALITY) if network.is_trained else docs
 
 

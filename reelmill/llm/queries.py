@@ -47,16 +47,16 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(read_table(spark, sf_dir, "documents"), held_out=_in_fold(1, 5))
 
 
-def quality_network(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ByteNetwork:
-    """The classifier that ``docs`` and the quality labels give, with a quarter of the documents held out."""
-    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, 4))
+def quality_network(spark: SparkSession, sf_dir: str) -> ByteNetwork:
+    """The classifier that the documents and their quality labels give, with a quarter of them held out."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~_in_fold(2, 4))
     return quality.train_classifier(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score how likely each document is of good quality, and mark those that the classifier never learnt from."""
     docs = read_table(spark, sf_dir, "documents")
-    scored = docs.select("doc_id", quality.quality_score(quality_network(spark, docs, sf_dir)).alias("score"))
+    scored = docs.select("doc_id", quality.quality_score(quality_network(spark, sf_dir)).alias("score"))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -11,7 +11,7 @@ from reelmill.sources.workspace import small_frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 SYLLABLES = ["ka", "lo", "mi", "ré", "tan", "su", "ver", "on", "th", "ie", "ñu", "bel", "dor", "a", "ex", "qui"]
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "Ünï çode İ KK 😀 漢字\x1c\x85 S E", "a\x00b  c ", None, ""]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "Ünï\u00a0çode İ K\u212a 😀 漢字\x1c\x85 S E", "a\x00b  c ", None, ""]
 CLASHING_NAMES = [
     *("score", "size", "key", "count", "start", "length", "ids", "rank", "kept", "sketch", "unit", "tile", "row"),
     *("held_out", "license", "folder", "digest", "point", "copies", "is_query", "mix", "secrets", "_source", "_row"),
@@ -27,6 +27,12 @@ def prose(seed: int, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def junk(seed: int, count: int) -> str:
+    """Deliberately spoilt text, made up for the test."""
+    spoilt = [" | ".join(words(seed, count)), prose(seed, count).upper(), " ".join(words(seed, 1) * count)]
+    return spoilt[seed % 3]
+
+
 def edited(text: str, seed: int, changes: int) -> str:
     parts = text.split(" ")
     for place in random.Random(seed).sample(range(len(parts)), changes):

@@ -32,7 +32,7 @@ def test_a_huge_budget_is_met_exactly_and_evenly_over_lengths():
 
 def corpus():
     random = np.random.default_rng(1)
-    sizes = {"B": 300, "a": 100, "b": 2, "é": 40, "😀": 100, "￮": 30, None: 60}
+    sizes = {"B": 300, "a": 100, "b": 2, "é": 40, "😀": 100, "\uffee": 30, None: 60}
     texts = [("w " * int(random.integers(1, 80)), source) for source, count in sizes.items() for _ in range(count)]
     texts += [("w " * 7, "B")] * 400 + [(text, "a") for text in ODD_TEXTS] + [(None, "void")]
     return [(doc_id, *text) for doc_id, text in enumerate(texts)]

@@ -6,17 +6,11 @@ from reelmill.llm.byte_network import CHUNK_BYTES, PADDING, ByteNetwork, cut_int
 from reelmill.llm.quality import quality_score, train_classifier
 from reelmill.sources.workspace import small_frame
 from tests.comparison import rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, documents, junk, prose
 
 LABELS = "doc_id bigint, label int"
 
 
-def junk(seed, count):
-    """Deliberately spoilt text, made up for the test."""
-    spoilt = [" | ".join(words(seed, count)), prose(seed, count).upper(), " ".join(words(seed, 1) * count)]
-    return spoilt[seed % 3]
-
-
 @pytest.mark.parametrize("length", [0, 1, CHUNK_BYTES - 1, CHUNK_BYTES, CHUNK_BYTES + 1, 248, 249, 5000])
 def test_chunks_hold_every_window_of_a_text_and_nothing_of_its_neighbours(length):
     data = np.random.default_rng(length).integers(97, 123, length, np.uint8).tobytes()

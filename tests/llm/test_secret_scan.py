@@ -19,7 +19,7 @@ PLAIN_PATTERNS = [
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 FRAGMENTS = [
-    *("password", "PassWD", "secret", "TOKEN", "api_key", "apiKey", "toKen", "ſecret", "p4ssword", "token="),
+    *("password", "PassWD", "secret", "TOKEN", "api_key", "apiKey", "to\u212aen", "\u017fecret", "p4ssword", "token="),
     *("=", ":", " ", '"', "'", "\n", "AKIA", "akia", "QRSTUVWX", "ABCDEF12", "0123456789ab", "deadbeefcafe", "é", "😀"),
 ]
 
@@ -63,7 +63,8 @@ def test_a_token_counts_only_with_its_checksum(kind, token):
 
 
 def test_whole_odd_and_repeated_texts_are_scanned(spark):
-    texts = [*ODD_TEXTS, prose(1, 200_000) + " 😀 token = '" + "ab12" * 10 + "'", "f" * 100_000, "token=token = abcdefgh"]
+    long = f"{prose(1, 200_000)} 😀 token = '{'ab12' * 10}'"
+    texts = [*ODD_TEXTS, long, "f" * 100_000, "token=token = abcdefgh"]
     corpus = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, "AKIA" + "Z" * 16)]
     found = rows(with_secrets(documents(spark, corpus)).select("doc_id", "secrets"))
     assert [(i, [span[:3] for span in spans]) for i, spans in found] == [(i, plain_scan(text)) for i, text in corpus]
