@@ -5,7 +5,6 @@ import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.sources import files
 from reelmill.sources.schemas import CAMEL_CASE_NAMES, Export

@@ -14,7 +14,7 @@ from reelmill.functions.ratings import MIN_VOTES
 from reelmill.operators.joins import stacked
 from reelmill.operators.ranking import first_per_key, top_k
 from reelmill.sources.keyed_table import KeyedTable
-from reelmill.sources.workspace import small_frame
+from reelmill.sources.workspace import materialize, small_frame
 from reelmill.streaming.job import StreamJob
 
 
@@ -50,19 +50,20 @@ class TrendingMovies(StreamJob):
 
     @cached_property
     def totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", self._TOTALS, ["week_no", "movie_id"])
+        return KeyedTable(self.spark, f"{self.folder}/totals", self._TOTALS, ["week_no", "movie_id"], F.col("week_no"))
 
     @cached_property
     def leaders(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/leaders", f"{self._TOTALS}, rank_no int", ["week_no", "rank_no"])
+        schema = f"{self._TOTALS}, rank_no int"
+        return KeyedTable(self.spark, f"{self.folder}/leaders", schema, ["week_no", "rank_no"], F.col("week_no"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch)
         first_weeks = F.sequence(period_no(WEEK_S) - (self.n_weeks - 1), period_no(WEEK_S))
         self.totals.add(batch_no, changes.withColumn("week_no", F.explode(first_weeks)))
 
-        challengers = self._leading(self.totals.written_by(batch_no)).withColumn("is_new", F.lit(True))
-        contenders = stacked(challengers, self.leaders.read(before=batch_no))
+        challengers = materialize(self._leading(self.totals.written_by(batch_no)).withColumn("is_new", F.lit(True)))
+        contenders = stacked(challengers, self.leaders.read(batch_no, challengers.select("week_no").distinct()))
         current = first_per_key(contenders, ["week_no", "movie_id"], [F.desc("is_new")])
         self.leaders.upsert(batch_no, self._leading(current.drop("is_new")))
 

@@ -36,7 +36,8 @@ class CurrentRatings(StreamJob):
 
     @cached_property
     def opinions(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/opinions", f"{RATINGS.schema}, first_epoch_s bigint", USER_MOVIE)
+        schema = f"{RATINGS.schema}, first_epoch_s bigint"
+        return KeyedTable(self.spark, f"{self.folder}/opinions", schema, USER_MOVIE, F.xxhash64("user_id"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         valid = batch.where(is_valid_rating()).withColumn("first_epoch_s", F.col("epoch_s"))
@@ -70,7 +71,8 @@ class RatingSessions(StreamJob):
     @cached_property
     def parts(self) -> KeyedTable:
         schema = "user_id bigint, week_no bigint, start_s bigint, end_s bigint, n_votes bigint, rating_sum double"
-        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, [*self._USER_WEEK, "start_s"])
+        keys = [*self._USER_WEEK, "start_s"]
+        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, keys, F.col("week_no"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes, time = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch), F.col("epoch_s")
@@ -101,7 +103,7 @@ class TagRatingMatches(StreamJob):
 
     @cached_property
     def tags(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/tags", TAGS.schema, list(TAGS.columns))
+        return KeyedTable(self.spark, f"{self.folder}/tags", TAGS.schema, list(TAGS.columns), period_no(WEEK_S))
 
     @cached_property
     def matches(self) -> KeyedTable:
@@ -119,14 +121,20 @@ class TagRatingMatches(StreamJob):
         self.tags.upsert(batch_no, clean_tags(batch).select(*TAGS.columns))
         new_tags = self.tags.written_by(batch_no)
 
-        all_votes = ledger.table.read(batch_no + 1, new_tags.select(*USER_MOVIE).distinct())
-        old_tags = self.tags.read(batch_no, new_votes.select(*USER_MOVIE).distinct())
+        all_votes = self._stored_around(new_tags, ledger.table, before=batch_no + 1)
+        old_tags = self._stored_around(new_votes, self.tags, before=batch_no)
         found = self._close_pairs(new_tags, all_votes).union(self._close_pairs(old_tags, new_votes))
         self.matches.upsert(batch_no, found.distinct())
 
     def result(self) -> DataFrame:
         return self.matches.read().select(*self.matches.keys, normalised_tag().alias("tag_clean"), "rating")
 
+    def _stored_around(self, news: DataFrame, table: KeyedTable, before: int) -> DataFrame:
+        """The rows of ``table`` with the users and movies of ``news``, from the weeks that can hold a match."""
+        reach = (F.try_add("epoch_s", F.lit(shift)) for shift in (-self.max_apart_s, 0, self.max_apart_s))
+        moments = news.select(F.explode(F.array_compact(F.array(*reach))).alias("epoch_s"))
+        return table.read(before, news.select(*USER_MOVIE).distinct(), near=moments)
+
     def _close_pairs(self, tags: DataFrame, votes: DataFrame) -> DataFrame:
         """A tag meets only the votes of its own and the adjacent periods, not a pair's whole history."""
         period = period_no(self.max_apart_s)

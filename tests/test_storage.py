@@ -140,9 +140,10 @@ def test_keyed_table_reads_the_newest_rows_across_snapshots(spark, tmp_path):
         table.upsert(batch_no, small_frame(spark, [(-1, batch_no), (batch_no, None)], table.schema))
     table.upsert(4, small_frame(spark, [(-1, 99)], table.schema))
 
-    for before in (1, 3, 4, 5):
+    for before in (2, 3, 4, 5):
         assert rows(table.read(before)) == [(-1, before - 1), *((key, None) for key in range(before))]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-0", "batch-4"}
+    assert sorted(folder.name for folder in tmp_path.glob("batch-*")) == ["batch-2", "batch-3", "batch-4"]
 
 
 def test_a_small_batch_adds_to_a_large_table_of_totals_and_writes_only_its_own_keys(spark, tmp_path):

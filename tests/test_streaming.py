@@ -2,11 +2,13 @@
 
 import random
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.calendar import WEEK_S
 from reelmill.plans.definitions import defining_sql
@@ -20,9 +22,16 @@ from reelmill.streaming.monitoring import DailyFeedQuality, LateRatingRouting
 from reelmill.streaming.rankings import TopByGenre, TrendingMovies
 from reelmill.streaming.ratings import CurrentRatings, RatingSessions, SilverRatings, TagRatingMatches
 from reelmill.streaming.recommender import RecommenderRefresh
-from reelmill.streaming.replay import by_delivery, in_instalments, replay
+from reelmill.streaming.replay import INSTALMENT, by_delivery, in_instalments, replay
 from tests.comparison import SqlTables, assert_same_table, frame, rows
 
+JOBS_WITH_BUCKETS = {
+    "stream_current_ratings": CurrentRatings,
+    "stream_rating_sessions": RatingSessions,
+    "stream_tag_rating_matches": TagRatingMatches,
+    "stream_trending_movies": TrendingMovies,
+}
+
 
 def stop_at_every_step(job: StreamJob, monkeypatch, in_batch: int) -> set:
     """Stop the job once before each marker that it writes in a batch and once at its end, restarting it each time.
@@ -74,11 +83,8 @@ def places(spark, tmp_path) -> tuple:
     ("name", "job_type"),
     [
         ("stream_silver_ratings", SilverRatings),
-        ("stream_current_ratings", CurrentRatings),
-        ("stream_rating_sessions", RatingSessions),
-        ("stream_tag_rating_matches", TagRatingMatches),
+        *JOBS_WITH_BUCKETS.items(),
         ("stream_top_by_genre", TopByGenre),
-        ("stream_trending_movies", TrendingMovies),
         ("stream_daily_feed_quality", DailyFeedQuality),
         ("stream_late_rating_routing", LateRatingRouting),
     ],
@@ -121,25 +127,72 @@ def test_cutoffs_hold_when_batches_cut_across_deliveries(places):
     assert rows(job.routed("late").select("epoch_s", "delivery_no")) == [(13_599, 2), (13_600, 3)]
 
 
-def test_the_recommender_refits_active_users_and_retrains_only_on_drift(places, monkeypatch):
-    chance, job = random.Random(6), RecommenderRefresh(*places)
+@pytest.mark.parametrize(("name", "job_type"), [("stream_silver_ratings", SilverRatings), *JOBS_WITH_BUCKETS.items()])
+def test_copies_that_arrive_in_a_later_batch_change_nothing(spark, odd_dir, places, name, job_type):
+    raw, both = RawTables(spark, odd_dir), F.explode(F.lit([0, 1]))
+    feeds = {export.feed: raw.raw(export).withColumn(INSTALMENT, both) for export in (RATINGS, TAGS)}
+    assert_same_table(replay(job_type(*places), feeds).toArrow(), SqlTables(odd_dir).table(defining_sql()[name]))
+
+
+@pytest.mark.parametrize("job_type", [*JOBS_WITH_BUCKETS.values(), RecommenderRefresh])
+def test_a_small_batch_opens_no_state_of_other_weeks_or_users(spark, places, job_type):
+    job, user_bucket = job_type(*places), spark.sql("SELECT pmod(xxhash64(7L), 16)").first()[0]
+
+    def batch(users: range, second: int) -> DataFrame:
+        given = [(user, user % 3, 3.0, user * WEEK_S + second, "tag") for user in users]
+        return small_frame(spark, given, f"{RATINGS.schema}, tag string")
+
+    job.max_drift = 1e9
+    job.apply(batch(range(48), 50_000).union(batch(range(48), 60_000)), 0)
+    own = {user_bucket} if job_type in (CurrentRatings, RecommenderRefresh) else {4, 5, 6, 7}
+    state = Path(job.folder).glob("*/batch-0/bucket=*/part-*")
+    intact = {file: file.read_bytes() for file in state if int(file.parent.name.partition("=")[2]) not in own}
+    for file, content in intact.items():
+        # Damaged for the test, so that any read of the file would fail.
+        file.write_bytes(bytes(len(content)))
+    job.apply(batch(range(7, 8), 50_100), 1)
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert len(intact) >= 10 and job.result().count() > 0
+
+
+def votes(users: range, epoch_s: int, liked_parity: int, shift: float = 0.0) -> list[tuple]:
+    chance = random.Random(epoch_s)
+    return [
+        (user, movie, 3 + (1.5 - shift) * (1 if movie % 2 == liked_parity else -1) + (place % 2 - 0.5), epoch_s)
+        for user in users
+        for place, movie in enumerate(chance.sample(range(30), 10))
+    ]
 
-    def votes(users: range, epoch_s: int, liked_parity: int) -> list[tuple]:
-        return [
-            (user, movie, 1.5 + 3 * (movie % 2 == liked_parity) + (place % 2 - 0.5), epoch_s)
-            for user in users
-            for place, movie in enumerate(chance.sample(range(30), 10))
-        ]
 
+def test_drift_in_the_first_batch_after_training_is_noticed(places):
+    job = RecommenderRefresh(*places)
+    deliver(job, votes(range(200), 0, liked_parity=0))
+    deliver(job, votes(range(5), 1, liked_parity=1))
+    assert 0.5 < job.health(0).usual_rmse < 0.7 and job.health(1).model_batch == 1
+
+
+def test_drift_adds_up_over_batches_of_ten_votes(places):
+    job = RecommenderRefresh(*places)
+    deliver(job, votes(range(200), 0, liked_parity=0))
+    for batch_no in (1, 2):
+        deliver(job, votes(range(batch_no, batch_no + 1), batch_no, liked_parity=0, shift=1.6))
+    assert job.health(1).excess > 0 and [job.health(batch_no).model_batch for batch_no in (1, 2)] == [0, 2]
+
+
+def test_the_recommender_refits_active_users_and_retrains_only_on_drift(places, monkeypatch):
+    job = RecommenderRefresh(*places)
     stops = stop_at_every_step(job, monkeypatch, in_batch=1)
     deliver(job, votes(range(200), 0, liked_parity=0))
-    deliver(job, votes(range(185, 205), 1, liked_parity=0))
+    deliver(job, [*votes(range(185, 204), 1, liked_parity=0), (204, 999, 4.0, 1)])
     lists = frame(job.result())
     assert len(stops) >= 2 and len(lists) == 3 * 205 and set(lists.model_batch) == {0}
     assert set(lists[lists.refreshed_batch == 1].user_id) == set(range(185, 205))
     movies = frame(FactorModel.load(job.spark, f"{job.folder}/models/batch-0").movies)
     seen = frame(job.ledger.table.read()).groupby("user_id").movie_id
-    for user in frame(job.users.read()).itertuples():
+    most_voted = movies.sort_values(["n_ratings", "movie_id"], ascending=[False, True]).movie_id[:3]
+    assert lists[lists.user_id == 204].movie_id.tolist() == most_voted.tolist()
+    for user in frame(job.users.read().where("user_id != 204")).itertuples():
         scores = np.stack(movies[~movies.movie_id.isin(seen.get_group(user.user_id))].factors) @ user.factors
         np.testing.assert_allclose([pick["score"] for pick in user.picks], -np.sort(-scores)[:3], atol=0.00501)
 
