@@ -1,9 +1,10 @@
 """Audiences: users clustered by the mix of genres that they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.functions.text import genre_list
 from reelmill.operators.joins import lookup
@@ -11,7 +12,6 @@ from reelmill.operators.ranking import numbered
 from reelmill.sources.schemas import RATING_KEY
 from reelmill.sources.workspace import materialize, materialize_measured
 
-MOST_DIMENSIONS = 1_024
 SEEDING_STEPS = (2, 8, 32)
 
 
@@ -47,24 +47,25 @@ def segment_users(
 
 
 def _mix_vectors(mixes: DataFrame) -> DataFrame:
-    """Each genre is one dimension. Should there be more than ``MOST_DIMENSIONS``, the rarest share the last one."""
-    ranked = numbered(mixes.groupBy("genre").count(), [F.desc("count"), "genre"])
+    """Each user's ``mix`` as a sparse vector with one dimension per genre, in the fields that MLlib stores it in."""
     dimensions, measured = materialize_measured(
-        ranked.select("genre", F.least("rank_no", F.lit(MOST_DIMENSIONS)).alias("dimension")), size=F.max("dimension")
+        numbered(mixes.select("genre").distinct(), ["genre"], "dimension"), size=F.count("*")
     )
     counts = (
         lookup(mixes, dimensions, "genre")
-        .groupBy("user_id", "dimension")
-        .agg(F.sum("n_in_genre").alias("n_in_genre"), F.sum("n_as_first").alias("n_as_first"))
         .groupBy("user_id")
         .agg(
             F.sum("n_as_first").alias("n_ratings"),
             F.sum("n_in_genre").alias("n_in_genres"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "n_in_genre"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("dimension", "n_in_genre"))).alias("counts"),
         )
     )
-    all_dimensions = F.sequence(F.lit(1), F.lit(measured["size"] or 1))
-    mix = F.transform(all_dimensions, lambda d: F.zeroifnull(F.col("counts")[d]) / F.col("n_in_genres"))
+    mix = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(measured["size"]).alias("size"),
+        F.transform("counts.dimension", lambda dimension: dimension - 1).alias("indices"),
+        F.transform("counts.n_in_genre", lambda count: count / F.col("n_in_genres")).alias("values"),
+    )
     return counts.withColumn("mix", mix).drop("counts")
 
 
@@ -73,7 +74,9 @@ def _clustered(users: DataFrame, n_segments: int, seed: int) -> DataFrame:
     n_possible = users.select("mix").distinct().limit(n_segments).count()
     if n_possible < 2:
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector("mix"))
+    # No built-in function makes a sparse vector, but the JSON reader knows the type.
+    vector = F.from_json(F.to_json(F.struct("mix")), StructType().add("mix", VectorUDT()))["mix"]
+    points = materialize(users.withColumn("features", vector).drop("mix"))
     for steps in SEEDING_STEPS:
         fitted = KMeans(k=n_possible, seed=seed, initSteps=steps, tol=1e-3, predictionCol="segment").fit(points)
         if sum(size > 0 for size in fitted.summary.clusterSizes) == n_possible:

@@ -8,10 +8,12 @@ A self-join on the user would turn every pair of a user's movies into a row. Her
   user's movies come in several pieces of bounded length.
 * Stripes are hashed to tiles by movie, those of a large audience to several. A tile is added up in NumPy, and
   hands on only the totals that can reach the required support.
+* *Heavy* users would cost the square of their many movies. Where too few of them share a movie to support a pair
+  on their own, they propose no pairs with it, and are instead joined to the pairs that the others propose.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import every_share, lookup, share_of
+from reelmill.operators.joins import every_share, lookup, share_of, stacked
 from reelmill.session import task_count
 from reelmill.sources.schemas import USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
@@ -27,6 +29,7 @@ from reelmill.sources.workspace import materialize, materialize_measured
 PRODUCTS_PER_TILE = 250_000
 MOST_TILES = 2**31 - 1
 PIECE_LENGTH = 4_096
+HEAVY_FROM = 1_000
 PAIR = ["movie_id", "other_movie_id"]
 
 # The sums that a Pearson correlation needs, from the values x and y that one user gave to two movies.
@@ -40,7 +43,11 @@ MOMENTS: dict[str, Callable] = {
 
 
 def shared_users(
-    cells: DataFrame, min_common: int, value: str | None = None, piece_length: int = PIECE_LENGTH
+    cells: DataFrame,
+    min_common: int,
+    value: str | None = None,
+    piece_length: int = PIECE_LENGTH,
+    heavy_from: int = HEAVY_FROM,
 ) -> DataFrame:
     """Every (movie_id, other_movie_id), in both directions, with ``n_common`` shared users, at least ``min_common``.
 
@@ -51,34 +58,32 @@ def shared_users(
     audiences = cells.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_common)
     cells = cells.select(*USER_MOVIE, (F.col(value) if value else F.lit(1.0)).alias("x"))
     cells = lookup(cells, materialize(audiences), "movie_id")
-    own_products = F.pow("n_movies", 2) / 2
-    users, measured = materialize_measured(
-        cells.groupBy("user_id").agg(F.count("*").alias("n_movies")).where(F.col("n_movies") > 1),
-        products=F.zeroifnull(F.sum(own_products)),
+    users = cells.groupBy("user_id").agg(F.count("*").alias("n_movies")).where(F.col("n_movies") > 1)
+    cells = materialize(lookup(cells, materialize(users), "user_id", spread_by=USER_MOVIE))
+
+    is_heavy, n_heavy = F.col("n_movies") >= heavy_from, F.zeroifnull("n_heavy")
+    crowds = materialize(cells.where(is_heavy).groupBy("movie_id").agg(F.count("*").alias("n_heavy")))
+    cells = lookup(cells, crowds, "movie_id", "left", spread_by=USER_MOVIE)
+    cells, measured = materialize_measured(
+        cells.withColumns({"n_heavy": n_heavy, "is_set_aside": is_heavy & (n_heavy < min_common)}),
+        products=F.zeroifnull(F.sum(F.when(~F.col("is_set_aside"), F.col("n_movies") / 2))),
+        set_aside=F.count_if("is_set_aside"),
     )
 
-    # A supported pair has a user outside any min_common - 1 users. So that many users whose own pairs would
-    # dwarf everyone else's need not propose pairs; they are added to the pairs that the others propose.
-    dominant = users.where(own_products > measured["products"] / 10).orderBy(F.desc("n_movies"), "user_id")
-    giants = dict(dominant.limit(min_common - 1).select("user_id", own_products).collect())
-    is_giant = F.col("user_id").isin(list(giants))
-    proposed_support = min_common - len(giants)
-
     n_tasks = task_count(cells.sparkSession)
-    n_tiles = max(n_tasks, math.ceil((measured["products"] - sum(giants.values())) / PRODUCTS_PER_TILE))
-    proposing = lookup(cells, users.where(~is_giant), "user_id", spread_by=USER_MOVIE)
-    stripes = _stripes(proposing, min(n_tiles, MOST_TILES), piece_length)
+    n_tiles = max(n_tasks, math.ceil(measured["products"] / PRODUCTS_PER_TILE))
+    stripes = _stripes(cells.where(~F.col("is_set_aside")), min(n_tiles, MOST_TILES), piece_length)
     schema = ", ".join([*(f"{name} bigint" for name in (*PAIR, "n_common")), *(f"{name} double" for name in moments)])
     pairs = (
         (stripes if moments else stripes.drop("x", "ys"))
         .repartitionById(n_tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: _tile_totals(tile, proposed_support, moments), schema)
+        .applyInArrow(lambda tile: _tile_totals(tile, min_common, moments), schema)
         .groupBy(*PAIR)
         .agg(*(F.sum(name).alias(name) for name in ("n_common", *moments)))
     )
-    if giants:
-        pairs = _add_users(pairs, cells.where(is_giant), list(giants), moments)
+    if measured["set_aside"]:
+        pairs = _add_set_aside(materialize(pairs), cells.where(is_heavy), moments)
 
     measures = ["n_common", _correlation().alias("correlation")] if moments else ["n_common"]
     reverse = F.struct(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"))
@@ -112,21 +117,21 @@ def _stripes(cells: DataFrame, n_tiles: int, piece_length: int) -> DataFrame:
             share_of(n_tiles, "movie_id", share_of(n_shares, "user_id")).alias("tile"),
             "movie_id",
             "x",
-            (n_shares > 1).alias("is_split"),
+            F.when(n_shares > 1, F.col("audience")).otherwise(F.col("n_heavy")).alias("elsewhere"),
             *(F.slice(name, F.col("place") + 1, F.array_size(name)).alias(name) for name in ("partners", "ys")),
         )
     )
 
 
 def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable]) -> pa.Table:
-    """Totals per movie and partner. Those of a movie that is split over tiles are partial, so all of them are kept."""
+    """Totals per movie and partner. They are kept if the movie's users counted ``elsewhere`` can make up the rest."""
     stripes = tile["partners"].combine_chunks()
     stripe_no, partners = pc.list_parent_indices(stripes).to_numpy(), stripes.flatten().dictionary_encode()
     movie_ids, first_stripe, movies = np.unique(tile["movie_id"].to_numpy(), return_index=True, return_inverse=True)
     pairs, pair_no, counts = np.unique(
         movies[stripe_no] << 32 | partners.indices.to_numpy(), return_inverse=True, return_counts=True
     )
-    keep = (counts >= min_common) | tile["is_split"].to_numpy()[first_stripe][pairs >> 32]
+    keep = counts + tile["elsewhere"].to_numpy()[first_stripe][pairs >> 32] >= min_common
     movie, partner = np.divmod(pairs[keep], 2**32)
     totals = dict(zip(PAIR, (movie_ids[movie], partners.dictionary.take(partner))), n_common=counts[keep])
     if moments:
@@ -135,21 +140,21 @@ def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable
     return pa.table(totals)
 
 
-def _add_users(
-    pairs: DataFrame, cells: DataFrame, user_ids: Sequence[int], moments: Mapping[str, Callable]
-) -> DataFrame:
-    """Add the ``cells`` of a handful of users to the totals of ``pairs``."""
-    values = F.array(*(F.max(F.when(F.col("user_id") == user_id, F.col("x"))) for user_id in user_ids))
-    by_movie = materialize(cells.groupBy("movie_id").agg(values.alias("xs")))
-    pairs = lookup(pairs, by_movie, "movie_id", "left", PAIR)
-    pairs = lookup(pairs, by_movie.toDF("other_movie_id", "ys"), "other_movie_id", "left", PAIR)
-    given = [(F.col("xs")[place], F.col("ys")[place]) for place in range(len(user_ids))]
-
-    def addition(term: Callable) -> Column:
-        return sum(F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(0) for x, y in given)
-
-    terms = {"n_common": lambda x, y: 1, **moments}
-    return pairs.select(*PAIR, *((F.col(name) + addition(term)).alias(name) for name, term in terms.items()))
+def _add_set_aside(pairs: DataFrame, heavy: DataFrame, moments: Mapping[str, Callable]) -> DataFrame:
+    """Add to ``pairs`` the heavy users who have both movies, but one or both of them set aside.
+
+    A movie has only a handful of such users, so each pair starts from those and looks up their other movie.
+    """
+    firsts = heavy.select(*USER_MOVIE, "x", "is_set_aside")
+    seconds = firsts.toDF("user_id", "other_movie_id", "y", "is_other_set_aside")
+    by_first = lookup(pairs.select(PAIR), firsts.where("is_set_aside"), "movie_id")
+    by_second = lookup(pairs.select(PAIR), seconds.where("is_other_set_aside"), "other_movie_id")
+    users = stacked(
+        lookup(by_first, seconds, ["user_id", "other_movie_id"], spread_by=PAIR),
+        lookup(by_second, firsts.where(~F.col("is_set_aside")), USER_MOVIE, spread_by=PAIR),
+    )
+    terms = {"n_common": F.lit(1)} | {name: term(F.col("x"), F.col("y")) for name, term in moments.items()}
+    return stacked(pairs, users.withColumns(terms)).groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in terms))
 
 
 def _correlation() -> Column:

@@ -8,6 +8,7 @@ still extend it. Equal tails merge into one weighted row, and tails shrink to th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.cooccurrence import PAIR, shared_users
 from reelmill.operators.joins import lookup, stacked
 from reelmill.sources.workspace import materialize, materialize_measured
 
@@ -15,19 +16,28 @@ from reelmill.sources.workspace import materialize, materialize_measured
 def frequent_sets(members: DataFrame, min_users: int) -> DataFrame:
     """Rows of (movie_ids, n_users), ids ascending, for each set that ``min_users`` or more users have.
 
-    ``members`` are distinct (user_id, movie_id) and are read twice. Baskets hold frequent movies only, so even the
-    most active user's has at most one entry per ``min_users`` members.
+    ``members`` are distinct (user_id, movie_id) and are read several times. No basket is ever put together: the
+    first tails are a movie's frequent partners, looked up one by one among the movies of each of its users.
     """
     is_frequent = F.col("n_users") >= min_users
     singles = materialize(members.groupBy("movie_id").agg(F.count("*").alias("n_users")).where(is_frequent))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_users", "movie_id")))["movie_id"]
+    pairs = lookup(materialize(shared_users(members, min_users)), singles, "movie_id")
+    pairs = lookup(pairs, singles.toDF("other_movie_id", "audience"), "other_movie_id")
+    partner = F.struct(F.col("audience").alias("n_users"), F.col("other_movie_id").alias("movie_id"))
+    pairs = materialize(pairs.where(F.struct("n_users", "movie_id") < partner))
+    levels = [
+        singles.select(F.array("movie_id").alias("movie_ids"), "n_users"),
+        pairs.select(F.array(*PAIR).alias("movie_ids"), F.col("n_common").alias("n_users")),
+    ]
+
+    wanted = lookup(members, pairs.select(*PAIR, "audience"), "movie_id")
+    owned = members.withColumnRenamed("movie_id", "other_movie_id")
     tails = (
-        lookup(members, singles, "movie_id")
-        .groupBy("user_id")
-        .agg(rarest_first.alias("tail"))
-        .select(F.array().cast("array<bigint>").alias("movie_ids"), "tail", F.lit(1).alias("n_users"))
+        lookup(wanted, owned, ["user_id", "other_movie_id"], "left_semi")
+        .groupBy("user_id", "movie_id")
+        .agg(F.sort_array(F.collect_list(partner))["movie_id"].alias("tail"))
+        .select(F.array("movie_id").alias("movie_ids"), "tail", F.lit(1).alias("n_users"))
     )
-    levels = [singles.select(F.array("movie_id").alias("movie_ids"), "n_users")]
     while True:
         tails = materialize(_one_movie_longer(tails))
         extensions, measured = materialize_measured(

@@ -1,31 +1,24 @@
-"""Near neighbours of sparse non-negative vectors, at a cost linear in the cells and with an audited quality.
+"""Near neighbours of sparse non-negative vectors, with a proven share of the best possible cosines.
 
 Pairing all vectors that share a term is quadratic in the common terms. Instead, each term has a *shelf* with the
-vectors in which it is strongest, and so has each pair of a vector's heaviest common terms. A vector looks at its
-own shelves, and the most promising vectors there get an exact cosine.
-
-The outcome is audited against the true neighbours of some vectors drawn at random. If it falls short, shelves are
-widened and the search is repeated; once they hold every vector of their term, the search is exact.
+vectors in which it is strongest. The shelves reveal a part of each cosine, and the strongest weights left off them
+limit what the rest can add. That puts each vector's best cosines between a lower and an upper bound. Shelves are
+widened for the vectors whose bounds are too far apart, until the lower bounds of all reach the wanted share of the
+upper ones. Shelves that hold every vector leave no gap, so this always ends.
 """
 
 import logging
-from functools import partial
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup, stacked
 from reelmill.operators.ranking import top_k
-from reelmill.session import concurrently
 from reelmill.sources.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-PAIRED_TERMS = 4
-AUDITED_VECTORS = 200
-# The audit may use up only this part of the allowed loss; the rest covers its own sampling error.
-AUDIT_MARGIN = 2 / 3
+WIDENING = 8
 
 
 def sparse_neighbours(cells: DataFrame, k: int, min_quality: float = 0.9) -> DataFrame:
@@ -33,87 +26,72 @@ def sparse_neighbours(cells: DataFrame, k: int, min_quality: float = 0.9) -> Dat
 
     Cosines are exact and above 0. They add up to at least ``min_quality`` times those of the true ``k`` best.
     """
-    postings, largest_shelf = _postings(cells.where(F.col("weight") > 0))
-    drawn = postings.select("id").distinct().orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS)
-    is_audited = F.col("id").isin([row.id for row in drawn.collect()])
-    entries, best_possible = concurrently(
-        cells.sparkSession,
-        [partial(_shelf_entries, postings, k), partial(_true_total, postings.where(is_audited), postings, k)],
-    )
-    width = 2 * k
+    postings = searching = _postings(cells.where(F.col("weight") > 0))
+    chosen, settled_margin, width = [], 0.0, k
     while True:
-        found, measured = materialize_measured(
-            _best(_with_cosines(_promising_pairs(entries, width), postings), k),
-            audited=F.zeroifnull(F.sum(F.when(is_audited, F.col("cosine")))),
+        width *= WIDENING
+        margin = F.col("at_least") - min_quality * F.col("at_most")
+        is_settled = margin >= -1e-9
+        bounds, measured = materialize_measured(
+            _bounds(searching, postings, width, k),
+            settled=F.zeroifnull(F.sum(F.when(is_settled, margin))),
+            open=F.sum(F.when(~is_settled, margin)),
         )
-        loss = 1 - measured["audited"] / best_possible if best_possible else 0.0
-        log.info("shelves of %d vectors lose %.1f%% of the best cosines", width, 100 * loss)
-        if loss < AUDIT_MARGIN * (1 - min_quality) - 1e-9 or width >= largest_shelf:
-            return found
-        width *= 4
-
-
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k(pairs, ["id"], [F.desc("cosine"), "other_id"], k)
+        settled_margin += measured["settled"]
+        log.info("shelves of %d vectors: %.1f to spare, %s missing", width, settled_margin, measured["open"])
+        if measured["open"] is None or settled_margin + measured["open"] >= 0:
+            pairs = stacked(*chosen, bounds).select("id", F.explode("others").alias("other_id"))
+            return top_k(_with_cosines(pairs, postings), ["id"], [F.desc("cosine"), "other_id"], k)
+        chosen.append(bounds.where(is_settled))
+        searching = materialize(lookup(searching, bounds.where(~is_settled).select("id"), "id", "left_semi"))
 
 
-def _postings(cells: DataFrame) -> tuple[DataFrame, int]:
-    """The cells of unit vectors whose term has several ``n_holders``, and the largest such number."""
+def _postings(cells: DataFrame) -> DataFrame:
+    """The cells of unit vectors whose term another vector has too."""
     cells = materialize(cells)
     lengths = cells.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    shared = cells.groupBy("term").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
-    postings, measured = materialize_measured(
-        lookup(lookup(cells, lengths, "id"), shared, "term").select(
-            "id", "term", (F.col("weight") / F.col("length")).alias("weight"), "n_holders"
-        ),
-        most_holders=F.zeroifnull(F.max("n_holders")),
-    )
-    return postings, measured["most_holders"]
+    shared = cells.groupBy("term").count().where(F.col("count") > 1)
+    scaled = lookup(lookup(cells, lengths, "id"), shared, "term", "left_semi")
+    return materialize(scaled.select("id", "term", (F.col("weight") / F.col("length")).alias("weight")))
+
 
+def _bounds(searching: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
+    """Rows of (id, others, at_least, at_most): the best ``k`` on the shelves, and limits to the true best's sum."""
+    ranked = materialize(top_k(postings, ["term"], [F.desc("weight"), "id"], width + 1))
+    shelves = ranked.where(F.col("rank_no") <= width).select("id", "term", "weight").toDF("other_id", "term", "y")
+    left_off = ranked.where(F.col("rank_no") > width).select("term", F.col("weight").alias("next_y"))
+    searching = materialize(lookup(searching, left_off, "term", "left"))
 
-def _true_total(audited: DataFrame, postings: DataFrame, k: int) -> float | None:
-    """The sum of the ``k`` highest cosines of each audited vector."""
-    cosines = (
-        lookup(postings.select("id", "term", "weight").toDF("other_id", "term", "other_weight"), audited, "term")
+    x, y, next_y = F.col("weight"), F.col("y"), F.col("next_y")
+    reach, mass = F.zeroifnull(F.sum(x * next_y)), F.zeroifnull(F.sum(F.when(next_y.isNotNull(), x * x)))
+    hidden = materialize(searching.groupBy("id").agg(reach.alias("reach"), mass.alias("mass")))
+    glimpses = (
+        lookup(searching, shelves, "term")
         .where(F.col("id") != F.col("other_id"))
         .groupBy("id", "other_id")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
+        .agg(F.sum(x * y).alias("seen"), reach.alias("reached"), mass.alias("xx"), F.sum(y * y).alias("yy"))
     )
-    return _best(cosines, k).agg(F.sum("cosine")).first()[0]
-
-
-def _shelf_entries(postings: DataFrame, k: int) -> DataFrame:
-    """Rows of (shelf, id, x, y): a vector's weights for the shelf's two terms; ``y`` is null if it has one."""
-    singles = postings.select(F.xxhash64("term").alias("shelf"), "id", F.col("weight").alias("x"), "n_holders")
-    heaviest = (
-        top_k(singles.where(F.col("n_holders") > 2 * k), ["id"], [F.desc("x"), "shelf"], PAIRED_TERMS)
+    rest = _most_hidden(F.col("reach") - F.col("reached"), F.col("mass") - F.col("xx"), 1 - F.col("yy"))
+    glimpses = lookup(materialize(glimpses), hidden, "id").withColumn("possible", F.col("seen") + rest)
+
+    best_seen = top_k(glimpses.select("id", "other_id", "seen"), ["id"], [F.desc("seen"), "other_id"], k)
+    strangers = F.explode(F.array_repeat(_most_hidden(F.col("reach"), F.col("mass"), F.lit(1.0)), k))
+    rivals = glimpses.select("id", "possible").union(hidden.select("id", strangers))
+    return (
+        stacked(best_seen, top_k(rivals, ["id"], [F.desc("possible")], k))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("shelf", "x"))).alias("terms"))
-    )
-    choices = (
-        F.struct(F.get("terms", one).alias("one"), F.get("terms", other).alias("other"))
-        for one, other in combinations(range(PAIRED_TERMS), 2)
-    )
-    doubles = (
-        heaviest.select("id", F.inline(F.array(*choices)))
-        .where(F.col("other").isNotNull())
-        .select(F.xxhash64("one.shelf", "other.shelf").alias("shelf"), "id", "one.x", F.col("other.x").alias("y"))
+        .agg(
+            F.collect_list("other_id").alias("others"),
+            F.zeroifnull(F.sum("seen")).alias("at_least"),
+            F.sum("possible").alias("at_most"),
+        )
     )
-    return materialize(stacked(singles.drop("n_holders"), doubles))
 
 
-def _promising_pairs(entries: DataFrame, width: int) -> DataFrame:
-    """Each vector's best matches by the part of their cosine that its shelves reveal."""
-    shelves = top_k(entries, ["shelf"], [(F.col("x") + F.zeroifnull("y")).desc(), "id"], width).drop("rank_no")
-    first_term, second_term = F.col("x") * F.col("other_x"), F.col("y") * F.col("other_y")
-    revealed = F.greatest(F.sum(F.when(F.col("y").isNull(), first_term)), F.max(first_term + second_term))
-    glimpses = (
-        lookup(entries, shelves.toDF("shelf", "other_id", "other_x", "other_y"), "shelf")
-        .where(F.col("id") != F.col("other_id"))
-        .groupBy("id", "other_id")
-        .agg(revealed.alias("cosine"))
-    )
-    return materialize(_best(glimpses, 2 * width).select("id", "other_id"))
+def _most_hidden(reach: Column, own_mass: Column, other_mass: Column) -> Column:
+    """What terms off the shelves can add to a cosine: by their strongest weights, and by Cauchy-Schwarz."""
+    zero = F.lit(0.0)
+    return F.least(F.greatest(reach, zero), F.sqrt(F.greatest(own_mass, zero) * F.greatest(other_mass, zero)))
 
 
 def _with_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.analytics.similarity import account_rings
+from reelmill.operators import cooccurrence, vector_search
 from reelmill.operators.cooccurrence import shared_users
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.itemsets import frequent_sets
@@ -104,8 +105,8 @@ def test_unseen_movies_are_found_however_far_down_they_lie(spark):
     ]
 
 
-@pytest.mark.parametrize(("n_giants", "piece_length"), [(0, 4), (1, 1_000), (3, 16)])
-def test_shared_users_and_correlations_are_exact(spark, n_giants, piece_length):
+@pytest.mark.parametrize(("n_giants", "piece_length", "heavy_from"), [(0, 4, 12), (1, 1_000, 12), (3, 16, 50)])
+def test_shared_users_and_correlations_are_exact(spark, n_giants, piece_length, heavy_from):
     chance, movies = random.Random(n_giants), [SMALLEST_ID, LARGEST_ID, *range(78)]
     lists = [movies] * n_giants + [{movies[0], *chance.sample(movies, chance.randint(0, 12))} for _ in range(150)]
     cells = [(user, movie, chance.choice([1.1, 3.0, 4.5])) for user, own in enumerate(lists) for movie in own]
@@ -115,7 +116,7 @@ def test_shared_users_and_correlations_are_exact(spark, n_giants, piece_length):
     expected = expected[(expected.n_common >= 3) & np.array([one != other for one, other in expected.index])]
 
     given = materialize(small_frame(spark, cells, f"{MEMBERS}, rating double"))
-    found = frame(shared_users(given, 3, "rating", piece_length)).set_index(["movie_id", "other_movie_id"]).sort_index()
+    found = frame(shared_users(given, 3, "rating", piece_length, heavy_from)).set_index(cooccurrence.PAIR).sort_index()
     assert found.index.tolist() == expected.index.tolist()
     np.testing.assert_allclose(found, expected, atol=1e-9)
 
@@ -129,6 +130,22 @@ def test_frequent_sets_of_every_size_are_found(spark):
     assert found == {subset: n for subset, n in counts.items() if n >= 6} and (1, 2, 3, 4, 5) in found
 
 
+def test_heavy_accounts_with_disjoint_movies_are_counted_without_pairing_their_movies(spark, monkeypatch):
+    """Twenty accounts have 6,000 movies each, and one more user shares each two neighbouring movies."""
+    products, stripes = [], cooccurrence._stripes
+
+    def measured(*arguments) -> DataFrame:
+        products.append(stripes(*arguments).agg(F.sum(F.size("partners"))).first()[0])
+        return stripes(*arguments)
+
+    monkeypatch.setattr(cooccurrence, "_stripes", measured)
+    users = F.explode(F.array(F.expr("id div 6000"), F.expr("100 + id div 2")))
+    members = materialize(spark.range(120_000).select(users.alias("user_id"), F.col("id").alias("movie_id")))
+    found = frequent_sets(members, 2).where(F.size("movie_ids") > 1)
+    assert rows(found) == [([movie, movie + 1], 2) for movie in range(0, 120_000, 2)]
+    assert products == [60_000]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((LARGEST_ID, spoke) for spoke in range(1_000, 1_200)), (-1, SMALLEST_ID), (7, 7)]
@@ -154,13 +171,18 @@ def test_a_crowded_bucket_of_nearly_equal_sets_is_paired_completely(spark):
     assert len(found) == len(found.drop_duplicates()) == 400 * 399 // 2 and (found.n_common == 19).all()
 
 
-def test_sparse_search_widens_until_its_audit_passes(spark):
-    """Each vector has a twin, but all terms are common and alike, so narrow shelves miss most twins."""
-    chance = random.Random(3)
-    terms = [chance.sample(range(24), 8) for _ in range(150)]
-    cells = [(number, term, 1 + chance.random() / 100) for number in range(300) for term in terms[number // 2]]
-    found = frame(sparse_neighbours(small_frame(spark, cells, "id bigint, term int, weight double"), 1))
-    assert len(found) == 300 and found.cosine.mean() >= 0.9
+@pytest.mark.parametrize(("k", "min_quality", "spread"), [(1, 0.9, 0.01), (5, 0.9, 2.0), (2, 1.0, 0.5)])
+def test_sparse_search_reaches_its_share_of_the_best_cosines(spark, k, min_quality, spread):
+    """Each vector has a twin, but all terms are common, so narrow shelves miss most twins."""
+    chance = np.random.default_rng(3)
+    has_term = np.repeat(chance.random((400, 24)).argsort(axis=1) < 6, 2, axis=0)
+    vectors = has_term * chance.lognormal(0, spread, has_term.shape)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(len(units))
+    cells = [(number, term, vectors[number, term]) for number, term in np.argwhere(has_term).tolist()]
+    found = frame(sparse_neighbours(small_frame(spark, cells, "id bigint, term int, weight double"), k, min_quality))
+    np.testing.assert_allclose(found.cosine, cosines[found.id, found.other_id])
+    assert len(found) == 800 * k and found.cosine.sum() >= min_quality * np.sort(cosines)[:, -k:].sum() - 1e-6
 
 
 def vector_table(spark: SparkSession, vectors: np.ndarray, id_name: str) -> DataFrame:
@@ -203,3 +225,18 @@ def test_nearest_by_cosine_is_exact_on_many_pages(spark):
     units = items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-30)
     cosines = np.where(np.eye(len(items)), -np.inf, units @ units.T)
     assert_top_k(nearest_by_cosine(vector_table(spark, items, "item_id"), 3, 4, items_per_page=25), cosines, 4)
+
+
+def test_sixteen_times_the_pages_cost_a_cosine_query_under_four_times_the_visits(spark, monkeypatch):
+    n_visits, visit_pages, per_query = [], vector_search._visit_pages, []
+
+    def counted(visits: DataFrame, *arguments) -> DataFrame:
+        n_visits.append(visits.count())
+        return visit_pages(visits, *arguments)
+
+    monkeypatch.setattr(vector_search, "_visit_pages", counted)
+    for n_pages in (8, 128):
+        items = np.random.default_rng(6).dirichlet([0.5] * 10, 200 * n_pages)
+        nearest_by_cosine(vector_table(spark, items, "item_id"), 10, 5, items_per_page=200)
+        per_query.append(sum(n_visits[-2:]) / len(items))
+    assert per_query[1] < 4 * per_query[0], per_query
