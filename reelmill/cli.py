@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.etl import deliveries, gold, runs
 from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import MIN_VOTES
-from reelmill.plans.catalog import QUERIES, run_query
+from reelmill.plans.catalog import QUERIES, run_query, stores_tables
 from reelmill.recommend import serving
 from reelmill.recommend.model import FactorModel
 from reelmill.session import build_session
@@ -44,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "stream" and options.job in STREAM_JOBS_WITH_CATALOGUE and not options.lake:
         parser.error(f"{options.job} needs --lake")
+    if options.command == "query" and options.output and not stores_tables(options.name):
+        parser.error(f"{options.name} stores no tables; use --save for its result")
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
@@ -86,11 +88,10 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    places = (spark, options.inbox, options.folder)
+    arguments = [spark, options.inbox, options.folder]
     if options.job in STREAM_JOBS_WITH_CATALOGUE:
-        job = STREAM_JOBS_WITH_CATALOGUE[options.job](*places, Lake(spark, options.lake).silver(MOVIES).read())
-    else:
-        job = STREAM_JOBS[options.job](*places)
+        arguments.append(Lake(spark, options.lake).silver(MOVIES).read())
+    job = (STREAM_JOBS | STREAM_JOBS_WITH_CATALOGUE)[options.job](*arguments, files_per_batch=options.files_per_batch)
     job.start(options.every).awaitTermination()
     return job.result()
 
@@ -123,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[shown], help="run one ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="as printed by 'list'")
-    query.add_argument("tables", help="folder with the raw tables as NAME.parquet")
+    query.add_argument("tables", help="folder with the raw tables as NAME.parquet, or for reports a lake")
     query.add_argument("--output", metavar="FOLDER", help="where a query that stores tables puts them")
     query.set_defaults(action=_query)
 
@@ -139,5 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="the job's own folder for its tables and checkpoint")
     stream.add_argument("--lake", help="output folder of 'run', for the jobs that read the catalogue")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files every, say, '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=1_000, help="how much of a backlog one batch takes on")
     stream.set_defaults(action=_stream)
     return parser

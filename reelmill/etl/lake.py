@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.operators.cleaning import latest_ratings
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.schemas import LINKS, MOVIES, RATINGS, TAGS, Export
@@ -48,3 +49,28 @@ class Lake:
 
     def journal_path(self) -> str:
         return f"{self.root}/runs"
+
+
+@dataclass(frozen=True)
+class SilverTables:
+    """A lake as the input of reports, which then read the stored clean rows."""
+
+    lake: Lake
+
+    def raw(self, export: Export) -> DataFrame:
+        raise ValueError(f"this report needs the raw table {export.table}, which {self.lake.root} does not keep")
+
+    def clean_movies(self) -> DataFrame:
+        return self.lake.silver(MOVIES).read()
+
+    def clean_ratings(self) -> DataFrame:
+        return self.lake.silver(RATINGS).read()
+
+    def latest_ratings(self) -> DataFrame:
+        return latest_ratings(self.clean_ratings())
+
+    def clean_tags(self) -> DataFrame:
+        return self.lake.silver(TAGS).read()
+
+    def clean_links(self) -> DataFrame:
+        return self.lake.silver(LINKS).read()

@@ -1,14 +1,22 @@
 """Ready-made queries: each takes a session and the folder of the raw Parquet tables, and returns a DataFrame.
 
+Reports that need only clean rows also take the output folder of a run, and then clean nothing again.
 A query that stores something does so in a new folder under ``spark.checkpoint.dir``, or in ``output`` if given.
 Where SQL can state a query's result, ``sql/`` holds that statement for DuckDB, and the tests compare the two.
 """
 
 from pyspark.sql import SparkSession
 
-from reelmill.etl.lake import Lake
+from reelmill.etl.lake import Lake, SilverTables
+from reelmill.sources import files
+from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.workspace import new_folder
 
 
+def input_tables(spark: SparkSession, folder: str) -> RawTables | SilverTables:
+    """The stored silver tables if ``folder`` is a lake, or else the raw tables in it, cleaned as they are read."""
+    return SilverTables(Lake(spark, folder)) if files.exists(spark, f"{folder}/silver") else RawTables(spark, folder)
+
+
 def output_lake(spark: SparkSession, output: str | None) -> Lake:
     return Lake(spark, output or new_folder(spark, "lake"))

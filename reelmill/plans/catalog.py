@@ -15,8 +15,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def stores_tables(name: str) -> bool:
+    return "output" in inspect.signature(QUERIES[name]).parameters
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """The result of one query. ``output`` is passed on to those that let the caller say where they store things."""
-    query = QUERIES[name]
-    options = {"output": output} if "output" in inspect.signature(query).parameters else {}
-    return query(spark, data_dir, **options)
+    """The result of one query. One that ``stores_tables`` puts them into ``output``."""
+    return QUERIES[name](spark, data_dir, **({"output": output} if stores_tables(name) else {}))

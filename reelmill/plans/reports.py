@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import movies, networks, quality, rankings, similarity, sketches, tags, users
 from reelmill.functions.ratings import RatingRule, standard_rule
-from reelmill.plans import output_lake
-from reelmill.sources.raw_tables import RawTables
+from reelmill.plans import input_tables, output_lake
 from reelmill.sources.schemas import LINKS, MOVIES, RATINGS
 
 
@@ -15,7 +14,7 @@ def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Taken before cleaning, so that a wrong scale or a flood of nulls shows. Null and non-finite values are counted
     apart.
     """
-    return quality.rating_profile(RawTables(spark, data_dir).raw(RATINGS))
+    return quality.rating_profile(input_tables(spark, data_dir).raw(RATINGS))
 
 
 def rating_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def rating_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Positive means four stars or more; it is what the other jobs call a like.
     """
-    return quality.category_counts(RawTables(spark, data_dir).clean_ratings())
+    return quality.category_counts(input_tables(spark, data_dir).clean_ratings())
 
 
 def rating_category_custom_rule(spark: SparkSession, data_dir: str, rule: RatingRule = standard_rule) -> DataFrame:
@@ -31,7 +30,7 @@ def rating_category_custom_rule(spark: SparkSession, data_dir: str, rule: Rating
 
     For labels that built-in expressions cannot state. ``rule`` takes one rating, which may be None or NaN.
     """
-    return quality.category_counts_by_rule(RawTables(spark, data_dir).raw(RATINGS), rule)
+    return quality.category_counts_by_rule(input_tables(spark, data_dir).raw(RATINGS), rule)
 
 
 def key_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def key_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleaning keeps one row of each silently; this is the list to take to the owners of the source. One row per table
     and key, with its number of rows and of different versions.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return quality.key_conflicts(tables.raw(MOVIES), tables.raw(RATINGS), tables.raw(LINKS))
 
 
@@ -50,7 +49,7 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Results with titles lose these movies. ``cause`` tells whether cleaning 'dropped' their rows or they are
     'absent'.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return quality.orphan_movies(tables.raw(MOVIES), tables.clean_ratings(), tables.clean_tags(), tables.raw(LINKS))
 
 
@@ -59,7 +58,7 @@ def movie_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everything that a movie's page needs, in one lookup. An unrated movie has 0 votes and no mean.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return movies.overview(tables.clean_movies(), tables.clean_ratings(), tables.clean_tags(), tables.clean_links())
 
 
@@ -69,7 +68,7 @@ def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows which genres grow or fall out of favour. A rating counts in each genre of its movie, and
     ``previous_mean`` is null after a year without ratings.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return movies.genre_year_trends(tables.clean_ratings(), tables.clean_movies())
 
 
@@ -79,7 +78,7 @@ def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     A mean of three stars can be agreement or a split audience; these figures tell which. Ratings count towards the
     next whole star up, and the median is exact.
     """
-    return movies.rating_distribution(RawTables(spark, data_dir).clean_ratings())
+    return movies.rating_distribution(input_tables(spark, data_dir).clean_ratings())
 
 
 def movie_rating_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def movie_rating_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows whether a movie's standing lasts. Months without votes have no row.
     """
-    return movies.rating_over_time(RawTables(spark, data_dir).clean_ratings())
+    return movies.rating_over_time(input_tables(spark, data_dir).clean_ratings())
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     Ten or more votes, and more than in the seven days before together, may be a campaign. The day's mean stands next
     to the mean of all earlier votes, which shows the direction of the push.
     """
-    return movies.rating_bursts(RawTables(spark, data_dir).clean_ratings())
+    return movies.rating_bursts(input_tables(spark, data_dir).clean_ratings())
 
 
 def rating_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def rating_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     It sorts harmless bursts from those that changed a rank. One row per movie of ``rating_bursts``, with its mean
     over all days and over the quiet ones.
     """
-    return movies.burst_impact(RawTables(spark, data_dir).clean_ratings())
+    return movies.burst_impact(input_tables(spark, data_dir).clean_ratings())
 
 
 def top_rated_merged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def top_rated_merged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
 
     It shows what ``gold_top_rated`` would be if the groups of ``duplicate_movie_groups`` were merged.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return rankings.top_rated_merged(tables.clean_ratings(), networks.duplicate_groups(tables.raw(LINKS)))
 
 
@@ -122,7 +121,7 @@ def top_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For yearly charts: only that year's votes count, also towards the floor of 50.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return rankings.top_by_year(tables.clean_ratings(), tables.clean_movies())
 
 
@@ -131,7 +130,7 @@ def top_movies_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The catalogue has no column for the year, so it is read from titles that end like 'Name (1997)'.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     titled = rankings.with_titles(rankings.top_rated(tables.clean_ratings()), tables.clean_movies())
     return rankings.top_by_decade(titled)
 
@@ -141,7 +140,7 @@ def top_movies_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For browsing by the users' own words. ``n_taggers`` tells how many users back the tag on that movie.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return rankings.top_by_tag(tables.clean_ratings(), tables.clean_tags())
 
 
@@ -150,7 +149,7 @@ def weighted_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A vote floor hides most of the catalogue. Here each movie is instead given 50 extra votes at the overall mean.
     """
-    return rankings.weighted_ranking(RawTables(spark, data_dir).clean_ratings())
+    return rankings.weighted_ranking(input_tables(spark, data_dir).clean_ratings())
 
 
 def top_rated_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +157,7 @@ def top_rated_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     What to recommend when no model is at hand. The order is that of ``gold_top_rated``.
     """
-    return rankings.top_rated_unseen(RawTables(spark, data_dir).clean_ratings())
+    return rankings.top_rated_unseen(input_tables(spark, data_dir).clean_ratings())
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +165,7 @@ def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For suggestions and tag clouds. One row per normalised tag, with its uses, users, movies and first and last year.
     """
-    return tags.usage(RawTables(spark, data_dir).clean_tags())
+    return tags.usage(input_tables(spark, data_dir).clean_tags())
 
 
 def distinctive_movie_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def distinctive_movie_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The commonest tags say little about a movie, so a tag weighs more the fewer movies have it (TF-IDF).
     """
-    return tags.distinctive_tags(RawTables(spark, data_dir).clean_tags())
+    return tags.distinctive_tags(input_tables(spark, data_dir).clean_tags())
 
 
 def tags_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +182,7 @@ def tags_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells praise from complaint without using anything that happened later. A tag that came before any rating
     keeps its row, with nulls.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return tags.with_rating_at_the_time(tables.clean_tags(), tables.clean_ratings())
 
 
@@ -193,7 +192,7 @@ def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how opinions change. Each row has the rating before it and the seconds between, and ``is_current`` marks
     the last.
     """
-    return users.revisions(RawTables(spark, data_dir).clean_ratings())
+    return users.revisions(input_tables(spark, data_dir).clean_ratings())
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +201,7 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``crowd_mean`` is what everybody gave the movies that the user rated, which tells a harsh rater from one who
     picks poor movies.
     """
-    return users.rating_profiles(RawTables(spark, data_dir).clean_ratings())
+    return users.rating_profiles(input_tables(spark, data_dir).clean_ratings())
 
 
 def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +209,7 @@ def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For ordering a user's home page. A user without a positive rating has no row.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return users.favourite_genres(tables.clean_ratings(), tables.clean_movies())
 
 
@@ -219,7 +218,7 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows whether newer users stay longer than older ones. Rating and tagging both count as coming back.
     """
-    tables = RawTables(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return users.cohort_retention(tables.clean_ratings(), tables.clean_tags())
 
 
@@ -229,7 +228,7 @@ def also_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     For 'fans also liked' shelves. A fan is a user whose latest rating is positive; a pair needs two shared fans, and
     ``fan_share`` is their part of the first movie's fans.
     """
-    return similarity.also_liked(RawTables(spark, data_dir).latest_ratings())
+    return similarity.also_liked(input_tables(spark, data_dir).latest_ratings())
 
 
 def movie_rating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +237,7 @@ def movie_rating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike ``also_liked_movies``, this does not favour popular movies. Agreement is the Pearson correlation of the
     latest ratings of at least ten shared raters, and must be above 0.
     """
-    return similarity.rating_neighbours(RawTables(spark, data_dir).latest_ratings())
+    return similarity.rating_neighbours(input_tables(spark, data_dir).latest_ratings())
 
 
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +246,7 @@ def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     A set counts if ten users, and one in a thousand, like all of it. ``confidence`` is how often a rule holds, and
     ``lift`` how much more often than by chance.
     """
-    return similarity.liked_together_rules(RawTables(spark, data_dir).latest_ratings())
+    return similarity.liked_together_rules(input_tables(spark, data_dir).latest_ratings())
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +255,7 @@ def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     People rarely do, but scripts that rig votes do. Both accounts have at least 20 movies and share four fifths of
     their union. Every pair returned is true, and a true one is missed about once in a thousand.
     """
-    return similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings()).pairs()
+    return similarity.lookalike_users(input_tables(spark, data_dir).clean_ratings()).pairs()
 
 
 def approx_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +263,7 @@ def approx_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per account of ``approx_lookalike_users``, with its ring's smallest account and size.
     """
-    return similarity.account_rings(similarity.lookalike_users(RawTables(spark, data_dir).clean_ratings()))
+    return similarity.account_rings(similarity.lookalike_users(input_tables(spark, data_dir).clean_ratings()))
 
 
 def approx_tag_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +272,7 @@ def approx_tag_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     It finds related movies before anyone has rated them. Movies with five or more tags take part. The cosines of
     their TF-IDF vectors are exact, and an audit holds their sum to nine tenths of the best possible.
     """
-    return similarity.tag_similar_movies(RawTables(spark, data_dir).clean_tags())
+    return similarity.tag_similar_movies(input_tables(spark, data_dir).clean_tags())
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +281,7 @@ def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Such ids are probably one film, whose votes are split between them. One row per linked movie; a group is named
     after its smallest id.
     """
-    return networks.duplicate_groups(RawTables(spark, data_dir).raw(LINKS))
+    return networks.duplicate_groups(input_tables(spark, data_dir).raw(LINKS))
 
 
 def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +290,7 @@ def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     It finds the movies that viewing leads to, which need not be the best rated. Scores are PageRanks that add up to
     1, each within 0.1% of its limit.
     """
-    return networks.path_centrality(RawTables(spark, data_dir).clean_ratings())
+    return networks.path_centrality(input_tables(spark, data_dir).clean_ratings())
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -300,7 +299,7 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, output: str | Non
     Distinct counts of years cannot be added up, but their sketches can be merged, so a new period needs no new pass
     over the ratings.
     """
-    tables, path = RawTables(spark, data_dir), output_lake(spark, output).gold_path("audience_sketches")
+    tables, path = input_tables(spark, data_dir), output_lake(spark, output).gold_path("audience_sketches")
     yearly = sketches.audience_sketches(tables.clean_ratings(), tables.clean_movies())
     yearly.write.mode("overwrite").parquet(path)
     return sketches.audience_estimates(spark.read.schema(yearly.schema).parquet(path))
@@ -311,7 +310,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show how many movies a vote floor would shut out.
     """
-    return sketches.activity_quantiles(RawTables(spark, data_dir).clean_ratings())
+    return sketches.activity_quantiles(input_tables(spark, data_dir).clean_ratings())
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,4 +318,4 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every tag with 1% of a year's uses appears, without counting the long tail tag by tag.
     """
-    return sketches.frequent_tags(RawTables(spark, data_dir).clean_tags())
+    return sketches.frequent_tags(input_tables(spark, data_dir).clean_tags())

@@ -48,9 +48,9 @@ def large_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Three sets of raw tables by name."""
-    return {
-        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+    """Sets of raw tables by name. The realistic one is there only if ``TEST_DATA_DIR`` says where."""
+    given = {"realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")} if "TEST_DATA_DIR" in os.environ else {}
+    return given | {
         "odd": samples.write_tables(tmp_path_factory.mktemp("odd"), samples.odd_tables()),
         "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
@@ -71,12 +71,15 @@ def started_queries(request, spark, large_spark, folders, tmp_path_factory) -> I
     yield {
         (name, tables): pool.submit(completed, sessions[tables], name, folders[tables], tmp_path_factory.mktemp(name))
         for name, tables in wanted
+        if tables in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def outcome(started_queries, query, tables) -> Outcome:
+    if (query, tables) not in started_queries:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
     return started_queries[query, tables].result()
 
 

@@ -14,7 +14,8 @@ from reelmill.operators.joins import lookup
 from reelmill.operators.linear import sparse_matrix
 from reelmill.plans import reports
 from reelmill.sources.raw_tables import RawTables
-from reelmill.sources.schemas import MOVIES, RATINGS
+from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS
+from tests.comparison import assert_same_table
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def plan(capsys):
 @pytest.fixture(scope="module")
 def lake(spark, odd_dir, tmp_path_factory) -> Lake:
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
-    silver.store_all(lake, {export.table: RawTables(spark, odd_dir).raw(export) for export in (MOVIES, RATINGS)})
+    silver.store_all(lake, {export.table: RawTables(spark, odd_dir).raw(export) for export in EXPORTS})
     return lake
 
 
@@ -59,6 +60,14 @@ def test_genre_ranking_reads_two_columns_and_shuffles_only_totals(lake, plan):
     assert "partial_sum" in explained and re.search(r"WindowGroupLimit .* 3, Partial", explained)
 
 
+@pytest.mark.parametrize("report", [reports.rating_category_counts, reports.movie_overview, reports.tag_usage])
+def test_a_report_on_a_lake_gives_the_same_rows_without_cleaning_again(spark, odd_dir, lake, plan, report):
+    from_lake, from_raw = report(spark, lake.root), report(spark, odd_dir)
+    shuffle_by_whole_key = r"hashpartitioning\([^)]*epoch_s"
+    assert re.search(shuffle_by_whole_key, plan(from_raw)) and not re.search(shuffle_by_whole_key, plan(from_lake))
+    assert_same_table(from_lake.toArrow(), from_raw.toArrow())
+
+
 def test_validity_rules_reach_the_parquet_scan(spark, odd_dir, capsys):
     RawTables(spark, odd_dir).clean_ratings().explain("formatted")
     assert "GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)" in capsys.readouterr().out
