@@ -15,7 +15,8 @@ from reelmill.llm.texts import counting_up, offsets_of, utf8_bytes
 
 CHUNK_BYTES = 128
 CHUNK_STEP = 120
-PADDING = 256
+PADDING, ECHO = 256, 257
+ECHO_REACH = 32
 CHUNKS_AT_ONCE = 1024
 
 
@@ -30,12 +31,24 @@ def cut_into_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = (last_start + CHUNK_STEP - 1) // CHUNK_STEP + 1
     text_no = np.repeat(np.arange(len(texts)), counts)
     starts = offsets[text_no] + np.minimum(counting_up(counts) * CHUNK_STEP, last_start[text_no])
-    chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts].astype(np.uint16)
+    raw = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
     short = np.flatnonzero(lengths[text_no] < CHUNK_BYTES)
-    chunks[short] = np.where(np.arange(CHUNK_BYTES) < lengths[text_no[short], None], chunks[short], PADDING)
+    is_text = np.arange(CHUNK_BYTES) < lengths[text_no[short], None]
+    raw[short] *= is_text
+    chunks = _with_echoes(raw)
+    chunks[short] = np.where(is_text, chunks[short], PADDING)
     return chunks, counts
 
 
+def _with_echoes(raw: np.ndarray) -> np.ndarray:
+    """Show eight bytes that come again within ``ECHO_REACH`` as ``ECHO``; a maximum cannot tell once from often."""
+    width = CHUNK_BYTES - ECHO_REACH
+    first, *later = (raw[:, lag : lag + width].view(np.uint64) for lag in range(ECHO_REACH + 1))
+    chunks = raw.astype(np.uint16)
+    chunks[:, :width][np.any([first == words for words in later], axis=0).repeat(8, axis=1)] = ECHO
+    return chunks
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -56,7 +69,7 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator, width: int = 4, size: int = 32) -> "ByteNetwork":
         """Random filters behind a zero output layer, so that every text gets 0.5."""
-        filters, hidden = random.normal(0, 0.1, (width, PADDING + 1, size)), random.normal(0, size**-0.5, (size, size))
+        filters, hidden = random.normal(0, 0.1, (width, ECHO + 1, size)), random.normal(0, size**-0.5, (size, size))
         weights = filters, hidden, np.full(size, 0.1), np.zeros(size), np.zeros(1)
         return cls(*(array.astype(np.float32) for array in weights))
 
