@@ -23,12 +23,13 @@ _MIN_RANGE = 1 << 30
 _COUNT_BITS = 4
 _MAX_WEIGHT = 1 << 22
 _ORDER2_SLOTS = 2048
+_SLOT_STRIDE = 1237
+_MIN_INTERVAL, _MAX_INTERVAL = 32, 1024
 
 # A situation is the confidence, 0 to 3, of the order-1 guess, that of the order-2 guess, and whether they agree.
 # An event is a situation and two more bits, which tell whether each guess was right.
-_EVENTS = np.arange(128)
-_CONFIDENCE1_AFTER = np.where(_EVENTS & 1, np.minimum((_EVENTS >> 5) + 1, 3), 1)
-_CONFIDENCE2_AFTER = np.where(_EVENTS & 2, np.minimum((_EVENTS >> 3 & 3) + 1, 3), 1)
+_SITUATIONS = np.arange(32)
+_PRIOR_HITS = np.stack([_SITUATIONS >> 3, _SITUATIONS >> 1 & 3], axis=1) ** 2
 
 
 class CorruptBlock(ValueError):
@@ -44,69 +45,73 @@ class _Mixer:
     """
 
     def __init__(self, alphabet_sizes: np.ndarray) -> None:
-        blocks, bounds = np.arange(len(alphabet_sizes)), offsets_of(alphabet_sizes)
-        self.first, self._stop = bounds[:-1], bounds[1:]
+        blocks = np.arange(len(alphabet_sizes))
+        self._sizes, self._first = alphabet_sizes, offsets_of(alphabet_sizes)[:-1]
         self._in_alphabet = counting_up(alphabet_sizes).astype(np.uint16)
-        self._counts = np.ones(bounds[-1], np.int32)
-        self._followers1 = np.repeat((self.first << 2).astype(np.int32), alphabet_sizes)
-        self._followers2 = np.repeat((self.first << 2).astype(np.int32), _ORDER2_SLOTS)
-        self._first_slot, self._first_situation = blocks * _ORDER2_SLOTS, blocks * (len(_EVENTS) // 4)
-        self._last, self._slot = self.first, self._first_slot
-        self._events = np.zeros(len(blocks) * len(_EVENTS), np.int32)
-        self._step = self._next_refresh = 0
+        self._counts = np.ones(len(self._in_alphabet), np.int32)
+        self._followers1 = np.repeat((self._first << 2).astype(np.int32), alphabet_sizes)
+        self._followers2 = np.repeat((self._first << 2).astype(np.int32), _ORDER2_SLOTS)
+        self._first_slot, self._first_situation = blocks * _ORDER2_SLOTS, (blocks * len(_SITUATIONS)).astype(np.int32)
+        self._last, self._slot, self._context = self._first, self._first_slot, np.zeros(len(blocks), np.uint16)
+        self._events = np.zeros(len(blocks) * len(_SITUATIONS) * 4, np.int32)
+        self._new_symbols, self._new_events = (np.empty((_MAX_INTERVAL, len(blocks)), np.int32) for _ in range(2))
+        self._step = self._last_refresh = self._next_refresh = 0
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next symbol, and return its total weight."""
         if self._step == self._next_refresh:
             self._refresh()
-        entry1 = self._followers1.take(self._last).astype(np.int64)
-        entry2 = self._followers2.take(self._slot).astype(np.int64)
+        entry1 = self._followers1[self._last]
+        entry2 = self._followers2[self._slot]
         self._guess1, self._guess2 = entry1 >> 2, entry2 >> 2
-        self._situation = (entry1 & 3) << 3 | (entry2 & 3) << 1 | (self._guess1 == self._guess2)
-        self._own_situation = self._first_situation + self._situation
-        self._weight1 = self._weights1.take(self._own_situation)
-        self._weight2 = self._weights2.take(self._own_situation)
+        self._confidence1, self._confidence2 = entry1 & 3, entry2 & 3
+        agree = self._guess1 == self._guess2
+        self._situation = self._first_situation | self._confidence1 << 3 | self._confidence2 << 1 | agree
+        self._weight1, self._weight2 = self._weights.take(self._situation, axis=0).T.copy()
         return self._total0 + self._weight1 + self._weight2
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``: with the two guesses cut out, order 0 is a plain table."""
         if self._symbols_by_count is None:
             self._symbols_by_count = np.repeat(self._in_alphabet, self._counts)
-        is_first = self._guess1 <= self._guess2
-        point = point + self._base
+        is_first, point = self._guess1 <= self._guess2, point.astype(np.int32)
         beyond1 = point - self._below.take(self._guess1) - self._weight2 * ~is_first
         beyond2 = point - self._below.take(self._guess2) - self._weight1 * is_first
         point -= np.minimum(np.maximum(beyond1, 0), self._weight1) + np.minimum(np.maximum(beyond2, 0), self._weight2)
-        return self.first + self._symbols_by_count.take(point >> _COUNT_BITS)
-
-    def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn that ``symbol`` came, and return the start and width that its interval had."""
-        below = self._below.take(symbol)
-        right1, right2 = self._guess1 == symbol, self._guess2 == symbol
-        start = below - self._base + self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        width = self._below[1:].take(symbol) - below + self._weight1 * right1 + self._weight2 * right2
-
-        outcome = 2 * right2 + right1
-        event = self._situation << 2 | outcome
-        np.add.at(self._events, self._own_situation << 2 | outcome, np.int32(1))
-        np.add.at(self._counts, symbol, np.int32(1))
-        self._followers1[self._last] = (symbol << 2 | _CONFIDENCE1_AFTER.take(event)).astype(np.int32)
-        self._followers2[self._slot] = (symbol << 2 | _CONFIDENCE2_AFTER.take(event)).astype(np.int32)
-        context = (self._last - self.first) * 1237 + (symbol - self.first)
-        self._last, self._slot = symbol, self._first_slot + (context & _ORDER2_SLOTS - 1)
+        return self._symbols_by_count[self._first_count + (point >> _COUNT_BITS)]
+
+    def accept(self, in_alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn which symbol of each alphabet came, and return the start and width that its interval had."""
+        index = self._first + in_alphabet
+        symbol = index.astype(np.int32)
+        right1, right2 = (self._guess1 == symbol).astype(np.int32), (self._guess2 == symbol).astype(np.int32)
+        start = self._below[index] + self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
+        width = self._widths[index] + self._weight1 * right1 + self._weight2 * right2
+
+        row, entry = self._step - self._last_refresh, symbol << 2 | 1
+        self._new_symbols[row], self._new_events[row] = symbol, self._situation << 2 | right2 << 1 | right1
+        self._followers1[self._last] = entry + np.minimum(self._confidence1, 2 * right1)
+        self._followers2[self._slot] = entry + np.minimum(self._confidence2, 2 * right2)
+        self._last, self._slot = index, self._first_slot + (self._context + in_alphabet & _ORDER2_SLOTS - 1)
+        self._context = in_alphabet * _SLOT_STRIDE
         self._step += 1
         return start, width
 
     def _refresh(self) -> None:
-        self._next_refresh += min(max(self._step, 32), 1024)
-        self._below, self._symbols_by_count = offsets_of(self._counts) << _COUNT_BITS, None
-        self._base = self._below[self.first]
-        self._total0 = self._below[self._stop] - self._base
-        neither, only1, only2, both = np.moveaxis(self._events.reshape(len(self.first), -1, 4), 2, 0)
-        self._weights1, self._weights2 = (
-            np.minimum(self._total0[:, None] * (4 * only + 2 * both + 1) // (4 * neither + 8), _MAX_WEIGHT).ravel()
-            for only in (only1, only2)
-        )
+        """Counting block by block, as the transposes do, stays within the CPU's cache."""
+        for counts, new in (self._counts, self._new_symbols), (self._events, self._new_events):
+            counts += np.bincount(new[: self._step - self._last_refresh].T.ravel(), minlength=len(counts))
+        self._last_refresh = self._step
+        self._next_refresh += min(max(self._step, _MIN_INTERVAL), _MAX_INTERVAL)
+
+        below = offsets_of(self._counts)
+        self._first_count, self._symbols_by_count = below[self._first], None
+        self._below = (below[:-1] - np.repeat(self._first_count, self._sizes)).astype(np.int32) << _COUNT_BITS
+        self._widths, total = self._counts << _COUNT_BITS, self._sizes + self._step << _COUNT_BITS
+        neither, only, both = np.split(self._events.reshape(len(total), -1, 4), [1, 3], axis=2)
+        weights = total[:, None, None] * (4 * only + 2 * both + _PRIOR_HITS) // (4 * neither + 8)
+        self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(-1, 2)
+        self._total0 = total.astype(np.int32)
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -138,8 +143,8 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     last_place, final_steps = place.copy(), set(lengths.tolist())
     for step, column in enumerate(np.ascontiguousarray(symbols.T), 1):
         unit = span // mixer.predict()
-        start, width = mixer.accept(mixer.first + column)
-        np.add.at(sums.reshape(-1), place, unit * start)
+        start, width = mixer.accept(column)
+        sums.reshape(-1)[place] += unit * start
         span = unit * width
         if step in final_steps:
             last_place = np.where(lengths == step, place, last_place)
@@ -183,9 +188,8 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
         unit = span // total
         # Only a damaged block, or one that has already ended, can point outside the range.
         value = np.minimum(value, unit * total - 1)
-        symbol = mixer.symbol_at(value // unit)
-        start, width = mixer.accept(symbol)
-        column[:] = symbol - mixer.first
+        column[:] = mixer.symbol_at(value // unit)
+        start, width = mixer.accept(column)
         value -= unit * start
         span = unit * width
         narrow = np.flatnonzero(span < _MIN_RANGE)

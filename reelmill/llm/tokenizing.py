@@ -1,6 +1,7 @@
 """Token ids from a file of the tokenizers library, with each distinct word encoded once per worker process."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -21,7 +22,9 @@ _ID_LISTS = pa.large_list(pa.uint32())
 # The first bytes, in UTF-8, of all white space and control characters.
 _MAY_BEGIN_SPACE = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
-_PROBE = "It's one of the  2,048 cafés \n in  New York. \t(Is it?)\n\n Yes "
+_GAPS, _PUNCTUATION = b" \n", b'!"#$%&)*,.:;?'
+
+_PROBE = "It's one of the  2,048 cafés \n in  New York.\nIs it? \t(No, e.g. this.)\n\nYes: it is! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,12 +32,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 class WordwiseTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, about ten times as fast on a corpus.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast on a corpus.
 
-    Tokenizers that split on white space first never join tokens across the space before a word. Texts are cut
-    there, and only words that are not in the cache reach the library. A tokenizer for which a probe shows that the
-    cuts matter gets whole texts instead.
+    Tokenizers that first split a text into words start a new token at the gap before a word and at the punctuation
+    after it. Texts are cut there, and only the parts that are not in the cache reach the library. A tokenizer for
+    which a probe shows that the cuts matter gets whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,18 +49,23 @@ class WordwiseTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._begins_word = np.full(256, not any(" " in token for token in special))
-        self._begins_word[_MAY_BEGIN_SPACE + [token.encode()[0] for token in special]] = False
+        in_special = _byte_set("".join(special).encode())
+        self._is_gap, self._is_punctuation = _byte_set(_GAPS) & ~in_special, _byte_set(_PUNCTUATION) & ~in_special
+        self._begins_word = ~_byte_set(_MAY_BEGIN_SPACE + [token.encode()[0] for token in special])
+        self._is_letter = _byte_set(string.ascii_letters.encode())
         self._forget()
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            self._begins_word[:] = False
+            self._is_gap = self._is_punctuation = _byte_set(b"")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets at which each text's ids start and end."""
         data, text_offsets = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        places = np.flatnonzero(data[1:-1] <= max(_PUNCTUATION))
+        before, at, after = (data[shift:][places] for shift in range(3))
+        starts_word = self._is_gap.take(at) & self._begins_word.take(after)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        is_cut[1:][places] = starts_word | self._is_punctuation.take(at) & self._is_letter.take(before)
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
