@@ -9,17 +9,19 @@ every choice of places where those errors may lie, with the symbols there blanke
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmill.llm.texts import counting_up, list_offsets, lower_words, offsets_of, small_batches, text_or_empty
 
 PARITY_WORDS = 16
+TABLE_BITS = 12
 SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -44,6 +46,20 @@ def _as_longs(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * words.shape[1], words.ravel())
 
 
+class Sketches(NamedTuple):
+    """The sketches of some documents inside a task, one row each."""
+
+    n_shingles: np.ndarray
+    signature: np.ndarray
+    parity: np.ndarray
+
+    @classmethod
+    def of(cls, structs: pa.StructArray) -> "Sketches":
+        sizes, *lists = map(structs.field, cls._fields)
+        unsigned = (words.flatten().to_numpy().view(np.uint64) for words in lists)
+        return cls(sizes.to_numpy(), *(words.reshape(len(structs), -1) for words in unsigned))
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Two documents are linked if their sets of word shingles have a Jaccard similarity of ``percent`` or more.
@@ -62,6 +78,8 @@ class MinHash:
     def __post_init__(self) -> None:
         if not (self.shingle_words > 0 and 0 < self.percent <= 100 and 0 <= self.chunk_errors < self.chunk_symbols < 8):
             raise ValueError(f"no such index: {self}")
+        if self.chunks * len(self._masks) > 1 << TABLE_BITS:
+            raise ValueError(f"{self} needs too many keys per document")
         symbols, apart = self.chunks * self.chunk_symbols, 1 - self.percent / 100
         if self.max_distance < symbols * apart + 3 * (symbols * apart * (1 - apart)) ** 0.5:
             raise ValueError(f"{self} would miss many links; use shorter chunks or allow more errors")
@@ -70,6 +88,11 @@ class MinHash:
     def max_distance(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def _masks(self) -> list[int]:
+        blanks = combinations(range(self.chunk_symbols), self.chunk_errors)
+        return [~sum(0xFF << 8 * place for place in places) for places in blanks]
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The exact set of a text in UTF-8. Fewer words than a shingle has make one shorter shingle."""
         words = text.lower().split()
@@ -93,27 +116,35 @@ class MinHash:
         return texts.mapInArrow(sketch, from_arrow_schema(SKETCHES))
 
     def keys(self, sketches: DataFrame) -> DataFrame:
-        """Rows of (doc_id, key). Signatures within ``max_distance`` are certain to share a key."""
-        blanks = combinations(range(self.chunk_symbols), self.chunk_errors)
-        masks = F.array(*(F.lit(~sum(0xFF << 8 * place for place in places)).cast("long") for places in blanks))
+        """Rows of (doc_id, key). Signatures within ``max_distance`` are certain to share a key.
+
+        A key's lowest ``TABLE_BITS`` are its *table*: the chunk and choice of blanks that it stands for.
+        """
         chunks = sketches.select("doc_id", F.posexplode("signature").alias("chunk_no", "chunk"))
-        key = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-        return chunks.withColumn("mask", F.explode(masks)).select("doc_id", key.alias("key"))
+        choices = chunks.select("*", F.posexplode(F.lit(self._masks).cast("array<long>")).alias("mask_no", "mask"))
+        table = F.col("chunk_no") * len(self._masks) + F.col("mask_no")
+        key = F.shiftleft(F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask"))), TABLE_BITS) + table
+        return choices.select("doc_id", key.alias("key"))
 
-    def may_link(self, one: str, other: str) -> Column:
-        """Whether the sketches in two struct columns are within ``max_distance`` and nothing rules a link out.
+    def first_tables(self, sketches: Sketches, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For pairs of rows of ``sketches``, the first table in which they share a key; -1 if they are no candidates.
 
-        The sets differ in at least as many shingles as their sizes do, and as their parities do in bits.
+        Candidates lie within ``max_distance``, and neither their sizes nor their parities rule a link out: two sets
+        differ in at least as many shingles as their sizes do, and as their parities do in bits.
         """
-        sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-        allowed = (sizes[0] + sizes[1]) * (100 - self.percent) / (100 + self.percent)
-        flipped = " + ".join(f"bit_count({one}.parity[{i}] ^ {other}.parity[{i}])" for i in range(PARITY_WORDS))
-        # Adding 0x7F to the low bits of a byte carries into its top bit unless they are all zero.
-        low, top = (int.from_bytes([byte] * self.chunk_symbols) for byte in (0x7F, 0x80))
-        changes = (f"({one}.signature[{i}] ^ {other}.signature[{i}])" for i in range(self.chunks))
-        distance = " + ".join(f"bit_count((({bits} & {low}L) + {low}L | {bits}) & {top}L)" for bits in changes)
-        sizes_fit, parities_fit = F.abs(sizes[0] - sizes[1]) <= allowed, F.expr(flipped) <= allowed
-        return sizes_fit & parities_fit & (F.expr(distance) <= self.max_distance)
+        sizes, signatures, parities = sketches
+        allowed = (sizes[one] + sizes[other]) * (100 - self.percent) // (100 + self.percent)
+        rows = np.flatnonzero(np.abs(sizes[one] - sizes[other]) <= allowed)
+        rows = rows[np.bitwise_count(parities[one[rows]] ^ parities[other[rows]]).sum(axis=1) <= allowed[rows]]
+
+        differing = (signatures[one[rows]] ^ signatures[other[rows]]).view(np.uint8) != 0
+        changes = differing.view("<i8")
+        errors = np.bitwise_count(changes)
+        chunk_no = (errors <= self.chunk_errors).argmax(axis=1)
+        mask_no = (changes[np.arange(len(rows)), chunk_no, None] & self._masks == 0).argmax(axis=1)
+        tables = np.full(len(one), -1)
+        tables[rows] = np.where(errors.sum(axis=1) <= self.max_distance, chunk_no * len(self._masks) + mask_no, -1)
+        return tables
 
     def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit shingle hashes of all ``texts`` end to end, and how many each text has."""

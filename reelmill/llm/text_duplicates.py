@@ -3,22 +3,30 @@
 Only the groups are wanted, so no pair needs checking whose documents are already connected:
 
 1. Equal texts are reduced to one.
-2. Each index bucket has a pivot, and each document is checked against a few of its pivots. That connects a group
-   of any size with a linear number of checks.
-3. Buckets whose members still lie in different groups are searched completely, in tiles, but only across groups.
+2. Each index bucket has a pivot, and each document is checked against a few of its pivots. Those linked to one
+   pivot form a *star*, so a group of any size is connected by a linear number of checks.
+3. Buckets whose members lie in different stars are searched completely, in tiles, but only across stars.
 
 Every link is confirmed on the full shingle sets, and the groups are those that checking all candidates would give.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby, islice, product
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmill.llm.buckets import filter_by_ids, tiled
-from reelmill.llm.minhash import MinHash
+from reelmill.llm.minhash import TABLE_BITS, MinHash, Sketches
+from reelmill.llm.texts import counting_up, list_offsets, runs, small_batches, text_or_empty
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_key, top_k
@@ -26,69 +34,121 @@ from reelmill.session import task_count
 from reelmill.sources.workspace import materialize
 
 PIVOTS_TRIED_FIRST = 3
+ANY_TABLE = -1
+PAIRS_AT_ONCE = 50_000
+SETS_AT_ONCE = 32
+LINKS_PER_BATCH = 10_000
 
 
 def _shared_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """Rows of (key, doc_id, pivot) for buckets of two or more. The pivot is the member that shares most buckets."""
+    """Rows of (key, doc_id, pivot) for buckets of two or more.
+
+    The pivot, a struct of (buckets, doc_id), is the member that shares most buckets and so the most typical one.
+    """
     keys = minhash.keys(distinct.select("doc_id", "sketch.signature"))
     shared = materialize(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
     members = lookup(keys, shared, "key", "left_semi", spread_by=["doc_id"])
     members = materialize(members.withColumn("buckets", F.count("*").over(Window.partitionBy("doc_id"))))
-    pivots = members.groupBy("key").agg(F.max(F.struct("buckets", "doc_id"))["doc_id"].alias("pivot"))
-    return materialize(lookup(members.drop("buckets"), pivots, "key"))
-
-
-def _pivot_pairs(members: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """Rows of (doc_id, partner) between each document and the pivots that it meets most often."""
-    met = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", F.col("pivot").alias("partner")).count()
-    tried = top_k(met, ["doc_id"], [F.desc("count"), "partner"], PIVOTS_TRIED_FIRST).select("doc_id", "partner")
-    pairs = lookup(materialize(tried.join(distinct, "doc_id")), distinct.toDF("partner", "other"), "partner")
-    return pairs.where(minhash.may_link("sketch", "other")).select("doc_id", "partner")
-
-
-def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
-    """Add as ``name`` the root that ``groups`` (node, root) has for the column ``node``, or else that node."""
-    return lookup(rows, groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
-
-
-def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, distinct: DataFrame, minhash: MinHash, rows_per_side: int
-) -> DataFrame:
-    """All candidates (doc_id, partner) from different groups; one of the two must lie outside the pivot's group."""
-    placed = _with_group(_with_group(members, groups, "doc_id", "group"), groups, "pivot", "pivot_group")
-    is_outsider = F.col("group") != F.col("pivot_group")
-    sides = F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([False]))
-    sided = placed.select("key", "doc_id", "group", is_outsider.alias("is_outsider"), F.explode(sides).alias("is_left"))
-    tiles = materialize(lookup(tiled(materialize(sided), ["key"], "doc_id", rows_per_side), distinct, "doc_id"))
-    member = F.struct("doc_id", "group", "is_outsider", "sketch")
-    outsiders = tiles.where("is_left").select("key", "tile", member.alias("one"))
-    everyone = tiles.where(~F.col("is_left")).select("key", "tile", member.alias("other"))
-    is_new = ~F.col("other.is_outsider") | (F.col("one.group") < F.col("other.group"))
-    pairs = outsiders.join(everyone, ["key", "tile"]).where(is_new & minhash.may_link("one.sketch", "other.sketch"))
-    ends = "one.doc_id", "other.doc_id"
-    return pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("partner")).distinct()
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Those ``pairs`` (doc_id, partner) whose full shingle sets are similar enough."""
+    pivots = members.groupBy("key").agg(F.max(F.struct("buckets", "doc_id")).alias("pivot"))
+    return materialize(lookup(members.drop("buckets"), pivots, "key", spread_by=["doc_id"]))
+
+
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """One bucket per pivot: itself on the right, and on the left the documents that meet it most often."""
+    others = members.where(F.col("doc_id") != F.col("pivot.doc_id"))
+    met = others.repartition("doc_id").groupBy("doc_id", F.col("pivot").alias("bucket")).count()
+    tried = top_k(met, ["doc_id"], [F.desc("count"), F.desc("bucket")], PIVOTS_TRIED_FIRST)
+    sides = tried.select("bucket", F.explode(F.array("doc_id", "bucket.doc_id")).alias("doc_id")).distinct()
+    is_left = F.col("doc_id") != F.col("bucket.doc_id")
+    return sides.withColumns({"is_left": is_left, "star": F.when(is_left, F.col("doc_id")), "table": F.lit(ANY_TABLE)})
+
+
+def _across_stars(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The index buckets: all members on the right, and on the left those outside the star of the bucket's pivot."""
+    placed = members.select(F.col("key").alias("bucket"), "doc_id", F.col("pivot.doc_id").alias("pivot"))
+    placed = lookup(placed, stars.toDF("pivot", "pivot_star"), "pivot", "left").join(stars, "doc_id", "left")
+    star = F.nullif(F.coalesce("star", "doc_id"), F.coalesce("pivot_star", "pivot"))
+    is_left = F.explode(F.when(star.isNull(), F.lit([False])).otherwise(F.lit([True, False])))
+    table = F.pmod("bucket", 1 << TABLE_BITS)
+    return placed.select("bucket", "doc_id", is_left.alias("is_left"), star.alias("star"), table.alias("table"))
+
+
+def _candidates(tiles: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
+    """Rows of (tile, doc_id, partners) for the members of ``tiles`` that are part of a candidate pair."""
+    members, offsets = tiles["members"].flatten(), list_offsets(tiles["members"])
+    tile_no, sketches = np.repeat(np.arange(len(tiles)), np.diff(offsets)), Sketches.of(members.field("sketch"))
+    ids, is_left = (members.field(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "is_left"))
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    first_right = np.searchsorted(right, offsets)
+    n_right = np.diff(first_right)[tile_no[left]]
+    one, other = np.repeat(left, n_right), right[np.repeat(first_right[tile_no[left]], n_right) + counting_up(n_right)]
+
+    # Two stars on the left meet twice and count once. The pivot's star, null here, is only on the right.
+    stars = members.field("star")
+    is_new = pc.less(stars.take(one), stars.take(other)).fill_null(True).to_numpy(zero_copy_only=False)
+    one, other = one[is_new], other[is_new]
+    first, own = minhash.first_tables(sketches, one, other), tiles["table"].to_numpy()[tile_no[one]]
+    is_due = (first >= 0) & ((own == first) | (own == ANY_TABLE))
+    one, other = one[is_due], other[is_due]
+
+    involved = np.union1d(one, other)
+    partners = pa.ListArray.from_arrays(np.append(np.searchsorted(one, involved), len(one)), ids[other])
+    columns = {"tile": tiles["tile"].take(tile_no[involved]), "doc_id": ids[involved], "partners": partners}
+    return pa.record_batch(columns)
+
+
+def _spanning_links(rows: list[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Enough true links to connect what all of one tile's would; a pair that is already connected is not checked."""
+    texts, groups, shingles = defaultdict(set), {}, lru_cache(SETS_AT_ONCE)(minhash.shingles)
+    for row in rows:
+        texts[row["doc_id"]].add(row["text"])
+        groups[row["doc_id"]] = {row["doc_id"]}
+    for one, other in ((row["doc_id"], partner) for row in rows for partner in row["partners"]):
+        pairs_of_texts = product(texts[one], texts[other])
+        if other not in groups[one] and any(minhash.links(shingles(a), shingles(b)) for a, b in pairs_of_texts):
+            smaller, larger = sorted([groups[one], groups[other]], key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+            yield one, other
+
+
+def _links(buckets: DataFrame, distinct: DataFrame, docs: DataFrame, minhash: MinHash, rows_per_side: int) -> DataFrame:
+    """Rows of (tile, doc_id, partner): confirmed links between the two sides of ``buckets``.
+
+    Each tile is visited twice: with the sketches to list candidates, then with the texts of only those. Candidate
+    pairs never become rows, and a pair that shares many buckets is listed only in the first.
+    """
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(minhash.shingles)
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch["text"], batch["partner_text"])
-            linked = [minhash.links(shingles(one.as_py()), shingles(other.as_py())) for one, other in texts]
-            yield batch.select(["doc_id", "partner"]).filter(pa.array(linked, pa.bool_()))
+            most_pairs = np.diff(list_offsets(batch["members"])) ** 2 // 4
+            yield from (_candidates(batch[start:stop], minhash) for start, stop in runs(most_pairs, PAIRS_AT_ONCE))
 
-    pairs = materialize(pairs)
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("binary"))
-    involved = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
-    texts = materialize(filter_by_ids(texts, involved).distinct())
-    pairs = lookup(pairs, texts, "doc_id", spread_by=["partner"])
-    pairs = lookup(pairs, texts.toDF("partner", "partner_text"), "partner", spread_by=["doc_id"])
-    return pairs.mapInArrow(confirm, "doc_id long, partner long")
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
+        links = (
+            {"tile": tile, "doc_id": one, "partner": other}
+            for tile, own in groupby(rows, itemgetter("tile"))
+            for one, other in _spanning_links(list(own), minhash)
+        )
+        while some := list(islice(links, LINKS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(link_schema))
+
+    tiles = (
+        tiled(materialize(buckets), ["bucket"], "doc_id", rows_per_side)
+        .join(distinct, "doc_id")
+        .groupBy(F.struct("bucket", "tile").alias("tile"), "table")
+        .agg(F.collect_list(F.struct("doc_id", "is_left", "star", "sketch")).alias("members"))
+    )
+    ends = f"tile {tiles.schema['tile'].dataType.simpleString()}, doc_id long"
+    link_schema = StructType.fromDDL(f"{ends}, partner long")
+    involved = materialize(tiles.mapInArrow(propose, f"{ends}, partners array<long>"))
+    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    with_texts = involved.join(filter_by_ids(texts, involved.select("doc_id")).distinct(), "doc_id")
+    return materialize(with_texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, link_schema))
 
 
-def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), rows_per_side: int = 1000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), rows_per_side: int = 250) -> DataFrame:
     """One row of (doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links lead to, and that document is ``kept``. Words are runs
@@ -106,11 +166,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), rows_pe
     distinct = originals.select(F.col("original").alias("doc_id"), "sketch")
 
     members = _shared_buckets(distinct, minhash)
-    groups = connected_components(_confirmed(_pivot_pairs(members, distinct, minhash), docs, minhash))
-    missed = _pairs_across_groups(members, groups, distinct, minhash, rows_per_side)
-    groups = connected_components(groups.union(_confirmed(missed, docs, minhash)))
+    to_pivots = _links(_around_pivots(members), distinct, docs, minhash, rows_per_side)
+    stars = materialize(to_pivots.groupBy("doc_id").agg(F.max("tile.bucket")["doc_id"].alias("star")))
+    others = _links(_across_stars(members, stars), distinct, docs, minhash, rows_per_side)
+    groups = connected_components(to_pivots.drop("tile").union(others.drop("tile"))).toDF("original", "root")
 
-    of_text = _with_group(originals.drop("sketch"), groups, "original", "group").drop("original")
+    of_text = originals.join(groups, "original", "left").select("text_digest", F.coalesce("root", "original"))
+    of_text = of_text.toDF("text_digest", "group")
     rows = lookup(sketches.select("doc_id", "n_shingles", "text_digest"), of_text, "text_digest", "left")
     component = F.when(can_link, F.col("group")).otherwise(F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(component)

@@ -29,11 +29,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -
             yield batch.slice(start, stop - start)
 
 
+def runs(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Ranges that cover ``weights``. Each weighs at most ``limit`` besides its first item."""
+    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit, prepend=-1))
+    return list(pairwise([*starts.tolist(), len(weights)]))
+
+
 def runs_of_bytes(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
-    """Row ranges that cover ``texts``. Each holds at most ``max_bytes`` besides its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES)
-    starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    return list(pairwise([*starts.tolist(), len(texts)]))
+    return runs(pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES, max_bytes)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
