@@ -8,11 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelmill.llm.texts import list_offsets, positions_in, runs_of_bytes, small_batches, utf8_bytes
+from reelmill.llm.texts import list_offsets, offsets_of, positions_in, runs_of_bytes, small_batches, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 80 << 20
@@ -24,6 +25,9 @@ _MAY_BEGIN_SPACE = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 _GAPS, _PUNCTUATION = b" \n", b'!"#$%&)*,.:;?'
 
+# A space and Latin letters, whose number of bytes no lower-casing or composing changes.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 _PROBE = "It's one of the  2,048 cafés \n in  New York.\nIs it? \t(No, e.g. this.)\n\nYes: it is! "
 
 
@@ -53,6 +57,9 @@ class WordwiseTokenizer:
         self._is_gap, self._is_punctuation = _byte_set(_GAPS) & ~in_special, _byte_set(_PUNCTUATION) & ~in_special
         self._begins_word = ~_byte_set(_MAY_BEGIN_SPACE + [token.encode()[0] for token in special])
         self._is_letter = _byte_set(string.ascii_letters.encode())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
+        self._letter_bytes = np.array([len(token.removeprefix("Ġ").removesuffix(suffix)) for token in tokens])
         self._forget()
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             self._is_gap = self._is_punctuation = _byte_set(b"")
@@ -78,13 +85,27 @@ class WordwiseTokenizer:
             self._forget()
         positions = positions_in(self._words, words)
         missing = np.flatnonzero(positions < 0)
-        positions[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        new_ids = [self._encode_anew(new_words[start:stop]) for start, stop in runs_of_bytes(new_words, 1 << 17)]
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        is_plain = pc.match_substring_regex(words.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._is_gap[ord(" ")]
+        known, ids = [self._words], [self._ids]
+        for places, encode in (missing[is_plain], self._encode_joined), (missing[~is_plain], self._encode_each):
+            positions[places] = sum(map(len, known)) + np.arange(len(places))
+            known.append(words.take(places))
+            ids += [encode(known[-1][start:stop]) for start, stop in runs_of_bytes(known[-1], 1 << 17)]
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(positions)
 
-    def _encode_anew(self, words: pa.Array) -> pa.Array:
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """One call for many plain words costs half as much. The tokens' letters tell where each word ends."""
+        data, offsets = utf8_bytes(words)
+        ids = self._encode_each(pa.array([data.tobytes().decode()])).flatten()
+        token_ends, word_ends = offsets_of(self._letter_bytes[ids.to_numpy()]), offsets - np.arange(len(offsets))
+        bounds = np.searchsorted(token_ends, word_ends)
+        if bounds[-1] != len(ids) or not np.array_equal(token_ends[bounds], word_ends):
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         strings = words.to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
