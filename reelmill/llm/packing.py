@@ -5,6 +5,7 @@ has room, the fullest is closed. Windows still open at the end are packed again
 a bounded number at a time. So texts are never shuffled, and of the ids only those leftovers are.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -20,7 +21,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmill.llm.texts import text_or_empty
 from reelmill.llm.tokenizing import ID_TYPE, SharedTokenizer
-from reelmill.operators.joins import stacked
 from reelmill.sources.workspace import materialize_measured
 
 PIECES = pa.schema(
@@ -64,12 +64,15 @@ class Window:
 
 @dataclass(frozen=True)
 class Packer:
-    """``max_padding`` is the room that a closed window may have; with more, a piece is cut to fill it."""
+    """``max_padding`` is the room that a closed window may have; with more, a piece is cut to fill it.
+
+    One merge takes the leftovers of ``merged_at_once`` tasks, and only its last sequence may be shorter than that.
+    """
 
     capacity: int = 2048
     open_windows: int = 64
     max_padding: int = 16
-    merged_at_once: int = 64
+    merged_at_once: int = 8
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.open_windows < 1 or self.max_padding < 0 or self.merged_at_once < 2:
@@ -132,16 +135,16 @@ def _batches(windows: Iterable[Window], packer_no: int) -> Iterator[pa.RecordBat
         yield pa.record_batch([list(column) for column in zip(*some)], schema=PIECES)
 
 
-def _merge(leftovers: DataFrame, packer: Packer, sources: range, targets: range) -> DataFrame:
-    """Pack again, longest piece first, what the packers numbered ``sources`` left; ``targets`` number the new ones."""
+def _merge(leftovers: DataFrame, packer: Packer, n_packers: int) -> DataFrame:
+    """Pack again, longest piece first, what ``n_packers`` tasks left open. The new packers are numbered after them."""
 
     def repack(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
         pieces = map(Piece, *(rows[name].to_pylist() for name in Piece._fields))
-        return pa.Table.from_batches(_batches(packer.pack(pieces, len(targets) == 1), key[0].as_py()), PIECES)
+        return pa.Table.from_batches(_batches(packer.pack(pieces, is_last=True), key[0].as_py()), PIECES)
 
-    source = F.shiftright("sequence_id", SEQUENCE_BITS) - sources.start
-    dealt = leftovers.withColumn("packer_no", targets.start + source % len(targets))
+    merge_no = F.shiftright("sequence_id", SEQUENCE_BITS) % math.ceil(n_packers / packer.merged_at_once)
+    dealt = leftovers.withColumn("packer_no", n_packers + merge_no)
     return dealt.groupBy("packer_no").applyInArrow(repack, from_arrow_schema(PIECES))
 
 
@@ -150,8 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
 
     A document is the ids of its ``text`` and ``end_id``; a null or empty text is that one id. Each id lies in
     exactly one piece, as four little-endian bytes of ``ids``. The pieces of a sequence follow each other from
-    offset 0, and all sequences but one lack at most ``packer.max_padding`` ids. Sequence ids have gaps. Every row
-    is a document of its own, also if it is repeated or its doc_id is null; other columns are ignored.
+    offset 0, and sequence ids have gaps. Every row is a document of its own, also if it is repeated or its doc_id
+    is null; other columns are ignored. No rows give no pieces.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
 
@@ -159,15 +162,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
         pieces = (Piece(doc_id, 0, len(ids), ids.tobytes()) for doc_id, ids in tokenizer.documents(batches))
         return _batches(packer.pack(pieces, is_last=False), TaskContext.get().partitionId())
 
-    pieces = docs.select("doc_id", text_or_empty()).mapInArrow(pack, from_arrow_schema(PIECES))
-    closed, first_packer = [], 0
-    while True:
-        pieces, measured = materialize_measured(
-            pieces, leftovers=F.count_if("is_leftover"), last_sequence=F.max("sequence_id")
-        )
-        closed.append(pieces.where(~F.col("is_leftover")))
-        if not measured["leftovers"]:
-            return stacked(*closed).drop("is_leftover")
-        sources = range(first_packer, (measured["last_sequence"] >> SEQUENCE_BITS) + 1)
-        targets = range(sources.stop, sources.stop + len(sources[:: packer.merged_at_once]))
-        pieces, first_packer = _merge(pieces.where("is_leftover"), packer, sources, targets), targets.start
+    pieces, measured = materialize_measured(
+        docs.select("doc_id", text_or_empty()).mapInArrow(pack, from_arrow_schema(PIECES)),
+        last_packer=F.zeroifnull(F.max(F.shiftright("sequence_id", SEQUENCE_BITS))),
+    )
+    merged = _merge(pieces.where("is_leftover"), packer, measured["last_packer"] + 1)
+    return pieces.where(~F.col("is_leftover")).union(merged).drop("is_leftover")

@@ -17,8 +17,9 @@ from tests.comparison import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [
-    *(" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "́", "'s", "'", "ll", "<", "!?"),
+    *(" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\u0301", "'s", "'", "ll", "<", "!?"),
     *("<|endoftext|>", "<|startoftext|>", "word", "The", "ΟΔΟΣ", "é", "123", "😀", "漢字", "かな", "\x00"),
+    *(".", ",", ".)", '"', "*", "\r", "x"),
 ]
 
 
@@ -108,9 +109,10 @@ def test_pieces_go_to_the_best_fit_and_the_fullest_window_closes():
     assert packed_lengths([6, 7], is_last=True, max_padding=0) == [([7, 3], False), ([3], False)]
 
 
-def test_every_id_is_packed_once_with_little_padding(large_spark):
+@pytest.mark.parametrize(("merged_at_once", "n_merges"), [(8, 1), (2, 3)])
+def test_every_id_is_packed_once_with_little_padding(large_spark, merged_at_once, n_merges):
     path, corpus = tokenizer_file("byte_bpe_50k.json"), odd_corpus()
-    packer = Packer(capacity=256, open_windows=4, max_padding=3, merged_at_once=2)
+    packer = Packer(capacity=256, open_windows=4, max_padding=3, merged_at_once=merged_at_once)
     pieces = pack_documents(documents(large_spark, corpus, partitions=5), path, 1, packer).collect()
 
     plain, wanted, found, filled = Tokenizer.from_file(path), defaultdict(bytes), defaultdict(bytes), defaultdict(int)
@@ -125,7 +127,7 @@ def test_every_id_is_packed_once_with_little_padding(large_spark):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert found == wanted
-    assert max(filled.values()) == 256 and sorted(filled.values())[1] >= 253
+    assert max(filled.values()) == 256 and sorted(filled.values())[n_merges] >= 253
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
