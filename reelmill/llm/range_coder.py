@@ -4,11 +4,16 @@ A block is a header (CRC-32 of its ids, their number, size of the alphabet part)
 sorted distinct ids, deflated) and the code as 32-bit digits. Model and coder start afresh in every block, so each
 can be read alone. A coder is sequential, so many blocks are coded side by side, one array element per block. All
 arithmetic is on integers, which makes the code the same on every machine.
+
+Order 0 predicts by how often each symbol has come. Orders 1 and 2 each guess the symbol that last followed the same
+one or two symbols. The three are added with weights that follow how often each was right in the same situation.
+Guesses adapt with every symbol; counts and weights take effect at the start of the next period.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,7 +29,12 @@ _COUNT_BITS = 4
 _MAX_WEIGHT = 1 << 22
 _ORDER2_SLOTS = 2048
 _SLOT_STRIDE = 1237
-_MIN_INTERVAL, _MAX_INTERVAL = 32, 1024
+_BAND = 32
+_RECORD = np.dtype([("below", np.uint16), ("count", np.uint16), ("follower", np.int32)])
+
+_LONGEST_PERIOD = 1024
+_PERIOD_STARTS = np.array([0, 32, 64, 128, 256, 512, *range(_LONGEST_PERIOD, MAX_BLOCK_IDS, _LONGEST_PERIOD)])
+_PERIODS = np.searchsorted(_PERIOD_STARTS[1:], np.arange(MAX_BLOCK_IDS), side="right").astype(np.int32)
 
 # A situation is the confidence, 0 to 3, of the order-1 guess, that of the order-2 guess, and whether they agree.
 # An event is a situation and two more bits, which tell whether each guess was right.
@@ -36,35 +46,87 @@ class CorruptBlock(ValueError):
     pass
 
 
+def _guess_weights(total: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The two guesses' weights in each situation, for each ``total`` weight of order 0 and its counts of ``events``."""
+    events = events.reshape(len(total), -1, 4)
+    neither, only, both = events[:, :, :1], events[:, :, 1:3], events[:, :, 3:]
+    weights = total[:, None, None] * (4 * only + 2 * both + _PRIOR_HITS) // (4 * neither + 8)
+    return np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(-1, 2)
+
+
+def _guesses(symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of a block, the symbol that last followed its context, and how often in a row (up to 3)."""
+    order = contexts.argsort(kind="stable")
+    contexts, followers = contexts.take(order), symbols.take(order)
+    is_known = contexts[1:] == contexts[:-1]
+    repeats = is_known & (followers[1:] == followers[:-1])
+    twice = is_known[1:] & repeats[:-1]
+    entries = (followers[:-1] << 2 | 1) * is_known
+    entries[1:] += twice
+    entries[2:] += twice[1:] & repeats[:-2]
+    in_place = np.zeros(len(symbols), np.int32)
+    in_place[order[1:]] = entries
+    return in_place >> 2, in_place & 3
+
+
+def _counts_before(cells: np.ndarray, n_periods: int, size: int) -> np.ndarray:
+    """How often each of ``size`` values came before each period, from ``cells`` that are period * size + value."""
+    counts = np.bincount(cells + size, minlength=(n_periods + 1) * size).reshape(-1, size)[:-1]
+    for earlier, later in pairwise(counts[1:]):
+        later += earlier
+    return counts
+
+
+def _intervals(symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, width and total weight that the model gives each symbol of one block with an alphabet of ``size``.
+
+    An encoder knows the whole block, so it gets by sorting and counting what ``_Mixer`` must learn step by step.
+    """
+    earlier, symbols = np.concatenate([np.zeros(2, np.uint16), symbols[:-1]]), symbols.astype(np.int32)
+    guess1, confidence1 = _guesses(symbols, earlier[1:])
+    guess2, confidence2 = _guesses(symbols, earlier[:-1] * _SLOT_STRIDE + earlier[1:] & _ORDER2_SLOTS - 1)
+    period, right1, right2 = _PERIODS[: len(symbols)], guess1 == symbols, guess2 == symbols
+    total0 = size + _PERIOD_STARTS[: period[-1] + 1] << _COUNT_BITS
+
+    situation = period * len(_SITUATIONS) | confidence1 << 3 | confidence2 << 1 | (guess1 == guess2)
+    events = _counts_before((situation << 1 | right2) << 1 | right1, len(total0), 4 * len(_SITUATIONS))
+    weight1, weight2 = _guess_weights(total0, events).take(situation, axis=0).T.copy()
+
+    cells = (period * size + symbols).astype(np.intp)
+    counts = _counts_before(cells, len(total0), size) + 1
+    width, end = (table.take(cells).astype(np.int32) << _COUNT_BITS for table in (counts, counts.cumsum(axis=1)))
+    start = end - width + weight1 * (guess1 < symbols) + weight2 * (guess2 < symbols)
+    return start, width + weight1 * right1 + weight2 * right2, total0.astype(np.int32).take(period) + weight1 + weight2
+
+
 class _Mixer:
-    """The next-symbol distribution of each block. Symbols number the alphabets of all blocks end to end.
+    """The next-symbol distribution of each block that is being decoded. Symbols number all alphabets end to end.
 
-    Order 0 predicts by how often each symbol has come. Orders 1 and 2 each guess the symbol that last followed
-    the same one or two symbols. The three are added with weights that follow how often each was right in the same
-    situation. Guesses adapt with every symbol; counts and weights take effect at growing intervals.
+    All that is known of a symbol lies in one record, and so costs one access to memory.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray) -> None:
         blocks = np.arange(len(alphabet_sizes))
         self._sizes, self._first = alphabet_sizes, offsets_of(alphabet_sizes)[:-1]
         self._in_alphabet = counting_up(alphabet_sizes).astype(np.uint16)
-        self._counts = np.ones(len(self._in_alphabet), np.int32)
-        self._followers1 = np.repeat((self._first << 2).astype(np.int32), alphabet_sizes)
-        self._followers2 = np.repeat((self._first << 2).astype(np.int32), _ORDER2_SLOTS)
+        self._counts = np.ones(len(self._in_alphabet), np.int64)
+        self._records, self._entry1 = np.empty(len(self._counts), _RECORD), (self._first << 2).astype(np.int32)
+        self._followers1, self._followers2 = self._records["follower"], np.repeat(self._entry1, _ORDER2_SLOTS)
+        self._followers1[:] = np.repeat(self._entry1, alphabet_sizes)
         self._first_slot, self._first_situation = blocks * _ORDER2_SLOTS, (blocks * len(_SITUATIONS)).astype(np.int32)
         self._last, self._slot, self._context = self._first, self._first_slot, np.zeros(len(blocks), np.uint16)
         self._events = np.zeros(len(blocks) * len(_SITUATIONS) * 4, np.int32)
-        self._new_symbols, self._new_events = (np.empty((_MAX_INTERVAL, len(blocks)), np.int32) for _ in range(2))
-        self._step = self._last_refresh = self._next_refresh = 0
+        self._new_symbols, self._new_events = (np.empty((_LONGEST_PERIOD, len(blocks)), np.int32) for _ in range(2))
+        self._step = self._period_start = 0
+        self._refresh()
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next symbol, and return its total weight."""
-        if self._step == self._next_refresh:
+        if _PERIODS[self._step] != _PERIODS[self._period_start]:
             self._refresh()
-        entry1 = self._followers1[self._last]
-        entry2 = self._followers2[self._slot]
-        self._guess1, self._guess2 = entry1 >> 2, entry2 >> 2
-        self._confidence1, self._confidence2 = entry1 & 3, entry2 & 3
+        entry2 = self._followers2.take(self._slot)
+        self._guess1, self._guess2 = self._entry1 >> 2, entry2 >> 2
+        self._confidence1, self._confidence2 = self._entry1 & 3, entry2 & 3
         agree = self._guess1 == self._guess2
         self._situation = self._first_situation | self._confidence1 << 3 | self._confidence2 << 1 | agree
         self._weight1, self._weight2 = self._weights.take(self._situation, axis=0).T.copy()
@@ -72,46 +134,59 @@ class _Mixer:
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``: with the two guesses cut out, order 0 is a plain table."""
-        if self._symbols_by_count is None:
-            self._symbols_by_count = np.repeat(self._in_alphabet, self._counts)
         is_first, point = self._guess1 <= self._guess2, point.astype(np.int32)
-        beyond1 = point - self._below.take(self._guess1) - self._weight2 * ~is_first
-        beyond2 = point - self._below.take(self._guess2) - self._weight1 * is_first
+        beyond1 = point - self._weight_below(self._records.take(self._guess1)) - self._weight2 * ~is_first
+        beyond2 = point - self._weight_below(self._records.take(self._guess2)) - self._weight1 * is_first
         point -= np.minimum(np.maximum(beyond1, 0), self._weight1) + np.minimum(np.maximum(beyond2, 0), self._weight2)
-        return self._symbols_by_count[self._first_count + (point >> _COUNT_BITS)]
+        return self._symbols_by_count.take(self._first_count + (point >> _COUNT_BITS))
 
     def accept(self, in_alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn which symbol of each alphabet came, and return the start and width that its interval had."""
         index = self._first + in_alphabet
         symbol = index.astype(np.int32)
         right1, right2 = (self._guess1 == symbol).astype(np.int32), (self._guess2 == symbol).astype(np.int32)
-        start = self._below[index] + self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        width = self._widths[index] + self._weight1 * right1 + self._weight2 * right2
-
-        row, entry = self._step - self._last_refresh, symbol << 2 | 1
+        row, entry = self._step - self._period_start, symbol << 2 | 1
         self._new_symbols[row], self._new_events[row] = symbol, self._situation << 2 | right2 << 1 | right1
         self._followers1[self._last] = entry + np.minimum(self._confidence1, 2 * right1)
         self._followers2[self._slot] = entry + np.minimum(self._confidence2, 2 * right2)
         self._last, self._slot = index, self._first_slot + (self._context + in_alphabet & _ORDER2_SLOTS - 1)
         self._context = in_alphabet * _SLOT_STRIDE
         self._step += 1
-        return start, width
+
+        own = self._records.take(index)
+        self._entry1 = own["follower"].copy()
+        guessed_below = self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
+        width = (own["count"].astype(np.int32) << _COUNT_BITS) + self._weight1 * right1 + self._weight2 * right2
+        return self._weight_below(own) + guessed_below, width
+
+    @staticmethod
+    def _weight_below(records: np.ndarray) -> np.ndarray:
+        return records["below"].astype(np.int32) << _COUNT_BITS
 
     def _refresh(self) -> None:
         """Counting block by block, as the transposes do, stays within the CPU's cache."""
         for counts, new in (self._counts, self._new_symbols), (self._events, self._new_events):
-            counts += np.bincount(new[: self._step - self._last_refresh].T.ravel(), minlength=len(counts))
-        self._last_refresh = self._step
-        self._next_refresh += min(max(self._step, _MIN_INTERVAL), _MAX_INTERVAL)
+            np.add.at(counts, _transposed(new[: self._step - self._period_start]).ravel(), counts.dtype.type(1))
+        self._period_start, totals = self._step, self._sizes + self._step
+        self._first_count, self._symbols_by_count = offsets_of(totals)[:-1], np.repeat(self._in_alphabet, self._counts)
+        self._records["count"] = steps = self._counts.astype(np.uint16)
+        steps[self._first[1:] - 1] -= totals[:-1].astype(np.uint16)
+        self._records["below"][0], self._records["below"][1:] = 0, steps[:-1].cumsum(dtype=np.uint16)
+        self._total0 = (totals << _COUNT_BITS).astype(np.int32)
+        self._weights = _guess_weights(totals << _COUNT_BITS, self._events)
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in bands that fit the CPU's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _BAND):
+        result[:, start : start + _BAND] = matrix[start : start + _BAND].T
+    return result
 
-        below = offsets_of(self._counts)
-        self._first_count, self._symbols_by_count = below[self._first], None
-        self._below = (below[:-1] - np.repeat(self._first_count, self._sizes)).astype(np.int32) << _COUNT_BITS
-        self._widths, total = self._counts << _COUNT_BITS, self._sizes + self._step << _COUNT_BITS
-        neither, only, both = np.split(self._events.reshape(len(total), -1, 4), [1, 3], axis=2)
-        weights = total[:, None, None] * (4 * only + 2 * both + _PRIOR_HITS) // (4 * neither + 8)
-        self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(-1, 2)
-        self._total0 = total.astype(np.int32)
+
+def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, matrix.shape[1], _BAND):
+        yield from matrix[:, start : start + _BAND].copy().T.astype(np.int64, order="C")
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -128,36 +203,33 @@ def _carried(sums: np.ndarray) -> np.ndarray:
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Each of the ``blocks``, which hold 1 to ``MAX_BLOCK_IDS`` ids, in coded form."""
-    symbols, alphabets = np.zeros((len(blocks), max(map(len, blocks))), np.uint16), []
+    lengths, alphabets = np.array([len(ids) for ids in blocks]), []
+    starts, widths, totals = np.empty((3, len(blocks), lengths.max()), np.int32)
     numbering = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
-    for row, ids in zip(symbols, blocks):
-        in_order = np.sort(ids)
+    for ids, start, width, total in zip(blocks, starts, widths, totals):
+        in_order, end = np.sort(ids), len(ids)
         alphabet = in_order[np.append(True, in_order[1:] != in_order[:-1])]
         numbering[alphabet] = np.arange(len(alphabet))
-        row[: len(ids)] = numbering.take(ids)
+        start[:end], width[:end], total[:end] = _intervals(numbering.take(ids), len(alphabet))
+        # After its end a block has only certain symbols, which leave its coder as it is.
+        start[end:], width[end:], total[end:] = 0, 1, 1
         alphabets.append(alphabet)
 
-    mixer, lengths = _Mixer(np.array([len(alphabet) for alphabet in alphabets])), np.array([len(b) for b in blocks])
-    sums = np.zeros((symbols.shape[1] + 1, len(blocks)), np.int64)
-    place, span = np.arange(len(blocks)), np.full(len(blocks), 1 << _DIGIT_BITS)
-    last_place, final_steps = place.copy(), set(lengths.tolist())
-    for step, column in enumerate(np.ascontiguousarray(symbols.T), 1):
-        unit = span // mixer.predict()
-        start, width = mixer.accept(column)
-        sums.reshape(-1)[place] += unit * start
+    sums = np.zeros((len(blocks), lengths.max() + 1), np.int64)
+    place, span = np.arange(len(blocks)) * sums.shape[1], np.full(len(blocks), 1 << _DIGIT_BITS)
+    for start, width, total in zip(_columns(starts), _columns(widths), _columns(totals)):
+        is_narrow = (span < _MIN_RANGE).astype(np.int64)
+        place += is_narrow
+        unit = (span << is_narrow * _DIGIT_BITS) // total
+        np.add.at(sums.reshape(-1), place, unit * start)
         span = unit * width
-        if step in final_steps:
-            last_place = np.where(lengths == step, place, last_place)
-        is_narrow = span < _MIN_RANGE
-        place += is_narrow * len(blocks)
-        span <<= is_narrow * _DIGIT_BITS
 
     coded = []
-    for ids, alphabet, places, last in zip(blocks, alphabets, sums.T, last_place // len(blocks)):
+    for ids, alphabet, places, last in zip(blocks, alphabets, sums, place % sums.shape[1]):
         gaps = np.diff(alphabet, prepend=0).astype(ID_TYPE)
         deflated = zlib.compress(gaps.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T.tobytes(), 1)
         header = struct.pack(_HEADER, _checksum(ids), len(ids), len(deflated))
-        coded.append(header + deflated + _carried(places[: last + 1].copy()).tobytes())
+        coded.append(header + deflated + _carried(places[: last + 1]).tobytes())
     return coded
 
 
@@ -197,7 +269,7 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
         value[narrow] = value[narrow] << _DIGIT_BITS | digits.take(following, mode="clip")
         span[narrow] <<= _DIGIT_BITS
 
-    rows = np.ascontiguousarray(symbols.T)
+    rows = _transposed(symbols)
     blocks = [alphabet.take(row[:length]) for alphabet, row, length in zip(alphabets, rows, lengths)]
     if any(_checksum(ids) != checksum for ids, checksum in zip(blocks, checksums)):
         raise CorruptBlock("a block's ids do not match its checksum")

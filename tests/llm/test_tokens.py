@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, normalizers
 
 from reelmill.llm import tokenizing
 from reelmill.llm.packing import Packer, Piece, pack_documents
-from reelmill.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
+from reelmill.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from reelmill.llm.token_files import read_token_files, write_token_files
 from reelmill.llm.tokenizing import WordwiseTokenizer, tokenizer_file
 from tests.comparison import rows
@@ -71,6 +71,14 @@ def test_blocks_round_trip_alone_or_together_and_every_order_pays():
     assert bits["constant"] < 0.1 and bits["skewed"] < 2.4 and bits["first_order"] < 1 and bits["second_order"] < 1
 
 
+def test_blocks_of_extreme_lengths_and_alphabets_round_trip():
+    draw = np.random.default_rng(1)
+    lengths = (1, 2, 3, 4, 32, 33, 1024, 1025, MAX_BLOCK_IDS)
+    blocks = [draw.integers(size, size=length, dtype=np.uint32) for length in lengths for size in (1, 3, 5000)]
+    blocks.append(draw.permutation(MAX_BLOCK_IDS).astype(np.uint32))
+    assert all(map(np.array_equal, decode_blocks(encode_blocks(blocks)), blocks))
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     (block,) = encode_blocks([np.random.default_rng(0).integers(500, size=60, dtype=np.uint32)])
     # The damage is made up for the test. A code's last two digits may have bits to spare.
