@@ -1,9 +1,10 @@
 """Lossless compression of token ids: a range coder driven by an adaptive mix of order-0 to order-2 predictions.
 
 A block is a header (CRC-32 of its ids, their number, size of the alphabet part), its alphabet (the gaps between its
-sorted distinct ids, deflated) and the code as 32-bit digits. Model and coder start afresh in every block, so each
+sorted distinct ids, deflated) and the code as 24-bit digits. Model and coder start afresh in every block, so each
 can be read alone. A coder is sequential, so many blocks are coded side by side, one array element per block. All
-arithmetic is on integers, which makes the code the same on every machine.
+arithmetic is exact, which makes the code the same on every machine: the coder's whole numbers stay below 2^52, so
+doubles can hold them, and these divide several times as fast as 64-bit integers.
 
 Order 0 predicts by how often each symbol has come. Orders 1 and 2 each guess the symbol that last followed the same
 one or two symbols. The three are added with weights that follow how often each was right in the same situation.
@@ -23,13 +24,15 @@ from reelmill.llm.tokenizing import ID_TYPE
 MAX_BLOCK_IDS = 1 << 15
 
 _HEADER = "<III"
-_DIGIT_BITS = 32
-_MIN_RANGE = 1 << 30
+_DIGIT_BITS = 24
+_BASE = float(1 << _DIGIT_BITS)
+_BYTE_VALUES = np.float32([1, 1 << 8, 1 << 16])
+_MIN_RANGE = float(1 << 28)
 _COUNT_BITS = 4
 _MAX_WEIGHT = 1 << 22
 _ORDER2_SLOTS = 2048
 _SLOT_STRIDE = 1237
-_BAND = 32
+_BAND = 16
 _RECORD = np.dtype([("below", np.uint16), ("count", np.uint16), ("follower", np.int32)])
 
 _LONGEST_PERIOD = 1024
@@ -134,11 +137,11 @@ class _Mixer:
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``: with the two guesses cut out, order 0 is a plain table."""
-        is_first, point = self._guess1 <= self._guess2, point.astype(np.int32)
+        is_first = self._guess1 <= self._guess2
         beyond1 = point - self._weight_below(self._records.take(self._guess1)) - self._weight2 * ~is_first
         beyond2 = point - self._weight_below(self._records.take(self._guess2)) - self._weight1 * is_first
-        point -= np.minimum(np.maximum(beyond1, 0), self._weight1) + np.minimum(np.maximum(beyond2, 0), self._weight2)
-        return self._symbols_by_count.take(self._first_count + (point >> _COUNT_BITS))
+        cut = np.minimum(beyond1, self._weight1) * (beyond1 > 0) + np.minimum(beyond2, self._weight2) * (beyond2 > 0)
+        return self._symbols_by_count.take(self._first_count + (point - cut >> _COUNT_BITS))
 
     def accept(self, in_alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn which symbol of each alphabet came, and return the start and width that its interval had."""
@@ -186,19 +189,19 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
 
 def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
     for start in range(0, matrix.shape[1], _BAND):
-        yield from matrix[:, start : start + _BAND].copy().T.astype(np.int64, order="C")
+        yield from matrix[:, start : start + _BAND].copy().T.astype(float, order="C")
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, ID_TYPE))
 
 
-def _carried(sums: np.ndarray) -> np.ndarray:
+def _carried(sums: np.ndarray) -> bytes:
     """The digits of the number whose places, highest first, hold ``sums`` that may exceed a digit."""
     while (carries := sums >> _DIGIT_BITS).any():
         sums = sums - (carries << _DIGIT_BITS)
         sums[:-1] += carries[1:]
-    return sums.astype(ID_TYPE)
+    return sums.astype(ID_TYPE).view(np.uint8).reshape(len(sums), -1)[:, : len(_BYTE_VALUES)].tobytes()
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
@@ -215,21 +218,25 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         start[end:], width[end:], total[end:] = 0, 1, 1
         alphabets.append(alphabet)
 
-    sums = np.zeros((len(blocks), lengths.max() + 1), np.int64)
-    place, span = np.arange(len(blocks)) * sums.shape[1], np.full(len(blocks), 1 << _DIGIT_BITS)
+    sums = np.zeros((len(blocks), lengths.max() + 2))
+    place, span = np.arange(len(blocks)) * sums.shape[1] + 1, np.full(len(blocks), _BASE**2)
+    all_sums, added = sums.reshape(-1), np.zeros(len(blocks))
     for start, width, total in zip(_columns(starts), _columns(widths), _columns(totals)):
-        is_narrow = (span < _MIN_RANGE).astype(np.int64)
-        place += is_narrow
-        unit = (span << is_narrow * _DIGIT_BITS) // total
-        np.add.at(sums.reshape(-1), place, unit * start)
+        unit = np.floor(span / total)
+        added += unit * start
         span = unit * width
+        (narrow,) = (span < _MIN_RANGE).nonzero()
+        finished = place.take(narrow)
+        all_sums[finished] = added.take(narrow)
+        place[narrow], added[narrow], span[narrow] = finished + 1, 0, span.take(narrow) * _BASE
+    all_sums[place] = added
 
     coded = []
     for ids, alphabet, places, last in zip(blocks, alphabets, sums, place % sums.shape[1]):
         gaps = np.diff(alphabet, prepend=0).astype(ID_TYPE)
         deflated = zlib.compress(gaps.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T.tobytes(), 1)
         header = struct.pack(_HEADER, _checksum(ids), len(ids), len(deflated))
-        coded.append(header + deflated + _carried(places[: last + 1]).tobytes())
+        coded.append(header + deflated + _carried(places[: last + 1].astype(np.int64)))
     return coded
 
 
@@ -240,10 +247,10 @@ def _parsed(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
         body = memoryview(block)[struct.calcsize(_HEADER) :]
         planes = np.frombuffer(zlib.decompress(body[:deflated]), np.uint8).reshape(ID_TYPE.itemsize, -1)
         alphabet = np.cumsum(np.ascontiguousarray(planes.T).view(ID_TYPE), dtype=ID_TYPE)
-        digits = np.frombuffer(body[deflated:], ID_TYPE)
+        digits = np.frombuffer(body[deflated:], np.uint8).reshape(-1, len(_BYTE_VALUES)) @ _BYTE_VALUES
     except (struct.error, zlib.error, ValueError) as error:
         raise CorruptBlock(f"unreadable block: {error}") from error
-    if not (0 < len(alphabet) <= length <= MAX_BLOCK_IDS and len(digits)):
+    if not (0 < len(alphabet) <= length <= MAX_BLOCK_IDS and len(digits) > 1):
         raise CorruptBlock("impossible sizes in a block's header")
     return checksum, length, alphabet, digits
 
@@ -252,22 +259,22 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each coded block. Raises ``CorruptBlock`` unless all of them match their checksums."""
     checksums, lengths, alphabets, codes = zip(*map(_parsed, coded))
     mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]))
-    digits, place = np.concatenate(codes), offsets_of(np.array([len(code) for code in codes]))[:-1]
-    value, span = digits[place].astype(np.int64), np.full(len(coded), 1 << _DIGIT_BITS)
+    digits, place = np.concatenate(codes), offsets_of(np.array([len(code) for code in codes]))[:-1] + 1
+    value, span = digits[place - 1].astype(float) * _BASE + digits[place], np.full(len(coded), _BASE**2)
     symbols = np.empty((max(lengths), len(coded)), np.uint16)
     for column in symbols:
-        total = mixer.predict()
-        unit = span // total
+        total = mixer.predict().astype(float)
+        unit = np.floor(span / total)
         # Only a damaged block, or one that has already ended, can point outside the range.
         value = np.minimum(value, unit * total - 1)
-        column[:] = mixer.symbol_at(value // unit)
+        column[:] = mixer.symbol_at((value / unit).astype(np.int32))
         start, width = mixer.accept(column)
         value -= unit * start
         span = unit * width
-        narrow = np.flatnonzero(span < _MIN_RANGE)
-        place[narrow] = following = place[narrow] + 1
-        value[narrow] = value[narrow] << _DIGIT_BITS | digits.take(following, mode="clip")
-        span[narrow] <<= _DIGIT_BITS
+        (narrow,) = (span < _MIN_RANGE).nonzero()
+        place[narrow] = following = place.take(narrow) + 1
+        value[narrow] = value.take(narrow) * _BASE + digits.take(following, mode="clip")
+        span[narrow] = span.take(narrow) * _BASE
 
     rows = _transposed(symbols)
     blocks = [alphabet.take(row[:length]) for alphabet, row, length in zip(alphabets, rows, lengths)]
