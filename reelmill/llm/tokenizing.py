@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from reelmill.llm.texts import list_offsets, offsets_of, positions_in, runs_of_bytes, small_batches, utf8_bytes
 
@@ -25,8 +26,9 @@ _MAY_BEGIN_SPACE = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 _GAPS, _PUNCTUATION = b" \n", b'!"#$%&)*,.:;?'
 
-# A space and Latin letters, whose number of bytes no lower-casing or composing changes.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Latin letters, after a space or not, whose number of bytes no lower-casing or composing changes.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
 
 _PROBE = "It's one of the  2,048 cafés \n in  New York.\nIs it? \t(No, e.g. this.)\n\nYes: it is! "
 
@@ -36,6 +38,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The words of ``text`` as the tokenizer's model gets them."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+
+def _for_plain_words(tokenizer: Tokenizer) -> tuple[Tokenizer, dict[int, str]]:
+    """A tokenizer for plain words, and how to spell their letters for it.
+
+    Where normalising and splitting only respell plain words letter by letter, a table does that and the model runs
+    alone. Otherwise, or if an added token could match among plain words, this is ``tokenizer`` itself.
+    """
+    spelling = {ord(letter): "".join(_model_input(tokenizer, letter)) for letter in _PLAIN_LETTERS}
+    spelling[ord(" ")] = " " + "".join(_model_input(tokenizer, " a")).removesuffix(spelling[ord("a")])
+    spelling[ord("\n")] = " "
+    probe = f" {_PLAIN_LETTERS * 3} {' '.join(_PLAIN_LETTERS)} {' '.join(map(''.join, pairwise(_PLAIN_LETTERS)))}"
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    may_match = any(token.replace(" ", "a").isalpha() for token in added)
+    if may_match or probe.translate(spelling).split(" ")[1:] != _model_input(tokenizer, probe):
+        return tokenizer, {}
+    model_alone = Tokenizer(tokenizer.model)
+    model_alone.pre_tokenizer = CharDelimiterSplit(" ")
+    return model_alone, spelling
+
+
+def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+def _as_bytes(id_lists: pa.Array) -> pa.Array:
+    """Each list as one binary value, which Arrow copies much faster."""
+    buffers = [None, pa.py_buffer(list_offsets(id_lists) * ID_TYPE.itemsize), pa.py_buffer(id_lists.values.to_numpy())]
+    return pa.Array.from_buffers(pa.large_binary(), len(id_lists), buffers)
+
+
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
@@ -60,6 +98,7 @@ class WordwiseTokenizer:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
         self._letter_bytes = np.array([len(token.removeprefix("Ġ").removesuffix(suffix)) for token in tokens])
+        self._plain_tokenizer, self._plain_spelling = _for_plain_words(self._tokenizer)
         self._forget()
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             self._is_gap = self._is_punctuation = _byte_set(b"")
@@ -68,17 +107,19 @@ class WordwiseTokenizer:
         """The ids of all ``texts`` end to end, and the offsets at which each text's ids start and end."""
         data, text_offsets = utf8_bytes(texts)
         places = np.flatnonzero(data[1:-1] <= max(_PUNCTUATION))
-        before, at, after = (data[shift:][places] for shift in range(3))
+        before, at, after = (data[shift:].take(places) for shift in range(3))
         starts_word = self._is_gap.take(at) & self._begins_word.take(after)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:][places] = starts_word | self._is_punctuation.take(at) & self._is_letter.take(before)
+        is_cut[2:][places[starts_word & (at == ord("\n"))]] = True
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), list_offsets(ids)[np.searchsorted(cuts, text_offsets)]
+        _, offsets, ids = self._ids_of(words.dictionary).take(words.indices).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+        return np.frombuffer(ids or b"", ID_TYPE, offsets[-1]), offsets
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
@@ -91,27 +132,27 @@ class WordwiseTokenizer:
         for places, encode in (missing[is_plain], self._encode_joined), (missing[~is_plain], self._encode_each):
             positions[places] = sum(map(len, known)) + np.arange(len(places))
             known.append(words.take(places))
-            ids += [encode(known[-1][start:stop]) for start, stop in runs_of_bytes(known[-1], 1 << 17)]
+            ids += [_as_bytes(encode(known[-1][start:stop])) for start, stop in runs_of_bytes(known[-1], 1 << 17)]
         self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(positions)
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
         """One call for many plain words costs half as much. The tokens' letters tell where each word ends."""
         data, offsets = utf8_bytes(words)
-        ids = self._encode_each(pa.array([data.tobytes().decode()])).flatten()
-        token_ends, word_ends = offsets_of(self._letter_bytes[ids.to_numpy()]), offsets - np.arange(len(offsets))
+        is_spaced = data[offsets[:-1]] == ord(" ")
+        text = np.insert(data, offsets[:-1][~is_spaced], ord("\n")).tobytes().decode()
+        ids = _id_lists(self._plain_tokenizer, [text.translate(self._plain_spelling)]).flatten()
+        token_ends, word_ends = offsets_of(self._letter_bytes[ids.to_numpy()]), offsets - offsets_of(is_spaced)
         bounds = np.searchsorted(token_ends, word_ends)
         if bounds[-1] != len(ids) or not np.array_equal(token_ends[bounds], word_ends):
             return self._encode_each(words)
         return pa.LargeListArray.from_arrays(bounds, ids)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        return _id_lists(self._tokenizer, words.to_numpy(zero_copy_only=False).tolist())
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
 
 class SharedTokenizer:

@@ -44,6 +44,16 @@ def test_wordwise_ids_equal_those_of_whole_texts(monkeypatch, name, prefix):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(plain, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+@pytest.mark.parametrize("added", [[], ["zqa"]])
+def test_plain_words_get_the_same_ids_as_in_whole_texts(name, added):
+    plain, draw = Tokenizer.from_file(tokenizer_file(f"{name}.json")), random.Random(1)
+    plain.add_tokens(added)
+    texts = ["".join(draw.choices("zqaetTÉéßÿÞ×   \n\n.", k=draw.randint(0, 80))) for _ in range(2000)]
+    ids, offsets = WordwiseTokenizer(plain.to_str()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(plain, text) for text in texts]
+
+
 def sample_blocks():
     draw = np.random.default_rng(0)
     second_order = [1, 2]
