@@ -5,7 +5,7 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -58,14 +58,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which lasts until its ``scratch_scope`` or the application ends."""
-    spark = rows.sparkSession
-    scope = _open_scope.get()
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows))
+
+
+def materialize_parts(rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """Several scratch tables from one pass: for each value of the column ``by``, the ``columns`` of its rows.
+
+    Unlike filters on one table, each shows the optimizer its own size.
+    """
+    spark, folder, parts = rows.sparkSession, _write_scratch(rows, by), {}
+    for value, names in columns.items():
+        path, schema = f"{folder}/{by}={value}", StructType([rows.schema[name] for name in names])
+        files.make_folder(spark, path)
+        parts[value] = spark.read.schema(schema).parquet(path)
+    return parts
+
+
+def _write_scratch(rows: DataFrame, partition_column: str | None = None) -> str:
+    spark, scope = rows.sparkSession, _open_scope.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_column)
     if not scope:
         file_system, own_folder = files.resolve(spark, folder)
         file_system.deleteOnExit(own_folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
