@@ -14,6 +14,7 @@ SILVER_LAYOUTS = {
     RATINGS.feed: (
         "user_id bigint, movie_id bigint, epoch_s bigint, rating double, rating_date date, rating_year int",
         "rating_year",
+        ("epoch_s", "user_id", "movie_id"),
     ),
     TAGS.feed: (f"{TAGS.schema}, tag_clean string, tag_time timestamp, tag_year int", "tag_year"),
     LINKS.feed: (LINKS.schema, None),

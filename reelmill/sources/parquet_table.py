@@ -21,12 +21,16 @@ class ParquetTable:
 
     A change is written beside the table, announced by a marker, and then moved in. After a stop, ``read`` shows the
     table as it was or with the whole change, and the next write completes an announced change first.
+
+    With ``clustered_by``, each file of a write holds one range of those columns, so that corrections which lie close
+    together meet few files. The columns after the first split a value that very many rows share.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_column: str | None = None
+    clustered_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The stored rows. What a stopped change has not yet published comes from its staged files."""
@@ -72,11 +76,15 @@ class ParquetTable:
         self._publish()
         files.make_folder(self.spark, self.path)
         keys, stored_rank = list(keys), F.col("_stored")
+        leading = next((F.col(name) for name in self.clustered_by if name in keys), F.lit(0))
         with scratch_scope(self.spark):
-            changes, touched = materialize_measured(changes, partitions=F.collect_set(self._partition))
+            changes, touched = materialize_measured(
+                changes, partitions=F.collect_set(self._partition), lowest=F.min(leading), highest=F.max(leading)
+            )
             stored = self._scan(self.path).where(self._is_in(touched["partitions"]))
             stored = stored.withColumns({FILE: F.col("_metadata.file_name"), "_path": F.col("_metadata.file_path")})
-            rivals = stored.join(changes, keys, "left_semi").select(*keys, FILE, "_path", precedence.alias("_stored"))
+            nearby = stored.where(leading.between(touched["lowest"], touched["highest"]))
+            rivals = nearby.join(changes, keys, "left_semi").select(*keys, FILE, "_path", precedence.alias("_stored"))
             winners, effect = materialize_measured(
                 changes.join(rivals, keys, "left").where(stored_rank.isNull() | (precedence < stored_rank)),
                 n_rows=F.count("*"),
@@ -144,6 +152,9 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(path)
 
     def _write(self, rows: DataFrame, path: str, folders: list[str]) -> None:
-        """Rebalancing gathers a small folder into one file and spreads a large one over many tasks."""
-        writer = (rows.hint("rebalance", *folders) if folders else rows).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=folders or None)
+        """Either shuffle gathers a small folder into few files and spreads a large one over many tasks."""
+        if self.clustered_by:
+            rows = rows.repartitionByRange(*folders, *self.clustered_by)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", folders or None)

@@ -14,7 +14,7 @@ from reelmill.operators.cleaning import clean_ratings
 from reelmill.sources import files
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.schemas import MOVIES, RATINGS
-from reelmill.sources.workspace import cached, materialize, scratch_scope, shared_folder, small_frame
+from reelmill.sources.workspace import cached, materialize, materialize_parts, scratch_scope, shared_folder, small_frame
 from tests.comparison import data_files, rows
 from tests.samples import NEW_YEAR_2018
 
@@ -119,6 +119,22 @@ def test_a_correction_rewrites_only_its_own_file_and_only_once(spark, tmp_path,
     assert [time for name, time in after.items() if time != before[name]] == list(staged_at)
 
 
+def test_corrections_of_one_day_meet_few_files_of_a_large_year(large_spark, tmp_path):
+    lake, hourly = Lake(large_spark, str(tmp_path)), [(hour, 1, 3.0, IN_2018 + 3_600 * hour) for hour in range(8_000)]
+    silver.store(lake, RATINGS, small_frame(large_spark, hourly, RATINGS.schema))
+    before = data_files(Path(lake.silver(RATINGS).path))
+    corrected = [(user, movie, 1.0, epoch_s, 1) for user, movie, _, epoch_s in hourly[2_400:2_424]]
+    deliveries.merge_ratings(lake, small_frame(large_spark, corrected, RATINGS.delivery_schema))
+    assert stored_ratings(lake) == [(n, 1.0, 1) if 2_400 <= n < 2_424 else (n, 3.0, 0) for n in range(8_000)]
+    assert len(before) == 8 and len(before.items() - data_files(Path(lake.silver(RATINGS).path)).items()) <= 2
+
+
+def test_the_ratings_of_one_crowded_second_are_spread_over_files(large_spark, tmp_path):
+    crowd = small_frame(large_spark, [(1, movie, 3.0, IN_2018) for movie in range(4_000)], RATINGS.schema)
+    stored = silver.store(Lake(large_spark, str(tmp_path)), RATINGS, crowd)
+    assert max(count for _, count in stored.groupBy("_metadata.file_name").count().collect()) < 1_000
+
+
 def test_an_earlier_delivery_never_undoes_a_later_one(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     for row in [(1, "Later", "Saga", 2), (1, "Earlier", "Saga", 1), (1, "", "Saga", 3)]:
@@ -172,6 +188,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not path.exists()
 
 
+def test_parts_of_one_pass_have_their_own_files_and_may_be_empty(spark):
+    mixed = small_frame(spark, [("a", 1, None), ("b", None, "x")], "kind string, number int, letter string")
+    parts = materialize_parts(mixed, "kind", {"a": ["number"], "b": ["letter"], "c": ["number"]})
+    assert [rows(part) for part in parts.values()] == [[(1,)], [("x",)], []]
+    assert not set(parts["a"].inputFiles()) & set(parts["b"].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
