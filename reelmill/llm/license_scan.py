@@ -4,9 +4,12 @@ Passages are compared with templates by the cosine of sparse TF-IDF vectors, as
 is a join of each folder's ancestors with the folders that hold a licence file. Only built-in functions are used.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.license_templates import RESERVED, TEMPLATES
@@ -17,43 +20,65 @@ from reelmill.sources.workspace import materialize, small_frame
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_](?:[\w-]|\.\d){1,60})?(?:\.(?:txt|md|rst|lesser))?$"
-LEGAL_WORDS = (
-    "licen",
-    "copyright",
-    "rights",
-    "permi",
-    "distribut",
-    "warrant",
-    "conditions",
-    "software",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "endorse",
-)
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
+LINE_BREAK = r"\r\n?"
+PARAGRAPH_BREAK = r"\n[^a-z0-9\n]*+\n"
+COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:[#*;%!]|//|/\*|--).*+\n?)++"
+ROUNDING_MARGIN = 1e-6
 
 
-def _is_legal(text: Column) -> Column:
-    """Plain substring searches, which are much faster than one regular expression with alternatives."""
-    return F.greatest(*(text.contains(word) for word in LEGAL_WORDS))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may state a licence in a lower-case text: each legal line, all of them as its header, a whole licence file.
+def _terms(words: Column) -> Column:
+    """The ``words`` and their adjacent pairs."""
+    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(F.get(words, i), F.lit(" "), word))
+    return F.concat(words, pairs)
 
-    A notice may stand anywhere, so the header is not cut off after some number of lines.
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _notices(lines: Column, vocabulary: list[str]) -> Column:
+    """One line for each run of ``lines`` in which the templates know at least half the words of every line.
+
+    This sets a wrapped notice apart where no blank line or comment mark does, and joins its paragraphs.
     """
-    lines = F.filter(F.split(text, "[\n\r]"), _is_legal)
-    notices = F.when(_is_legal(text), F.array_append(lines, F.array_join(lines, "\n"))).otherwise(F.array())
-    return F.array_distinct(F.when(is_license_file, F.array_append(notices, text)).otherwise(notices))
+
+    def tally(lead: Column, word: Column) -> Column:
+        return lead + F.when(word.isin(vocabulary), 1).otherwise(-1)
+
+    def kept(line: Column) -> Column:
+        return F.when(F.aggregate(_words(line), F.lit(0), tally) >= 0, line).otherwise("\n")
+
+    return F.array_join(F.transform(lines, kept), " ")
+
+
+def _passages(
+    text: Column, is_license_file: Column, vocabulary: list[str], may_match: Callable[[Column], Column]
+) -> Column:
+    """The lines, paragraphs, comment blocks and notices of a lower-case text, all notices as one, a whole licence file.
+
+    A notice may stand anywhere, so the whole text is read.
+    """
+    plain = F.regexp_replace(text, LINE_BREAK, "\n")
+    lines = F.split(plain, "\n")
+    passages = F.concat(
+        lines,
+        F.split(plain, PARAGRAPH_BREAK),
+        F.regexp_extract_all(plain, F.lit(COMMENT_BLOCK), 0),
+        _once(_notices(lines, vocabulary), lambda notices: F.array_append(F.split(notices, "\n"), notices)),
+        F.when(is_license_file, F.array(plain)).otherwise(F.array()),
+    )
+    return F.filter(F.array_distinct(passages), may_match)
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of (keys, term, tf) over the words of ``passage`` and their adjacent pairs; tf grows logarithmically."""
-    words = passages.select(*keys, F.regexp_extract_all("passage", F.lit(TERM), 0).alias("words"))
-    pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
-    terms = words.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).dropna(subset="term")
+    terms = passages.select(*keys, F.explode(_once(_words(F.col("passage")), _terms)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -61,28 +86,85 @@ def _normalised(weight: Column, keys: Sequence[str]) -> Column:
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
 
 
-def _term_index(templates: DataFrame, n_licenses: int) -> DataFrame:
+def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows of (term, idf, postings). A term weighs more the fewer licences use it."""
-    terms = _term_frequencies(templates, ["template_no", "license"])
+    rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
+    wordings = small_frame(spark, rows, "template_no int, license string, passage string")
+    terms = _term_frequencies(wordings.coalesce(1), ["template_no", "license"])
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weighted = terms.withColumn("idf", 1 + F.log(n_licenses / users))
+    weighted = terms.withColumn("idf", 1 + F.log(len(dict(templates)) / users))
     weighted = weighted.withColumn("template_weight", _normalised(F.col("tf") * F.col("idf"), ["template_no"]))
     postings = F.collect_list(F.struct("template_no", "license", "template_weight"))
     return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+def _key_words(index: Sequence[Row], floor: float) -> list[str]:
+    """Words of which a passage must have one to reach a cosine of ``floor`` with any template.
+
+    A passage without them shares only a template's other terms, so by Cauchy-Schwarz its cosine is at most the
+    length of that rest. Words are let go while every rest stays too short; short ones first, as they tend to be common.
+    """
+    entries = defaultdict(list)
+    for entry in index:
+        for word in set(entry.term.split()):
+            entries[word].append(entry)
+    uses = {entry.term: len(entry.postings) for entry in index}
+    key_words, rests = set(entries), {}
+    for word in sorted(entries, key=lambda word: (len(word), -uses[word], word)):
+        longer = dict(rests)
+        for entry in entries[word]:
+            if key_words.intersection(entry.term.split()) == {word}:
+                for template_no, _, weight in entry.postings:
+                    longer[template_no] = math.hypot(longer.get(template_no, 0), weight)
+        if max(longer.values()) < floor:
+            key_words, rests = key_words - {word}, longer
+    return sorted(key_words)
+
+
+def _cosine_ceiling(terms: Column, index: Sequence[Row]) -> Column:
+    """No template is closer to ``terms`` than this: their cosine if each had its highest weight in any template."""
+    by_term = {entry.term: [entry.idf, max(posting.template_weight for posting in entry.postings)] for entry in index}
+    weights = F.from_json(F.lit(json.dumps(by_term)), "map<string, array<double>>")
+
+    def ceiling(known: Column) -> Column:
+        def weighed(term: Column) -> Column:
+            tf = 1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))
+            return _once(weights[term], lambda pair: F.struct((tf * pair[0]).alias("own"), pair[1].alias("highest")))
+
+        def cosine(shared: Column) -> Column:
+            n_unknown = (F.size(F.array_distinct(terms)) - F.size(shared)).cast("double")
+            product = F.aggregate(shared, F.lit(0.0), lambda total, term: total + term.own * term.highest)
+            squares = F.aggregate(shared, n_unknown, lambda total, term: total + term.own * term.own)
+            return F.try_divide(product, F.sqrt(squares))
+
+        return _once(F.transform(F.array_distinct(known), weighed), cosine)
+
+    return _once(F.filter(terms, lambda term: term.isin(list(by_term))), ceiling)
+
+
+def _candidates(text: Column, is_license_file: Column, index: Sequence[Row], min_similarity: float) -> Column:
+    """The passages of ``text``, without those that provably stay below ``min_similarity`` for every template."""
+    floor = min_similarity - ROUNDING_MARGIN
+    vocabulary, key_words = [entry.term for entry in index if " " not in entry.term], _key_words(index, floor)
+
+    def has_key_word(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(key_words))
+
+    def may_match(words: Column) -> Column:
+        return has_key_word(words) & (_once(_terms(words), lambda terms: _cosine_ceiling(terms, index)) >= floor)
+
+    passages = _passages(text, is_license_file, vocabulary, lambda passage: _once(_words(passage), may_match))
+    return F.when(has_key_word(_words(text)), passages).otherwise(F.array())
+
+
+def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """Rows of (file_no, license, similarity) for files with a passage close to a template.
 
     A word that no template has weighs as little as one that all have, so a holder's name barely lowers a match.
     """
-    rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
-    wordings = small_frame(files.sparkSession, rows, "template_no int, license string, passage string")
-    index = F.broadcast(_term_index(wordings.coalesce(1), len(dict(templates))))
-
     passage = ["file_no", "passage_no"]
     passages = files.select("file_no", F.posexplode("passages").alias("passage_no", "passage"))
-    terms = _term_frequencies(passages.repartition("file_no"), passage).join(index, "term", "left")
+    terms = _term_frequencies(passages.repartition("file_no"), passage).join(F.broadcast(index), "term", "left")
     terms = terms.withColumn("weight", _normalised(F.col("tf") * F.coalesce("idf", F.lit(1.0)), passage))
     cosines = (
         terms.select(*passage, "weight", F.inline("postings"))
@@ -119,6 +201,7 @@ def scan_licenses(
     columns are null. Of several matches the closest wins, then the first by name. A null text states nothing, a
     null path inherits nothing, and repeated rows get equal results. ``templates`` are pairs of licence and wording.
     """
+    index = _term_index(files.sparkSession, templates)
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     named = files.select("doc_id", "path", parts.alias("parts"), F.lower("text").alias("text"))
     is_license_file = F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
@@ -129,10 +212,10 @@ def scan_licenses(
             "path",
             F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            _candidates(F.col("text"), is_license_file, index.collect(), min_similarity).alias("passages"),
         )
     )
-    matches = _best_matches(scanned, templates, min_similarity)
+    matches = _best_matches(scanned, index, min_similarity)
     matched = materialize(scanned.drop("passages").join(matches, "file_no", "left"))
 
     states_own = F.col("license").isNotNull()

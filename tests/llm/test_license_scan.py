@@ -1,10 +1,12 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
 
+from reelmill.llm import license_scan
 from reelmill.llm.license_scan import scan_licenses
 from reelmill.llm.license_templates import RESERVED, TEMPLATES
 from reelmill.sources.workspace import small_frame
@@ -69,5 +71,54 @@ def test_similarity_is_the_tf_idf_cosine_and_the_root_covers_all(spark):
     assert rows(found) == 2 * [("A", pytest.approx(cosine))]
 
 
+def test_every_template_is_found_as_a_header(spark):
+    # The code and the prose around the notices are made up for the test.
+    layouts = [
+        lambda text: f"{text}\n\nimport widgets\n",
+        lambda text: f"{as_comment(text)}\nimport widgets\n".replace("\n", "\r\n"),
+        lambda text: "/*\n" + "\n\n".join(textwrap.wrap(text, 60)) + "\n*/\nint count;",
+        lambda text: "\n".join(["Otters swim.", *textwrap.wrap(text, 24, break_long_words=False), "Herons wait."]),
+    ]
+    found = scanned(spark, [("x.py", layout(text)) for _, text in TEMPLATES for layout in layouts])
+    expected = [(name, "header", pytest.approx(1)) for name, _ in TEMPLATES for _ in layouts]
+    assert [row[2:5] for row in rows(found)] == expected
+
+
+def test_hyphenated_and_wrapped_notices_beat_the_inherited_licence(spark):
+    grant = (
+        "# This program is free software: you can redistribute it and/or\n"
+        "# modify it under the terms of the GNU {}General Public\n"
+        "# License as published by the Free Software Foundation, either\n"
+        "# version 3 of the License, or (at your option) any later version.\n"
+    )
+    notices = {
+        "CC-BY-NC-4.0": "Released under CC-BY-NC 4.0.",
+        "GPL-3.0": grant.format(""),
+        "LGPL-3.0": grant.format("Lesser "),
+        "AGPL-3.0": grant.format("Affero "),
+    }
+    found = scanned(spark, [("LICENSE", FULL_TEXT["MIT"]), *(("x.py", text) for text in notices.values())])
+    assert [row[2] for row in rows(found)] == ["MIT", *notices]
+
+
+def test_given_templates_need_no_legal_word(spark):
+    found = scanned(spark, [("x.py", "# Do as you please.")], templates=[("A", "do as you please"), ("B", "hands off")])
+    assert rows(found.select("license", "origin")) == [("A", "header")]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
+def test_the_prefilter_rejects_no_passage_that_matches(spark, monkeypatch, min_similarity):
+    chance, files = random.Random(2), []
+    for _, text in 5 * TEMPLATES:
+        share = chance.random()
+        files.append(("x.py", " ".join(word for word in text.split() if chance.random() < share)))
+        files.append(("x.py", " ".join(word for word in text.split() if len(word) < 12 * share)))
+    filtered = rows(scanned(spark, files, min_similarity=min_similarity))
+    candidates = license_scan._candidates
+    monkeypatch.setattr(license_scan, "_candidates", lambda *given: candidates(*given[:-1], min_similarity=0))
+    assert filtered == rows(scanned(spark, files, min_similarity=min_similarity))
+    assert {row[3] for row in filtered} == {"header", None}
+
+
 def test_no_files_give_no_rows(spark):
     assert rows(scanned(spark, [])) == []
