@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.linear import NotConverged
 from reelmill.recommend import equations, evaluation, fold_in, serving
+from reelmill.recommend.blocks import Layout, unpacked
 from reelmill.recommend.model import FactorModel, Settings
 from reelmill.recommend.splits import holdout_split, is_training, random_split
 from reelmill.recommend.training import TrainingSet, start_vector, train
@@ -78,7 +79,12 @@ def plain_half_step(votes: pd.DataFrame, side: str, other: str, others: dict, se
 
 @pytest.mark.parametrize(
     ("settings", "ratings_per_block"),
-    [(Settings(n_factors=5), None), (Settings(n_factors=5), 400), (evaluation.WHO_RATES_WHAT, 400)],
+    [
+        (Settings(n_factors=5), None),
+        (Settings(n_factors=5), 400),
+        (evaluation.WHO_RATES_WHAT, 400),
+        (evaluation.WHO_RATES_WHAT, 130),
+    ],
 )
 def test_the_model_is_that_of_plain_als_however_large_a_user_or_movie_is(spark, settings, ratings_per_block):
     chance = np.random.default_rng(2)
@@ -98,6 +104,28 @@ def test_the_model_is_that_of_plain_als_however_large_a_user_or_movie_is(spark,
         np.testing.assert_allclose(np.stack(found.factors), list(wanted.values()), atol=1e-4)
 
 
+def test_a_second_fit_does_not_read_the_ratings_again(spark, ratings):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    examples = TrainingSet(ratings.mapInArrow(counted, ratings.schema))
+    examples.fit(Settings(iterations=1))
+    after_first = n_read.value
+    examples.fit(Settings(n_factors=5, iterations=1))
+    assert n_read.value == after_first > 0
+
+
+def test_more_blocks_do_not_make_a_vector_travel_more_often(spark, ratings):
+    n_cores = spark.sparkContext.defaultParallelism
+    blocks = Layout(ratings, ratings.count() // (3 * n_cores)).shards["user_id"].values().collect()
+    n_sent = sum(len(unpacked(route, np.int32)) for block in blocks for route in block.routes)
+    assert len(blocks) > 2 * n_cores and n_sent <= n_cores * (N_USERS + len(blocks))
+
+
 def test_the_solver_is_exact_on_nearly_dependent_columns_or_else_raises(monkeypatch):
     chance = np.random.default_rng(3)
     rated = chance.normal(size=(200, 3, 8))
