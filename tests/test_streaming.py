@@ -172,6 +172,14 @@ def test_drift_in_the_first_batch_after_training_is_noticed(places):
     assert 0.5 < job.health(0).usual_rmse < 0.7 and job.health(1).model_batch == 1
 
 
+def test_corrected_votes_refit_their_users_but_are_no_drift(places):
+    job, first = RecommenderRefresh(*places), votes(range(200), 0, liked_parity=0)
+    deliver(job, first)
+    deliver(job, [(user, movie, 6 - rating, epoch_s) for user, movie, rating, epoch_s in first[:500:10]])
+    assert (job.health(1).model_batch, job.health(1).n_since) == (0, 50)
+    assert set(frame(job.result().where("refreshed_batch = 1")).user_id) == set(range(50))
+
+
 def test_drift_adds_up_over_batches_of_ten_votes(places):
     job = RecommenderRefresh(*places)
     deliver(job, votes(range(200), 0, liked_parity=0))
