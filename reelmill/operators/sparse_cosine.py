@@ -1,49 +1,61 @@
-"""Near neighbours of sparse non-negative vectors, with a proven share of the best possible cosines.
+"""The nearest neighbours of sparse non-negative vectors, without ever storing or shuffling their pairs.
 
-Pairing all vectors that share a term is quadratic in the common terms. Instead, each term has a *shelf* with the
-vectors in which it is strongest. The shelves reveal a part of each cosine, and the strongest weights left off them
-limit what the rest can add. That puts each vector's best cosines between a lower and an upper bound. Shelves are
-widened for the vectors whose bounds are too far apart, until the lower bounds of all reach the wanted share of the
-upper ones. Shelves that hold every vector leave no gap, so this always ends.
+A few common terms make nearly all vectors overlap, so that no bound rules out many pairs. The vectors are therefore
+dealt into groups of bounded size, and each *tile*, one group against another, is multiplied inside one task: common
+terms as dense matrices, rare ones through their postings. Only the best ``k`` of each vector leave a tile.
+The arithmetic is quadratic in the number of vectors; the memory of a task is not affected by it.
 """
 
-import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup, stacked
+from reelmill.operators.joins import every_share, lookup, share_of
 from reelmill.operators.ranking import top_k
-from reelmill.sources.workspace import materialize, materialize_measured
+from reelmill.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
+CELLS_PER_GROUP = 1_000_000
+FEWEST_CELLS_PER_GROUP = 20_000
+VECTORS_AT_ONCE = 64
+OTHERS_AT_ONCE = 4_096
+# A term is common if one vector in so many has it.
+COMMON_ONE_IN = 20
+SINGLE_PRECISION_QUALITY = 0.99
 
-WIDENING = 8
 
-
-def sparse_neighbours(cells: DataFrame, k: int, min_quality: float = 0.9) -> DataFrame:
+def sparse_neighbours(
+    cells: DataFrame, k: int, min_quality: float = 0.9, cells_per_group: int = CELLS_PER_GROUP
+) -> DataFrame:
     """Rows of (id, other_id, cosine, rank_no) for ``cells`` (id, term, weight), one row per id and term.
 
-    Cosines are exact and above 0. They add up to at least ``min_quality`` times those of the true ``k`` best.
+    Cosines are exact and above 0. They add up to at least ``min_quality`` times those of the true ``k`` best: only
+    rounding can displace a neighbour, and the faster single precision chooses them if ``min_quality`` allows it.
     """
-    postings = searching = _postings(cells.where(F.col("weight") > 0))
-    chosen, settled_margin, width = [], 0.0, k
-    while True:
-        width *= WIDENING
-        margin = F.col("at_least") - min_quality * F.col("at_most")
-        is_settled = margin >= -1e-9
-        bounds, measured = materialize_measured(
-            _bounds(searching, postings, width, k),
-            settled=F.zeroifnull(F.sum(F.when(is_settled, margin))),
-            open=F.sum(F.when(~is_settled, margin)),
-        )
-        settled_margin += measured["settled"]
-        log.info("shelves of %d vectors: %.1f to spare, %s missing", width, settled_margin, measured["open"])
-        if measured["open"] is None or settled_margin + measured["open"] >= 0:
-            pairs = stacked(*chosen, bounds).select("id", F.explode("others").alias("other_id"))
-            return top_k(_with_cosines(pairs, postings), ["id"], [F.desc("cosine"), "other_id"], k)
-        chosen.append(bounds.where(is_settled))
-        searching = materialize(lookup(searching, bounds.where(~is_settled).select("id"), "id", "left_semi"))
+    postings = _postings(cells.where(F.col("weight") > 0))
+    n_cells, n_cores = postings.count(), cells.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.ceil(math.sqrt(2 * n_cores)), n_cells // FEWEST_CELLS_PER_GROUP + 1)
+    n_groups = max(to_fill_cores, math.ceil(n_cells / cells_per_group))
+    precision = np.float32 if min_quality <= SINGLE_PRECISION_QUALITY else np.float64
+
+    def by_tile(tile: Column) -> GroupedData:
+        """Columns are renamed to themselves, or Spark could not tell the two related sides apart."""
+        side = postings.withColumn("met", every_share(F.lit(n_groups))).withColumn("tile", tile).drop("met")
+        return side.toDF(*side.columns).repartitionById(n_groups**2, "tile").groupBy("tile")
+
+    own, met, id_type = share_of(n_groups, "id"), F.col("met"), cells.schema["id"].dataType.simpleString()
+    tiles = by_tile(own * n_groups + met).cogroup(by_tile(met * n_groups + own))
+    found = tiles.applyInArrow(
+        lambda vectors, others: _best_of_tile(vectors, others, k, precision),
+        f"id {id_type}, other_id {id_type}, score double",
+    )
+    pairs = materialize(top_k(found, ["id"], [F.desc("score"), "other_id"], k).select("id", "other_id"))
+    return top_k(_with_cosines(pairs, postings), ["id"], [F.desc("cosine"), "other_id"], k)
 
 
 def _postings(cells: DataFrame) -> DataFrame:
@@ -55,43 +67,80 @@ def _postings(cells: DataFrame) -> DataFrame:
     return materialize(scaled.select("id", "term", (F.col("weight") / F.col("length")).alias("weight")))
 
 
-def _bounds(searching: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
-    """Rows of (id, others, at_least, at_most): the best ``k`` on the shelves, and limits to the true best's sum."""
-    ranked = materialize(top_k(postings, ["term"], [F.desc("weight"), "id"], width + 1))
-    shelves = ranked.where(F.col("rank_no") <= width).select("id", "term", "weight").toDF("other_id", "term", "y")
-    left_off = ranked.where(F.col("rank_no") > width).select("term", F.col("weight").alias("next_y"))
-    searching = materialize(lookup(searching, left_off, "term", "left"))
-
-    x, y, next_y = F.col("weight"), F.col("y"), F.col("next_y")
-    reach, mass = F.zeroifnull(F.sum(x * next_y)), F.zeroifnull(F.sum(F.when(next_y.isNotNull(), x * x)))
-    hidden = materialize(searching.groupBy("id").agg(reach.alias("reach"), mass.alias("mass")))
-    glimpses = (
-        lookup(searching, shelves, "term")
-        .where(F.col("id") != F.col("other_id"))
-        .groupBy("id", "other_id")
-        .agg(F.sum(x * y).alias("seen"), reach.alias("reached"), mass.alias("xx"), F.sum(y * y).alias("yy"))
-    )
-    rest = _most_hidden(F.col("reach") - F.col("reached"), F.col("mass") - F.col("xx"), 1 - F.col("yy"))
-    glimpses = lookup(materialize(glimpses), hidden, "id").withColumn("possible", F.col("seen") + rest)
-
-    best_seen = top_k(glimpses.select("id", "other_id", "seen"), ["id"], [F.desc("seen"), "other_id"], k)
-    strangers = F.explode(F.array_repeat(_most_hidden(F.col("reach"), F.col("mass"), F.lit(1.0)), k))
-    rivals = glimpses.select("id", "possible").union(hidden.select("id", strangers))
-    return (
-        stacked(best_seen, top_k(rivals, ["id"], [F.desc("possible")], k))
-        .groupBy("id")
-        .agg(
-            F.collect_list("other_id").alias("others"),
-            F.zeroifnull(F.sum("seen")).alias("at_least"),
-            F.sum("possible").alias("at_most"),
-        )
-    )
-
-
-def _most_hidden(reach: Column, own_mass: Column, other_mass: Column) -> Column:
-    """What terms off the shelves can add to a cosine: by their strongest weights, and by Cauchy-Schwarz."""
-    zero = F.lit(0.0)
-    return F.least(F.greatest(reach, zero), F.sqrt(F.greatest(own_mass, zero) * F.greatest(other_mass, zero)))
+@dataclass(frozen=True)
+class _Matrix:
+    """The cells of ``n_rows`` vectors, sorted by row."""
+
+    n_rows: int
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table, ids: pa.Array, vocabulary: pa.Array, precision: type) -> "_Matrix":
+        rows, terms = pc.index_in(cells["id"], ids).to_numpy(), pc.index_in(cells["term"], vocabulary).to_numpy()
+        order = np.argsort(rows.astype(np.int64) << 32 | terms)
+        return cls(len(ids), rows[order], terms[order], cells["weight"].to_numpy()[order].astype(precision))
+
+    def slices(self, n_rows: int) -> Iterator[tuple[int, "_Matrix"]]:
+        firsts = range(0, self.n_rows, n_rows)
+        bounds = np.searchsorted(self.rows, [*firsts, self.n_rows])
+        for at, own in zip(firsts, map(slice, bounds, bounds[1:])):
+            yield at, _Matrix(min(n_rows, self.n_rows - at), self.rows[own] - at, self.terms[own], self.weights[own])
+
+
+class _TermIndex:
+    """Some vectors, ready to be multiplied: a dense matrix of their common terms, and postings of the rest."""
+
+    def __init__(self, vectors: _Matrix, n_terms: int) -> None:
+        counts = np.bincount(vectors.terms, minlength=n_terms)
+        is_common = counts * COMMON_ONE_IN >= vectors.n_rows
+        self._columns, self._n_common = np.where(is_common, is_common.cumsum() - 1, -1), is_common.sum()
+        self._common = self._common_part(vectors).T
+        self._lengths = np.where(is_common, 0, counts)
+        self._ends = self._lengths.cumsum()
+        rare = np.flatnonzero(~is_common[vectors.terms])
+        rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
+        self._rows, self._weights = vectors.rows[rare].astype(np.intp), vectors.weights[rare]
+
+    def products(self, vectors: _Matrix) -> np.ndarray:
+        """One row per vector, with its dot product with each indexed one."""
+        scores, lengths = self._common_part(vectors) @ self._common, self._lengths[vectors.terms]
+        postings = np.repeat(self._ends[vectors.terms] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        places = np.repeat(vectors.rows.astype(np.intp) * scores.shape[1], lengths) + self._rows[postings]
+        np.add.at(scores.reshape(-1), places, np.repeat(vectors.weights, lengths) * self._weights[postings])
+        return scores
+
+    def _common_part(self, vectors: _Matrix) -> np.ndarray:
+        part, columns = np.zeros((vectors.n_rows, self._n_common), vectors.weights.dtype), self._columns[vectors.terms]
+        part[vectors.rows[columns >= 0], columns[columns >= 0]] = vectors.weights[columns >= 0]
+        return part
+
+
+def _best_of_tile(cells: pa.Table, other_cells: pa.Table, k: int, precision: type) -> pa.Table:
+    """Each vector's ``k`` best others with a ``score`` above 0; ties go to the smaller id."""
+    ids, other_ids = (side["id"].unique().sort() for side in (cells, other_cells))
+    vocabulary = other_cells["term"].unique().sort()
+    vectors = _Matrix.of(cells.filter(pc.is_in(cells["term"], vocabulary)), ids, vocabulary, precision)
+    parts, itself = list(vectors.slices(VECTORS_AT_ONCE)), pc.index_in(ids, other_ids).fill_null(-1).to_numpy()
+
+    # The first k columns hold the best so far, and the last k those of the others at hand.
+    best, best_scores = np.zeros((len(ids), 2 * k), np.int32), np.zeros((len(ids), 2 * k), precision)
+    for other_at, others in _Matrix.of(other_cells, other_ids, vocabulary, precision).slices(OTHERS_AT_ONCE):
+        index, is_among = _TermIndex(others, len(vocabulary)), itself // OTHERS_AT_ONCE == other_at // OTHERS_AT_ONCE
+        for at, part in parts:
+            scores, rows, own = index.products(part), np.arange(part.n_rows), slice(at, at + part.n_rows)
+            scores[is_among[own], itself[own][is_among[own]] - other_at] = 0
+            for place in range(k, 2 * k):
+                columns = scores.argmax(axis=1)
+                best[own, place], best_scores[own, place] = other_at + columns, scores[rows, columns]
+                scores[rows, columns] = 0
+        order = np.argsort(-best_scores, axis=1, kind="stable")
+        best, best_scores = np.take_along_axis(best, order, 1), np.take_along_axis(best_scores, order, 1)
+
+    rows, places = np.nonzero(best_scores[:, :k])
+    scores = best_scores[rows, places].astype(float)
+    return pa.table({"id": ids.take(rows), "other_id": other_ids.take(best[rows, places]), "score": scores})
 
 
 def _with_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:
