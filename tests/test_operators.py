@@ -214,6 +214,23 @@ def test_highest_dot_products_are_exact_on_any_number_of_pages(spark, items_per_
     assert_top_k(found, np.where(is_excluded, -np.inf, scores), 5)
 
 
+def test_excluded_pairs_of_unvisited_pages_are_not_gathered(spark, monkeypatch):
+    n_gathered, per_page = [], vector_search._per_page
+
+    def counted(excluded: DataFrame) -> DataFrame:
+        n_gathered.append(excluded.count())
+        return per_page(excluded)
+
+    monkeypatch.setattr(vector_search, "_per_page", counted)
+    queries, items = np.ones((4, 2)), np.outer(np.arange(100, 0, -1), np.ones(2))
+    is_excluded = np.tile(np.arange(100) % 2 == 0, (4, 1))
+    excluded = small_frame(spark, np.argwhere(is_excluded).tolist(), "query_id bigint, item_id bigint")
+    tables = vector_table(spark, queries, "query_id"), vector_table(spark, items, "item_id")
+    found = highest_dot_products(*tables, 2, 3, excluded, items_per_page=10)
+    assert_top_k(found, np.where(is_excluded, -np.inf, queries @ items.T), 3)
+    assert sum(n_gathered) == is_excluded[:, :10].sum()
+
+
 def test_queries_without_any_item_get_no_rows(spark):
     queries, items = vector_table(spark, np.ones((2, 3)), "query_id"), vector_table(spark, np.ones((0, 3)), "item_id")
     assert rows(highest_dot_products(queries, items, 3, 5)) == []
