@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.analytics.movies import per_genre
 from reelmill.functions.calendar import utc_month
 from reelmill.functions.ratings import is_positive
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, lookup_in_portions
 from reelmill.operators.ranking import top_k
 from reelmill.operators.sequences import with_history
 from reelmill.sources.schemas import RATING_KEY, USER_MOVIE
@@ -17,7 +17,7 @@ def rating_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's activity and mean, next to ``crowd_mean``: what everybody gave the same movies."""
     movie_means = materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     return (
-        lookup(ratings, movie_means, "movie_id", spread_by=RATING_KEY)
+        lookup_in_portions(ratings, movie_means, "movie_id", spread_by=RATING_KEY)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_ratings"),

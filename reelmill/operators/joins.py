@@ -4,6 +4,7 @@ Throughout the library, a *share* is one value of a salt: the rows of a hot key
 whatever they must meet is copied to each share.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -12,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.session import task_count
+from reelmill.sources.workspace import materialize
 
 HOT_KEYS = 10_000
 ROWS_PER_SHARE = 10_000
 ROWS_PER_PROBE = 100
+ROWS_PER_PORTION = 500_000
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -58,6 +61,19 @@ def lookup(
     return salted_join(facts, dimension, keys, how, spread_by or exact_columns)
 
 
+def lookup_in_portions(facts: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` that gives each task about ``ROWS_PER_PORTION`` facts at most, however many there are.
+
+    Spark sizes a task by the compressed bytes that it reads. That is too generous if the joined rows are then
+    multiplied and grouped by keys that seldom repeat within the task, since it keeps every group in memory.
+    """
+    facts = materialize(facts)
+    n_tasks = max(math.ceil(facts.count() / ROWS_PER_PORTION), facts.sparkSession.sparkContext.defaultParallelism)
+    if fits_broadcast(dimension):
+        return facts.repartition(n_tasks, *spread_by).join(F.broadcast(dimension), on)
+    return salted_join(facts, dimension, [on], "inner", spread_by, n_tasks=n_tasks)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -65,11 +81,13 @@ def salted_join(
     how: str,
     spread_by: Sequence[str],
     rows_per_share: int = ROWS_PER_SHARE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the facts of each frequent key over several tasks, and copies only its dimension rows.
 
     Frequencies are estimated from one fact in ``ROWS_PER_PROBE``, and the ``HOT_KEYS`` highest are broadcast. They
-    decide where a row is joined, never whether: a key that is not on the list joins unsalted.
+    decide where a row is joined, never whether: a key that is not on the list joins unsalted. Without ``n_tasks``,
+    Spark chooses how many tasks join.
     """
     hot_keys = F.broadcast(
         facts.where(share_of(ROWS_PER_PROBE, *spread_by) == 0)
@@ -82,4 +100,6 @@ def salted_join(
     n_shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(4 * task_count(facts.sparkSession)))
     dealt = facts.join(hot_keys, keys, "left").withColumn("_share", share_of(n_shares, *spread_by))
     copied = dimension.join(hot_keys, keys, "left").withColumn("_share", every_share(n_shares))
+    if n_tasks:
+        dealt, copied = (side.repartition(n_tasks, *keys, "_share") for side in (dealt, copied))
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
