@@ -7,7 +7,7 @@ from reelmill.analytics.rankings import top_rated, vote_totals
 from reelmill.functions.calendar import DAY_S, date_of_day, period_no, utc_month
 from reelmill.functions.ratings import WHOLE_STARS, is_positive
 from reelmill.functions.text import genre_list
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, lookup_in_portions
 from reelmill.operators.sequences import with_history
 from reelmill.sources.schemas import RATING_KEY
 
@@ -17,7 +17,7 @@ BURST_VOTES = 10
 def per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating once per ``genre`` of its movie; ratings of uncatalogued movies drop out."""
     genres = movies.select("movie_id", genre_list().alias("genre"))
-    return lookup(ratings, genres, "movie_id", spread_by=RATING_KEY).withColumn("genre", F.explode("genre"))
+    return lookup_in_portions(ratings, genres, "movie_id", spread_by=RATING_KEY).withColumn("genre", F.explode("genre"))
 
 
 def overview(movies: DataFrame, ratings: DataFrame, tags: DataFrame, links: DataFrame) -> DataFrame:

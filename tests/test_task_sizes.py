@@ -39,3 +39,7 @@ def session(request, spark) -> SparkSession:
 
 def test_rating_profiles_are_grouped_in_portions(session, monkeypatch):
     assert largest_grouping_task(session, monkeypatch, lambda ratings, _: users.rating_profiles(ratings)) < 2 * PORTION
+
+
+def test_genre_trends_are_grouped_in_portions(session, monkeypatch):
+    assert largest_grouping_task(session, monkeypatch, movies.genre_year_trends) < 2 * PORTION
