@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.functions.text import genre_list
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, lookup_in_portions
 from reelmill.operators.ranking import numbered
 from reelmill.sources.schemas import RATING_KEY
 from reelmill.sources.workspace import materialize, materialize_measured
@@ -19,7 +19,7 @@ def genre_mixes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre, the ratings in it (``n_in_genre``), and those that it is the movie's first genre of."""
     genres = movies.select("movie_id", genre_list().alias("genres"))
     return (
-        lookup(ratings, genres, "movie_id", spread_by=RATING_KEY)
+        lookup_in_portions(ratings.select(*RATING_KEY), genres, "movie_id", spread_by=RATING_KEY)
         .select("user_id", F.posexplode("genres").alias("place", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n_in_genre"), F.count_if(F.col("place") == 0).alias("n_as_first"))

@@ -43,3 +43,7 @@ def test_rating_profiles_are_grouped_in_portions(session, monkeypatch):
 
 def test_genre_trends_are_grouped_in_portions(session, monkeypatch):
     assert largest_grouping_task(session, monkeypatch, movies.genre_year_trends) < 2 * PORTION
+
+
+def test_genre_mixes_are_grouped_in_portions(session, monkeypatch):
+    assert largest_grouping_task(session, monkeypatch, segments.genre_mixes) < 2 * PORTION
