@@ -47,3 +47,7 @@ def test_genre_trends_are_grouped_in_portions(session, monkeypatch):
 
 def test_genre_mixes_are_grouped_in_portions(session, monkeypatch):
     assert largest_grouping_task(session, monkeypatch, segments.genre_mixes) < 2 * PORTION
+
+
+def test_favourite_genres_are_grouped_in_portions(session, monkeypatch):
+    assert largest_grouping_task(session, monkeypatch, users.favourite_genres) < 2 * PORTION
