@@ -161,6 +161,7 @@ def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) ->
     """Rows of (file_no, license, similarity) for files with a passage close to a template.
 
     A word that no template has weighs as little as one that all have, so a holder's name barely lowers a match.
+    One shared word is no match unless it is the whole template: "mit" is also German for "with".
     """
     passage = ["file_no", "passage_no"]
     passages = files.select("file_no", F.posexplode("passages").alias("passage_no", "passage"))
@@ -169,8 +170,11 @@ def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) ->
     cosines = (
         terms.select(*passage, "weight", F.inline("postings"))
         .groupBy(*passage, "template_no", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(
+            F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"),
+            ((F.count("*") == 1) & (F.max("template_weight") < 1 - ROUNDING_MARGIN)).alias("is_stray_word"),
+        )
+        .where((F.col("similarity") >= min_similarity) & ~F.col("is_stray_word"))
     )
     return first_per_key(cosines, ["file_no"], _best_first()).select("file_no", "license", "similarity")
 

@@ -106,6 +106,11 @@ def test_given_templates_need_no_legal_word(spark):
     assert rows(found.select("license", "origin")) == [("A", "header")]
 
 
+def test_one_word_of_a_longer_template_is_no_notice(spark):
+    found = scanned(spark, [("a.txt", "Kommst du\nmit?"), ("b.txt", "Mit und."), ("c.txt", "License: MIT")])
+    assert [row[2] for row in rows(found)] == [None, None, "MIT"]
+
+
 @pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
 def test_the_prefilter_rejects_no_passage_that_matches(spark, monkeypatch, min_similarity):
     chance, files = random.Random(2), []
