@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.linear import NotConverged
 from reelmill.recommend import equations, evaluation, fold_in, serving
-from reelmill.recommend.blocks import Layout, unpacked
+from reelmill.recommend.blocks import Layout, Received, packed, unpacked
 from reelmill.recommend.model import FactorModel, Settings
 from reelmill.recommend.splits import holdout_split, is_training, random_split
 from reelmill.recommend.training import TrainingSet, start_vector, train
@@ -165,3 +165,12 @@ def test_a_half_written_model_cannot_be_loaded(spark, model, tmp_path):
 def test_the_random_split_depends_on_the_seed_but_not_on_partitions(ratings):
     assert_same_table(random_split(ratings.repartition(5)).toArrow(), random_split(ratings).toArrow())
     assert rows(random_split(ratings, seed=1)) != rows(random_split(ratings))
+
+
+def test_the_vectors_sent_to_a_large_shard_do_not_pile_up_in_memory(monkeypatch):
+    monkeypatch.setattr("reelmill.recommend.blocks.RECEIVED_BYTES_IN_MEMORY", 10_000)
+    vectors, received = np.random.default_rng(1).random((20, 1_000), np.float32), Received(np.float32)
+    assert [received.add(packed(parcel)) for parcel in vectors] == list(range(0, 20_000, 1_000))
+    numbers = received.numbers()
+    assert isinstance(numbers.base, np.memmap) and numbers.flags.writeable
+    np.testing.assert_array_equal(numbers, vectors.ravel())
