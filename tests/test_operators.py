@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from reelmill.operators.set_similarity import similar_sets
 from reelmill.operators.sparse_cosine import sparse_neighbours
 from reelmill.operators.unseen import first_unseen
 from reelmill.operators.vector_search import highest_dot_products, nearest_by_cosine
-from reelmill.sources.workspace import materialize, small_frame
+from reelmill.sources.workspace import materialize, scratch_scope, small_frame
 from tests.comparison import assert_same_table, components, frame, rows
 from tests.samples import LARGEST_ID, SMALLEST_ID
 
@@ -257,3 +258,10 @@ def test_sixteen_times_the_pages_cost_a_cosine_query_under_four_times_the_visits
         nearest_by_cosine(vector_table(spark, items, "item_id"), 10, 5, items_per_page=200)
         per_query.append(sum(n_visits[-2:]) / len(items))
     assert per_query[1] < 4 * per_query[0], per_query
+
+
+def test_a_cosine_search_stores_no_copy_of_a_vector_per_visit(spark):
+    items = vector_table(spark, np.random.default_rng(7).random((300, 6)), "item_id")
+    with scratch_scope(spark) as scope:
+        assert nearest_by_cosine(items, 6, 5, items_per_page=25).count() == 5 * 300
+        assert max(spark.read.parquet(str(table)).count() for table in Path(scope).iterdir()) == 300
