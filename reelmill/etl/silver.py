@@ -11,9 +11,10 @@ from reelmill.analytics import quality
 from reelmill.etl.lake import Lake
 from reelmill.functions import validity
 from reelmill.operators import cleaning
+from reelmill.operators.joins import ROWS_PER_PROBE, ROWS_PER_SHARE
 from reelmill.operators.measuring import measured_during
 from reelmill.session import concurrently
-from reelmill.sources.schemas import EXPORTS, LINKS, MOVIES, RATINGS, TAGS, Export
+from reelmill.sources.schemas import EXPORTS, LINKS, MOVIES, RATING_KEY, RATINGS, TAGS, Export
 from reelmill.sources.workspace import small_frame
 
 # The figures of one table's cleaning by name, plain enough to be kept in the run journal.
@@ -34,7 +35,23 @@ VALIDITY_RULES = {
 
 
 def store(lake: Lake, export: Export, raw: DataFrame) -> DataFrame:
-    """Clean one raw table, replace its silver table, and return the stored rows."""
+    """Clean one raw table, replace its silver table, and return the stored rows.
+
+    Ratings are read several times, to be cleaned in the same shuffle that lays them out by time. If a sample shows a
+    key with very many copies, a shuffle of its own folds those first, since they would all meet in one task.
+    """
+    if export is RATINGS:
+        valid = raw.where(validity.is_valid_rating()).select(*RATINGS.columns)
+        probes = valid.sample(1 / ROWS_PER_PROBE, seed=0).groupBy(*RATING_KEY).count()
+        n_probes, most_alike = probes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        if most_alike * ROWS_PER_PROBE <= ROWS_PER_SHARE:
+            table = lake.silver(export)
+            table.overwrite_reduced(valid, n_probes * ROWS_PER_PROBE, cleaning.clean_ratings)
+            return table.read()
+    return _store_in_one_pass(lake, export, raw)
+
+
+def _store_in_one_pass(lake: Lake, export: Export, raw: DataFrame) -> DataFrame:
     table = lake.silver(export)
     table.overwrite(CLEANERS[export.table](raw))
     return table.read()
@@ -57,7 +74,7 @@ def store_accounted(lake: Lake, export: Export, raw: DataFrame) -> Account:
     measures = {"rows_before": F.count("*"), "rows_invalid": F.count_if(~VALIDITY_RULES[export.table]())}
     if export is RATINGS:
         measures |= quality.rating_measures()
-    account = measured_during(partial(store, lake, export), raw, measures)
+    account = measured_during(partial(_store_in_one_pass, lake, export), raw, measures)
     rows_after = lake.silver(export).read().count()
     rows_duplicate = account["rows_before"] - account["rows_invalid"] - rows_after
     return account | {"table_name": export.table, "rows_duplicate": rows_duplicate, "rows_after": rows_after}

@@ -1,8 +1,9 @@
 """A plain Parquet table, optionally partitioned by one column, that can be merged into safely."""
 
 import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,6 +14,7 @@ from reelmill.sources.workspace import materialize_measured, scratch_scope, smal
 
 FILE = "replaces"
 NO_FILE = "none"
+ROWS_PER_RANGE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,16 @@ class ParquetTable:
         self._publish()
         self._write(rows, self.path, self._folders)
 
+    def overwrite_reduced(self, rows: DataFrame, n_rows: int, reduced: Callable[[DataFrame], DataFrame]) -> None:
+        """``overwrite(reduced(rows))`` in one shuffle, where ``reduced`` groups about ``n_rows`` by ``clustered_by``.
+
+        The ranges are made first, and a task reduces the one that it writes.
+        """
+        self._publish()
+        n_ranges = math.ceil(n_rows / ROWS_PER_RANGE)
+        count = [n_ranges] if n_ranges > self.spark.sparkContext.defaultParallelism else []
+        self._write_as_dealt(reduced(rows.repartitionByRange(*count, *self.clustered_by)), self.path, self._folders)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Spark's own append would also commit whatever a killed append had left behind."""
         self._publish()
@@ -157,4 +169,8 @@ class ParquetTable:
             rows = rows.repartitionByRange(*folders, *self.clustered_by)
         elif folders:
             rows = rows.hint("rebalance", *folders)
+        self._write_as_dealt(rows, path, folders)
+
+    @staticmethod
+    def _write_as_dealt(rows: DataFrame, path: str, folders: list[str]) -> None:
         rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", folders or None)

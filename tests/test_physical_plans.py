@@ -10,9 +10,11 @@ from reelmill.analytics import quality, rankings
 from reelmill.etl import silver
 from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import standard_rule
+from reelmill.operators.cleaning import clean_ratings
 from reelmill.operators.joins import lookup
 from reelmill.operators.linear import sparse_matrix
 from reelmill.plans import reports
+from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS
 from tests.comparison import assert_same_table
@@ -115,3 +117,18 @@ def test_a_matrix_product_moves_the_vector_but_not_the_matrix(large_spark, plan)
 )
 def test_reports_need_no_cross_join_single_task_or_python(large_spark, odd_dir, plan, report):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan(report(large_spark, odd_dir)))
+
+
+@pytest.mark.parametrize(("n_keys", "shuffles"), [(20_000, ["range"]), (2, ["range", "hash"])])
+def test_ratings_are_stored_in_one_shuffle_unless_a_key_is_hot(spark, tmp_path, monkeypatch, plan, n_keys, shuffles):
+    columns = f"id % {n_keys} AS user_id", "7L AS movie_id", "double(id % 7) AS rating", "id % 2 * 99999999 AS epoch_s"
+    raw, lake = spark.range(60_000).selectExpr(*columns), Lake(spark, str(tmp_path))
+    written, write = {}, ParquetTable._write_as_dealt
+
+    def noted(rows: DataFrame, path: str, folders: list[str]) -> None:
+        written[path] = rows
+        write(rows, path, folders)
+
+    monkeypatch.setattr(ParquetTable, "_write_as_dealt", staticmethod(noted))
+    assert_same_table(silver.store(lake, RATINGS, raw).toArrow(), clean_ratings(raw).toArrow())
+    assert re.findall(r"Exchange (\w+)partitioning", plan(written[lake.silver(RATINGS).path])) == shuffles
