@@ -17,6 +17,7 @@ from reelmill.plans import reports
 from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS
+from reelmill.sources.workspace import materialize
 from tests.comparison import assert_same_table
 
 
@@ -132,3 +133,8 @@ def test_ratings_are_stored_in_one_shuffle_unless_a_key_is_hot(spark, tmp_path,
     monkeypatch.setattr(ParquetTable, "_write_as_dealt", staticmethod(noted))
     assert_same_table(silver.store(lake, RATINGS, raw).toArrow(), clean_ratings(raw).toArrow())
     assert re.findall(r"Exchange (\w+)partitioning", plan(written[lake.silver(RATINGS).path])) == shuffles
+
+
+def test_silver_and_scratch_tables_are_compressed_with_zstd(spark, lake):
+    for table in (*(lake.silver(export).read() for export in EXPORTS), materialize(spark.range(5))):
+        assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
