@@ -14,6 +14,7 @@ from reelmill.operators.cleaning import clean_ratings
 from reelmill.operators.joins import lookup
 from reelmill.operators.linear import sparse_matrix
 from reelmill.plans import reports
+from reelmill.recommend import serving
 from reelmill.sources.parquet_table import ParquetTable
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS
@@ -138,3 +139,13 @@ def test_ratings_are_stored_in_one_shuffle_unless_a_key_is_hot(spark, tmp_path,
 def test_silver_and_scratch_tables_are_compressed_with_zstd(spark, lake):
     for table in (*(lake.silver(export).read() for export in EXPORTS), materialize(spark.range(5))):
         assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
+
+
+def test_lists_of_few_movies_get_their_titles_from_a_large_catalogue_without_a_shuffle(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    movies = session.range(20_000).selectExpr("id AS movie_id", "md5(string(id)) AS title", "'Saga' AS genres")
+    picks = session.range(900).selectExpr("id AS user_id", "1 AS rank_no", "id % 9 - 1 AS movie_id", "4D AS score")
+    titled = serving.with_titles(picks, materialize(movies))
+    assert "Exchange hashpartitioning" not in plan(titled)
+    assert tuple(titled.agg(F.count("*"), F.count("title")).first()) == (900, 800)
