@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.ratings import is_positive
 from reelmill.functions.text import genre_list
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import SHARE, held_by_key, lookup
 from reelmill.sources.schemas import RATING_KEY, USER_MOVIE
-from reelmill.sources.workspace import materialize, materialize_measured
+from reelmill.sources.workspace import cached, materialize, materialize_measured
 
 # Each effect is computed as if it also rested on this many residuals of zero.
 PRIOR_ROWS = {"appeal": 4.0, "generosity": 3.0, "taste": 4.0}
@@ -38,39 +38,37 @@ class ApprovalModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with user_id and movie_id, each with its ``probability``."""
         scored = rows.withColumn("residual", F.lit(None).cast("double"))
-        scored = _with_effect(_with_genres(scored, self.genres), "appeal", self.per_movie, "movie_id")
-        scored = _with_effect(materialize(scored), "generosity", self.per_user, "user_id")
-        scored = _with_taste(scored, self.per_user_and_genre)
+        scored = _with_effect(_left_lookup(_with_genres(scored, self.genres), self.per_movie, "movie_id"), "appeal")
+        scored = _with_effect(_left_lookup(materialize(scored), self.per_user, "user_id"), "generosity")
+        scored = _with_taste(_left_lookup(scored, self.per_user_and_genre, "user_id"))
         log_odds = sum((weight * F.col(name) for weight, name in zip(self.weights, FEATURES)), F.lit(self.intercept))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def fit_approval(opinions: DataFrame, movies: DataFrame) -> ApprovalModel:
     """Learn from ``opinions``, each user's latest rating of each movie."""
-    examples, overall = materialize_measured(
+    opinions, overall = materialize_measured(
         opinions, mean=F.avg("rating"), n=F.count("*"), n_positive=F.count_if(is_positive())
     )
-    examples = examples.withColumn("residual", F.col("rating") - F.lit(overall["mean"]))
+    n_positive, n_other = overall["n_positive"], overall["n"] - overall["n_positive"]
+    above_mean = F.col("rating") - F.lit(overall["mean"])
     genres = materialize(movies.select("movie_id", genre_list().alias("genres")))
 
-    per_movie = materialize(_totals(examples, "movie_id"))
-    examples = materialize(_with_effect(_with_genres(examples, genres), "appeal", per_movie, "movie_id"))
-    per_user = materialize(_totals(examples, "user_id"))
-    examples = _with_effect(examples, "generosity", per_user, "user_id")
-    per_user_and_genre = materialize(
-        _totals(examples.withColumn("genre", F.explode("genres")), "user_id", "genre")
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "totals"))).alias("totals"))
-    )
-
-    tables = genres, per_movie, per_user, per_user_and_genre
-    n_positive, n_other = overall["n_positive"], overall["n"] - overall["n_positive"]
-    if not (n_positive and n_other):
-        return ApprovalModel(*tables, math.log((n_positive + 1) / (n_other + 1)), [0.0] * len(FEATURES))
-    label = is_positive().cast("double").alias("label")
-    labelled = materialize(_with_taste(examples, per_user_and_genre).select(*FEATURES, label))
-    features = array_to_vector(F.array(*FEATURES))
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled.withColumn("features", features))
+    per_movie = materialize(_totals(opinions.withColumn("residual", above_mean), "movie_id"))
+    examples = _left_lookup(opinions, materialize(_with_genres(per_movie, genres)), "movie_id")
+    examples = _with_effect(examples.withColumn("residual", above_mean), "appeal")
+    with held_by_key(examples, "user_id", USER_MOVIE, ["rating", "genres", "appeal"], opinions) as (examples, by_user):
+        examples = examples.withColumn("residual", above_mean - F.col("appeal"))
+        per_user = materialize(_totals(examples, "user_id"))
+        examples = _with_effect(by_user(examples, per_user), "generosity")
+        per_user_and_genre = materialize(_totals_by_genre(examples))
+
+        tables = genres, per_movie, per_user, per_user_and_genre
+        if not (n_positive and n_other):
+            return ApprovalModel(*tables, math.log((n_positive + 1) / (n_other + 1)), [0.0] * len(FEATURES))
+        label, features = is_positive().cast("double").alias("label"), array_to_vector(F.array(*FEATURES))
+        with cached(_with_taste(by_user(examples, per_user_and_genre)).select(*FEATURES, label)) as labelled:
+            fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled.withColumn("features", features))
     return ApprovalModel(*tables, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
@@ -85,14 +83,27 @@ def _totals(examples: DataFrame, *keys: str) -> DataFrame:
     return examples.groupBy(*keys).agg(totals.alias("totals"))
 
 
+def _totals_by_genre(examples: DataFrame) -> DataFrame:
+    """Per user, a map from genre to totals. Each share of the held ``examples`` is added up where it lies."""
+    totals = F.struct(F.sum("totals.n").alias("n"), F.sum("totals.total").alias("total"))
+    return (
+        _totals(examples.withColumn("genre", F.explode("genres")), "user_id", SHARE, "genre")
+        .repartition("user_id")
+        .groupBy("user_id", "genre")
+        .agg(totals.alias("totals"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "totals"))).alias("totals"))
+    )
+
+
 def _effect(name: str, totals: Column) -> Column:
     """A row with a ``residual`` is a training example, and is taken out of its totals."""
     n_others = F.zeroifnull(totals["n"]) - F.col("residual").isNotNull().cast("int")
     return (F.zeroifnull(totals["total"]) - F.zeroifnull("residual")) / (n_others + PRIOR_ROWS[name])
 
 
-def _with_effect(rows: DataFrame, name: str, totals: DataFrame, key: str) -> DataFrame:
-    with_effect = _left_lookup(rows, totals, key).select(*rows.columns, _effect(name, F.col("totals")).alias(name))
+def _with_effect(rows: DataFrame, name: str) -> DataFrame:
+    with_effect = rows.withColumn(name, _effect(name, F.col("totals"))).drop("totals")
     return with_effect.withColumn("residual", F.col("residual") - F.col(name))
 
 
@@ -101,9 +112,9 @@ def _with_genres(rows: DataFrame, genres: DataFrame) -> DataFrame:
     return _left_lookup(rows, genres, "movie_id").withColumn("genres", F.coalesce("genres", F.array(F.lit(""))))
 
 
-def _with_taste(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def _with_taste(rows: DataFrame) -> DataFrame:
     summed = F.aggregate("genres", F.lit(0.0), lambda so_far, genre: so_far + _effect("taste", F.col("totals")[genre]))
-    return _left_lookup(rows, totals, "user_id").select(*rows.columns, (summed / F.array_size("genres")).alias("taste"))
+    return rows.withColumn("taste", summed / F.array_size("genres")).drop("totals")
 
 
 def _left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -6,19 +6,22 @@ whatever they must meet is copied to each share.
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.session import task_count
-from reelmill.sources.workspace import materialize
+from reelmill.sources.workspace import cached, materialize
 
 HOT_KEYS = 10_000
 ROWS_PER_SHARE = 10_000
 ROWS_PER_PROBE = 100
 ROWS_PER_PORTION = 500_000
+SHARE = "_share"
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def lookup_in_portions(facts: DataFrame, dimension: DataFrame, on: str, spread_b
     multiplied and grouped by keys that seldom repeat within the task, since it keeps every group in memory.
     """
     facts = materialize(facts)
-    n_tasks = max(math.ceil(facts.count() / ROWS_PER_PORTION), facts.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = _n_portions(facts)
     if fits_broadcast(dimension):
         return facts.repartition(n_tasks, *spread_by).join(F.broadcast(dimension), on)
     return salted_join(facts, dimension, [on], "inner", spread_by, n_tasks=n_tasks)
@@ -101,7 +104,39 @@ def salted_join(
     decide where a row is joined, never whether: a key that is not on the list joins unsalted. Without ``n_tasks``,
     Spark chooses how many tasks join.
     """
-    hot_keys = F.broadcast(
+    shares = _Shares(_hot_keys(facts, keys, spread_by, rows_per_share), keys, spread_by)
+    dealt, copied = shares.dealt(facts), shares.copied(dimension)
+    if n_tasks:
+        dealt, copied = (side.repartition(n_tasks, *keys, SHARE) for side in (dealt, copied))
+    return dealt.join(copied, [*keys, SHARE], how).drop(SHARE)
+
+
+@contextmanager
+def held_by_key(
+    facts: DataFrame, key: str, spread_by: Sequence[str], columns: Sequence[str], source: DataFrame
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame, DataFrame], DataFrame]]]:
+    """Shuffle some ``columns`` of ``facts`` once, in portions, for several joins and aggregations by ``key``.
+
+    Gives the held rows with their ``key`` and ``SHARE``, and a left lookup for them that moves only the dimension.
+    ``source`` is a stored table with one row per fact, from which their number and the hot keys are taken.
+    """
+    shares = _Shares(materialize(_hot_keys(source, [key], spread_by, ROWS_PER_SHARE)), [key], spread_by)
+    n_tasks = _n_portions(source)
+
+    def left_lookup(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+        return rows.join(shares.copied(dimension).repartition(n_tasks, key, SHARE), [key, SHARE], "left")
+
+    dealt = shares.dealt(facts).select(key, SHARE, *columns).repartition(n_tasks, key, SHARE)
+    with cached(dealt.sortWithinPartitions(key, SHARE)) as held:
+        yield held, left_lookup
+
+
+def _n_portions(facts: DataFrame) -> int:
+    return max(math.ceil(facts.count() / ROWS_PER_PORTION), facts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _hot_keys(facts: DataFrame, keys: list[str], spread_by: Sequence[str], rows_per_share: int) -> DataFrame:
+    return (
         facts.where(share_of(ROWS_PER_PROBE, *spread_by) == 0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") * ROWS_PER_PROBE / rows_per_share).alias("_shares"))
@@ -109,9 +144,23 @@ def salted_join(
         .orderBy(F.desc("_shares"), *keys)
         .limit(HOT_KEYS)
     )
-    n_shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(4 * task_count(facts.sparkSession)))
-    dealt = facts.join(hot_keys, keys, "left").withColumn("_share", share_of(n_shares, *spread_by))
-    copied = dimension.join(hot_keys, keys, "left").withColumn("_share", every_share(n_shares))
-    if n_tasks:
-        dealt, copied = (side.repartition(n_tasks, *keys, "_share") for side in (dealt, copied))
-    return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
+
+
+@dataclass(frozen=True)
+class _Shares:
+    """Gives both sides of a join their column ``SHARE``."""
+
+    hot_keys: DataFrame
+    keys: list[str]
+    spread_by: Sequence[str]
+
+    def dealt(self, facts: DataFrame) -> DataFrame:
+        return self._with_share(facts, lambda n_shares: share_of(n_shares, *self.spread_by))
+
+    def copied(self, dimension: DataFrame) -> DataFrame:
+        return self._with_share(dimension, every_share)
+
+    def _with_share(self, rows: DataFrame, share: Callable[[Column], Column]) -> DataFrame:
+        n_shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(4 * task_count(rows.sparkSession)))
+        counted = rows.join(F.broadcast(self.hot_keys), self.keys, "left")
+        return counted.withColumn(SHARE, share(n_shares)).drop("_shares")

@@ -11,7 +11,7 @@ from reelmill.etl import silver
 from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import standard_rule
 from reelmill.operators.cleaning import clean_ratings
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import SHARE, held_by_key, lookup
 from reelmill.operators.linear import sparse_matrix
 from reelmill.plans import reports
 from reelmill.recommend import serving
@@ -149,3 +149,13 @@ def test_lists_of_few_movies_get_their_titles_from_a_large_catalogue_without_a_s
     titled = serving.with_titles(picks, materialize(movies))
     assert "Exchange hashpartitioning" not in plan(titled)
     assert tuple(titled.agg(F.count("*"), F.count("title")).first()) == (900, 800)
+
+
+def test_held_facts_meet_several_tables_without_moving_and_a_hot_key_is_spread(large_spark, plan):
+    facts = large_spark.range(80_000).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
+    doubles, squares = (large_spark.range(90).selectExpr("id AS key", value) for value in ("2 * id a", "id * id b"))
+    with held_by_key(facts, "key", ["id"], ["id"], facts) as (held, left_lookup):
+        joined = left_lookup(left_lookup(held, doubles), squares).drop(SHARE)
+        assert "Exchange" not in plan(joined).partition("InMemoryTableScan")[0]
+        assert held.where("key = 0").select(SHARE).distinct().count() > 2
+        assert_same_table(joined.toArrow(), facts.join(doubles, "key", "left").join(squares, "key", "left").toArrow())
