@@ -12,8 +12,8 @@ from reelmill.functions.calendar import WEEK_S, period_no
 from reelmill.functions.ratings import rating_category
 from reelmill.functions.text import normalised_tag
 from reelmill.functions.validity import is_valid_rating
-from reelmill.operators.cleaning import clean_tags
-from reelmill.operators.joins import lookup, stacked
+from reelmill.operators.cleaning import clean_ratings, clean_tags
+from reelmill.operators.joins import fits_broadcast, lookup, stacked
 from reelmill.operators.sequences import merge_spans
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.schemas import RATINGS, TAGS, USER_MOVIE
@@ -97,10 +97,18 @@ class RatingSessions(StreamJob):
 
 
 class TagRatingMatches(StreamJob):
-    """Tags paired with the ratings that their authors gave the same movie at about the same time."""
+    """Tags paired with the ratings that their authors gave the same movie at about the same time.
+
+    A vote or tag that comes again is stored again, instead of being compared with all earlier ones. Only the few
+    that match are reduced to the highest rating, when the result is read.
+    """
 
     max_apart_s = 3_600
 
+    @cached_property
+    def votes(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/votes", RATINGS.schema, list(RATINGS.columns), period_no(WEEK_S))
+
     @cached_property
     def tags(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/tags", TAGS.schema, list(TAGS.columns), period_no(WEEK_S))
@@ -108,7 +116,7 @@ class TagRatingMatches(StreamJob):
     @cached_property
     def matches(self) -> KeyedTable:
         schema = "user_id bigint, movie_id bigint, tag string, tag_epoch_s bigint, rating_epoch_s bigint, rating double"
-        keys = [*USER_MOVIE, "tag", "tag_epoch_s", "rating_epoch_s"]
+        keys = [*USER_MOVIE, "tag", "tag_epoch_s", "rating_epoch_s", "rating"]
         return KeyedTable(self.spark, f"{self.folder}/matches", schema, keys)
 
     def arrivals(self) -> DataFrame:
@@ -116,30 +124,35 @@ class TagRatingMatches(StreamJob):
         return stacked(self.file_stream(RATINGS.feed, RATINGS.schema), self.file_stream(TAGS.feed, TAGS.schema))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        ledger = VoteLedger(self.spark, f"{self.folder}/votes")
-        new_votes = ledger.record(batch_no, batch)
+        self.votes.upsert(batch_no, clean_ratings(batch).select(*RATINGS.columns))
         self.tags.upsert(batch_no, clean_tags(batch).select(*TAGS.columns))
-        new_tags = self.tags.written_by(batch_no)
+        new_votes, new_tags = self.votes.written_by(batch_no), self.tags.written_by(batch_no)
 
-        all_votes = self._stored_around(new_tags, ledger.table, before=batch_no + 1)
+        old_votes = self._stored_around(new_tags, self.votes, before=batch_no)
         old_tags = self._stored_around(new_votes, self.tags, before=batch_no)
-        found = self._close_pairs(new_tags, all_votes).union(self._close_pairs(old_tags, new_votes))
-        self.matches.upsert(batch_no, found.distinct())
+        found = self._close_pairs(
+            stacked(old_tags, new_tags.withColumn("is_new_tag", F.lit(True))),
+            stacked(old_votes, new_votes.withColumn("is_new_vote", F.lit(True))),
+        )
+        self.matches.upsert(batch_no, found.where("is_new_tag OR is_new_vote").select(*self.matches.keys).distinct())
 
     def result(self) -> DataFrame:
-        return self.matches.read().select(*self.matches.keys, normalised_tag().alias("tag_clean"), "rating")
+        pair = [name for name in self.matches.keys if name != "rating"]
+        highest = self.matches.every_version().groupBy(*pair).agg(F.max("rating").alias("rating"))
+        return highest.select(*pair, normalised_tag().alias("tag_clean"), "rating")
 
     def _stored_around(self, news: DataFrame, table: KeyedTable, before: int) -> DataFrame:
-        """The rows of ``table`` with the users and movies of ``news``, from the weeks that can hold a match."""
+        """The rows of ``table`` from the weeks that can hold a match; for few ``news``, only those of their pairs."""
         reach = (F.try_add("epoch_s", F.lit(shift)) for shift in (-self.max_apart_s, 0, self.max_apart_s))
         moments = news.select(F.explode(F.array_compact(F.array(*reach))).alias("epoch_s"))
-        return table.read(before, news.select(*USER_MOVIE).distinct(), near=moments)
+        stored, pairs = table.every_version(before, near=moments), news.select(*USER_MOVIE)
+        return stored.join(F.broadcast(pairs), list(USER_MOVIE), "left_semi") if fits_broadcast(pairs) else stored
 
     def _close_pairs(self, tags: DataFrame, votes: DataFrame) -> DataFrame:
-        """A tag meets only the votes of its own and the adjacent periods, not a pair's whole history."""
+        """A tag meets only the votes of the two double periods within its reach, not a pair's whole history."""
         period = period_no(self.max_apart_s)
-        nearby = F.explode(F.array(period - 1, period, period + 1))
-        tags = tags.select(*USER_MOVIE, nearby.alias("period"), "tag", F.col("epoch_s").alias("tag_epoch_s"))
-        votes = votes.select(*USER_MOVIE, period.alias("period"), F.col("epoch_s").alias("rating_epoch_s"), "rating")
+        nearby = F.explode(F.array(F.shiftright(period - 1, 1), F.shiftright(period + 1, 1)))
+        tags = tags.withColumn("period", nearby).withColumnRenamed("epoch_s", "tag_epoch_s")
+        votes = votes.withColumn("period", F.shiftright(period, 1)).withColumnRenamed("epoch_s", "rating_epoch_s")
         is_close = F.abs(F.col("tag_epoch_s") - F.col("rating_epoch_s")) <= self.max_apart_s
         return lookup(tags, votes, [*USER_MOVIE, "period"]).where(is_close).drop("period")

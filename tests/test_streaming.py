@@ -207,3 +207,16 @@ def test_the_recommender_refits_active_users_and_retrains_only_on_drift(places,
     deliver(job, votes(range(15), 2, liked_parity=1))
     assert job.health(2).rmse > 2 * job.health(1).rmse
     assert rows(job.result().select("model_batch", "refreshed_batch").distinct()) == [(2, 2)]
+
+
+def test_a_match_takes_the_highest_rating_without_comparing_a_batch_with_all_stored_votes(spark, tmp_path):
+    votes = [(1, 1, 3.0, 50, 0), (1, 1, 4.5, 50, 1), (1, 1, 2.0, 50, 2), (2, 1, 5.0, 50, 0), (2, 1, 1.0, 50, 1)]
+    tags = [(1, 1, "Slow", 60, 0), (1, 1, "Slow", 60, 1), (2, 1, "Late", 70, 2)]
+    feeds = {
+        export.feed: small_frame(spark, given, f"{export.schema}, {INSTALMENT} int")
+        for export, given in ((RATINGS, votes), (TAGS, tags))
+    }
+    job = TagRatingMatches(spark, f"{tmp_path}/inbox", str(tmp_path))
+    found = replay(job, feeds).select("user_id", "tag_clean", "rating")
+    assert rows(found) == [(1, "slow", 4.5), (2, "late", 5.0)]
+    assert rows(job.votes.written_by(2)) == [(1, 1, 2.0, 50)]
