@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.linear import shares_for, solve, sparse_matrix
+from reelmill.operators.linear import solve
+from reelmill.recommend.rating_matrix import RatingMatrix
 from reelmill.session import concurrently
-from reelmill.sources.schemas import USER_MOVIE
+from reelmill.sources.schemas import RATING_KEY, USER_MOVIE
 from reelmill.sources.workspace import materialize, materialize_measured
 
 
@@ -19,39 +20,29 @@ def adjusted_means(ratings: DataFrame, penalty: float = 10.0, precision: float =
     Each normal equation's diagonal exceeds the rest of its row by ``penalty``, so no bias is further from its
     optimum than the largest residual divided by ``penalty``.
     """
-    pairs, overall = materialize_measured(
-        ratings.groupBy(*USER_MOVIE).agg(F.count("*").alias("weight"), F.sum("rating").alias("stars")),
-        mean=F.sum("stars") / F.sum("weight"),
-    )
+    ratings, overall = materialize_measured(ratings.select(*RATING_KEY, "rating"), mean=F.avg("rating"))
     mean, constant, diagonal, pull = F.lit(overall["mean"]), F.col("constant"), F.col("diagonal"), F.col("pull")
 
     def equations(key: str) -> DataFrame:
         return materialize(
-            pairs.groupBy(F.col(key).alias("id")).agg(
-                shares_for(F.count("*")),
-                F.sum("weight").alias("n_ratings"),
-                (F.sum("weight") + penalty).alias("diagonal"),
-                (F.sum("stars") - F.sum("weight") * mean).alias("constant"),
+            ratings.groupBy(F.col(key).alias("id")).agg(
+                F.count("*").alias("n_ratings"),
+                (F.count("*") + penalty).alias("diagonal"),
+                (F.sum("rating") - F.count("*") * mean).alias("constant"),
             )
         )
 
-    def entries(source: str, target: str) -> DataFrame:
-        return pairs.select(source, target, "weight").toDF("source", "target", "weight")
-
     users, movies = concurrently(ratings.sparkSession, [partial(equations, key) for key in USER_MOVIE])
-    with (
-        sparse_matrix(entries("movie_id", "user_id"), movies) as to_users,
-        sparse_matrix(entries("user_id", "movie_id"), users) as to_movies,
-    ):
-
-        def with_image(state: DataFrame) -> DataFrame:
-            pulled_users = to_users.multiply(state, F.col("direction"), users, "pull")
-            pulled_back = to_movies.multiply(pulled_users, pull / diagonal, state, "pull")
-            return pulled_back.withColumn("image", diagonal * F.col("direction") - pull).drop("pull")
-
-        reduced = to_movies.multiply(users, constant / diagonal, movies, "pull").withColumn("constant", constant - pull)
-        solved_movies = solve(materialize(reduced.drop("pull")), with_image, max_residual=precision * penalty)
-        solved_users = materialize(to_users.multiply(solved_movies, F.col("solution"), users, "pull"))
+    matrix = RatingMatrix(ratings)
+
+    def with_image(state: DataFrame) -> DataFrame:
+        pulled_back = state.join(matrix.to_users_and_back(state, F.col("direction"), penalty), "id", "left")
+        return pulled_back.withColumn("image", diagonal * F.col("direction") - pull).drop("pull")
+
+    pulled = movies.join(matrix.to_movies(users, constant / diagonal), "id", "left")
+    reduced = materialize(pulled.withColumn("constant", constant - pull).drop("pull"))
+    solved_movies = solve(reduced, with_image, max_residual=precision * penalty)
+    solved_users = materialize(users.join(matrix.to_users(solved_movies, F.col("solution")), "id", "left"))
 
     def report(kind: str, rows: DataFrame, bias: Column) -> DataFrame:
         entity = F.lit(kind).alias("kind"), F.col("id").alias("entity_id")

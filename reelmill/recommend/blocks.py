@@ -108,7 +108,7 @@ class Layout:
         per_block = ratings_per_block or min(max(per_core, FEWEST_RATINGS_PER_BLOCK), MOST_RATINGS_PER_BLOCK)
         fewest_blocks = max(1, math.ceil(n_ratings / per_block))
         self.n_shards = min(fewest_blocks, n_cores * math.ceil(fewest_blocks / (n_cores * MOST_BLOCKS_PER_SHARD)))
-        n_blocks = self.n_shards * math.ceil(fewest_blocks / self.n_shards)
+        self.n_blocks = n_blocks = self.n_shards * math.ceil(fewest_blocks / self.n_shards)
 
         # Each side has fewer such entities than there are blocks.
         counts = ratings.unpivot([], USER_MOVIE, "side", "entity").groupBy("side", "entity").count()

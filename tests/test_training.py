@@ -13,6 +13,7 @@ from reelmill.operators.linear import NotConverged
 from reelmill.recommend import equations, evaluation, fold_in, serving
 from reelmill.recommend.blocks import Layout, Received, packed, unpacked
 from reelmill.recommend.model import FactorModel, Settings
+from reelmill.recommend.rating_matrix import RatingMatrix
 from reelmill.recommend.splits import holdout_split, is_training, random_split
 from reelmill.recommend.training import TrainingSet, start_vector, train
 from reelmill.sources.schemas import RATINGS
@@ -174,3 +175,19 @@ def test_the_vectors_sent_to_a_large_shard_do_not_pile_up_in_memory(monkeypatch)
     numbers = received.numbers()
     assert isinstance(numbers.base, np.memmap) and numbers.flags.writeable
     np.testing.assert_array_equal(numbers, vectors.ravel())
+
+
+def test_products_with_the_rating_matrix_are_exact_when_a_user_and_a_movie_are_split(spark):
+    chance = np.random.default_rng(5)
+    users, movies = chance.integers(1, 80, 3_000), chance.integers(1, 50, 3_000)
+    users[:1_000], movies[1_000:2_000] = 0, 0
+    given = [(user, movie, 3.0, at) for at, (user, movie) in enumerate(zip(users.tolist(), movies.tolist()))]
+    matrix = RatingMatrix(materialize(small_frame(spark, given, RATINGS.schema)), ratings_per_block=300)
+    counts, value = pd.crosstab(users, movies).to_numpy(), F.sin("id")
+    pulls = counts @ np.sin(np.arange(50))
+    for found, wanted in (
+        (matrix.to_users(spark.range(50), value), pulls),
+        (matrix.to_movies(spark.range(80), F.cos("id")), np.cos(np.arange(80)) @ counts),
+        (matrix.to_users_and_back(spark.range(50), value, 10.0), pulls / (counts.sum(axis=1) + 10) @ counts),
+    ):
+        np.testing.assert_allclose(frame(found).sort_values("id").pull, wanted, atol=1e-9)
