@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.analytics.movies import per_genre
 from reelmill.functions.calendar import utc_month
 from reelmill.functions.ratings import is_positive
-from reelmill.operators.joins import lookup, lookup_in_portions
+from reelmill.functions.text import genre_list
+from reelmill.operators.joins import SHARE, dealt_by_key, lookup, lookup_in_portions, n_portions
 from reelmill.operators.ranking import top_k
 from reelmill.operators.sequences import with_history
 from reelmill.sources.schemas import RATING_KEY, USER_MOVIE
@@ -33,11 +33,21 @@ def rating_profiles(ratings: DataFrame) -> DataFrame:
 
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
-    """The genres that each user rates positively most often; on a tie, the one that took fewer ratings."""
+    """The genres that each user rates positively most often; on a tie, the one that took fewer ratings.
+
+    Joining, counting and ranking each take the ratings in portions, so a task's groups do not grow with the table.
+    """
+    ratings = materialize(ratings.select(*RATING_KEY, "rating"))
+    genres = movies.select("movie_id", genre_list().alias("genres"))
+    with_genres = lookup_in_portions(ratings, genres, "movie_id", RATING_KEY, is_stored=True)
     liked = (
-        per_genre(ratings, movies)
-        .groupBy("user_id", "genre")
+        dealt_by_key(with_genres, "user_id", RATING_KEY, ["rating", "genres"], ratings)
+        .withColumn("genre", F.explode("genres"))
+        .groupBy("user_id", SHARE, "genre")
         .agg(F.count_if(is_positive()).alias("n_positive"), F.count("*").alias("n_ratings"))
+        .repartition(n_portions(ratings), "user_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_ratings").alias("n_ratings"))
         .where(F.col("n_positive") > 0)
     )
     best = top_k(liked, ["user_id"], [F.desc("n_positive"), "n_ratings", "genre"], k)

@@ -76,14 +76,17 @@ def lookup_favourites(
     return lookup(facts, dimension, on, how, spread_by)
 
 
-def lookup_in_portions(facts: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup_in_portions(
+    facts: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str], is_stored: bool = False
+) -> DataFrame:
     """An inner ``lookup`` that gives each task about ``ROWS_PER_PORTION`` facts at most, however many there are.
 
     Spark sizes a task by the compressed bytes that it reads. That is too generous if the joined rows are then
     multiplied and grouped by keys that seldom repeat within the task, since it keeps every group in memory.
+    The facts are stored first, unless ``is_stored`` says that they are already.
     """
-    facts = materialize(facts)
-    n_tasks = _n_portions(facts)
+    facts = facts if is_stored else materialize(facts)
+    n_tasks = n_portions(facts)
     if fits_broadcast(dimension):
         return facts.repartition(n_tasks, *spread_by).join(F.broadcast(dimension), on)
     return salted_join(facts, dimension, [on], "inner", spread_by, n_tasks=n_tasks)
@@ -121,7 +124,7 @@ def held_by_key(
     ``source`` is a stored table with one row per fact, from which their number and the hot keys are taken.
     """
     shares = _Shares(materialize(_hot_keys(source, [key], spread_by, ROWS_PER_SHARE)), [key], spread_by)
-    n_tasks = _n_portions(source)
+    n_tasks = n_portions(source)
 
     def left_lookup(rows: DataFrame, dimension: DataFrame) -> DataFrame:
         return rows.join(shares.copied(dimension).repartition(n_tasks, key, SHARE), [key, SHARE], "left")
@@ -131,7 +134,16 @@ def held_by_key(
         yield held, left_lookup
 
 
-def _n_portions(facts: DataFrame) -> int:
+def dealt_by_key(
+    facts: DataFrame, key: str, spread_by: Sequence[str], columns: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """The rows of ``held_by_key`` for a single use, such as an aggregation by ``key`` and ``SHARE``."""
+    shares = _Shares(_hot_keys(source, [key], spread_by, ROWS_PER_SHARE), [key], spread_by)
+    return shares.dealt(facts).select(key, SHARE, *columns).repartition(n_portions(source), key, SHARE)
+
+
+def n_portions(facts: DataFrame) -> int:
+    """How many tasks keep all cores busy and give none more than about ``ROWS_PER_PORTION`` facts."""
     return max(math.ceil(facts.count() / ROWS_PER_PORTION), facts.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -51,3 +51,11 @@ def test_genre_mixes_are_grouped_in_portions(session, monkeypatch):
 
 def test_favourite_genres_are_grouped_in_portions(session, monkeypatch):
     assert largest_grouping_task(session, monkeypatch, users.favourite_genres) < 2 * PORTION
+
+
+def test_favourite_genres_are_ranked_in_portions(session, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PORTION", PORTION)
+    ratings = session.range(30 * PORTION).selectExpr("id user_id", "id % 3000 movie_id", "id epoch_s", "4D rating")
+    found = users.favourite_genres(ratings, session.range(3_000).selectExpr("id AS movie_id", "'Drama' AS genres"))
+    per_task = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30 * PORTION and max(per_task) < 2 * PORTION
