@@ -124,7 +124,7 @@ def test_reports_need_no_cross_join_single_task_or_python(large_spark, odd_dir,
 @pytest.mark.parametrize(("n_keys", "shuffles"), [(20_000, ["range"]), (2, ["range", "hash"])])
 def test_ratings_are_stored_in_one_shuffle_unless_a_key_is_hot(spark, tmp_path, monkeypatch, plan, n_keys, shuffles):
     columns = f"id % {n_keys} AS user_id", "7L AS movie_id", "double(id % 7) AS rating", "id % 2 * 99999999 AS epoch_s"
-    raw, lake = spark.range(60_000).selectExpr(*columns), Lake(spark, str(tmp_path))
+    raw, lake = materialize(spark.range(60_000).selectExpr(*columns)), Lake(spark, str(tmp_path))
     written, write = {}, ParquetTable._write_as_dealt
 
     def noted(rows: DataFrame, path: str, folders: list[str]) -> None:
