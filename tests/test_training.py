@@ -1,5 +1,6 @@
 """Training, saving and extending a model, on ratings with planted tastes and ids that need all 64 bits."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -15,7 +16,7 @@ from reelmill.recommend.blocks import Layout, Received, packed, unpacked
 from reelmill.recommend.model import FactorModel, Settings
 from reelmill.recommend.rating_matrix import RatingMatrix
 from reelmill.recommend.splits import holdout_split, is_training, random_split
-from reelmill.recommend.training import TrainingSet, start_vector, train
+from reelmill.recommend.training import TrainingSet, _HalfStep, start_vector, train
 from reelmill.sources.schemas import RATINGS
 from reelmill.sources.workspace import materialize, small_frame
 from tests.comparison import assert_same_table, data_files, frame, rows
@@ -191,3 +192,16 @@ def test_products_with_the_rating_matrix_are_exact_when_a_user_and_a_movie_are_s
         (matrix.to_users_and_back(spark.range(50), value, 10.0), pulls / (counts.sum(axis=1) + 10) @ counts),
     ):
         np.testing.assert_allclose(frame(found).sort_values("id").pull, wanted, atol=1e-9)
+
+
+def test_a_movie_that_fills_a_block_is_solved_without_holding_a_vector_per_rating(spark):
+    n_ratings, settings = 1_000_000, Settings()
+    votes = spark.range(n_ratings).selectExpr("id AS user_id", "7L AS movie_id", "4D AS rating", "id AS epoch_s")
+    inbox = Layout(votes, n_ratings).shards["movie_id"].collect()
+    tracemalloc.start()
+    try:
+        answers = list(_HalfStep(settings, start_seeds=list(range(settings.n_factors))).run(inbox))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(answers) == 1 and peak < 4 * settings.n_factors * n_ratings
