@@ -205,3 +205,19 @@ def test_a_movie_that_fills_a_block_is_solved_without_holding_a_vector_per_ratin
     finally:
         tracemalloc.stop()
     assert len(answers) == 1 and peak < 4 * settings.n_factors * n_ratings
+
+
+def test_large_parcels_arrive_whole_without_piling_up_at_their_sender(spark, ratings):
+    n_parcels, n_bytes, peak = 20, 4 << 20, spark.sparkContext.accumulator(0)
+
+    def sent(_):
+        tracemalloc.start()
+        yield from ((number % 2, bytes([number]) * n_bytes) for number in range(n_parcels))
+        peak.add(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    inbox = Layout(ratings, 3_000).delivered(spark.sparkContext.parallelize([0], 1).mapPartitions(sent), "user_id")
+    parcels = inbox.values().filter(lambda arrival: isinstance(arrival, bytes))
+    arrived = parcels.map(lambda data: (data[0], data.count(data[0]))).collect()
+    assert sorted(arrived) == [(number, n_bytes) for number in range(n_parcels)]
+    assert 0 < peak.value < n_parcels * n_bytes / 2
