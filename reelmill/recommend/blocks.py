@@ -28,6 +28,7 @@ from reelmill.sources.workspace import small_frame
 FEWEST_RATINGS_PER_BLOCK = 50_000
 MOST_RATINGS_PER_BLOCK = 1_000_000
 MOST_BLOCKS_PER_SHARD = 32
+PROBES_PER_BLOCK = 400
 RATINGS_DEALT_AT_ONCE = 400_000
 RECEIVED_BYTES_IN_MEMORY = 8 << 20
 BYTES_PER_PIECE = 64 << 10
@@ -112,9 +113,7 @@ class Layout:
         self.n_shards = min(fewest_blocks, n_cores * math.ceil(fewest_blocks / (n_cores * MOST_BLOCKS_PER_SHARD)))
         self.n_blocks = n_blocks = self.n_shards * math.ceil(fewest_blocks / self.n_shards)
 
-        # Each side has fewer such entities than there are blocks.
-        counts = ratings.unpivot([], USER_MOVIE, "side", "entity").groupBy("side", "entity").count()
-        too_large = counts.where(F.col("count") > per_block).collect() if n_blocks > 1 else []
+        too_large = _too_large(ratings, per_block).collect() if n_blocks > 1 else []
         self.split = {side: {entity: n for own, entity, n in too_large if own == side} for side in USER_MOVIE}
 
         examples = _with_blocks(ratings, self.split, per_block, n_blocks)
@@ -154,6 +153,18 @@ def _put_together(inbox: Iterable[tuple[int, tuple | Block]]) -> Iterator[tuple[
             yield shard, cloudpickle.loads(b"".join(piece for _, piece in sorted(waiting.pop(label))))
 
 
+def _too_large(ratings: DataFrame, per_block: int) -> DataFrame:
+    """Rows of (side, entity, count) for users and movies with more ratings than a block takes, fewer than the blocks.
+
+    Only those that fill half a block in a sample are counted, which spares a shuffle of all ids. One that the sample
+    missed would stay in a single block, and still get the same vector.
+    """
+    keys, fraction = ["side", "entity"], min(1.0, PROBES_PER_BLOCK / per_block)
+    every, probes = (rows.unpivot([], USER_MOVIE, *keys) for rows in (ratings, ratings.sample(fraction, seed=0)))
+    likely = probes.groupBy(keys).count().where(F.col("count") > fraction * per_block / 2).select(keys)
+    return every.join(F.broadcast(likely), keys).groupBy(keys).count().where(F.col("count") > per_block)
+
+
 def _with_blocks(ratings: DataFrame, split: dict[str, dict[int, int]], per_block: int, n_blocks: int) -> DataFrame:
     examples = ratings.select(*RATING_KEY, F.col("rating").cast("double"))
     for side, name in zip(USER_MOVIE, ("block", "other_block")):

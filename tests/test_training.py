@@ -20,6 +20,7 @@ from reelmill.recommend.training import TrainingSet, _HalfStep, start_vector, tr
 from reelmill.sources.schemas import RATINGS
 from reelmill.sources.workspace import materialize, small_frame
 from tests.comparison import assert_same_table, data_files, frame, rows
+from tests.traffic import bytes_shuffled
 
 N_USERS, N_MOVIES = 300, 40
 
@@ -221,3 +222,10 @@ def test_large_parcels_arrive_whole_without_piling_up_at_their_sender(spark, rat
     arrived = parcels.map(lambda data: (data[0], data.count(data[0]))).collect()
     assert sorted(arrived) == [(number, n_bytes) for number in range(n_parcels)]
     assert 0 < peak.value < n_parcels * n_bytes / 2
+
+
+def test_oversized_movies_are_counted_exactly_without_shuffling_every_id(spark):
+    movie = "CASE WHEN id <= 50000 THEN -1 WHEN id <= 100000 THEN -2 ELSE id END AS movie_id"
+    votes = spark.range(300_000).selectExpr("id AS user_id", movie, "4D AS rating", "id AS epoch_s")
+    assert Layout(votes, 50_000).split == {"user_id": {}, "movie_id": {-1: 50_001}}
+    assert 0 < bytes_shuffled(spark, lambda: Layout(votes, 50_000)) < 300_000
