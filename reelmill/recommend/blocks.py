@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ RECEIVED_BYTES_IN_MEMORY = 8 << 20
 BYTES_PER_PIECE = 64 << 10
 
 EXAMPLE = np.dtype([("entity", "<i8"), ("other", "<i8"), ("other_block", "<i4"), ("slot", "<i4"), ("rating", "<f8")])
+MAY_RISE = ("entity", "other", "slot")
 # ``part`` is the fraction of an entity's ratings that the block holds, which is below 1 only for a split entity.
 ENTITY = np.dtype([("id", "<i8"), ("n_ratings", "<i4"), ("part", "<f8")])
 
@@ -209,12 +211,27 @@ def _stable_order(numbers: np.ndarray) -> np.ndarray:
 def _addressed(blocks: np.ndarray, examples: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = _stable_order(blocks)
     for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-        yield int(blocks[rows[0]]), packed(examples.take(rows))
+        yield int(blocks[rows[0]]), _packed_examples(examples.take(rows))
+
+
+def _packed_examples(examples: np.ndarray) -> bytes:
+    """Overwrites the rising columns with their steps, which take fewer bits, and says in front which those are."""
+    rises = [bool((examples[name][1:] >= examples[name][:-1]).all()) for name in MAY_RISE]
+    for name in compress(MAY_RISE, rises):
+        examples[name][1:] = np.diff(examples[name])
+    return bytes(rises) + packed(examples)
+
+
+def _unpacked_examples(data: bytes) -> np.ndarray:
+    examples = np.require(unpacked(data[len(MAY_RISE) :], EXAMPLE), requirements="W")
+    for name in compress(MAY_RISE, data):
+        examples[name] = examples[name].cumsum()
+    return examples
 
 
 def _by_entity(parcels: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The examples of one block in the order of their entities' ids, and for each the place of its entity."""
-    examples = np.frombuffer(b"".join(unpacked(data, EXAMPLE) for _, data in parcels), EXAMPLE)
+    examples = np.frombuffer(b"".join(_unpacked_examples(data) for _, data in parcels), EXAMPLE)
     examples = examples.take(np.argsort(examples["entity"]))
     entity_no = np.zeros(len(examples), np.int32)
     entity_no[1:] = np.cumsum(examples["entity"][1:] != examples["entity"][:-1])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.linear import NotConverged
 from reelmill.recommend import equations, evaluation, fold_in, serving
-from reelmill.recommend.blocks import Layout, Received, packed, unpacked
+from reelmill.recommend.blocks import EXAMPLE, Layout, Received, _addressed, _by_entity, packed, unpacked
 from reelmill.recommend.model import FactorModel, Settings
 from reelmill.recommend.rating_matrix import RatingMatrix
 from reelmill.recommend.splits import holdout_split, is_training, random_split
@@ -229,3 +229,12 @@ def test_oversized_movies_are_counted_exactly_without_shuffling_every_id(spark):
     votes = spark.range(300_000).selectExpr("id AS user_id", movie, "4D AS rating", "id AS epoch_s")
     assert Layout(votes, 50_000).split == {"user_id": {}, "movie_id": {-1: 50_001}}
     assert 0 < bytes_shuffled(spark, lambda: Layout(votes, 50_000)) < 300_000
+
+
+def test_rising_ids_travel_in_under_a_byte_and_arrive_unchanged():
+    examples = np.zeros(20_000, EXAMPLE)
+    examples["entity"] = np.random.default_rng(4).integers(1, 16, len(examples)).cumsum()
+    examples["entity"][[0, -1]] = -(2**63), 2**63 - 1
+    parcels = list(_addressed((np.arange(len(examples)) == 5).astype(int), examples))
+    np.testing.assert_array_equal(_by_entity(parcels)[0], examples)
+    assert sum(len(data) for _, data in parcels) < 0.75 * len(examples)
