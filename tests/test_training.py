@@ -238,3 +238,27 @@ def test_rising_ids_travel_in_under_a_byte_and_arrive_unchanged():
     parcels = list(_addressed((np.arange(len(examples)) == 5).astype(int), examples))
     np.testing.assert_array_equal(_by_entity(parcels)[0], examples)
     assert sum(len(data) for _, data in parcels) < 0.75 * len(examples)
+
+
+@pytest.fixture(scope="module")
+def beyond_broadcast(spark) -> tuple[FactorModel, DataFrame]:
+    """A model of which neither table fits a broadcast, and 100,000 votes, nine in ten for its 1,500 popular movies."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "160k")
+    columns = "id", F.expr("if(id < 1500, 100 + id, 3L)"), start_vector("id", Settings())
+    users, movies = (
+        materialize(session.range(8_000).select(*columns).toDF(side, "n_ratings", "factors"))
+        for side in ("user_id", "movie_id")
+    )
+    user, movie = "pmod(xxhash64(id), 8100) user_id", "pmod(xxhash64(id, 1), if(id % 10 > 0, 1500, 8100)) movie_id"
+    votes = session.range(100_000).selectExpr(user, movie, "id epoch_s", "4D rating")
+    return FactorModel(users, movies, Settings()), materialize(votes)
+
+
+def test_votes_for_popular_movies_are_predicted_without_carrying_a_vector_each(spark, beyond_broadcast):
+    model, votes = beyond_broadcast
+    found, vectors = frame(model.predict(votes)), np.stack(frame(model.users).sort_values("user_id").factors)
+    assert sorted(found.epoch_s) == sorted(frame(votes.where("user_id < 8000 AND movie_id < 8000")).epoch_s)
+    wanted = (vectors[found.user_id].astype(float) * vectors[found.movie_id]).sum(axis=1)
+    np.testing.assert_allclose(found.prediction, wanted)
+    assert 0 < bytes_shuffled(spark, lambda: materialize(model.predict(votes))) < 45 * 100_000
