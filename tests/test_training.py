@@ -262,3 +262,12 @@ def test_votes_for_popular_movies_are_predicted_without_carrying_a_vector_each(s
     wanted = (vectors[found.user_id].astype(float) * vectors[found.movie_id]).sum(axis=1)
     np.testing.assert_allclose(found.prediction, wanted)
     assert 0 < bytes_shuffled(spark, lambda: materialize(model.predict(votes))) < 45 * 100_000
+
+
+def test_errors_by_activity_keep_their_bands_without_carrying_a_vector_per_vote(spark, beyond_broadcast):
+    model, votes = beyond_broadcast
+    bands = (F.expr(f"if({side} < 1500, 100, 1)") for side in ("user_id", "movie_id"))
+    wanted = votes.where("user_id < 8000 AND movie_id < 8000").groupBy(*bands).count()
+    found = evaluation.errors_by_activity(model, votes)
+    assert 0 < bytes_shuffled(spark, found.collect) < 45 * 100_000
+    assert rows(found.select("user_band", "movie_band", "n_scored")) == rows(wanted)
