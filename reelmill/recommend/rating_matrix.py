@@ -46,7 +46,7 @@ class RatingMatrix:
         """The parcels that ``side`` sends the other. Any shard may hold a part of a split entity."""
         layout, entity = self._layout, F.col("id").cast("bigint")
         own, every = share_of(layout.n_blocks, entity) % layout.n_shards, F.lit(list(range(layout.n_shards)))
-        shards = F.when(entity.isin(list(layout.split[side])), every).otherwise(F.array(own))
+        shards = F.when(entity.isin(list(layout.in_parts[side])), every).otherwise(F.array(own))
         addressed = vector.select(entity.alias("id"), value.alias("value"), F.explode(shards).alias("shard"))
         dealt = addressed.mapInArrow(_packed_by_shard, "shard int, elements binary").rdd
         return layout.delivered(dealt, side).mapPartitions(_sent_on)

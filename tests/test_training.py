@@ -1,6 +1,7 @@
 """Training, saving and extending a model, on ratings with planted tastes and ids that need all 64 bits."""
 
 import tracemalloc
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -271,3 +272,57 @@ def test_errors_by_activity_keep_their_bands_without_carrying_a_vector_per_vote(
     found = evaluation.errors_by_activity(model, votes)
     assert 0 < bytes_shuffled(spark, found.collect) < 45 * 100_000
     assert rows(found.select("user_band", "movie_band", "n_scored")) == rows(wanted)
+
+
+def test_errors_by_activity_carry_no_vector_per_vote_for_seldom_rated_movies_either(spark, beyond_broadcast):
+    model, votes = beyond_broadcast
+    user, movie = "pmod(xxhash64(id), 8000) user_id", "1500 + pmod(xxhash64(id, 1), 6500) movie_id"
+    n_votes = 50_000 * spark.sparkContext.defaultParallelism
+    votes = materialize(votes.sparkSession.range(n_votes).selectExpr(user, movie, "id epoch_s", "4D rating"))
+    found = []
+    n_bytes = bytes_shuffled(spark, lambda: found.extend(evaluation.errors_by_activity(model, votes).collect()))
+    assert 0 < n_bytes < 25 * n_votes
+    assert sum(band.n_scored for band in found) == n_votes
+
+
+def test_predictions_are_the_same_to_the_last_bit_whether_or_not_the_model_is_broadcast(
+    spark, large_spark, ratings, model, tmp_path
+):
+    extremes = spark.range(2).selectExpr(f"if(id = 0, {-(2**63)}L, {2**63 - 1}L) id")
+    extremes = extremes.select("id", F.lit(1).cast("bigint"), start_vector("id", Settings()))
+    FactorModel(model.users.union(extremes), model.movies.union(extremes), model.settings).save(f"{tmp_path}/model")
+    odd = [(*pair, None, None) for pair in product([None, 0, 77, -(2**63), 2**63 - 1], repeat=2)] * 2
+    flood = spark.range(30_000).selectExpr("0L", "0L", "4D", "id")
+    ratings.union(small_frame(spark, odd, RATINGS.schema)).union(flood).write.parquet(f"{tmp_path}/pairs")
+    joined, sharded = (
+        FactorModel.load(session, f"{tmp_path}/model").predict_with_evidence(session.read.parquet(f"{tmp_path}/pairs"))
+        for session in (spark, large_spark)
+    )
+    found = Counter(sharded.collect())
+    assert sharded.dtypes == joined.dtypes and found == Counter(joined.collect())
+    assert found.total() == ratings.count() + 2 * 3 * 3 + 30_000
+
+
+def test_predicting_needs_only_ids_and_factors_and_may_find_none(spark, large_spark, ratings, model, tmp_path):
+    model.save(str(tmp_path))
+    wanted = rows(model.predict(ratings))
+    for session in (spark, large_spark):
+        stored, pairs = FactorModel.load(session, str(tmp_path)), session.read.parquet(*ratings.inputFiles())
+        users = stored.users.select("user_id", "factors", F.array(F.struct("user_id")).alias("picks"))
+        assert rows(FactorModel(users, stored.movies, stored.settings).predict(pairs)) == wanted
+        assert FactorModel(users.limit(0), stored.movies, stored.settings).predict(pairs).count() == 0
+        assert stored.predict(pairs.limit(0)).count() == 0
+
+
+def test_popular_movies_make_no_vector_travel_further_and_get_the_same_vectors(spark):
+    n_users, settings = 6_000, Settings(iterations=2)
+    movie = "if(id % 4 < 2, id % 4, 2 + pmod(xxhash64(id div 4), 500)) movie_id"
+    votes = spark.range(4 * n_users).selectExpr("id div 4 user_id", movie, "1D + id % 5 rating", "id epoch_s")
+    blocks = Layout(votes, n_users).shards["user_id"].values().collect()
+    assert sum(len(unpacked(route, np.int32)) for block in blocks for route in block.routes) == n_users
+    dealt, whole = (
+        frame(TrainingSet(votes, per_block).fit(settings).vectors()).sort_values(["kind", "entity_id"])
+        for per_block in (n_users, 4 * n_users)
+    )
+    assert dealt.n_ratings.tolist() == whole.n_ratings.tolist()
+    np.testing.assert_allclose(np.stack(dealt.factors), np.stack(whole.factors), atol=1e-6)
