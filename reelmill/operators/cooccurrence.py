@@ -6,6 +6,7 @@ A self-join on the user would turn every pair of a user's movies into a row. Her
 * A pair is counted by the movie with the smaller audience, so one that everybody rated counts next to nothing.
 * For each of its users, a movie receives one *stripe*: an array of that user's more popular movies. A very active
   user's movies come in several pieces of bounded length.
+* Stripes repeat each value many times. If there are few *levels*, as with stars, they hold only a level's number.
 * Stripes are hashed to tiles by movie, those of a large audience to several. A tile is added up in NumPy, and
   hands on only the totals that can reach the required support.
 * *Heavy* users would cost the square of their many movies. Where too few of them share a movie to support a pair
@@ -13,7 +14,7 @@ A self-join on the user would turn every pair of a user's movies into a row. Her
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ PRODUCTS_PER_TILE = 250_000
 MOST_TILES = 2**31 - 1
 PIECE_LENGTH = 4_096
 HEAVY_FROM = 1_000
+# As many as a tinyint can number from 0.
+MOST_LEVELS = 128
 PAIR = ["movie_id", "other_movie_id"]
 
 # The sums that a Pearson correlation needs, from the values x and y that one user gave to two movies.
@@ -57,73 +60,113 @@ def shared_users(
     moments = MOMENTS if value else {}
     audiences = cells.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_common)
     cells = cells.select(*USER_MOVIE, (F.col(value) if value else F.lit(1.0)).alias("x"))
-    cells = lookup(cells, materialize(audiences), "movie_id")
-    users = cells.groupBy("user_id").agg(F.count("*").alias("n_movies")).where(F.col("n_movies") > 1)
-    cells = materialize(lookup(cells, materialize(users), "user_id", spread_by=USER_MOVIE))
-
-    is_heavy, n_heavy = F.col("n_movies") >= heavy_from, F.zeroifnull("n_heavy")
-    crowds = materialize(cells.where(is_heavy).groupBy("movie_id").agg(F.count("*").alias("n_heavy")))
-    cells = lookup(cells, crowds, "movie_id", "left", spread_by=USER_MOVIE)
-    cells, measured = materialize_measured(
-        cells.withColumns({"n_heavy": n_heavy, "is_set_aside": is_heavy & (n_heavy < min_common)}),
-        products=F.zeroifnull(F.sum(F.when(~F.col("is_set_aside"), F.col("n_movies") / 2))),
-        set_aside=F.count_if("is_set_aside"),
+    cells = materialize(lookup(cells.where(F.col("user_id").isNotNull()), materialize(audiences), "movie_id"))
+    levels = _levels(cells) if moments else []
+    n_movies, n_heavy = F.col("n_movies"), F.zeroifnull("n_heavy")
+    users, overall = materialize_measured(
+        cells.groupBy("user_id").agg(F.count("*").alias("n_movies")).where(n_movies > 1),
+        products=F.zeroifnull(F.sum(n_movies * (n_movies / 2))),
+    )
+
+    # Only heavy users and those with several pieces need ``n_movies`` in their cells. For all others it is null.
+    is_heavy = n_movies.isNotNull() & (n_movies >= heavy_from)
+    active = materialize(users.where(is_heavy | (n_movies > piece_length)))
+    cells = lookup(cells, active, "user_id", "left", spread_by=USER_MOVIE)
+    heavy = materialize(cells.where(is_heavy))
+    crowds = materialize(heavy.groupBy("movie_id").agg(F.count("*").alias("n_heavy")))
+
+    def marked(some: DataFrame) -> DataFrame:
+        some = lookup(some, crowds, "movie_id", "left", spread_by=USER_MOVIE)
+        return some.withColumns({"n_heavy": n_heavy, "is_set_aside": is_heavy & (n_heavy < min_common)})
+
+    heavy, set_aside = materialize_measured(
+        marked(heavy), products=F.zeroifnull(F.sum(F.when(F.col("is_set_aside"), n_movies / 2)))
     )
 
     n_tasks = task_count(cells.sparkSession)
-    n_tiles = max(n_tasks, math.ceil(measured["products"] / PRODUCTS_PER_TILE))
-    stripes = _stripes(cells.where(~F.col("is_set_aside")), min(n_tiles, MOST_TILES), piece_length)
+    n_tiles = max(n_tasks, math.ceil((overall["products"] - set_aside["products"]) / PRODUCTS_PER_TILE))
+    cells = marked(cells).where(~F.col("is_set_aside"))
+    if levels:
+        cells = cells.withColumn("x", (F.array_position(F.lit(levels), F.col("x")) - 1).cast("tinyint"))
+    stripes = _stripes(cells, min(n_tiles, MOST_TILES), piece_length)
     schema = ", ".join([*(f"{name} bigint" for name in (*PAIR, "n_common")), *(f"{name} double" for name in moments)])
     pairs = (
         (stripes if moments else stripes.drop("x", "ys"))
         .repartitionById(n_tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: _tile_totals(tile, min_common, moments), schema)
+        .applyInArrow(lambda tile: _tile_totals(tile, min_common, moments, levels), schema)
         .groupBy(*PAIR)
         .agg(*(F.sum(name).alias(name) for name in ("n_common", *moments)))
     )
-    if measured["set_aside"]:
-        pairs = _add_set_aside(materialize(pairs), cells.where(is_heavy), moments)
+    if set_aside["products"]:
+        pairs = _add_set_aside(materialize(pairs), heavy, moments)
 
     measures = ["n_common", _correlation().alias("correlation")] if moments else ["n_common"]
     reverse = F.struct(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"))
     return pairs.where(F.col("n_common") >= min_common).select(F.inline(F.array(F.struct(*PAIR), reverse)), *measures)
 
 
+def _levels(cells: DataFrame) -> list[float]:
+    """All distinct values of ``x``, or none if it has a null or more than ``MOST_LEVELS``, and so travels as it is."""
+    found = [x for (x,) in cells.select("x").distinct().take(MOST_LEVELS + 1)]
+    return [] if None in found or len(found) > MOST_LEVELS else found
+
+
 def _stripes(cells: DataFrame, n_tiles: int, piece_length: int) -> DataFrame:
-    """Each cell with the ids and values (``partners``, ``ys``) of the more popular movies in a piece of its user's."""
-    entry = F.struct("audience", "movie_id", "x")
-    n_pieces, n_shares = F.ceil(F.col("n_movies") / piece_length), F.ceil(F.col("audience") / piece_length)
-    pieces = (
-        cells.groupBy("user_id", share_of(n_pieces, "movie_id").alias("piece"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.bool_or(n_pieces > 1).alias("has_siblings"))
+    """Each cell with the ids and values (``partners``, ``ys``) of the more popular movies in a piece of its user's.
+
+    A piece without such movies gives no row.
+    """
+    entry, n_others = F.col("entry"), F.array_size("partners")
+    n_shares = F.ceil(entry["audience"] / piece_length)
+    # In its own piece, a movie's partners simply follow it; with another piece it has to compare audiences.
+    length = F.when(F.col("others").isNull(), n_others - F.col("place") - 1).otherwise(
+        F.array_size(F.filter("others", lambda other: other > entry))
+    )
+    return (
+        _paired_pieces(cells, piece_length)
+        .withColumns({"partners": F.col("others.movie_id"), "ys": F.col("others.x")})
+        .withColumn("others", F.when(~F.col("is_same_piece"), F.col("others")))
+        .select("*", F.posexplode("entries").alias("place", "entry"))
+        .withColumn("length", length)
+        .where(F.col("length") > 0)
         .select(
-            "user_id",
-            "piece",
-            F.col("entries.movie_id").alias("partners"),
-            F.col("entries.x").alias("ys"),
-            F.when(F.col("has_siblings"), F.col("entries")).alias("entries"),
+            share_of(n_tiles, "entry.movie_id", share_of(n_shares, "user_id")).alias("tile"),
+            "entry.movie_id",
+            "entry.x",
+            F.when(n_shares > 1, entry["audience"]).otherwise(entry["n_heavy"]).alias("elsewhere"),
+            *(F.slice(name, -F.col("length"), F.col("length")).alias(name) for name in ("partners", "ys")),
         )
     )
-    # In a user's only piece, a movie simply finds itself; among several pieces it has to compare audiences.
-    place = F.when(F.col("entries").isNull(), F.array_position("partners", F.col("movie_id")).cast("int")).otherwise(
-        F.array_size(F.filter("entries", lambda other: other <= entry))
-    )
+
+
+def _paired_pieces(cells: DataFrame, piece_length: int) -> DataFrame:
+    """Each piece of a user's movies (``entries``) beside each piece of theirs (``others``), both by rising audience.
+
+    Every two pieces are gathered in a group of their own, so no join is needed and no group outgrows two pieces.
+    """
+    n_pieces = F.coalesce(F.ceil(F.col("n_movies") / piece_length), F.lit(1))
+    low, high = F.least("piece", "other_piece").alias("low"), F.greatest("piece", "other_piece").alias("high")
+
+    def entries_of(piece: Column) -> Column:
+        return F.filter("gathered", lambda entry: entry["piece"] == piece)
+
     return (
-        cells.withColumn("piece", every_share(n_pieces))
-        .join(pieces, ["user_id", "piece"])
-        .withColumn("place", place)
+        cells.withColumn("piece", share_of(n_pieces, "movie_id"))
+        .withColumn("other_piece", every_share(n_pieces))
+        .groupBy("user_id", low, high)
+        .agg(F.sort_array(F.collect_list(F.struct("audience", "movie_id", "x", "n_heavy", "piece"))).alias("gathered"))
+        .withColumn("piece", F.explode(F.array_distinct(F.array("low", "high"))))
         .select(
-            share_of(n_tiles, "movie_id", share_of(n_shares, "user_id")).alias("tile"),
-            "movie_id",
-            "x",
-            F.when(n_shares > 1, F.col("audience")).otherwise(F.col("n_heavy")).alias("elsewhere"),
-            *(F.slice(name, F.col("place") + 1, F.array_size(name)).alias(name) for name in ("partners", "ys")),
+            "user_id",
+            entries_of(F.col("piece")).alias("entries"),
+            entries_of(F.col("low") + F.col("high") - F.col("piece")).alias("others"),
+            (F.col("low") == F.col("high")).alias("is_same_piece"),
         )
     )
 
 
-def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable]) -> pa.Table:
+def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable], levels: Sequence[float]) -> pa.Table:
     """Totals per movie and partner. They are kept if the movie's users counted ``elsewhere`` can make up the rest."""
     stripes = tile["partners"].combine_chunks()
     stripe_no, partners = pc.list_parent_indices(stripes).to_numpy(), stripes.flatten().dictionary_encode()
@@ -136,6 +179,8 @@ def _tile_totals(tile: pa.Table, min_common: int, moments: Mapping[str, Callable
     totals = dict(zip(PAIR, (movie_ids[movie], partners.dictionary.take(partner))), n_common=counts[keep])
     if moments:
         x, y = tile["x"].to_numpy()[stripe_no], pc.list_flatten(tile["ys"]).to_numpy()
+        if levels:
+            x, y = np.take(levels, x), np.take(levels, y)
         totals |= {name: np.bincount(pair_no, term(x, y))[keep].astype(float) for name, term in moments.items()}
     return pa.table(totals)
 
