etl_full_run: reuse passes instead of rereading the silver ratings

Symptom: etl_full_run read 117.1 million rows for exports that hold 6 million ratings.
Evidence: The stored ratings were scanned whole 16 times, since each count, each category report and each use of the holdout had a scan of its own, and the recommendation search was planned anew for titles and for sorting.
Fix: The reports share one count per rating value, gold counts the ratings from its movie totals, the holdout is stored in the pass that also totals both sides, and recommendations are stored before they get titles.
Effect: at 1 GB of input CPU 2420 -> 1851 s, shuffle 9.18 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 7.58 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 14269 -> 10230 s, shuffle 57.63 -> 55.50 GB, spill 0.00 -> 0.00 GB, read 58.11 -> 46.10 GB, longest task 38 -> 50 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2413 -> 2136 s, shuffle 8.58 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 7.32 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -67,17 +67,24 @@ def year_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def category_counts(ratings: DataFrame) -> DataFrame:
-    """The number of ratings in each built-in category."""
-    return ratings.groupBy(rating_category().alias("rating_category")).agg(F.count("*").alias("n_ratings"))
+def value_counts(ratings: DataFrame) -> DataFrame:
+    """Each different ``rating`` with its ``n_ratings``, from which any number of category counts can be taken."""
+    return ratings.groupBy("rating").agg(F.count("*").alias("n_ratings"))
 
 
-def category_counts_by_rule(ratings: DataFrame, rule: RatingRule) -> DataFrame:
+def category_counts(ratings: DataFrame, are_counted: bool = False) -> DataFrame:
+    """The number of ratings in each built-in category. With ``are_counted``, ``ratings`` are ``value_counts``."""
+    n_ratings = F.sum("n_ratings") if are_counted else F.count("*")
+    return ratings.groupBy(rating_category().alias("rating_category")).agg(n_ratings.alias("n_ratings"))
+
+
+def category_counts_by_rule(ratings: DataFrame, rule: RatingRule, are_counted: bool = False) -> DataFrame:
     """The number of ratings under each label of a Python ``rule``, which must depend on the rating alone.
 
-    Equal ratings are counted first, so Python sees each value once instead of every row.
+    Equal ratings are counted first, so Python sees each value once instead of every row. With ``are_counted``,
+    ``ratings`` are ``value_counts`` already.
     """
-    per_value = ratings.groupBy("rating").agg(F.count("*").alias("n_ratings"))
+    per_value = ratings if are_counted else value_counts(ratings)
     labelled = per_value.withColumn("rating_category", label_by_rule(rule))
     return labelled.groupBy("rating_category").agg(F.sum("n_ratings").alias("n_ratings"))
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from reelmill.analytics import rankings
 from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import MIN_VOTES, best_rated_first
+from reelmill.operators.measuring import materialize_filtered
 from reelmill.operators.ranking import numbered
 from reelmill.session import concurrently
 from reelmill.sources.csv_files import read_csv, write_sorted_csv
 from reelmill.sources.schemas import MOVIES, RATINGS
-from reelmill.sources.workspace import materialize, scratch_scope, small_frame
+from reelmill.sources.workspace import scratch_scope, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -61,13 +62,16 @@ RANKINGS = (TOP_RATED, TOP_RATED_TITLED, TOP_BY_GENRE)
 def publish_all(lake: Lake, min_votes: int = MIN_VOTES) -> None:
     """Publish the three rankings from the stored silver tables alone, and report how many rows those hold.
 
-    The ratings are aggregated once; all three files are cut from that much smaller table.
+    The ratings are read once. Their number and all three files come from the much smaller totals per movie.
     """
     movies, ratings = lake.silver(MOVIES).read(), lake.silver(RATINGS).read()
     with scratch_scope(lake.spark):
-        ranked, n_movies, n_ratings = concurrently(
-            lake.spark, [partial(materialize, rankings.top_rated(ratings, min_votes)), movies.count, ratings.count]
+        ranked, counted = materialize_filtered(
+            rankings.top_rated(ratings, min_votes=0),
+            lambda every_movie: every_movie.where(F.col("n_votes") >= min_votes),
+            n_ratings=F.zeroifnull(F.sum("n_votes")),
         )
+        n_movies, n_ratings = movies.count(), counted["n_ratings"]
         log.info("silver holds %d movies and %d ratings", n_movies, n_ratings)
         inputs = small_frame(
             lake.spark, [(MOVIES.table, n_movies), (RATINGS.table, n_ratings)], "table_name string, n_rows bigint"

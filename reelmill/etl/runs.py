@@ -13,11 +13,11 @@ from reelmill.etl.lake import Lake
 from reelmill.functions.ratings import MIN_VOTES, standard_rule
 from reelmill.operators.joins import stacked
 from reelmill.recommend import evaluation, serving
-from reelmill.recommend.splits import holdout_split
+from reelmill.recommend.splits import stored_holdout_split
 from reelmill.recommend.training import train
 from reelmill.session import concurrently
 from reelmill.sources.schemas import EXPORTS, MOVIES, RATINGS, TAGS, Export
-from reelmill.sources.workspace import scratch_scope
+from reelmill.sources.workspace import materialize, materialize_measured, scratch_scope
 
 SCAN_YEAR = 2018
 SHORT_RUN_EXPORTS = (RATINGS, TAGS, MOVIES)
@@ -84,26 +84,31 @@ def _run_silver_stage(journal: RunJournal, lake: Lake, export: Export, raw: Mapp
 
 
 def write_reports(lake: Lake, accounts: list[silver.Account], scan_year: int) -> None:
-    """What arrived, what cleaning removed, and first counts on the stored ratings, as small CSV files."""
+    """What arrived, what cleaning removed, and first counts on the stored ratings, as small CSV files.
+
+    All counts over the whole table come from one pass.
+    """
     ratings = lake.silver(RATINGS).read()
     (ratings_account,) = (account for account in accounts if account["table_name"] == RATINGS.table)
-    reports = {
-        "rating_profile": silver.profile_report(lake.spark, ratings_account),
-        "cleaning": silver.cleaning_report(lake.spark, accounts),
-        "year_scan": silver.year_scan(lake, scan_year),
-        "rating_categories": quality.category_counts(ratings),
-        "rating_categories_by_rule": quality.category_counts_by_rule(ratings, standard_rule),
-    }
-    concurrently(lake.spark, [partial(lake.write_report, name, rows) for name, rows in reports.items()])
+    with scratch_scope(lake.spark):
+        per_value, total = materialize_measured(quality.value_counts(ratings), n_rows=F.zeroifnull(F.sum("n_ratings")))
+        reports = {
+            "rating_profile": silver.profile_report(lake.spark, ratings_account),
+            "cleaning": silver.cleaning_report(lake.spark, accounts),
+            "year_scan": silver.year_scan(lake, scan_year, total["n_rows"]),
+            "rating_categories": quality.category_counts(per_value, are_counted=True),
+            "rating_categories_by_rule": quality.category_counts_by_rule(per_value, standard_rule, are_counted=True),
+        }
+        concurrently(lake.spark, [partial(lake.write_report, name, rows) for name, rows in reports.items()])
 
 
 def publish_recommendations(lake: Lake) -> None:
     """Train on the stored ratings outside the holdout, report the error on it, and store each user's top movies."""
     with scratch_scope(lake.spark):
-        training, test = holdout_split(lake.silver(RATINGS).read())
+        training, test, totals = stored_holdout_split(lake.silver(RATINGS).read())
         model = train(training, folder=lake.model_path())
-        lake.write_report("recommender", evaluation.holdout_report(model, training, test))
-        picks = serving.with_titles(serving.recommend(model), lake.silver(MOVIES).read())
+        lake.write_report("recommender", evaluation.holdout_report(model, training, test, totals))
+        picks = serving.with_titles(materialize(serving.recommend(model)), lake.silver(MOVIES).read())
         picks.orderBy("user_id", "rank_no").write.mode("overwrite").parquet(lake.gold_path("recommendations"))
 
 

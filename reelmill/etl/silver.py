@@ -102,10 +102,14 @@ def ratings_of_year(lake: Lake, year: int) -> DataFrame:
     return lake.silver(RATINGS).read().where(F.col("rating_year") == year)
 
 
-def year_scan(lake: Lake, year: int) -> DataFrame:
-    """The number of stored ratings in all, and in one year."""
+def year_scan(lake: Lake, year: int, n_stored: int | None = None) -> DataFrame:
+    """The number of stored ratings in all, and in one year. A caller that has just counted all passes ``n_stored``."""
 
     def count(scope: str, rows: DataFrame) -> DataFrame:
         return rows.agg(F.lit(scope).alias("scope"), F.count("*").alias("n_rows"))
 
-    return count("all", lake.silver(RATINGS).read()).union(count(str(year), ratings_of_year(lake, year)))
+    in_year = count(str(year), ratings_of_year(lake, year))
+    if n_stored is None:
+        return count("all", lake.silver(RATINGS).read()).union(in_year)
+    in_all = F.lit("all"), F.lit(n_stored).cast("bigint")
+    return in_year.select(F.stack(F.lit(2), *in_all, *in_year.columns).alias(*in_year.columns))

@@ -8,6 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelmill.sources.workspace import materialize
+
 # The low bits of ``monotonically_increasing_id`` number the rows within a partition.
 ROW_NUMBER_BITS = 33
 
@@ -32,3 +34,15 @@ def measured_during(
         if seen and len(seen) == len(set(seen)):
             return measured
     return rows.agg(*named).first().asDict()
+
+
+def materialize_filtered(
+    rows: DataFrame, filtered: Callable[[DataFrame], DataFrame], /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize(filtered(rows))``, with the ``aggregates`` of all ``rows`` from the same pass.
+
+    ``filtered`` must not shuffle: only in the writing stage does Spark count a retried partition once.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(filtered(observed)), observation.get

@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles."""
+"""How much a piece of work reads and shuffles."""
 
 from collections.abc import Callable
 from uuid import uuid4
@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     """Counts only the jobs that ``action`` starts, since others may be running beside it."""
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
@@ -18,4 +26,4 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     application.listenerBus().waitUntilEmpty(120_000)
     jobs = application.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return sum(application.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [application.statusStore().lastStageAttempt(stage) for stage in stages]
