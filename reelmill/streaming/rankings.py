@@ -58,13 +58,17 @@ class TrendingMovies(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/leaders", schema, ["week_no", "rank_no"], F.col("week_no"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        changes = VoteLedger(self.spark, f"{self.folder}/votes").record(batch_no, batch)
+        ledger = VoteLedger(self.spark, f"{self.folder}/votes")
+        changes = ledger.record(batch_no, batch)
+        # All three tables deal weeks to buckets alike, so the buckets of the votes tell those of their windows.
+        voted_in = ledger.table.buckets_written_by(batch_no)
+        buckets = {(bucket - back) % self.totals.n_buckets for bucket in voted_in for back in range(self.n_weeks)}
         first_weeks = F.sequence(period_no(WEEK_S) - (self.n_weeks - 1), period_no(WEEK_S))
-        self.totals.add(batch_no, changes.withColumn("week_no", F.explode(first_weeks)))
+        self.totals.add(batch_no, changes.withColumn("week_no", F.explode(first_weeks)), near=buckets)
 
         challengers = materialize(self._leading(self.totals.written_by(batch_no)).withColumn("is_new", F.lit(True)))
-        contenders = stacked(challengers, self.leaders.read(batch_no, challengers.select("week_no").distinct()))
-        current = first_per_key(contenders, ["week_no", "movie_id"], [F.desc("is_new")])
+        old_leaders = self.leaders.read(batch_no, challengers.select("week_no").distinct(), near=buckets)
+        current = first_per_key(stacked(challengers, old_leaders), ["week_no", "movie_id"], [F.desc("is_new")])
         self.leaders.upsert(batch_no, self._leading(current.drop("is_new")))
 
     def result(self) -> DataFrame:

@@ -16,7 +16,7 @@ from reelmill.recommend.model import FactorModel
 from reelmill.sources import files
 from reelmill.sources.raw_tables import RawTables
 from reelmill.sources.schemas import RATINGS, TAGS
-from reelmill.sources.workspace import small_frame
+from reelmill.sources.workspace import materialize, small_frame
 from reelmill.streaming.job import StreamJob
 from reelmill.streaming.monitoring import DailyFeedQuality, LateRatingRouting
 from reelmill.streaming.rankings import TopByGenre, TrendingMovies
@@ -24,6 +24,7 @@ from reelmill.streaming.ratings import CurrentRatings, RatingSessions, SilverRat
 from reelmill.streaming.recommender import RecommenderRefresh
 from reelmill.streaming.replay import INSTALMENT, by_delivery, in_instalments, replay
 from tests.comparison import SqlTables, assert_same_table, frame, rows
+from tests.traffic import rows_read
 
 JOBS_WITH_BUCKETS = {
     "stream_current_ratings": CurrentRatings,
@@ -156,6 +157,33 @@ def test_a_small_batch_opens_no_state_of_other_weeks_or_users(spark, places, job
     assert len(intact) >= 10 and job.result().count() > 0
 
 
+def test_trending_reads_each_table_of_a_large_batch_once(large_spark, tmp_path):
+    """The raw rows, the clean ones, the earlier votes and the changed ones: four tables of the same size here."""
+    job, n_votes = TrendingMovies(large_spark, f"{tmp_path}/inbox", str(tmp_path)), 5_000
+    first, second = (
+        materialize(large_spark.range(n_votes).selectExpr("id user_id", "id % 3 movie_id", "4D rating", time))
+        for time in ("1L AS epoch_s", "2L AS epoch_s")
+    )
+    job.apply(first, 0)
+    assert rows_read(large_spark, lambda: job.apply(second, 1)) // n_votes == 4
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_trending_counts_a_vote_once_through_corrections_copies_and_empty_batches(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    job = TrendingMovies(spark, f"{tmp_path}/inbox", str(tmp_path))
+    batches = [
+        [(1, 1, 1.0, 0), (1, 1, 1.0, 0), (2, 1, 2.0, -1)],
+        [(1, 1, 3.0, 0), (2, 1, 3.0, -1)],
+        [(None, 1, 5.0, 0), (1, None, 5.0, 0), (1, 1, None, 0), (1, 1, 5.0, None)],
+        [(1, 1, 2.0, 0), (2, 1, 4.0, -1)],
+    ]
+    for batch_no, given in enumerate(batches):
+        job.apply(small_frame(spark, given, RATINGS.schema), batch_no)
+    found = job.result().select(F.unix_date("window_start") / 7, "n_votes", "mean_rating")
+    assert sorted(rows(found)) == [(-4, 1, 4.0), (-3, 2, 3.5), (-2, 2, 3.5), (-1, 2, 3.5), (0, 1, 3.0)]
+
+
 def votes(users: range, epoch_s: int, liked_parity: int, shift: float = 0.0) -> list[tuple]:
     chance = random.Random(epoch_s)
     return [
